@@ -1,0 +1,200 @@
+"""Gradient boosting over a distributed training set.
+
+The rows stay on the executors, binned to one byte per feature. Each pass over them is a Spark job that adds up
+histograms of a fixed size, and every split and leaf value comes from the totals over all rows.
+
+Growing one level of one tree per pass would take 1,200 passes for 300 trees of depth 4. Instead the trees start in
+cohorts, one cohort per pass, and a pass deepens every unfinished cohort by one level. So a split is chosen on
+residuals that are a few cohorts old. The leaf values are not stale: they are exactly those of boosting the same
+trees one after another, because a cohort's last pass also counts the rows that each pair of its leaves shares.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketflow.forecasting.trees import (
+    LEAF_PENALTY,
+    Boosting,
+    Forest,
+    best_splits,
+    cut_points,
+    histograms,
+    level_nodes,
+    route,
+    split_gains,
+    summed_leaves,
+    to_bins,
+)
+
+BINS = 64
+COHORT_TREES = 12
+# Features are first counted on a logarithmic grid with this many cells per factor e: at most 6,000 cells each.
+_GRID_CELLS_PER_E = 64
+# Predictions are multiples of this, so sums of residuals are exact and do not depend on the order of the rows.
+_RESOLUTION = 2.0**-16
+_REDUCE_FAN_IN = 32
+
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def feature_matrix(batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    """Columns of an Arrow batch as doubles, shaped ``(features, rows)``."""
+    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in features], np.float64)
+
+
+def _snapped(value):
+    return np.rint(value / _RESOLUTION) * _RESOLUTION
+
+
+def _cuts_and_mean(train: DataFrame, features: Sequence[str], target: str) -> tuple[np.ndarray, float]:
+    values = ", ".join(f"double({name})" for name in features)
+    cell = f"signum(value) * ceil(log1p(abs(value)) * {_GRID_CELLS_PER_E}) AS cell"
+    grid = (
+        train.selectExpr(f"posexplode(array({values})) AS (feature, value)", f"double({target}) AS target")
+        .groupBy("feature", F.expr(cell))
+        .agg(F.expr("min(value) AS value"), F.expr("count(*) AS rows"), F.expr("sum(target) AS target"))
+        .toArrow()
+        .to_pandas()
+        .sort_values(["feature", "cell"])
+    )
+    # Square roots give the rare large values bins of their own; they carry most of the squared error.
+    cuts = [cut_points(cells["value"].to_numpy(), np.sqrt(cells["rows"].to_numpy()), BINS) for _, cells in grid.groupby("feature")]
+    return np.array(cuts), float(_snapped(grid["target"].sum() / grid["rows"].sum()))
+
+
+def _binned_blocks(train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], cuts: np.ndarray) -> RDD[Block]:
+    """The rows as blocks of bins, targets and row hashes, in one partition per core.
+
+    This is an RDD because its elements are arrays that every pass reuses, and because a pass ends in a tree reduce.
+    """
+    width = len(features)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = to_bins(feature_matrix(batch, features), cuts), batch["target"].to_numpy(), batch["hash"].to_numpy()
+            yield pa.record_batch([[array.tobytes()] for array in arrays], ["x", "target", "hash"])
+
+    def unpack(row) -> Block:
+        x = np.frombuffer(row.x, np.uint8).reshape(1, width, -1)
+        return x, np.frombuffer(row.target, np.float64), np.frombuffer(row.hash, np.uint32)
+
+    rows = train.selectExpr(*features, f"double({target}) AS target", f"hash({', '.join(keys)}) AS hash")
+    spread = rows.repartition(train.sparkSession.sparkContext.defaultParallelism, "hash")
+    return spread.mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The work of one pass: which cohort gets which level, and which one, if any, gets its leaves."""
+
+    growing: list[tuple[int, slice]]
+    closing: slice | None
+
+    @property
+    def finished(self) -> slice:
+        return slice(0, self.closing.start if self.closing else 0)
+
+
+def _passes(params: Boosting, cohort_trees: int) -> Iterator[_Pass]:
+    cohorts = dict(enumerate(slice(first, first + cohort_trees) for first in range(0, params.trees, cohort_trees)))
+    for number in range(len(cohorts) + params.max_depth):
+        growing = [(level, cohorts[number - level]) for level in range(params.max_depth) if number - level in cohorts]
+        yield _Pass(growing, cohorts.get(number - params.max_depth))
+
+
+class _Ensemble:
+    """The trees so far. Tasks ``measure`` their blocks against it, and the summed measures ``advance`` it."""
+
+    def __init__(self, params: Boosting, features: int, base: float):
+        self.params = params
+        self.base = base
+        self.usable, self.multipliers = params.draw(features)
+        self.feature = np.zeros((params.trees, params.leaves - 1), np.uint8)
+        self.cut = np.zeros_like(self.feature)
+        self.value = np.zeros((params.trees, params.leaves))
+        self.gain = np.zeros(features)
+
+    def measure(self, work: _Pass, block: Block) -> list[np.ndarray]:
+        x, target, row_hashes = block
+        done = work.finished
+        residual = target - self.base - summed_leaves(x, self.feature[done], self.cut[done], self.value[done])
+
+        def place(cohort: slice, level: int) -> tuple[np.ndarray, np.ndarray]:
+            position = route(x, self.feature[cohort], self.cut[cohort], level)
+            return position, self.params.sampled(row_hashes, self.multipliers[cohort])
+
+        measures = [
+            histograms(x, self.usable[cohort], *place(cohort, level), residual, level, BINS)
+            for level, cohort in work.growing
+        ]
+        if work.closing:
+            measures += self._leaf_totals(*place(work.closing, self.params.max_depth), residual)
+        return measures
+
+    def _leaf_totals(self, leaf: np.ndarray, sampled: np.ndarray, residual: np.ndarray) -> list[np.ndarray]:
+        """Per tree and leaf: the residual sum of its sampled rows, and how these spread over each earlier tree."""
+        trees, leaves = len(leaf), self.params.leaves
+        sums, shared_rows = np.zeros((trees, leaves)), np.zeros((trees, leaves, trees, leaves))
+        for tree in range(trees):
+            own = np.where(sampled[tree], leaf[tree].astype(np.intp), leaves)
+            sums[tree] = np.bincount(own, residual, leaves + 1)[:leaves]
+            own *= leaves
+            for other in range(tree + 1):
+                pairs = np.bincount(own + leaf[other], minlength=(leaves + 1) * leaves)
+                shared_rows[tree, :, other] = pairs.reshape(-1, leaves)[:leaves]
+        return [sums, shared_rows]
+
+    def advance(self, work: _Pass, totals: list[np.ndarray]) -> None:
+        for (level, cohort), histogram in zip(work.growing, totals, strict=False):
+            nodes = level_nodes(level)
+            self.feature[cohort, nodes], self.cut[cohort, nodes] = best_splits(histogram, self.usable[cohort])
+        if work.closing:
+            self._set_leaves(work.closing, *totals[-2:])
+
+    def _set_leaves(self, cohort: slice, sums: np.ndarray, shared_rows: np.ndarray) -> None:
+        values = self.value[cohort]
+        for tree, feature in enumerate(self.feature[cohort]):
+            rows = shared_rows[tree, :, tree].sum(axis=1)
+            remaining = sums[tree] - (shared_rows[tree, :, :tree] * values[:tree]).sum(axis=(1, 2))
+            values[tree] = _snapped(self.params.learning_rate * remaining / (rows + LEAF_PENALTY))
+            np.add.at(self.gain, feature, split_gains(remaining, rows))
+
+
+def _added(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return [one + other for one, other in zip(left, right, strict=True)]
+
+
+def fit_forest(
+    train: DataFrame,
+    features: Sequence[str],
+    params: Boosting,
+    target: str = "y",
+    keys: Sequence[str] = ("department", "ds"),
+    cohort_trees: int = COHORT_TREES,
+) -> tuple[Forest, np.ndarray]:
+    """Fit one model on all rows of ``train``, which must have some, and none with a null.
+
+    Returns it with each feature's error reduction. Rows are sampled by a hash of ``keys``, so the same rows give
+    the same model under any partitioning. A pass keeps no state on the executors beyond the cached blocks, and
+    those are rebuilt from ``train`` if an executor is lost.
+    """
+    cuts, base = _cuts_and_mean(train, features, target)
+    ensemble = _Ensemble(params, len(features), base)
+    blocks = _binned_blocks(train, features, target, keys, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+    reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
+    try:
+        for work in _passes(params, cohort_trees):
+            measures = blocks.map(lambda block, work=work: ensemble.measure(work, block))
+            ensemble.advance(work, measures.treeReduce(_added, reduce_depth))
+    finally:
+        blocks.unpersist()
+    return Forest(base, ensemble.feature, cuts[ensemble.feature, ensemble.cut], ensemble.value), ensemble.gain
