@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import measures
@@ -12,12 +12,18 @@ from basketflow.operators.anomalies import graded
 WEEK = 7
 
 
+def actual_and_baseline(features: DataFrame, *more_columns: str) -> DataFrame:
+    """``department, ds, actual, baseline`` of feature rows: what a model's forecast is set beside."""
+    actual, baseline = F.col("y").cast("double"), F.col("lag_7").cast("double")
+    return features.select("department", "ds", actual.alias("actual"), baseline.alias("baseline"), *more_columns)
+
+
 def _weekly_forecasts(demand: DataFrame, window: series.DateRange, days: int, key: str, value: str) -> DataFrame:
     """``actual`` and ``forecast`` on the last ``days`` of the days for which the models have features."""
     scored_days = min(days, len(window) - series.LOOK_BACK_DAYS)
     filled = series.zero_filled(demand, window.last(scored_days + WEEK), key, value)
-    week_ago = f"lag(y, {WEEK}) OVER (PARTITION BY {key} ORDER BY ds) AS forecast"
-    return filled.selectExpr(key, "ds", "y AS actual", week_ago).where("forecast IS NOT NULL")
+    week_before = F.lag("y", WEEK).over(Window.partitionBy(key).orderBy("ds"))
+    return filled.withColumn("forecast", week_before).where("forecast IS NOT NULL").withColumnRenamed("y", "actual")
 
 
 def holdout_deviations(
@@ -31,8 +37,8 @@ def backtest(history: DataFrame, block_days: int = series.HOLDOUT_DAYS) -> DataF
     """The baseline's errors per department in blocks counted back from the last steady day; block 0 is the hold-out."""
     window = series.steady_window(history)
     forecasts = _weekly_forecasts(history, window, len(window), "department", "items")
-    _, last_day = window.sql_ends()
-    block = F.expr(f"int(datediff({last_day}, ds) DIV {block_days}) AS block")
+    _, last_day = window.ends()
+    block = F.floor(F.datediff(last_day, "ds") / block_days).cast("int").alias("block")
     return forecasts.groupBy("department", block).agg(
-        F.expr("min(ds) AS test_start"), F.expr("max(ds) AS test_end"), *measures.errors("forecast")
+        F.min("ds").alias("test_start"), F.max("ds").alias("test_end"), *measures.errors("forecast")
     )

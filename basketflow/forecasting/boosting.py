@@ -56,22 +56,24 @@ def _snapped(value):
 
 
 def _cuts_and_mean(train: DataFrame, features: Sequence[str], target: str) -> tuple[np.ndarray, float]:
-    values = ", ".join(f"double({name})" for name in features)
-    cell = f"signum(value) * ceil(log1p(abs(value)) * {_GRID_CELLS_PER_E}) AS cell"
-    grid = (
-        train.selectExpr(f"posexplode(array({values})) AS (feature, value)", f"double({target}) AS target")
-        .groupBy("feature", F.expr(cell))
-        .agg(F.expr("min(value) AS value"), F.expr("count(*) AS rows"), F.expr("sum(target) AS target"))
-        .toArrow()
-        .to_pandas()
-        .sort_values(["feature", "cell"])
+    """The bin edges of each feature and the mean target, from one aggregate whose size the grid bounds."""
+    values = train.select(target, F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
+    cell = F.signum("value") * F.ceil(F.log1p(F.abs("value")) * _GRID_CELLS_PER_E)
+    counted = values.groupBy("feature", cell.alias("cell")).agg(
+        F.min("value").alias("value"), F.count("*").alias("rows"), F.sum(target).alias("target")
     )
+    grid = counted.toArrow().to_pandas().sort_values(["feature", "cell"])
     # Square roots give the rare large values bins of their own; they carry most of the squared error.
-    cuts = [cut_points(cells["value"].to_numpy(), np.sqrt(cells["rows"].to_numpy()), BINS) for _, cells in grid.groupby("feature")]
+    cuts = [
+        cut_points(cells["value"].to_numpy(), np.sqrt(cells["rows"].to_numpy()), BINS)
+        for _, cells in grid.groupby("feature")
+    ]
     return np.array(cuts), float(_snapped(grid["target"].sum() / grid["rows"].sum()))
 
 
-def _binned_blocks(train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], cuts: np.ndarray) -> RDD[Block]:
+def _binned_blocks(
+    train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], cuts: np.ndarray
+) -> RDD[Block]:
     """The rows as blocks of bins, targets and row hashes, in one partition per core.
 
     This is an RDD because its elements are arrays that every pass reuses, and because a pass ends in a tree reduce.
@@ -80,14 +82,15 @@ def _binned_blocks(train: DataFrame, features: Sequence[str], target: str, keys:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = to_bins(feature_matrix(batch, features), cuts), batch["target"].to_numpy(), batch["hash"].to_numpy()
+            x = to_bins(feature_matrix(batch, features), cuts)
+            arrays = x, batch["target"].to_numpy(), batch["hash"].to_numpy()
             yield pa.record_batch([[array.tobytes()] for array in arrays], ["x", "target", "hash"])
 
     def unpack(row) -> Block:
         x = np.frombuffer(row.x, np.uint8).reshape(1, width, -1)
         return x, np.frombuffer(row.target, np.float64), np.frombuffer(row.hash, np.uint32)
 
-    rows = train.selectExpr(*features, f"double({target}) AS target", f"hash({', '.join(keys)}) AS hash")
+    rows = train.select(*features, F.col(target).cast("double").alias("target"), F.hash(*keys).alias("hash"))
     spread = rows.repartition(train.sparkSession.sparkContext.defaultParallelism, "hash")
     return spread.mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
 

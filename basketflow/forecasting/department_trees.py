@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketflow.forecasting.matrices import as_day_rows, as_matrices, read_matrices
 from basketflow.forecasting.trees import (
@@ -24,15 +25,13 @@ from basketflow.forecasting.trees import (
     level_nodes,
     to_bins,
 )
-from basketflow.operators import series
+from basketflow.operators.series import FEATURES
 
 DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
 )
 BINS = 32
-FEATURES = tuple(series.FEATURES)
 _DEPARTMENTS_IN_STEP = 48
-_ROW_HASH = "hash(ds)"
 
 Days = Mapping[str, np.ndarray]
 
@@ -54,7 +53,7 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     cuts = np.array([[cut_points(*np.unique(column, return_counts=True), BINS) for column in x] for x in matrices])
     x = _padded([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)])
     real_row = _padded([np.ones(len(days["y"]), bool) for days in departments])
-    row_hashes = _padded([days[_ROW_HASH].astype(np.int32).view(np.uint32) for days in departments])
+    row_hashes = _padded([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])
     residual = _padded([days["y"] - days["y"].mean() for days in departments])
 
     count = len(departments)
@@ -66,11 +65,13 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
         usable_in_each = np.tile(usable, (count, 1))
         position = np.zeros(sampled.shape, np.uint8)
         for level in range(params.max_depth):
-            splits = best_splits(histograms(x, usable_in_each, position, sampled, residual, level, BINS), usable_in_each)
+            totals = histograms(x, usable_in_each, position, sampled, residual, level, BINS)
+            splits = best_splits(totals, usable_in_each)
             feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits
             position = descend(x, position, *splits)
         leaf = np.arange(count)[:, None] * params.leaves + position
-        sums, rows = (np.bincount(leaf[sampled], weights, count * params.leaves) for weights in (residual[sampled], None))
+        sums = np.bincount(leaf[sampled], residual[sampled], minlength=count * params.leaves)
+        rows = np.bincount(leaf[sampled], minlength=count * params.leaves)
         step = params.learning_rate * sums / (rows + LEAF_PENALTY)
         value[:, tree] = step.reshape(count, params.leaves)
         residual -= step[leaf]
@@ -82,7 +83,7 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
 
 def fit_forests(train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING) -> DataFrame:
     """One row per department of the feature rows ``train``, with its fitted ``forest`` as bytes."""
-    columns = ("y", _ROW_HASH, *FEATURES)
+    columns = ("y", "row_hash", *FEATURES)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +92,8 @@ def fit_forests(train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING) -> Dat
                 forests = [forest.to_bytes() for forest in _fit_in_step(read_matrices(group, columns), params)]
                 yield pa.record_batch({"department": group["department"], "forest": forests})
 
-    return as_matrices(train, columns).mapInArrow(fit, "department string, forest binary")
+    hashed = train.withColumn("row_hash", F.hash("ds"))
+    return as_matrices(hashed, columns).mapInArrow(fit, "department string, forest binary")
 
 
 def forest_forecasts(rows: DataFrame, forests: DataFrame) -> DataFrame:

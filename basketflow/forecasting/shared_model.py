@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from basketflow.errors import ShortHistoryError
 from basketflow.forecasting import BOOSTED_TREES, SEASONAL_NAIVE
+from basketflow.forecasting.baseline import actual_and_baseline
 from basketflow.forecasting.boosting import feature_matrix, fit_forest
 from basketflow.forecasting.trees import Boosting, Forest
 from basketflow.functions import measures
@@ -39,7 +40,7 @@ class SharedModel:
         """``department, ds, actual, baseline, forecast`` for feature rows; the baseline is the demand a week ago."""
         forest, features = self.forest, self.features
         kept = ["department", "ds", "actual", "baseline"]
-        inputs = rows.selectExpr("department", "ds", "double(y) AS actual", "double(lag_7) AS baseline", *features)
+        inputs = actual_and_baseline(rows, *features)
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -67,9 +68,8 @@ class Training:
     def evaluation(self) -> DataFrame:
         """The held-out rows with ``actual`` and one forecast column per model."""
         scored = self.model.score(self.features.where(self.holdout.includes()))
-        return scored.selectExpr(
-            "department", "ds", "actual", f"forecast AS {BOOSTED_TREES}", f"baseline AS {SEASONAL_NAIVE}"
-        )
+        forecasts = F.col("forecast").alias(BOOSTED_TREES), F.col("baseline").alias(SEASONAL_NAIVE)
+        return scored.select("department", "ds", "actual", *forecasts)
 
 
 def train(history: DataFrame, holdout_days: int = series.HOLDOUT_DAYS, params: Boosting = SHARED_BOOSTING) -> Training:
@@ -94,9 +94,9 @@ def holdout_metrics(evaluation: DataFrame, champion: str) -> DataFrame:
     forecasts = evaluation.unpivot(["department", "ds", "actual"], [BOOSTED_TREES, SEASONAL_NAIVE], "model", "forecast")
     scores = anomalies.per_department_and_total(
         forecasts,
-        F.expr("count(*) AS test_rows"),
-        F.expr("min(ds) AS test_start"),
-        F.expr("max(ds) AS test_end"),
+        F.count("*").alias("test_rows"),
+        F.min("ds").alias("test_start"),
+        F.max("ds").alias("test_end"),
         *measures.errors("forecast"),
     )
     return scores.withColumn("is_champion", F.col("model") == champion)
@@ -104,12 +104,12 @@ def holdout_metrics(evaluation: DataFrame, champion: str) -> DataFrame:
 
 def champion_anomalies(evaluation: DataFrame, champion: str) -> DataFrame:
     """The held-out days, graded against the champion's forecast."""
-    chosen = evaluation.selectExpr("department", "ds", "actual", f"{champion} AS forecast", f"'{champion}' AS model")
-    return anomalies.with_is_latest(anomalies.graded(chosen))
+    chosen = evaluation.withColumns({"forecast": F.col(champion), "model": F.lit(champion)})
+    return anomalies.with_is_latest(anomalies.graded(chosen.select(*anomalies.EVALUATION_COLUMNS)))
 
 
 def run_log_entries(training: Training, metrics: DataFrame, champion: str) -> DataFrame:
-    """What it takes to compare training runs, as rows of the kinds ``param``, ``metric``, ``tag`` and ``importance``."""
+    """What it takes to compare runs, as rows of the kinds ``param``, ``metric``, ``tag`` and ``importance``."""
     model = training.model
     settings = {**asdict(model.params), "holdout_days": len(training.holdout)}
     facts = [
@@ -120,16 +120,24 @@ def run_log_entries(training: Training, metrics: DataFrame, champion: str) -> Da
     ]
     summary = splits.holdout_summary(training.features, training.window, training.holdout)
     logged = summary.drop("test_rows", "enough_history").columns
-    data_window = summary.selectExpr("'param' AS kind", *(f"string({name}) AS {name}" for name in logged))
-    totals = metrics.where("is_total").unpivot("model", ["mae", "rmse", "mape"], "measure", "metric_value")
-    departments = metrics.where(f"NOT is_total AND model = '{BOOSTED_TREES}' AND mape IS NOT NULL")
+    as_text = summary.select(*(F.col(name).cast("string") for name in logged))
     return union_all(
         [
             small_frame(metrics.sparkSession, facts, RUN_LOG_COLUMNS),
-            data_window.unpivot("kind", logged, "name", "text_value"),
-            totals.selectExpr("'metric' AS kind", "concat(model, '_', measure) AS name", "metric_value"),
-            departments.withColumn("key", safe_key("department")).selectExpr(
-                "'metric' AS kind", "concat('mape_', key) AS name", "department", "mape AS metric_value"
-            ),
+            as_text.unpivot([], logged, "name", "text_value").withColumn("kind", F.lit("param")),
+            _named_metrics(metrics).withColumn("kind", F.lit("metric")),
+        ]
+    )
+
+
+def _named_metrics(metrics: DataFrame) -> DataFrame:
+    """Both models' overall errors and the fitted model's percentage error per department, each under one name."""
+    totals = metrics.where("is_total").unpivot("model", ["mae", "rmse", "mape"], "measure", "metric_value")
+    departments = metrics.where(~F.col("is_total") & (F.col("model") == BOOSTED_TREES) & F.isnotnull("mape"))
+    department_metric = F.concat(F.lit("mape_"), safe_key("department"))
+    return union_all(
+        [
+            totals.select(F.concat_ws("_", "model", "measure").alias("name"), "metric_value"),
+            departments.select(department_metric.alias("name"), "department", F.col("mape").alias("metric_value")),
         ]
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.forecasting import BOOSTED_TREES, TREND_WEEKLY
+from basketflow.forecasting.baseline import actual_and_baseline
 from basketflow.forecasting.department_trees import DEPARTMENT_BOOSTING, fit_forests, forest_forecasts
 from basketflow.forecasting.trees import Boosting
 from basketflow.forecasting.trend import fit_trends, with_trend_forecast
@@ -15,6 +16,8 @@ from basketflow.functions import measures, parsing
 from basketflow.functions.text import safe_key
 from basketflow.runtime import concurrently, materialize
 
+_MAX_KEY_LENGTH = 100
+
 
 def training_rows(split: DataFrame) -> DataFrame:
     return split.where("NOT skipped AND NOT is_test")
@@ -26,8 +29,7 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 
 def trend_forecasts(rows: DataFrame, trends: DataFrame) -> DataFrame:
     """``department, ds, actual, baseline, forecast`` for the feature rows whose department has a trend."""
-    days = rows.selectExpr("department", "ds", "double(y) AS actual", "double(lag_7) AS baseline")
-    return with_trend_forecast(days, trends)
+    return with_trend_forecast(actual_and_baseline(rows), trends)
 
 
 @dataclass(frozen=True)
@@ -51,33 +53,25 @@ class Tournament:
 
     def leaderboard(self) -> DataFrame:
         """Each department's scores and champion. The unrounded error decides, and the simpler model wins a tie."""
-        scores = self.forecasts.groupBy("department").agg(
-            F.expr("count(*) AS test_rows"),
-            measures.rmse(TREND_WEEKLY).alias("trend"),
-            measures.mape_all_days(TREND_WEEKLY).alias("trend_pct"),
-            measures.rmse(BOOSTED_TREES).alias("boosted"),
-            measures.mape_all_days(BOOSTED_TREES).alias("boosted_pct"),
-        )
-        return scores.selectExpr(
-            "department",
-            "test_rows",
-            "round(trend, 2) AS trend_rmse",
-            "round(trend_pct, 1) AS trend_mape",
-            "round(boosted, 2) AS boosted_rmse",
-            "round(boosted_pct, 1) AS boosted_mape",
-            f"if(trend <= boosted, '{TREND_WEEKLY}', '{BOOSTED_TREES}') AS champion",
-            "round(least(trend, boosted), 2) AS champion_rmse",
+        trend, boosted = measures.rmse(TREND_WEEKLY), measures.rmse(BOOSTED_TREES)
+        return self.forecasts.groupBy("department").agg(
+            F.count("*").alias("test_rows"),
+            measures.rounded(trend).alias("trend_rmse"),
+            F.round(measures.mape_all_days(TREND_WEEKLY), 1).alias("trend_mape"),
+            measures.rounded(boosted).alias("boosted_rmse"),
+            F.round(measures.mape_all_days(BOOSTED_TREES), 1).alias("boosted_mape"),
+            F.when(trend <= boosted, TREND_WEEKLY).otherwise(BOOSTED_TREES).alias("champion"),
+            measures.rounded(F.least(trend, boosted)).alias("champion_rmse"),
         )
 
     def _champions(self) -> DataFrame:
-        return self.leaderboard().selectExpr("department", "champion AS model")
+        return self.leaderboard().select("department", F.col("champion").alias("model"))
 
     def champion_evaluation(self) -> DataFrame:
         """The test days with the ``forecast`` of their department's champion ``model``."""
-        forecast = f"if(model = '{TREND_WEEKLY}', {TREND_WEEKLY}, {BOOSTED_TREES}) AS forecast"
-        return self.forecasts.join(self._champions(), "department").selectExpr(
-            "department", "ds", "actual", "baseline", forecast, "model"
-        )
+        forecast = F.when(F.col("model") == TREND_WEEKLY, F.col(TREND_WEEKLY)).otherwise(F.col(BOOSTED_TREES))
+        crowned = self.forecasts.join(self._champions(), "department")
+        return crowned.select("department", "ds", "actual", "baseline", forecast.alias("forecast"), "model")
 
     def champion_models(self) -> DataFrame:
         """One row per department with its champion's parameters, under a unique and file-safe ``model_name``.
@@ -85,20 +79,22 @@ class Tournament:
         A model that is missing or not finite is not ``saved``: its row stays without parameters, and the others
         are not affected.
         """
-        usable_trend = f"{parsing.finite('trend.slope + trend.bend')} IS NOT NULL"
-        models = (
+        model = F.col("model")
+        is_usable_trend = F.expr(parsing.finite("trend.slope + trend.bend")).isNotNull()
+        readable, unique = safe_key("department").substr(1, _MAX_KEY_LENGTH), F.lower(F.hex(F.xxhash64("department")))
+        return (
             self._champions()
             .join(self.trends, "department", "left")
             .join(self.forests.hint("merge"), "department", "left")
-            .withColumn("key", safe_key("department"))
+            .select(
+                "department",
+                F.concat_ws("_", readable, unique, model).alias("model_name"),
+                model,
+                F.when((model == TREND_WEEKLY) & is_usable_trend, F.col("trend")).alias("trend"),
+                F.when(model == BOOSTED_TREES, F.col("forest")).alias("forest"),
+            )
+            .withColumn("saved", F.isnotnull("trend") | F.isnotnull("forest"))
         )
-        return models.selectExpr(
-            "department",
-            "concat_ws('_', left(key, 100), lower(hex(xxhash64(department))), model) AS model_name",
-            "model",
-            f"if(model = '{TREND_WEEKLY}' AND {usable_trend}, trend, NULL) AS trend",
-            f"if(model = '{BOOSTED_TREES}', forest, NULL) AS forest",
-        ).withColumn("saved", F.expr("trend IS NOT NULL OR forest IS NOT NULL"))
 
 
 def score_with_champions(features: DataFrame, models: DataFrame) -> DataFrame:

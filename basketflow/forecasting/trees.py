@@ -88,7 +88,13 @@ def summed_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, val
 
 
 def histograms(
-    x: np.ndarray, usable: np.ndarray, position: np.ndarray, sampled: np.ndarray, residual: np.ndarray, level: int, bins: int
+    x: np.ndarray,
+    usable: np.ndarray,
+    position: np.ndarray,
+    sampled: np.ndarray,
+    residual: np.ndarray,
+    level: int,
+    bins: int,
 ) -> np.ndarray:
     """Residual sums and counts of the sampled rows, shaped ``(2, bins, usable features, trees, nodes)``."""
     trees, nodes = len(usable), 2**level

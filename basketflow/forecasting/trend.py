@@ -1,12 +1,12 @@
 """Per department, a trend over calendar time plus one level per weekday, fitted by least squares.
 
 The trend may bend once, in the middle of the training period, so that old history does not set the slope that is
-carried forward. The fit is closed-form arithmetic on grouped moments and runs entirely in Spark SQL.
+carried forward. The fit is closed-form arithmetic on grouped moments and never leaves the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ridge penalty on the change of slope. It keeps the trend nearly straight on less than about six weeks of history.
@@ -15,6 +15,25 @@ BEND_PENALTY = 500.0
 _MOMENTS = {"tt": ("t", "t"), "tu": ("t", "u"), "uu": ("u", "u"), "ty": ("t", "y"), "uy": ("u", "y")}
 
 
+def _time_terms(knot: str) -> tuple[Column, Column]:
+    t = F.unix_date("ds") - F.col(knot)
+    return t, F.greatest(t, F.lit(0.0))
+
+
+def _moments(train: DataFrame) -> DataFrame:
+    """Per department: its ``knot``, each weekday's means, and the sums of products around those means."""
+    t, u = _time_terms("knot")
+    knotted = train.withColumn("knot", F.avg(F.unix_date("ds")).over(Window.partitionBy("department")))
+    timed = knotted.withColumns({"t": t, "u": u, "weekday": F.weekday("ds")})
+    weekdays = timed.groupBy("department", "knot", "weekday").agg(
+        F.struct("weekday", *(F.avg(name).alias(name) for name in ("t", "u", "y"))).alias("means"),
+        *((F.count("*") * F.covar_pop(*pair)).alias(name) for name, pair in _MOMENTS.items()),
+    )
+    return weekdays.groupBy("department", "knot").agg(
+        F.collect_list("means").alias("weekday_means"), *(F.sum(name).alias(name) for name in _MOMENTS)
+    )
+
+
 def fit_trends(train: DataFrame) -> DataFrame:
     """One row per department of ``department, ds, y``, with the struct ``trend``.
 
@@ -22,31 +41,28 @@ def fit_trends(train: DataFrame) -> DataFrame:
     ``t`` after the knot and 0 before. Measuring all moments around each weekday's own means takes the seven levels
     out of the problem, which leaves two equations for ``slope`` and ``bend``.
     """
-    timed = train.selectExpr(
-        "department", "ds", "y", "avg(unix_date(ds)) OVER (PARTITION BY department) AS knot"
-    ).selectExpr("*", "unix_date(ds) - knot AS t", "greatest(unix_date(ds) - knot, 0D) AS u")
-    weekdays = timed.groupBy("department", "knot", F.expr("weekday(ds) AS weekday")).agg(
-        F.expr("struct(weekday(ds) AS weekday, avg(t) AS t, avg(u) AS u, avg(y) AS y) AS means"),
-        *(F.expr(f"count(*) * covar_pop({a}, {b}) AS {name}") for name, (a, b) in _MOMENTS.items()),
-    )
-    pooled = weekdays.groupBy("department", "knot").agg(
-        F.expr("collect_list(means) AS weekday_means"), *(F.expr(f"sum({name}) AS {name}") for name in _MOMENTS)
-    )
-    uu = f"(uu + {BEND_PENALTY})"
-    determinant = f"tt * {uu} - tu * tu"
-    solved = pooled.selectExpr(
-        "*",
-        f"coalesce(try_divide(ty * {uu} - uy * tu, {determinant}), 0D) AS slope",
-        f"coalesce(try_divide(uy * tt - ty * tu, {determinant}), 0D) AS bend",
+    tt, tu, uu, ty, uy = map(F.col, _MOMENTS)
+    uu += BEND_PENALTY
+    determinant = tt * uu - tu * tu
+    solved = _moments(train).withColumns(
+        {
+            "slope": F.zeroifnull(F.try_divide(ty * uu - uy * tu, determinant)),
+            "bend": F.zeroifnull(F.try_divide(uy * tt - ty * tu, determinant)),
+        }
     )
-    levels = "map_from_entries(transform(weekday_means, m -> struct(m.weekday, m.y - slope * m.t - bend * m.u)))"
-    return solved.selectExpr("department", f"struct(knot, slope, bend, {levels} AS levels) AS trend")
+
+    def weekday_level(means: Column) -> Column:
+        return F.struct(means.weekday, means.y - F.col("slope") * means.t - F.col("bend") * means.u)
+
+    levels = F.map_from_entries(F.transform("weekday_means", weekday_level)).alias("levels")
+    return solved.select("department", F.struct("knot", "slope", "bend", levels).alias("trend"))
 
 
 def with_trend_forecast(rows: DataFrame, trends: DataFrame, name: str = "forecast") -> DataFrame:
     """Add the forecast of each row's department and ``ds``. A weekday unseen in training gets the mean level."""
-    t = "(unix_date(ds) - trend.knot)"
-    mean_level = "aggregate(map_values(trend.levels), 0D, (total, level) -> total + level) / size(trend.levels)"
-    level = f"coalesce(try_element_at(trend.levels, weekday(ds)), {mean_level})"
-    forecast = f"greatest({level} + trend.slope * {t} + trend.bend * greatest({t}, 0D), 0D) AS {name}"
-    return rows.join(trends.select("department", "trend"), "department").selectExpr(*rows.columns, forecast)
+    t, u = _time_terms("trend.knot")
+    levels = F.col("trend.levels")
+    mean_level = F.aggregate(F.map_values(levels), F.lit(0.0), lambda total, level: total + level) / F.size(levels)
+    level = F.coalesce(F.try_element_at(levels, F.weekday("ds")), mean_level)
+    forecast = F.greatest(level + F.col("trend.slope") * t + F.col("trend.bend") * u, F.lit(0.0))
+    return rows.join(trends.select("department", "trend"), "department").select(*rows.columns, forecast.alias(name))

@@ -11,18 +11,20 @@ HIGH_ABOVE_PCT = 25.0
 
 def deviation_pct(actual: str = "actual", forecast: str = "forecast") -> Column:
     """The miss as a percentage of the forecast. Any demand against a forecast of zero counts as 100."""
-    return F.expr(
-        f"CASE WHEN {forecast} <> 0 THEN abs({actual} - {forecast}) / {forecast} * 100 "
-        f"WHEN {actual} = {forecast} THEN 0D WHEN {actual} <> {forecast} THEN 100D END"
-    )
+    miss = F.abs(F.col(actual) - F.col(forecast))
+    return F.coalesce(F.try_divide(miss, forecast), F.signum(miss)) * 100
 
 
 def severity(deviation: str = "deviation_pct") -> Column:
-    return F.expr(
-        f"CASE WHEN {deviation} > {HIGH_ABOVE_PCT} THEN '{HIGH}' "
-        f"WHEN {deviation} > {MEDIUM_ABOVE_PCT} THEN '{MEDIUM}' WHEN {deviation} >= 0 THEN '{LOW}' END"
-    )
+    """The grade of a deviation. Exactly on a threshold it is still the lower one."""
+    pct = F.col(deviation)
+    return F.when(pct > HIGH_ABOVE_PCT, HIGH).when(pct > MEDIUM_ABOVE_PCT, MEDIUM).when(pct.isNotNull(), LOW)
+
+
+def is_high() -> Column:
+    return F.col("severity") == HIGH
 
 
 def direction(actual: str = "actual", forecast: str = "forecast") -> Column:
-    return F.expr(f"if({actual} > {forecast}, 'above', 'below')")
+    """On which side of the forecast the demand came in."""
+    return F.when(F.col(actual) > F.col(forecast), "above").otherwise("below")

@@ -9,7 +9,7 @@ REPORT_DECIMALS = 2
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """100 * part / whole. Multiplying first leaves one inexact step, so exact halves still round correctly."""
+    """100 * part / whole. Multiplying first leaves one inexact step, so an exact half is still rounded up."""
     return F.try_divide(F.try_multiply(F.lit(100.0), part), whole)
 
 
@@ -18,24 +18,33 @@ def rounded(value: Column | str) -> Column:
     return F.round(value, REPORT_DECIMALS)
 
 
+def total(value: Column | str) -> Column:
+    """Aggregate: the sum with nulls as 0, so it is 0 and not null if there is nothing to add."""
+    return F.zeroifnull(F.sum(value))
+
+
+def _miss(forecast: str, actual: str) -> Column:
+    return F.abs(F.col(forecast) - F.col(actual))
+
+
 def mae(forecast: str, actual: str = "actual") -> Column:
     """Aggregate: mean absolute error."""
-    return F.expr(f"avg(abs({forecast} - {actual}))")
+    return F.avg(_miss(forecast, actual))
 
 
 def rmse(forecast: str, actual: str = "actual") -> Column:
     """Aggregate: root mean squared error."""
-    return F.expr(f"sqrt(avg(pow({forecast} - {actual}, 2)))")
+    return F.sqrt(F.avg(_miss(forecast, actual) ** 2))
 
 
 def mape(forecast: str, actual: str = "actual") -> Column:
     """Aggregate: mean absolute percentage error over the days that had demand."""
-    return F.expr(f"avg(try_divide(100D * abs({forecast} - {actual}), {actual}))")
+    return F.avg(percent(_miss(forecast, actual), actual))
 
 
 def mape_all_days(forecast: str, actual: str = "actual") -> Column:
     """Aggregate: mean absolute percentage error over all days, where a day without demand divides by 1."""
-    return F.expr(f"avg(100D * abs({forecast} - {actual}) / if({actual} = 0, 1, {actual}))")
+    return F.avg(percent(_miss(forecast, actual), F.coalesce(F.nullifzero(actual), F.lit(1))))
 
 
 def errors(forecast: str, actual: str = "actual") -> list[Column]:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketflow.functions.sql import literal
-
 # Headings of a business report, in order.
 REPORT_SECTIONS = ("HEADLINE", "FINDINGS", "DATA EVIDENCE", "RECOMMENDATION")
 
@@ -20,10 +19,17 @@ def fill(template: str) -> Column:
     """
     pieces = []
     for text, column, digits, _ in Formatter().parse(template):
-        pieces.append(literal(text))
-        if column:
-            pieces.append(f"format_number({column}, {literal(digits)})" if digits else f"string({column})")
-    return F.expr(f"concat({', '.join(pieces)})")
+        pieces.append(F.lit(text))
+        if digits:
+            pieces.append(F.call_function("format_number", column, F.lit(digits)))
+        elif column:
+            pieces.append(F.col(column).cast("string"))
+    return F.concat(*pieces)
+
+
+def look_up(texts: Mapping[str, str], key: Column | str) -> Column:
+    """The text that ``texts`` holds for the row's key; null for any other key."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values()))), key)
 
 
 def business_report(headline: str, findings: str, evidence: str, recommendation: str) -> Column:
@@ -34,4 +40,4 @@ def business_report(headline: str, findings: str, evidence: str, recommendation:
 
 def safe_key(name: str) -> Column:
     """A name reduced to lower-case ASCII letters, digits and inner underscores. Different names can share a key."""
-    return F.expr(f"lower(btrim(regexp_replace({name}, '[^A-Za-z0-9_]+', '_'), '_'))")
+    return F.lower(F.btrim(F.regexp_replace(name, "[^A-Za-z0-9_]+", "_"), F.lit("_")))

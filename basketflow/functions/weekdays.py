@@ -10,3 +10,8 @@ DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 def day_name(order_dow: str) -> Column:
     """The name of a weekday number; null outside 0 to 6."""
     return F.get(F.lit(list(DAY_NAMES)), F.col(order_dow))
+
+
+def dow_of(day: Column | str) -> Column:
+    """The number that the export would give to the weekday of a date."""
+    return F.dayofweek(day) - 1

@@ -6,14 +6,13 @@ department and day are copies of each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import grading, measures
 from basketflow.functions.text import business_report, fill
 
 EVALUATION_COLUMNS = ["department", "ds", "actual", "forecast", "model"]
-IS_HIGH = f"severity = '{grading.HIGH}'"
 TOTAL_LABEL = "ALL"
 
 
@@ -22,9 +21,13 @@ def graded(rows: DataFrame) -> DataFrame:
     return rows.withColumn("deviation_pct", grading.deviation_pct()).withColumn("severity", grading.severity())
 
 
+def _has_both_values() -> Column:
+    return F.isnotnull("actual") & F.isnotnull("forecast")
+
+
 def comparable(evaluation: DataFrame) -> DataFrame:
     """The rows that have both an actual and a forecast."""
-    return evaluation.selectExpr(*EVALUATION_COLUMNS).where("actual IS NOT NULL AND forecast IS NOT NULL")
+    return evaluation.select(*EVALUATION_COLUMNS).where(_has_both_values())
 
 
 def scan(evaluation: DataFrame) -> DataFrame:
@@ -34,12 +37,12 @@ def scan(evaluation: DataFrame) -> DataFrame:
 
 def with_is_latest(scanned: DataFrame) -> DataFrame:
     """Mark each department's last day."""
-    return scanned.withColumn("is_latest", F.expr("ds = max(ds) OVER (PARTITION BY department)"))
+    return scanned.withColumn("is_latest", F.col("ds") == F.max("ds").over(Window.partitionBy("department")))
 
 
 def latest_day(*columns: str) -> Column:
     """Aggregate: the struct ``latest``, with ``ds`` and ``columns`` of the row with the greatest ``ds``."""
-    return F.expr(f"max(struct(ds, {', '.join(columns)})) AS latest")
+    return F.max(F.struct("ds", *columns)).alias("latest")
 
 
 def latest_status(evaluation: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def latest_status(evaluation: DataFrame) -> DataFrame:
 
 
 def severity_breakdown(scanned: DataFrame) -> DataFrame:
-    return scanned.groupBy("severity").agg(F.expr("count(*) AS department_days"))
+    """The number of department-days at each severity that occurs."""
+    return scanned.groupBy("severity").agg(F.count("*").alias("department_days"))
 
 
 def per_department_and_total(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -58,15 +62,15 @@ def per_department_and_total(rows: DataFrame, *aggregates: Column) -> DataFrame:
     ``is_total`` tells the totals apart from a department that happens to have their label as its name.
     """
     grouped = rows.groupingSets([["department", "model"], ["model"]], "department", "model")
-    scores = grouped.agg(F.expr("grouping(department) = 1 AS is_total"), *aggregates)
-    return scores.withColumn("department", F.expr(f"if(is_total, '{TOTAL_LABEL}', department)"))
+    scores = grouped.agg((F.grouping("department") == 1).alias("is_total"), *aggregates)
+    return scores.withColumn("department", F.when(F.col("is_total"), TOTAL_LABEL).otherwise(F.col("department")))
 
 
 def error_metrics(evaluation: DataFrame) -> DataFrame:
     """Errors of the reported forecasts, with the percentage error under both rules for days without demand."""
     return per_department_and_total(
         comparable(evaluation).distinct(),
-        F.expr("count(*) AS scored_rows"),
+        F.count("*").alias("scored_rows"),
         *measures.errors("forecast"),
         measures.mape_all_days("forecast").alias("mape_all_days"),
     )
@@ -77,21 +81,21 @@ def _only(evaluation: DataFrame, department: str | None) -> DataFrame:
 
 
 def department_names(evaluation: DataFrame) -> DataFrame:
+    """The sorted names of all departments in the evaluation."""
     return evaluation.select("department").distinct().orderBy("department")
 
 
 def chart_series(evaluation: DataFrame, department: str | None = None) -> DataFrame:
     """Actual and forecast as one long series, for all departments or for one. A null keeps its row, as a gap."""
     days = _only(evaluation, department).select("department", "ds", "actual", "forecast").distinct()
-    return days.unpivot(["department", "ds"], ["actual", "forecast"], "series", "units").orderBy(
-        "department", "ds", "series"
-    )
+    points = days.unpivot(["department", "ds"], ["actual", "forecast"], "series", "units")
+    return points.orderBy("department", "ds", "series")
 
 
 def status_lines(evaluation: DataFrame, department: str | None = None) -> DataFrame:
     """Each department's latest status as a sentence; null for a department without a comparable day."""
-    last_comparable = "max(struct(ds, actual, forecast)) FILTER (WHERE actual IS NOT NULL AND forecast IS NOT NULL)"
-    latest = _only(evaluation, department).groupBy("department").agg(F.expr(f"{last_comparable} AS latest"))
+    last_comparable = F.max(F.when(_has_both_values(), F.struct("ds", "actual", "forecast")))
+    latest = _only(evaluation, department).groupBy("department").agg(last_comparable.alias("latest"))
     line = fill(
         "{department} on {ds}: actual={actual:0}, forecast={forecast:0}, "
         "deviation={deviation_pct:0.0}%, severity={severity}."
@@ -107,18 +111,22 @@ def describe_department(evaluation: DataFrame, department: str) -> str:
     return row.status_line or f"Department {department!r} has no day with both an actual and a forecast."
 
 
+def _advice() -> Column:
+    misses_most_days = (F.col("high_days") > 1) & (2 * F.col("high_days") > F.col("days_scanned"))
+    return (
+        F.when(misses_most_days, "Refit the forecast: it misses on most days.")
+        .when(F.col("actual") > F.col("forecast"), "Check stock cover, and raise the next order if the demand holds.")
+        .otherwise("Look for stock-outs or missing sales data before cutting the next order.")
+    )
+
+
 def incident_reports(scanned: DataFrame) -> DataFrame:
     """A report for every department whose latest day is HIGH, with its whole scan as evidence."""
     record = scanned.groupBy("department").agg(
         latest_day("actual", "forecast", "model", "deviation_pct", "severity"),
-        F.expr("count(*) AS days_scanned"),
-        F.expr(f"count_if({IS_HIGH}) AS high_days"),
-        F.expr("avg(deviation_pct) AS mean_deviation_pct"),
-    )
-    advice = (
-        F.when(F.expr("high_days > 1 AND 2 * high_days > days_scanned"), "Refit the forecast: it misses on most days.")
-        .when(F.expr("actual > forecast"), "Check stock cover, and raise the next order if the demand holds.")
-        .otherwise("Look for stock-outs or missing sales data before cutting the next order.")
+        F.count("*").alias("days_scanned"),
+        F.count_if(grading.is_high()).alias("high_days"),
+        F.avg("deviation_pct").alias("mean_deviation_pct"),
     )
     report = business_report(
         headline="Demand in {department} is at HIGH severity.",
@@ -126,11 +134,13 @@ def incident_reports(scanned: DataFrame) -> DataFrame:
             "On {ds}, demand was {deviation_pct:0.0}% {direction} the {model} forecast: "
             "{actual:0} items against {forecast:0}."
         ),
-        evidence="{high_days} of {days_scanned} scanned days were HIGH; the mean deviation is {mean_deviation_pct:0.0}%.",
+        evidence=(
+            "{high_days} of {days_scanned} scanned days were HIGH; the mean deviation is {mean_deviation_pct:0.0}%."
+        ),
         recommendation="{advice}",
     )
-    incidents = record.select("*", "latest.*").where(IS_HIGH)
-    return incidents.withColumns({"direction": grading.direction(), "advice": advice}).select(
+    incidents = record.select("*", "latest.*").where(grading.is_high())
+    return incidents.withColumns({"direction": grading.direction(), "advice": _advice()}).select(
         "department",
         "ds",
         "deviation_pct",
@@ -147,7 +157,7 @@ def alerts(status: DataFrame, reports: DataFrame | None = None) -> DataFrame:
 
     The department's ``report`` follows the first line of the message. Without one, that line is the whole alert.
     """
-    high = status.where(IS_HIGH)
+    high = status.where(grading.is_high())
     message = fill("Demand alert: {department} is at HIGH severity on {ds}, {deviation_pct:0.0}% off its forecast.")
     if reports is not None:
         high = high.join(reports.select("department", "report"), "department", "left")

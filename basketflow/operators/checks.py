@@ -113,8 +113,9 @@ def silver_checks(bronze: RawTables, silver: Reader, limits: GateLimits) -> Data
     orders = silver("orders").selectExpr(
         *_ORDER_MEASURES, "count_if(dayofweek(est_order_date) - 1 = order_dow) AS orders_on_their_weekday"
     )
+    not_enriched = "department_name IS NULL OR est_order_date IS NULL OR order_dow IS NULL"
     lines = silver("order_lines").selectExpr(
-        "count_if(department_name IS NULL OR est_order_date IS NULL OR order_dow IS NULL) AS order_lines_fully_enriched",
+        f"count_if({not_enriched}) AS order_lines_fully_enriched",
         "count_if(source_split IS DISTINCT FROM eval_set) AS order_lines_split_matches_order",
         "count_if(eval_set = 'test') AS test_orders_have_no_lines",
     )
@@ -171,13 +172,13 @@ def warehouse_sanity_checks(warehouse: Warehouse) -> DataFrame:
         Check("items_without_order", "fact_order_items", WARN),
         Check("products_without_department", "dim_products", WARN),
     ]
-    unknown_orders = _lines_per_order(warehouse).join(warehouse.orders, "order_id", "left_anti")
+    unknown_orders = warehouse.items.groupBy("order_id").count().join(warehouse.orders, "order_id", "left_anti")
     unplaced_products = warehouse.products.join(warehouse.departments, "department_id", "left_anti")
     return evaluate(
         checks,
         warehouse.products.selectExpr("count_if(product_name IS NULL) AS products_with_null_name"),
         warehouse.orders.selectExpr("count_if(order_dow IS NULL) AS orders_with_null_dow"),
-        unknown_orders.selectExpr("sum(lines) AS items_without_order"),
+        unknown_orders.selectExpr("sum(count) AS items_without_order"),
         unplaced_products.selectExpr("count(*) AS products_without_department"),
     )
 
@@ -192,7 +193,3 @@ def warehouse_key_checks(warehouse: Warehouse) -> DataFrame:
         warehouse.items.selectExpr(_LINE_KEY_MEASURE),
         test_lines.selectExpr("count(*) AS test_orders_have_no_lines"),
     )
-
-
-def _lines_per_order(warehouse: Warehouse) -> DataFrame:
-    return warehouse.items.groupBy("order_id").agg(F.expr("count(*) AS lines"))

@@ -12,11 +12,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.duplicates import SHUFFLE_KEY
+from basketflow.operators.duplicates import reject_duplicates, reject_hot_duplicates
 from basketflow.operators.entities import AISLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, Entity, first_broken
 from basketflow.operators.order_dates import with_estimated_dates
 from basketflow.operators.skew import has_hot_key
-from basketflow.runtime import union_all
+from basketflow.runtime import concurrently, union_all
 from basketflow.sources.inputs import RawTables
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "aisle_id", "aisle_name", "department_id", "department_name"]
@@ -28,55 +28,80 @@ REJECTION = "rejection"
 LOOKUP_RULES = {"unknown_department": "department_name IS NULL", "unknown_aisle": "aisle_name IS NULL"}
 ORPHAN_RULES = {"orphan:order_id": "user_id IS NULL", "orphan:product_id": "department_id IS NULL"}
 
+# Equal to order_id wherever that is readable. Rows are shuffled by it, and lines are joined to their order on it.
+_ORDER_KEY = "_order_key"
+
 
 def _also_reject(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    return rows.withColumn("reason", F.expr(f"coalesce(reason, {first_broken(rules)})"))
+    return rows.withColumn("reason", F.coalesce("reason", first_broken(rules)))
+
+
+def _one_per_key(entity: Entity, typed_rows: DataFrame) -> DataFrame:
+    """Reject all but the first well-formed row of each key. A rejected row never displaces a good one."""
+    return reject_hot_duplicates(typed_rows, entity.keys, entity.precedence, entity.duplicate_reason)
+
+
+def _judge_by_order(entity: Entity, raw_rows: DataFrame) -> DataFrame:
+    """Type and de-duplicate one of the two large entities.
+
+    Unless one order is hot, this takes a single shuffle, which carries only the raw text and also serves a later
+    join on ``_ORDER_KEY``. Rows without a readable id stay spread as they came.
+    """
+    order_id = entity.parsed("order_id")
+    if has_hot_key(raw_rows, order_id):
+        return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, F.col("order_id"))
+    by_order = raw_rows.withColumn(_ORDER_KEY, F.coalesce(order_id, F.spark_partition_id())).repartition(_ORDER_KEY)
+    keys = [_ORDER_KEY, *entity.keys]
+    return reject_duplicates(entity.typed(by_order), keys, entity.precedence, entity.duplicate_reason)
 
 
 def judge_lookup(entity: Entity, raw_rows: DataFrame) -> DataFrame:
-    return entity.deduplicated(entity.typed(raw_rows))
+    """Departments or aisles: each needs an id and a name."""
+    return _one_per_key(entity, entity.typed(raw_rows))
 
 
 def judge_products(raw_rows: DataFrame, departments: DataFrame, aisles: DataFrame) -> DataFrame:
     """Products need a known department and aisle before they may compete for their id."""
     named = PRODUCTS.typed(raw_rows).join(departments, "department_id", "left").join(aisles, "aisle_id", "left")
-    return PRODUCTS.deduplicated(_also_reject(named, LOOKUP_RULES))
+    return _one_per_key(PRODUCTS, _also_reject(named, LOOKUP_RULES))
 
 
 def judge_orders(raw_rows: DataFrame) -> DataFrame:
-    typed = ORDERS.typed(raw_rows)
-    return ORDERS.deduplicated(typed, split_keys=has_hot_key(typed, "order_id"))
+    """Orders need readable values within their ranges before they may compete for their id."""
+    return _judge_by_order(ORDERS, raw_rows)
 
 
-def judge_order_lines(raw_rows: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines are de-duplicated first, so the copy of an orphan is a duplicate. Then one join per parent both finds
-    the orphans and adds the parent's columns. The first of them shares its shuffle with the de-duplication."""
-    typed = ORDER_LINES.typed(raw_rows)
-    lines = ORDER_LINES.deduplicated(typed, split_keys=has_hot_key(typed, "order_id"))
-    with_order = lines.join(orders.withColumnRenamed("order_id", SHUFFLE_KEY), SHUFFLE_KEY, "left")
+def judge_lines_alone(raw_rows: DataFrame) -> DataFrame:
+    """Order lines by the rules that need no other table. The copy of an orphan is therefore a duplicate."""
+    return _judge_by_order(ORDER_LINES, raw_rows)
+
+
+def with_parents(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Finish :func:`judge_lines_alone`: one join per parent both finds the orphans and adds the parent's columns."""
+    with_order = lines.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
     return _also_reject(with_order.join(products, "product_id", "left"), ORPHAN_RULES)
 
 
+def judge_order_lines(raw_rows: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines by all rules, with the columns of their silver order and product."""
+    return with_parents(judge_lines_alone(raw_rows), orders, products)
+
+
 def accepted(judged: DataFrame, columns: list[str]) -> DataFrame:
-    return judged.where("reason IS NULL").selectExpr(*columns)
+    return judged.where("reason IS NULL").select(*columns)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def dated_orders(judged: DataFrame, split_customers: bool | None = None) -> DataFrame:
-    """The accepted orders, each with its estimated date."""
-    return with_estimated_dates(accepted(judged, ORDERS.columns), split_customers).selectExpr(*ORDER_COLUMNS)
-
-
 def rejection() -> Column:
     """What the quarantine keeps of a rejected row, as one struct; null for an accepted row.
 
     The raw record keeps its null values, since a missing value is often the very reason for the rejection.
     """
-    record = "to_json(raw, map('ignoreNullFields', 'false')) AS raw_record"
-    return F.expr(f"CASE WHEN reason IS NOT NULL THEN struct(reason, {record}, source_file) END AS {REJECTION}")
+    record = F.to_json("raw", {"ignoreNullFields": "false"}).alias("raw_record")
+    return F.when(F.isnotnull("reason"), F.struct("reason", record, "source_file")).alias(REJECTION)
 
 
 def rejections(judged: DataFrame) -> DataFrame:
@@ -86,7 +111,7 @@ def rejections(judged: DataFrame) -> DataFrame:
 def quarantine_rows(rejections_by_entity: Mapping[str, DataFrame], run_id: str) -> DataFrame:
     """The rejections of several entities in the one layout of the quarantine table."""
     rows = union_all(
-        frame.selectExpr(f"'{entity}' AS entity", f"{REJECTION}.*") for entity, frame in rejections_by_entity.items()
+        frame.select(F.lit(entity).alias("entity"), f"{REJECTION}.*") for entity, frame in rejections_by_entity.items()
     )
     return rows.withColumns({"run_id": F.lit(run_id), "quarantined_at": F.current_timestamp()})
 
@@ -120,7 +145,10 @@ class SilverView:
 
     @cached_property
     def judged_order_lines(self) -> DataFrame:
-        return judge_order_lines(self.raw.order_lines, self.orders, self.products)
+        raw_lines = self.raw.order_lines
+        # Choosing the plans for lines and orders takes a probe of their keys, so the probes run side by side.
+        parts = [lambda: judge_lines_alone(raw_lines), lambda: self.orders, lambda: self.products]
+        return with_parents(*concurrently(raw_lines.sparkSession, parts))
 
     @cached_property
     def departments(self) -> DataFrame:
@@ -137,7 +165,8 @@ class SilverView:
     @cached_property
     def orders(self) -> DataFrame:
         # Customers are measured on the raw rows, which spares that probe the de-duplication.
-        return dated_orders(self.judged_orders, has_hot_key(ORDERS.typed(self.raw.orders), "user_id"))
+        hot_customer = has_hot_key(self.raw.orders, ORDERS.parsed("user_id"))
+        return with_estimated_dates(accepted(self.judged_orders, ORDERS.columns), hot_customer).drop("approx_date")
 
     @cached_property
     def order_lines(self) -> DataFrame:

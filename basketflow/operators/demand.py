@@ -1,119 +1,107 @@
 """Demand in the warehouse, cut by day, department, aisle, product and customer.
 
 Repeated lines count each time. No join carries a broadcast hint: the catalogue grows with the shop, so Spark
-broadcasts it only while its measured size allows and otherwise splits the partitions of best-sellers.
+broadcasts it only while its size allows and otherwise splits the partitions of best-sellers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.measures import percent, rounded
+from basketflow.functions.measures import percent, rounded, total
 from basketflow.operators.order_dates import with_estimated_dates
-from basketflow.operators.summaries import aggregate_with_median, side_by_side
+from basketflow.operators.summaries import ROLLED_UP, aggregate_with_median, aligned, rollup_distinct_ids, side_by_side
 from basketflow.sources.inputs import Warehouse
 
 # The two calendars of an order: gaps alone, or gaps aligned with the customer's first weekday.
 PLAIN_DATE, ALIGNED_DATE = "approx_date", "est_order_date"
-REORDERS = "sum(coalesce(is_reordered, 0))"
 
 
 def headline_kpis(warehouse: Warehouse) -> DataFrame:
     """Orders, items, departments and basket size in one row. Orders without lines do not lower the basket size."""
+    basket_size = rounded(F.try_divide(F.count("product_id"), F.count_distinct("order_id")))
     return side_by_side(
-        warehouse.orders.selectExpr("count(*) AS total_orders"),
-        warehouse.departments.selectExpr("count(*) AS departments"),
-        warehouse.items.agg(
-            F.expr("count(*) AS total_items"),
-            rounded(F.expr("try_divide(count(product_id), count(DISTINCT order_id))")).alias("avg_basket_size"),
-        ),
-    ).selectExpr("total_orders", "total_items", "departments", "avg_basket_size")
+        warehouse.orders.agg(F.count("*").alias("total_orders")),
+        warehouse.departments.agg(F.count("*").alias("departments")),
+        warehouse.items.agg(F.count("*").alias("total_items"), basket_size.alias("avg_basket_size")),
+    ).select("total_orders", "total_items", "departments", "avg_basket_size")
 
 
 def order_days(orders: DataFrame, date: str) -> DataFrame:
     """The orders that can be dated, with the chosen calendar as ``ds``."""
-    return with_estimated_dates(orders).selectExpr("order_id", "user_id", "order_hour", f"{date} AS ds")
-
-
-def product_departments(warehouse: Warehouse) -> DataFrame:
-    return warehouse.catalogue.selectExpr("product_id", "department_name AS department")
+    return with_estimated_dates(orders).select("order_id", "user_id", "order_hour", F.col(date).alias("ds"))
 
 
 def department_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that have a day and a department, on the plain calendar."""
     dated = warehouse.items.join(order_days(warehouse.orders, PLAIN_DATE), "order_id")
-    return dated.join(product_departments(warehouse), "product_id")
+    return warehouse.with_department(dated).select(*dated.columns, F.col("department_name").alias("department"))
 
 
 def department_series(warehouse: Warehouse) -> DataFrame:
     """Lines ``y`` per day and department. Days without lines have no row."""
-    return department_lines(warehouse).groupBy("ds", "department").agg(F.expr("count(*) AS y"))
+    return department_lines(warehouse).groupBy("ds", "department").agg(F.count("*").alias("y"))
 
 
 def aisle_series(warehouse: Warehouse) -> DataFrame:
     """Lines ``y`` per aisle and weekday-aligned day. Days without lines have no row."""
     aisles = warehouse.products.where("aisle_id IS NOT NULL").select("product_id", "aisle_id")
     dated = warehouse.items.join(order_days(warehouse.orders, ALIGNED_DATE), "order_id")
-    return dated.join(aisles, "product_id").groupBy("aisle_id", "ds").agg(F.expr("count(*) AS y"))
+    return dated.join(aisles, "product_id").groupBy("aisle_id", "ds").agg(F.count("*").alias("y"))
 
 
 def product_weekly_trend(warehouse: Warehouse) -> DataFrame:
     """Each product's lines per week, from Monday, against the calendar week just before."""
-    weeks = order_days(warehouse.orders, ALIGNED_DATE).selectExpr("order_id", "date_sub(ds, weekday(ds)) AS week_start")
+    weeks = order_days(warehouse.orders, ALIGNED_DATE).select("order_id", F.trunc("ds", "week").alias("week_start"))
     lines = warehouse.items.where("product_id IS NOT NULL").join(weeks, "order_id")
-    weekly = lines.groupBy("product_id", "week_start").agg(F.expr("count(*) AS items"))
-    by_week = "OVER (PARTITION BY product_id ORDER BY week_start)"
-    previous = f"if(datediff(week_start, lag(week_start) {by_week}) = 7, lag(items) {by_week}, 0)"
-    change = percent(F.expr("items - previous_items"), "previous_items")
-    return weekly.withColumn("previous_items", F.expr(previous)).withColumn("change_pct", change)
+    weekly = lines.groupBy("product_id", "week_start").agg(F.count("*").alias("items"))
+    by_week = Window.partitionBy("product_id").orderBy("week_start")
+    sold_week_before = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
+    previous = F.when(sold_week_before, F.lag("items").over(by_week)).otherwise(0)
+    change = percent(F.col("items") - F.col("previous_items"), "previous_items")
+    return weekly.withColumn("previous_items", previous).withColumn("change_pct", change)
 
 
 def department_aisle_breakdown(warehouse: Warehouse) -> DataFrame:
     """Volume, reach and reorder rate at the levels ``aisle``, ``department`` and ``all``."""
-    shelves = warehouse.catalogue.select("product_id", "department_name", "aisle_id")
-    keys = ["level", "department_name", "aisle_id"]
-
-    def on_each_level(rows: DataFrame, *measures: str) -> DataFrame:
-        level = "CASE grouping_id() WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' ELSE 'all' END AS level"
-        return rows.join(shelves, "product_id").rollup(*keys[1:]).agg(*map(F.expr, (level, *measures)))
-
+    keys = ["department_name", "aisle_id"]
     # A product lies in one aisle, so all but the orders roll up from one row per product.
-    sales = warehouse.items.groupBy("product_id").agg(F.expr("count(*) AS items"), F.expr(f"{REORDERS} AS reorders"))
-    volume = on_each_level(sales, "sum(items) AS items", "count(*) AS products", "sum(reorders) AS reorders")
-    reach = on_each_level(warehouse.items, "count(DISTINCT order_id) AS orders")
-    return (
-        volume.unionByName(reach, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(items) AS item_volume"),
-            F.expr("sum(orders) AS orders"),
-            F.expr("sum(products) AS products_sold"),
-            rounded(percent(F.sum("reorders"), F.sum("items"))).alias("reorder_rate_pct"),
-        )
+    sales = warehouse.items.groupBy("product_id").agg(
+        F.count("*").alias("items"), total("is_reordered").alias("reorders")
+    )
+    levels = warehouse.with_department(sales).rollup(*keys)
+    volume = levels.agg(
+        F.grouping_id().alias(ROLLED_UP),
+        F.sum("items").alias("item_volume"),
+        F.count("*").alias("products_sold"),
+        rounded(percent(F.sum("reorders"), F.sum("items"))).alias("reorder_rate_pct"),
+    )
+    reach = rollup_distinct_ids(warehouse.with_department(warehouse.items), keys, "order_id", "orders")
+    level = F.when(F.col(ROLLED_UP) == 0, "aisle").when(F.col(ROLLED_UP) == 1, "department").otherwise("all")
+    return aligned([ROLLED_UP, *keys], volume, reach).select(
+        level.alias("level"), *keys, "item_volume", "orders", "products_sold", "reorder_rate_pct"
     )
 
 
 def customer_reorder_profile(warehouse: Warehouse) -> DataFrame:
     """Orders, items, distinct products, basket size, reorder rate and median order interval of every customer."""
     orders = warehouse.orders.where("user_id IS NOT NULL")
-    by_gap = orders.groupBy("user_id", "days_since_prior").agg(F.expr("count(*) AS orders"))
-    rhythm = aggregate_with_median(
-        by_gap, "user_id", "days_since_prior", "orders", "median_days_between_orders", F.expr("sum(orders) AS orders")
-    )
-    lines = warehouse.items.join(orders.select("order_id", "user_id"), "order_id")
-    purchases = lines.groupBy("user_id").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count(DISTINCT order_id) AS baskets"),
-        F.expr("count(DISTINCT product_id) AS products"),
-        F.expr(f"{REORDERS} AS reorders"),
+    baskets = warehouse.items.groupBy("order_id").agg(
+        F.lit(1).alias("baskets"), F.count("*").alias("items"), total("is_reordered").alias("reorders")
     )
-    return rhythm.join(purchases, "user_id", "left").selectExpr(
+    sums = [total(name).alias(name) for name in ("orders", "baskets", "items", "reorders")]
+    each_order = orders.withColumn("orders", F.lit(1)).join(baskets, "order_id", "left")
+    by_gap = each_order.groupBy("user_id", "days_since_prior").agg(*sums)
+    habits = aggregate_with_median(by_gap, "user_id", "days_since_prior", "orders", "median_days_between_orders", *sums)
+    lines = warehouse.items.join(orders, "order_id")
+    assortment = lines.groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
+    return habits.join(assortment, "user_id", "left").select(
         "user_id",
         "orders",
-        "coalesce(items, 0) AS items",
-        "coalesce(products, 0) AS products",
-        "items / baskets AS avg_basket_size",
-        "100D * reorders / items AS reorder_rate_pct",
+        "items",
+        F.zeroifnull("products").alias("products"),
+        F.try_divide("items", "baskets").alias("avg_basket_size"),
+        percent("reorders", "items").alias("reorder_rate_pct"),
         "median_days_between_orders",
     )

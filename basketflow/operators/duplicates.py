@@ -4,49 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHUFFLE_KEY = "_shuffle_key"
+Columns = Sequence[Column | str]
 
 
-def _position(partition: Sequence[str], order: Sequence[str]) -> str:
-    return f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
+def _position(keys: Columns, order: Columns) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key under the SQL sort terms in ``order``.
+def keep_first(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """The first row of each key.
 
     Spark applies a rank filter before the shuffle too, so a hot key sends one row per input partition.
     """
-    return rows.withColumn("_position", F.expr(_position(keys, order))).where("_position = 1").drop("_position")
+    return rows.withColumn("_position", _position(keys, order)).where("_position = 1").drop("_position")
 
 
-def reject_duplicates(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reason: str, split_keys: bool
-) -> DataFrame:
+def reject_duplicates(rows: DataFrame, keys: Columns, order: Columns, reason: str) -> DataFrame:
     """Among the rows whose ``reason`` column is still null, give that reason to all but the first of each key.
 
-    Every row is kept. With ``split_keys``, the rows of each input partition compete first and only their winners
-    meet, which takes two shuffles but spreads a hot key. Without it there is one shuffle, on the first key alone:
-    the result is then partitioned by ``SHUFFLE_KEY``, which equals that key in every row that took part, and a
-    join on it needs no shuffle of its own.
+    Every row is kept, so all copies of a key meet in one task. Where a key may be hot, use
+    :func:`reject_hot_duplicates`.
     """
-    origin = "_origin"
-    # Rows that are already rejected do not compete; they stay spread as they came, whatever their keys are.
-    bystander = f"CASE WHEN reason IS NOT NULL THEN {origin} END"
-    rows = rows.withColumn(origin, F.spark_partition_id())
-    rows = rows.withColumn(SHUFFLE_KEY, F.expr(f"coalesce({bystander}, {keys[0]})"))
-
-    def compete(contenders: DataFrame, partition: Sequence[str]) -> DataFrame:
-        verdict = f"coalesce(reason, CASE WHEN {_position(partition, order)} > 1 THEN '{reason}' END)"
-        return contenders.withColumn("reason", F.expr(verdict))
-
-    if split_keys:
-        rows = compete(compete(rows, [*keys, origin, "reason IS NULL"]), [*keys, bystander])
-    else:
-        rows = compete(rows.repartition(SHUFFLE_KEY), [SHUFFLE_KEY, *keys[1:], "reason IS NULL"])
-    return rows.drop(origin)
+    is_copy = _position([*keys, F.isnull("reason")], order) > 1
+    return rows.withColumn("reason", F.coalesce("reason", F.when(is_copy, reason)))
+
+
+def reject_hot_duplicates(rows: DataFrame, keys: Columns, order: Columns, reason: str) -> DataFrame:
+    """Like :func:`reject_duplicates`, but with a second shuffle that keeps a hot key spread over the cluster.
+
+    The rows of each input partition compete first. Only their winners then meet; the losers stay apart.
+    """
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    heats = reject_duplicates(salted, [*keys, "_origin"], order, reason)
+    salt_of_losers = F.when(F.isnotnull("reason"), F.col("_origin"))
+    return reject_duplicates(heats, [*keys, salt_of_losers], order, reason).drop("_origin")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import parsing
-from basketflow.operators.duplicates import reject_duplicates
+from basketflow.functions.sql import identifier
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ class Field:
         return parsing.real_number(text) if self.sql_type == "double" else parsing.whole_number(text, self.sql_type)
 
     def rules(self) -> Iterator[tuple[str, str]]:
+        """The reasons for which this field alone rejects a row, each with its SQL condition."""
         blank = parsing.is_blank(f"raw.{self.source}")
         if self.sql_type == "string":
             if self.required:
@@ -46,14 +47,16 @@ class Field:
         yield f"invalid_type:{self.source}", f"{self.name} IS NULL AND NOT {blank}"
 
 
-def first_broken(rules: Mapping[str, str]) -> str:
-    """SQL for the first reason whose condition holds; null if none does."""
+def first_broken(rules: Mapping[str, str]) -> Column:
+    """The first reason whose condition holds; null if none does."""
     branches = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in rules.items())
-    return f"CASE {branches} END"
+    return F.expr(f"CASE {branches} END")
 
 
 @dataclass(frozen=True)
 class Entity:
+    """A kind of row: its fields in CSV order, its key, and the rules that follow those of the single fields."""
+
     name: str
     fields: tuple[Field, ...]
     keys: tuple[str, ...]
@@ -66,23 +69,23 @@ class Entity:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    def parsed(self, name: str) -> Column:
+        """One typed column, read straight from a raw row."""
+        return next(F.expr(column.parse(column.source)) for column in self.fields if column.name == name)
+
     def typed(self, raw_rows: DataFrame) -> DataFrame:
         """Each raw row with its typed columns and ``reason``, the first rule it breaks.
 
-        The lineage stays, and the untouched text moves into the struct ``raw``.
+        The untouched text moves into the struct ``raw``. All other columns, such as the lineage, stay.
         """
-        lineage = [column for column in self.precedence if column != "raw"]
+        sources = [column.source for column in self.fields]
         rows = raw_rows.selectExpr(
             *(f"{column.parse(column.source)} AS {column.name}" for column in self.fields),
-            f"struct({', '.join(column.source for column in self.fields)}) AS raw",
-            *lineage,
+            f"struct({', '.join(sources)}) AS raw",
+            *(identifier(name) for name in raw_rows.columns if name not in sources),
         )
         rules = dict(rule for column in self.fields for rule in column.rules()) | dict(self.rules)
-        return rows.withColumn("reason", F.expr(first_broken(rules)))
-
-    def deduplicated(self, typed_rows: DataFrame, split_keys: bool = True) -> DataFrame:
-        """Reject all but the first well-formed row of each key. A rejected row never displaces a good one."""
-        return reject_duplicates(typed_rows, self.keys, self.precedence, self.duplicate_reason, split_keys)
+        return rows.withColumn("reason", first_broken(rules))
 
 
 DEPARTMENTS = Entity(

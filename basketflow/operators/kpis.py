@@ -1,101 +1,108 @@
-"""The business tables of the gold layer, computed from silver orders and order lines."""
+"""The business tables of the gold layer, computed from silver orders and order lines.
+
+Only two summaries of the lines are costly: :func:`department_daily_demand` and :func:`product_sales`. The tables
+that can be derived from those take them as arguments, so that a job computes each once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.measures import percent, rounded
+from basketflow.functions.measures import percent, rounded, total
 from basketflow.functions.weekdays import day_name
-from basketflow.operators.summaries import aggregate_with_median, side_by_side
+from basketflow.operators.summaries import aggregate_with_median, aligned, side_by_side
 
 TOP_PRODUCT_RANKS = 3
 DAILY_DEMAND_KEYS = ["ds", "department"]
 DAILY_DEMAND_MEASURES = ["items", "orders", "reordered_items"]
 
 
-def _by_department(lines: DataFrame) -> DataFrame:
+def _with_gold_names(lines: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"department_name": "department", "est_order_date": "ds"})
 
 
 def department_daily_demand(lines: DataFrame) -> DataFrame:
     """Items, orders and reorders per estimated day and department: what the forecaster learns from."""
-    return (
-        _by_department(lines)
-        .groupBy(*DAILY_DEMAND_KEYS)
-        .agg(
-            F.expr("count(*) AS items"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("count_if(reordered = 1) AS reordered_items"),
-        )
+    days = _with_gold_names(lines).groupBy(*DAILY_DEMAND_KEYS)
+    return days.agg(
+        F.count("*").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("reordered").alias("reordered_items"),
     )
 
 
-def department_kpis(lines: DataFrame) -> DataFrame:
-    """Volume share, reorder rate and order interval per department. The interval is weighted by lines."""
-    lines = _by_department(lines)
-    # An order has one gap, so its distinct counts add up over this histogram.
-    by_gap = lines.groupBy("department", "days_since_prior").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count(DISTINCT order_id) AS orders"),
-        F.expr("count_if(reordered = 1) AS reordered"),
+def product_sales(lines: DataFrame) -> DataFrame:
+    """One row per product that sold, with its items, its reorders and the days of its first and last sale."""
+    products = _with_gold_names(lines).groupBy("department", "product_id", "product_name")
+    return products.agg(
+        F.count("*").alias("items"),
+        F.sum("reordered").alias("reordered_items"),
+        F.min("ds").alias("first_day"),
+        F.max("ds").alias("last_day"),
     )
-    totals = aggregate_with_median(
-        by_gap,
+
+
+def _order_intervals(lines: DataFrame) -> DataFrame:
+    gaps = _with_gold_names(lines).where("days_since_prior IS NOT NULL")
+    mean = F.sum(F.col("count") * F.col("days_since_prior")) / F.sum("count")
+    return aggregate_with_median(
+        gaps.groupBy("department", "days_since_prior").count(),
         "department",
         "days_since_prior",
-        "items",
+        "count",
         "median_days_between_orders",
-        F.expr("sum(items) AS item_volume"),
-        F.expr("sum(orders) AS orders"),
-        F.expr("sum(reordered) AS reordered_items"),
-        F.expr("sum(items * days_since_prior) / sum(items) FILTER (WHERE days_since_prior IS NOT NULL) AS mean_gap"),
+        rounded(mean).alias("avg_days_between_orders"),
     )
-    assortment = lines.groupBy("department").agg(F.expr("count(DISTINCT product_id) AS products_sold"))
-    return totals.join(assortment, "department").select(
+
+
+def department_kpis(lines: DataFrame, daily_demand: DataFrame, sales: DataFrame) -> DataFrame:
+    """Volume share, reorder rate and order interval per department. The interval is weighted by lines."""
+    volume = sales.groupBy("department").agg(
+        F.sum("items").alias("item_volume"),
+        F.count("*").alias("products_sold"),
+        F.sum("reordered_items").alias("reordered_items"),
+    )
+    # An order lies on one day, so the distinct orders of the days add up.
+    reach = daily_demand.groupBy("department").agg(F.sum("orders").alias("orders"))
+    return aligned(["department"], volume, reach, _order_intervals(lines)).select(
         "department",
         "item_volume",
         "orders",
         "products_sold",
         "reordered_items",
         "median_days_between_orders",
-        rounded(percent("item_volume", lines.selectExpr("count(*)").scalar())).alias("volume_share_pct"),
+        rounded(percent("item_volume", lines.agg(F.count("*")).scalar())).alias("volume_share_pct"),
         rounded(percent("reordered_items", "item_volume")).alias("reorder_rate_pct"),
-        rounded("mean_gap").alias("avg_days_between_orders"),
+        "avg_days_between_orders",
     )
 
 
-def overview_kpis(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def overview_kpis(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """One row of headline numbers. The basket size divides by all orders, so orders without lines lower it."""
-    by_product = lines.groupBy("department_name", "product_id").agg(
-        F.expr("count(*) AS items"),
-        F.expr("count_if(reordered = 1) AS reordered"),
-        F.expr("min(est_order_date) AS first_day"),
-        F.expr("max(est_order_date) AS last_day"),
-    )
-    line_totals = by_product.agg(
-        F.expr("coalesce(sum(items), 0) AS total_order_lines"),
-        rounded(percent(F.sum("reordered"), F.sum("items"))).alias("reorder_rate_pct"),
-        F.expr("count(DISTINCT department_name) AS departments"),
-        F.expr("count(*) AS products_sold"),
-        F.expr("min(first_day) AS first_est_date"),
-        F.expr("max(last_day) AS last_est_date"),
+    order_totals = orders.agg(F.count("*").alias("total_orders"), F.count_distinct("user_id").alias("total_customers"))
+    line_totals = sales.agg(
+        total("items").alias("total_order_lines"),
+        rounded(percent(F.sum("reordered_items"), F.sum("items"))).alias("reorder_rate_pct"),
+        F.count_distinct("department").alias("departments"),
+        F.count("*").alias("products_sold"),
+        F.min("first_day").alias("first_est_date"),
+        F.max("last_day").alias("last_est_date"),
     )
-    order_totals = orders.selectExpr("count(*) AS total_orders", "count(DISTINCT user_id) AS total_customers")
     basket_size = rounded(F.try_divide("total_order_lines", "total_orders"))
     return side_by_side(order_totals, line_totals).withColumn("avg_basket_size", basket_size)
 
 
 def peak_order_hours(orders: DataFrame) -> DataFrame:
     """Orders per hour of day, with or without lines, and each hour's share."""
-    hours = orders.groupBy("order_hour").agg(F.expr("count(*) AS total_orders"))
-    return hours.withColumn("pct_of_total", rounded(percent("total_orders", orders.selectExpr("count(*)").scalar())))
+    hours = orders.groupBy("order_hour").agg(F.count("*").alias("total_orders"))
+    return hours.withColumn("pct_of_total", rounded(percent("total_orders", hours.agg(F.sum("total_orders")).scalar())))
 
 
 def basket_size_by_dow(lines: DataFrame) -> DataFrame:
     """Items per order on each recorded weekday, over the orders that have lines."""
     days = lines.groupBy("order_dow").agg(
-        F.expr("count(DISTINCT order_id) AS total_orders"), F.expr("count(*) AS total_items")
+        F.count_distinct("order_id").alias("total_orders"), F.count("*").alias("total_items")
     )
     return days.select(
         "order_dow",
@@ -108,20 +115,20 @@ def basket_size_by_dow(lines: DataFrame) -> DataFrame:
 
 def department_demand_by_hour(lines: DataFrame) -> DataFrame:
     """Lines per department and hour of day."""
-    return _by_department(lines).groupBy("department", "order_hour").agg(F.expr("count(*) AS hourly_orders"))
+    return _with_gold_names(lines).groupBy("department", "order_hour").agg(F.count("*").alias("hourly_orders"))
 
 
 def department_demand_by_dow(lines: DataFrame) -> DataFrame:
     """Lines per department and recorded weekday, in the long form that charts take."""
-    days = _by_department(lines).groupBy("department", "order_dow").agg(F.expr("count(*) AS items"))
+    days = _with_gold_names(lines).groupBy("department", "order_dow").agg(F.count("*").alias("items"))
     return days.withColumn("day_name", day_name("order_dow"))
 
 
-def top_products_by_department(lines: DataFrame, ranks: int = TOP_PRODUCT_RANKS) -> DataFrame:
+def top_products_by_department(sales: DataFrame, ranks: int = TOP_PRODUCT_RANKS) -> DataFrame:
     """Each department's best-selling product names. Ties share a rank, and products with one name count together.
 
     Spark trims each partition to the top ranks before the shuffle, so no task sorts a whole department.
     """
-    sales = _by_department(lines).groupBy("department", "product_name").agg(F.expr("count(*) AS order_count"))
+    names = sales.groupBy("department", "product_name").agg(F.sum("items").alias("order_count"))
     best_first = Window.partitionBy("department").orderBy(F.desc("order_count"))
-    return sales.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= ranks)
+    return names.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= ranks)

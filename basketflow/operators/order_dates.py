@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.measures import percent
+from basketflow.functions.weekdays import dow_of
+from basketflow.functions.windows import all_rows, rows_so_far
 from basketflow.operators.skew import SLICE, has_hot_key, range_slices
 
 # The calendar's first day, the number of days over which customers start, and the seed of the hash.
@@ -19,9 +22,6 @@ START_WINDOW_DAYS = 90
 START_SEED = 42
 
 _SEQUENCE = ("order_number", "order_id")
-_GAP = "coalesce(days_since_prior, 0D)"
-# The least of these structs is the customer's first order: number 1, a valid weekday, the lowest id.
-_FIRST_ORDER = "CASE WHEN order_number = 1 AND order_dow BETWEEN 0 AND 6 THEN struct(order_id, order_dow) END"
 
 
 def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None) -> DataFrame:
@@ -36,44 +36,50 @@ def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None)
         split_customers = has_hot_key(placed, "user_id")
     walked = _walk_in_slices(placed) if split_customers else _walk(placed, "user_id")
 
-    start = f"date_add(DATE '{CALENDAR_START}', int(pmod(xxhash64(bigint(user_id), {START_SEED}), {START_WINDOW_DAYS})))"
-    approx_date = f"date_add({start}, try_cast(floor(_elapsed) AS int))"
-    shift = f"coalesce(pmod(_first.order_dow - (dayofweek({start}) - 1), 7), 0)"
-    return walked.selectExpr(
-        *orders.columns, f"{approx_date} AS approx_date", f"date_add({approx_date}, {shift}) AS est_order_date"
-    )
+    customer_hash = F.xxhash64(F.col("user_id").cast("bigint"), F.lit(START_SEED))
+    start = F.date_add(F.lit(CALENDAR_START), F.pmod(customer_hash, START_WINDOW_DAYS).cast("int"))
+    approx_date = F.date_add(start, F.floor("_elapsed").try_cast("int"))
+    shift = F.zeroifnull(F.pmod(F.col("_first.order_dow") - dow_of(start), 7))
+    dates = {"approx_date": approx_date, "est_order_date": F.date_add(approx_date, shift)}
+    return walked.withColumns(dates).drop("_elapsed", "_first")
+
+
+def _days_passed() -> Column:
+    return F.sum(F.zeroifnull("days_since_prior"))
 
 
-def _walk(orders: DataFrame, group: str) -> DataFrame:
+def _first_order() -> Column:
+    """Aggregate: id and weekday of the order that has number 1, a valid weekday and the lowest id."""
+    qualifies = (F.col("order_number") == 1) & F.col("order_dow").between(0, 6)
+    return F.min(F.when(qualifies, F.struct("order_id", "order_dow")))
+
+
+def _walk(orders: DataFrame, *group: str) -> DataFrame:
     """Add the days ``_elapsed`` up to each order, and the ``_first`` order, both within ``group``."""
-    history = f"PARTITION BY {group} ORDER BY {', '.join(_SEQUENCE)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return orders.selectExpr(
-        "*",
-        f"sum({_GAP}) OVER ({history} AND CURRENT ROW) AS _elapsed",
-        f"min({_FIRST_ORDER}) OVER ({history} AND UNBOUNDED FOLLOWING) AS _first",
+    history = Window.partitionBy(*group).orderBy(*_SEQUENCE)
+    return orders.withColumns(
+        {"_elapsed": _days_passed().over(rows_so_far(history)), "_first": _first_order().over(all_rows(history))}
     )
 
 
 def _walk_in_slices(orders: DataFrame) -> DataFrame:
     """Walk equal slices of the sorted orders, then correct the customers who lie in more than one slice."""
     sliced = range_slices(orders, "user_id", *_SEQUENCE)
-    slices = f"PARTITION BY user_id ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING"
-    carried = (
-        sliced.groupBy("user_id", SLICE)
-        .agg(F.expr(f"sum({_GAP}) AS days"), F.expr(f"min({_FIRST_ORDER}) AS first_order"))
-        .selectExpr(
-            "user_id",
-            SLICE,
-            f"sum(days) OVER ({slices} AND 1 PRECEDING) AS _days_before",
-            f"min(first_order) OVER ({slices} AND UNBOUNDED FOLLOWING) AS _first_of_all",
-            f"count(*) OVER ({slices} AND UNBOUNDED FOLLOWING) AS _slices",
-        )
-        .where("_slices > 1")
-    )
+    parts = sliced.groupBy("user_id", SLICE).agg(_days_passed().alias("days"), _first_order().alias("first_order"))
+    slices = Window.partitionBy("user_id").orderBy(SLICE)
+    carried = parts.select(
+        "user_id",
+        SLICE,
+        F.sum("days").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_days_before"),
+        F.min("first_order").over(all_rows(slices)).alias("_first_of_all"),
+        F.count("*").over(all_rows(slices)).alias("_slices"),
+    ).where("_slices > 1")
     # Only the customers at the two ends of a slice reach into another, so this is at most two rows per slice.
-    walked = _walk(sliced, f"user_id, {SLICE}").join(F.broadcast(carried), ["user_id", SLICE], "left")
-    return walked.withColumns(
-        {"_elapsed": F.expr("coalesce(_days_before, 0D) + _elapsed"), "_first": F.coalesce("_first_of_all", "_first")}
+    walked = _walk(sliced, "user_id", SLICE).join(F.broadcast(carried), ["user_id", SLICE], "left")
+    return walked.select(
+        *orders.columns,
+        (F.zeroifnull("_days_before") + F.col("_elapsed")).alias("_elapsed"),
+        F.coalesce("_first_of_all", "_first").alias("_first"),
     )
 
 
@@ -83,11 +89,11 @@ def weekday_agreement(dated_orders: DataFrame) -> DataFrame:
     The share decays along a customer's orders, because gaps are capped at 30 days and that breaks the chain.
     """
 
-    def match_pct(column: str, name: str):
-        return F.expr(f"100D * count_if(dayofweek({column}) - 1 = order_dow) / count(*) AS {name}")
+    def match_pct(day: str) -> Column:
+        return percent(F.count_if(dow_of(day) == F.col("order_dow")), F.count("*"))
 
     return dated_orders.groupBy("order_number").agg(
         F.count("*").alias("orders"),
-        match_pct("est_order_date", "aligned_match_pct"),
-        match_pct("approx_date", "plain_match_pct"),
+        match_pct("est_order_date").alias("aligned_match_pct"),
+        match_pct("approx_date").alias("plain_match_pct"),
     )

@@ -5,14 +5,14 @@ The lines are those of :func:`basketflow.operators.demand.department_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import grading
-from basketflow.functions.measures import percent
-from basketflow.functions.text import business_report, fill
-from basketflow.operators.anomalies import IS_HIGH, graded
-from basketflow.operators.demand import REORDERS
+from basketflow.functions.measures import percent, total
+from basketflow.functions.text import business_report, fill, look_up
+from basketflow.operators.anomalies import graded
+from basketflow.operators.duplicates import keep_first
 from basketflow.runtime import materialize
 
 # A usual day is the mean of the same weekday over this many earlier weeks.
@@ -38,99 +38,113 @@ ACTIONS = {
     ("basket_size", "below"): "Check the department's range for gaps and price changes.",
 }
 
-
-def _most_lines(column: str) -> Column:
-    """Aggregate over rows with an ``items`` count: the non-null value with the most lines, the lowest on ties."""
-    return F.expr(f"(min(struct(-items, {column})) FILTER (WHERE {column} IS NOT NULL)).{column}")
+_DAY = ["department", "ds"]
 
 
 def day_profiles(lines: DataFrame) -> DataFrame:
-    """Per department and day: ``actual`` lines, orders, reorder rate, peak hour and top product.
-
-    The lines are read once and counted both by order and by product; an order has a single hour, so the hours
-    follow from the orders.
-    """
-    day = ["department", "ds"]
-    counts = lines.groupingSets(
-        [[*day, "order_hour", "order_id"], [*day, "product_id"]], *day, "order_hour", "order_id", "product_id"
-    ).agg(F.expr("count(*) AS items"), F.expr(f"{REORDERS} AS reorders"))
-    hours_and_products = counts.groupBy(*day, "order_hour", "product_id").agg(
-        F.expr("sum(items) AS items"), F.expr("sum(reorders) AS reorders"), F.expr("count(order_id) AS orders")
+    """Per department and day: items, orders, reorder rate, and the hour with the most lines, the earliest on ties."""
+    hours = lines.groupBy(*_DAY, "order_hour").agg(
+        F.count("*").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        total("is_reordered").alias("reorders"),
     )
-    items, reorders = (F.expr(f"sum({name}) FILTER (WHERE product_id IS NOT NULL)") for name in ("items", "reorders"))
-    return hours_and_products.groupBy(*day).agg(
-        items.alias("actual"),
-        F.expr("sum(orders) AS orders"),
-        percent(reorders, items).alias("reorder_rate_pct"),
-        _most_lines("order_hour").alias("peak_hour"),
-        _most_lines("product_id").alias("top_product_id"),
+    busiest_first = F.when(F.isnotnull("order_hour"), F.struct(-F.col("items"), "order_hour"))
+    # An order has a single hour, so the distinct orders of the hours add up.
+    return hours.groupBy(*_DAY).agg(
+        F.sum("items").alias("items"),
+        F.sum("orders").alias("orders"),
+        percent(F.sum("reorders"), F.sum("items")).alias("reorder_rate_pct"),
+        F.min_by("order_hour", busiest_first).alias("peak_hour"),
     )
 
 
+def _high_against_week_before(lines: DataFrame) -> DataFrame:
+    daily = lines.groupBy(*_DAY).agg(F.count("*").alias("actual"))
+    week_before = Window.partitionBy("department").orderBy(F.unix_date("ds")).rangeBetween(-7, -7)
+    compared = graded(daily.withColumn("forecast", F.zeroifnull(F.max("actual").over(week_before))))
+    return compared.where(grading.is_high()).drop("severity").withColumnRenamed("forecast", "baseline")
+
+
 def high_deviation_evidence(lines: DataFrame) -> DataFrame:
-    """The profile of every department-day that is HIGH against the same day one week earlier, its ``baseline``."""
-    week_ago = "PARTITION BY department ORDER BY unix_date(ds) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    compared = day_profiles(lines).withColumn("forecast", F.expr(f"coalesce(max(actual) OVER ({week_ago}), 0)"))
-    return (
-        graded(compared)
-        .where(IS_HIGH)
-        .selectExpr(
-            "department",
-            "ds",
-            "actual",
-            "forecast AS baseline",
-            "deviation_pct",
-            "orders",
-            "reorder_rate_pct",
-            "peak_hour",
-            "top_product_id",
-        )
-    )
+    """Profile and top product of every department-day that is HIGH against its ``baseline``, the day a week before.
+
+    The days are found by a plain count. Only their lines are then shuffled by order and by product.
+    """
+    lines = materialize(lines.select(*_DAY, "order_id", "order_hour", "product_id", "is_reordered"))
+    flagged = materialize(_high_against_week_before(lines))
+    relevant = lines.join(flagged, _DAY, "left_semi")
+    best_sellers = keep_first(relevant.groupBy(*_DAY, "product_id").count(), _DAY, [F.desc("count"), "product_id"])
+    top_products = best_sellers.select(*_DAY, F.col("product_id").alias("top_product_id"))
+    return flagged.join(day_profiles(relevant).drop("items"), _DAY).join(top_products, _DAY)
 
 
-def _against_usual(lines: DataFrame) -> DataFrame:
-    """Items, orders and reorder rate of each flagged day and of its usual day, and the flagged day's peak hour."""
-    hours = lines.groupBy("department", "flagged", "order_hour").agg(
-        F.expr("count(*) AS items"), F.expr("count(DISTINCT order_id) AS orders"), F.expr(f"{REORDERS} AS reorders")
-    )
-    return (
-        hours.withColumn("flagged_hour", F.expr("if(flagged, order_hour, NULL)"))
-        .groupBy("department")
-        .agg(
-            F.expr("sum(if(flagged, items, 0)) AS items"),
-            F.expr(f"sum(if(flagged, 0, items)) / {COMPARISON_WEEKS} AS usual_items"),
-            F.expr("sum(if(flagged, orders, 0)) AS orders"),
-            F.expr(f"sum(if(flagged, 0, orders)) / {COMPARISON_WEEKS} AS usual_orders"),
-            F.expr("100D * sum(reorders) FILTER (WHERE flagged) / sum(items) FILTER (WHERE flagged) AS reorder_rate_pct"),
-            _most_lines("flagged_hour").alias("peak_hour"),
-        )
+def _on_flagged_day(column: str) -> Column:
+    return F.when(F.col("ds") == F.col("flagged_day"), F.col(column))
+
+
+def _on_usual_day(column: str) -> Column:
+    """Aggregate: the mean of a count over the comparison days, where a day without lines counts as 0."""
+    return total(F.when(F.col("ds") < F.col("flagged_day"), F.col(column))) / COMPARISON_WEEKS
+
+
+def _against_usual(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """Per department, the profile of its flagged day beside the items and orders of its usual day."""
+    departments = day_profiles(lines).join(days, _DAY).groupBy("department")
+    return departments.agg(
+        total(_on_flagged_day("items")).alias("items"),
+        _on_usual_day("items").alias("usual_items"),
+        total(_on_flagged_day("orders")).alias("orders"),
+        _on_usual_day("orders").alias("usual_orders"),
+        F.max(_on_flagged_day("reorder_rate_pct")).alias("reorder_rate_pct"),
+        F.max(_on_flagged_day("peak_hour")).alias("peak_hour"),
     )
 
 
 def _main_movers(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per department, the product that moved furthest from its usual day in the direction of the deviation."""
-    change = f"count_if(flagged) - count_if(NOT flagged) / {COMPARISON_WEEKS} AS mover_change"
-    changes = lines.groupBy("department", "sign", "product_id").agg(F.expr(change))
-    furthest = F.expr("min(struct(-sign * mover_change, product_id, mover_change)) AS mover")
-    movers = changes.groupBy("department").agg(furthest).select("department", "mover.product_id", "mover.mover_change")
+    change = total(_on_flagged_day("items")) - _on_usual_day("items")
+    by_product = lines.withColumn("items", F.lit(1)).groupBy("department", "sign", "product_id")
+    furthest_first = [(F.col("sign") * F.col("mover_change")).desc(), "product_id"]
+    movers = keep_first(by_product.agg(change.alias("mover_change")), ["department"], furthest_first).drop("sign")
     # The load does not clean the catalogue, so an id can have several names.
     names = products.groupBy("product_id").agg(F.min("product_name").alias("mover_name"))
     return movers.join(names, "product_id", "left").withColumnRenamed("product_id", "mover_product_id")
 
 
 def _cause() -> Column:
-    change = "sign * (items - usual_items)"
+    sign, items, usual_items = F.col("sign"), F.col("items"), F.col("usual_items")
+    change = sign * (items - usual_items)
     # The part of the change that more or fewer orders of the usual size would have made.
-    from_orders = "sign * coalesce(try_divide((orders - usual_orders) * usual_items, usual_orders), items)"
-    return F.expr(
-        f"CASE WHEN 100 * {change} <= {grading.MEDIUM_ABOVE_PCT} * usual_items THEN 'forecast' "
-        f"WHEN sign * mover_change >= {SINGLE_PRODUCT_SHARE} * {change} THEN 'product' "
-        f"WHEN 2 * {from_orders} >= {change} THEN 'orders' ELSE 'basket_size' END"
+    extra_orders = F.col("orders") - F.col("usual_orders")
+    from_orders = sign * F.coalesce(extra_orders * F.try_divide(usual_items, "usual_orders"), items)
+    return (
+        F.when(100 * change <= grading.MEDIUM_ABOVE_PCT * usual_items, "forecast")
+        .when(sign * F.col("mover_change") >= SINGLE_PRODUCT_SHARE * change, "product")
+        .when(2 * from_orders >= change, "orders")
+        .otherwise("basket_size")
     )
 
 
-def _look_up(texts: dict[str, str], key: Column | str) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values()))), key)
+def _with_report(findings: DataFrame) -> DataFrame:
+    mover = F.coalesce(fill('"{mover_name}" (product {mover_product_id})'), fill("product {mover_product_id}"))
+    wording = {
+        "conclusion": look_up(CONCLUSIONS, "cause"),
+        "action": look_up({"/".join(key): text for key, text in ACTIONS.items()}, fill("{cause}/{direction}")),
+        "details": F.concat_ws(
+            " ",
+            fill("{items} items in {orders} orders, against usually {usual_items:0.0} in {usual_orders:0.0}."),
+            fill("Reorders made up {reorder_rate_pct:0.0}%."),
+            fill("The busiest hour began at {peak_hour}:00."),
+            F.concat(F.lit("The largest move was "), mover, fill(", by {mover_change:0.0} items.")),
+        ),
+    }
+    report = business_report(
+        headline="Demand in {department} was {deviation_pct:0.0}% {direction} its forecast on {ds}.",
+        findings="It sold {actual:0} items where {forecast:0} were expected. {conclusion}",
+        evidence="{details}",
+        recommendation="{action}",
+    )
+    return findings.withColumns(wording).withColumn("report", report).drop(*wording)
 
 
 def investigate(flagged: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -140,37 +154,20 @@ def investigate(flagged: DataFrame, lines: DataFrame, products: DataFrame) -> Da
     the same weekday of the weeks before. The cause is the ``forecast`` if the day is much like those; otherwise it
     is one ``product``, the number of ``orders`` or the ``basket_size``.
     """
-    flagged = flagged.select("department", "ds", "actual", "forecast", "deviation_pct").withColumns(
-        {"direction": grading.direction(), "sign": F.expr("if(actual > forecast, 1, -1)")}
+    flagged = flagged.select(*_DAY, "actual", "forecast", "deviation_pct").withColumns(
+        {"direction": grading.direction(), "sign": F.signum(F.col("actual") - F.col("forecast"))}
     )
-    days = flagged.withColumn("weeks_back", F.expr(f"explode(sequence(0, {COMPARISON_WEEKS}))")).selectExpr(
-        "department", "sign", "date_sub(ds, 7 * weeks_back) AS ds", "weeks_back = 0 AS flagged"
+    weeks = flagged.withColumn("days_back", F.explode(F.lit([7 * week for week in range(COMPARISON_WEEKS + 1)])))
+    days = weeks.select(
+        "department", "sign", F.col("ds").alias("flagged_day"), F.date_sub("ds", F.col("days_back")).alias("ds")
     )
-    relevant = materialize(lines.join(days, ["department", "ds"]))
+    # Stored, so that Spark knows its size and need not shuffle all lines to meet a few days.
+    days = materialize(days)
+    relevant = materialize(lines.join(days, _DAY))
     findings = (
-        flagged.join(_against_usual(relevant), "department", "left")
+        flagged.join(_against_usual(relevant, days), "department", "left")
         .join(_main_movers(relevant, products), "department", "left")
         .fillna(0, ["items", "usual_items", "orders", "usual_orders"])
         .withColumn("cause", _cause())
     )
-    mover = F.coalesce(fill('"{mover_name}" (product {mover_product_id})'), fill("product {mover_product_id}"))
-    worded = findings.withColumns(
-        {
-            "conclusion": _look_up(CONCLUSIONS, "cause"),
-            "action": _look_up({"/".join(key): text for key, text in ACTIONS.items()}, fill("{cause}/{direction}")),
-            "details": F.concat_ws(
-                " ",
-                fill("{items} items in {orders} orders, against usually {usual_items:0.0} in {usual_orders:0.0}."),
-                fill("Reorders made up {reorder_rate_pct:0.0}%."),
-                fill("The busiest hour began at {peak_hour}:00."),
-                F.concat(F.lit("The largest move was "), mover, fill(", by {mover_change:0.0} items.")),
-            ),
-        }
-    )
-    report = business_report(
-        headline="Demand in {department} was {deviation_pct:0.0}% {direction} its forecast on {ds}.",
-        findings="It sold {actual:0} items where {forecast:0} were expected. {conclusion}",
-        evidence="{details}",
-        recommendation="{action}",
-    )
-    return worded.withColumn("report", report).drop("sign", "items", "conclusion", "action", "details")
+    return _with_report(findings).drop("sign", "items")

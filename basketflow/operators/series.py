@@ -9,9 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.measures import total
+from basketflow.functions.windows import all_rows
 from basketflow.operators.skew import with_position
 from basketflow.runtime import concurrently
 
@@ -21,20 +23,9 @@ SMOOTHING_RADIUS = 3
 LOOK_BACK_DAYS = 14
 HOLDOUT_DAYS = 21
 
-_PAST = "PARTITION BY {key} ORDER BY ds"
-# Features in the order in which the models take them. None of them sees the demand of its own day.
-FEATURES = {
-    "lag_1": f"lag(y, 1) OVER ({_PAST})",
-    "lag_7": f"lag(y, 7) OVER ({_PAST})",
-    "lag_14": f"lag(y, 14) OVER ({_PAST})",
-    "rolling_mean_7": f"avg(y) OVER ({_PAST} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)",
-    "rolling_std_7": f"stddev_samp(y) OVER ({_PAST} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)",
-    "rolling_mean_14": f"avg(y) OVER ({_PAST} ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)",
-    "day_of_week": "weekday(ds)",
-    "is_weekend": "int(weekday(ds) >= 5)",
-    "month": "month(ds)",
-    "day_of_month": "day(ds)",
-}
+# Features in the order in which the models take them.
+DEMAND_FEATURES = ("lag_1", "lag_7", "lag_14", "rolling_mean_7", "rolling_std_7", "rolling_mean_14")
+FEATURES = (*DEMAND_FEATURES, "day_of_week", "is_weekend", "month", "day_of_month")
 SHARED_FEATURES = (*FEATURES, "dept_code")
 
 
@@ -53,21 +44,34 @@ class DateRange:
         days = min(days, len(self))
         return DateRange(self.end - timedelta(days - 1), self.end) if days > 0 else DateRange()
 
-    def sql_ends(self) -> tuple[str, str]:
-        return (f"DATE '{self.start}'", f"DATE '{self.end}'") if self else ("date(NULL)", "date(NULL)")
+    def ends(self) -> tuple[Column, Column]:
+        """``start`` and ``end`` as date columns, null for the empty range."""
+        return F.lit(self.start).cast("date"), F.lit(self.end).cast("date")
 
     def includes(self, day: str = "ds") -> Column:
-        start, end = self.sql_ends()
-        return F.expr(f"{day} BETWEEN {start} AND {end}" if self else "false")
+        return F.col(day).between(self.start, self.end) if self else F.lit(False)
 
 
 def daily_series(history: DataFrame) -> DataFrame:
     """Sum ``department, ds, items`` rows to one per department and day. Null items count as 0."""
-    return history.groupBy("department", "ds").agg(F.expr("sum(coalesce(items, 0)) AS y"))
+    return history.groupBy("department", "ds").agg(total("items").alias("y"))
 
 
 def date_range(rows: DataFrame) -> DateRange:
-    return DateRange(*rows.selectExpr("min(ds)", "max(ds)").first())
+    """The days from the first to the last ``ds`` of ``rows``."""
+    return DateRange(*rows.agg(F.min("ds"), F.max("ds")).first())
+
+
+def _with_silent_days(reported: DataFrame, first_day: Column, last_day: Column, value: str) -> DataFrame:
+    """Repeat each row for the days from ``first_day`` to ``last_day``; ``value`` is 0 on all but its own ``ds``."""
+    # Offsets, because a sequence of dates goes through time-zone arithmetic.
+    spans = reported.withColumn("_offsets", F.sequence(F.datediff(first_day, "ds"), F.datediff(last_day, "ds")))
+    offset = F.col("_offset")
+    return (
+        spans.withColumn("_offset", F.explode("_offsets"))
+        .withColumns({"ds": F.date_add("ds", offset), value: F.when(offset == 0, F.col(value)).otherwise(0)})
+        .drop("_offsets", "_offset")
+    )
 
 
 def zero_filled(demand: DataFrame, days: DateRange, key: str = "department", value: str = "items") -> DataFrame:
@@ -75,22 +79,16 @@ def zero_filled(demand: DataFrame, days: DateRange, key: str = "department", val
 
     Each reported day generates the silent days that follow it, so no key is joined with a calendar.
     """
-    start, end = days.sql_ends()
+    start, end = days.ends()
     # A row outside the range becomes a zero on the nearest end, which keeps a key that has no other rows.
-    nearest_day = F.expr(f"greatest({start}, least(ds, {end})) AS ds")
-    inside = F.coalesce(F.sum(F.when(days.includes(), F.col(value))), F.lit(0))
-    reported = demand.groupBy(key, nearest_day).agg(inside.alias("y"))
-    neighbours = f"OVER ({_PAST.format(key=key)})"
-    spans = reported.selectExpr(
-        key,
-        "y",
-        "ds AS reported_day",
-        f"if(lag(ds) {neighbours} IS NULL, {start}, ds) AS first_day",
-        f"coalesce(date_sub(lead(ds) {neighbours}, 1), {end}) AS last_day",
-    )
-    # Day numbers, because a sequence of dates goes through time-zone arithmetic.
-    every_day = spans.withColumn("day", F.expr("explode(sequence(unix_date(first_day), unix_date(last_day)))"))
-    return every_day.selectExpr(key, "date_from_unix_date(day) AS ds", "if(day = unix_date(reported_day), y, 0) AS y")
+    nearest_day = F.greatest(start, F.least("ds", end)).alias("ds")
+    reported = demand.groupBy(key, nearest_day).agg(total(F.when(days.includes(), F.col(value))).alias("y"))
+    if not days:
+        return reported.limit(0)
+    in_time = Window.partitionBy(key).orderBy("ds")
+    first_day = F.when(F.lag("ds").over(in_time).isNull(), start).otherwise(F.col("ds"))
+    last_day = F.coalesce(F.date_sub(F.lead("ds").over(in_time), 1), end)
+    return _with_silent_days(reported, first_day, last_day, "y")
 
 
 def demand_profile(
@@ -102,17 +100,18 @@ def demand_profile(
     cuts both ramps off: it runs from the first to the last steady day, dips in between included. With
     ``every_day``, days without rows count as 0; otherwise they do not exist.
     """
-    totals = demand.groupBy("ds").agg(F.expr(f"sum(coalesce({value}, 0)) AS total"))
-    # From here on there is one row per day, so the windows need no partitioning.
+    totals = demand.groupBy("ds").agg(total(value).alias("total"))
+    # From here on there is one row per day, so the window needs no partitioning.
+    calendar, day = Window.orderBy("ds"), F.col("ds")
     if every_day:
-        spans = totals.selectExpr("*", "coalesce(datediff(lead(ds) OVER (ORDER BY ds), ds), 1) AS days_to_next")
-        steps = spans.withColumn("step", F.expr("explode(sequence(0, days_to_next - 1))"))
-        totals = steps.selectExpr("date_add(ds, step) AS ds", "if(step = 0, total, 0) AS total")
-    around = f"ORDER BY ds ROWS BETWEEN {SMOOTHING_RADIUS} PRECEDING AND {SMOOTHING_RADIUS} FOLLOWING"
+        totals = _with_silent_days(totals, day, F.coalesce(F.date_sub(F.lead("ds").over(calendar), 1), day), "total")
+    around, all_days = calendar.rowsBetween(-SMOOTHING_RADIUS, SMOOTHING_RADIUS), all_rows(calendar)
+    is_steady = F.col("smoothed") >= min_share * F.max("smoothed").over(all_days)
     return (
-        totals.selectExpr("*", f"avg(total) OVER ({around}) AS smoothed")
-        .selectExpr("*", f"if(smoothed >= {min_share}D * max(smoothed) OVER (), ds, NULL) AS steady_day")
-        .selectExpr("* EXCEPT (steady_day)", "ds BETWEEN min(steady_day) OVER () AND max(steady_day) OVER () AS in_window")
+        totals.withColumn("smoothed", F.avg("total").over(around))
+        .withColumn("steady_day", F.when(is_steady, day))
+        .withColumn("in_window", day.between(F.min("steady_day").over(all_days), F.max("steady_day").over(all_days)))
+        .drop("steady_day")
     )
 
 
@@ -124,15 +123,31 @@ def steady_window(demand: DataFrame, value: str = "items", every_day: bool = Tru
 def with_features(series: DataFrame, key: str = "department") -> DataFrame:
     """Add ``FEATURES``, and drop each key's first rows, which cannot look back far enough.
 
-    A lag counts rows: it means days on a zero-filled series, and reported days on any other.
+    No feature sees the demand of its own day. A lag counts rows: it means days on a zero-filled series, and
+    reported days on any other.
     """
-    features = (f"{expression.format(key=key)} AS {name}" for name, expression in FEATURES.items())
-    return series.selectExpr(key, "ds", "y", *features).where(f"lag_{LOOK_BACK_DAYS} IS NOT NULL")
+    in_time = Window.partitionBy(key).orderBy("ds")
+    past_week, past_fortnight = in_time.rowsBetween(-7, -1), in_time.rowsBetween(-14, -1)
+    return series.select(
+        key,
+        "ds",
+        "y",
+        F.lag("y", 1).over(in_time).alias("lag_1"),
+        F.lag("y", 7).over(in_time).alias("lag_7"),
+        F.lag("y", 14).over(in_time).alias("lag_14"),
+        F.avg("y").over(past_week).alias("rolling_mean_7"),
+        F.stddev_samp("y").over(past_week).alias("rolling_std_7"),
+        F.avg("y").over(past_fortnight).alias("rolling_mean_14"),
+        F.weekday("ds").alias("day_of_week"),
+        (F.weekday("ds") >= 5).cast("int").alias("is_weekend"),
+        F.month("ds").alias("month"),
+        F.dayofmonth("ds").alias("day_of_month"),
+    ).where("lag_14 IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class CalendarFeatures:
-    """``SHARED_FEATURES`` of zero-filled department series, for the model that all departments share."""
+    """``FEATURES`` of the zero-filled department series on the days of their steady ``window``."""
 
     history: DataFrame
     window: DateRange
@@ -153,11 +168,12 @@ class CalendarFeatures:
 def coded_features(history: DataFrame) -> tuple[CalendarFeatures, DataFrame]:
     """The calendar features, and their rows with ``dept_code``: the department's position among all names."""
     names = history.select("department").distinct()
-    features, codes = concurrently(
+    features, positions = concurrently(
         history.sparkSession,
-        [lambda: CalendarFeatures.of(history), lambda: with_position(names, "department", "dept_code")],
+        [lambda: CalendarFeatures.of(history), lambda: with_position(names, "department", "position")],
     )
-    return features, features.rows().join(codes.selectExpr("department", "int(dept_code) AS dept_code"), "department")
+    codes = positions.select("department", F.col("position").cast("int").alias("dept_code"))
+    return features, features.rows().join(codes, "department")
 
 
 def reported_day_features(history: DataFrame, window: DateRange | None = None) -> DataFrame:

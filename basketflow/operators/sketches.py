@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.demand import department_lines
@@ -16,17 +18,18 @@ ROLLING_DAYS = 7
 DOMINANT_SHARE_PCT = 1.0
 
 
-def _sketch(column: str) -> str:
-    return f"hll_sketch_agg({column}, {SKETCH_BUCKETS_LOG2})"
+def _sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, SKETCH_BUCKETS_LOG2)
 
 
 def department_reach(warehouse: Warehouse) -> DataFrame:
     """Per department, exact volume and estimates of its orders, customers, products and median order gap."""
-    lines = warehouse.items.join(warehouse.orders, "order_id").join(warehouse.catalogue, "product_id")
-    distinct = {"orders": "order_id", "customers": "user_id", "products_sold": "product_id"}
+    lines = warehouse.with_department(warehouse.items.join(warehouse.orders, "order_id"))
     return lines.groupBy("department_name").agg(
-        F.expr("count(*) AS item_volume"),
-        *(F.expr(f"hll_sketch_estimate({_sketch(column)}) AS {name}") for name, column in distinct.items()),
+        F.count("*").alias("item_volume"),
+        F.hll_sketch_estimate(_sketch("order_id")).alias("orders"),
+        F.hll_sketch_estimate(_sketch("user_id")).alias("customers"),
+        F.hll_sketch_estimate(_sketch("product_id")).alias("products_sold"),
         F.percentile_approx("days_since_prior", 0.5, MEDIAN_ACCURACY).alias("median_days_between_orders"),
     )
 
@@ -36,17 +39,14 @@ def rolling_active_customers(warehouse: Warehouse) -> DataFrame:
 
     Each line goes into one daily sketch; a week is the union of seven of them.
     """
-    daily = (
-        department_lines(warehouse)
-        .groupBy("ds", "department")
-        .agg(F.expr("count(*) AS items"), F.expr(f"{_sketch('user_id')} AS buyers"))
-    )
-    week = f"OVER (PARTITION BY department ORDER BY unix_date(ds) RANGE {ROLLING_DAYS - 1} PRECEDING)"
-    return daily.selectExpr(
+    days = department_lines(warehouse).groupBy("ds", "department")
+    daily = days.agg(F.count("*").alias("items"), _sketch("user_id").alias("buyers"))
+    week = Window.partitionBy("department").orderBy(F.unix_date("ds")).rangeBetween(1 - ROLLING_DAYS, 0)
+    return daily.select(
         "ds",
         "department",
-        f"sum(items) {week} AS items_7d",
-        f"hll_sketch_estimate(hll_union_agg(buyers) {week}) AS customers_7d",
+        F.sum("items").over(week).alias("items_7d"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(week)).alias("customers_7d"),
     )
 
 
@@ -56,8 +56,13 @@ def dominant_products(warehouse: Warehouse, min_share_pct: float = DOMINANT_SHAR
     The counts are exact. A frequent-items sketch per department would first need every line joined to the
     catalogue, and for a large catalogue that costs more than counting per product before the join.
     """
-    sales = warehouse.items.groupBy("product_id").agg(F.expr("count(*) AS items"))
-    placed = sales.join(warehouse.catalogue.select("product_id", "department_id"), "product_id")
-    totals = placed.groupBy("department_id").agg(F.expr("sum(items) AS department_items"))
-    dominant = placed.join(totals, "department_id").where(f"100 * items >= {min_share_pct} * department_items")
+    sales = warehouse.with_department(warehouse.items.groupBy("product_id").agg(F.count("*").alias("items")))
+    totals = sales.groupBy("department_id").agg(F.sum("items").alias("department_items"))
+    # No more than this many products can hold the share, and Spark trims to them before it shuffles.
+    best_first = Window.partitionBy("department_id").orderBy(F.desc("items"))
+    leaders = sales.withColumn("place", F.row_number().over(best_first)).where(
+        F.col("place") <= math.ceil(100 / min_share_pct)
+    )
+    is_dominant = 100 * F.col("items") >= min_share_pct * F.col("department_items")
+    dominant = leaders.join(totals, "department_id").where(is_dominant)
     return dominant.select("product_id", "department_id", "items", "department_items")

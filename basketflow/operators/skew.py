@@ -6,9 +6,10 @@ The operators that need windows over large tables therefore measure their key fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.windows import rows_so_far
 from basketflow.runtime import materialize
 
 SLICE = "_slice"
@@ -17,13 +18,13 @@ _PROBE_FRACTION = 0.01
 _PROBE_SEED = 7
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
+def has_hot_key(rows: DataFrame, key: Column | str) -> bool:
     """Whether one non-null value of ``key`` outweighs an average shuffle partition.
 
     The answer is an estimate. It only chooses between two plans that give the same rows.
     """
-    probe = rows.select(key).sample(_PROBE_FRACTION, _PROBE_SEED).dropna()
-    heaviest = probe.groupBy(key).count().orderBy(F.desc("count")).first()
+    probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(key).toDF("key").dropna()
+    heaviest = probe.groupBy("key").count().orderBy(F.desc("count")).first()
     if heaviest is None or heaviest["count"] < MIN_HOT_KEY_ROWS * _PROBE_FRACTION:
         return False
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -41,10 +42,8 @@ def range_slices(rows: DataFrame, *order: str) -> DataFrame:
 def with_position(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number all rows from 0 in the order of a unique column, without bringing them to one task."""
     sliced = range_slices(rows, order)
-    through_slice = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows_before = F.sum("count").over(rows_so_far(Window.orderBy(SLICE))) - F.col("count")
     # One row per shuffle partition, however many rows there are.
-    starts = sliced.groupBy(SLICE).count().select(
-        SLICE, (F.sum("count").over(through_slice) - F.col("count")).alias("_start")
-    )
+    starts = sliced.groupBy(SLICE).count().select(SLICE, rows_before.alias("_start"))
     within_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(order)) - 1
     return sliced.join(F.broadcast(starts), SLICE).select(*rows.columns, (F.col("_start") + within_slice).alias(name))

@@ -2,55 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.windows import all_rows
 from basketflow.operators.series import DateRange
+from basketflow.runtime import union_all
 
 # A department trains on this percentage of its rows, and is scored only if that leaves enough for the test.
 TRAIN_PCT = 80
 MIN_TEST_ROWS = 5
 
-_SIDES = {
-    "train_start": "min(ds) FILTER (WHERE NOT is_test)",
-    "train_end": "max(ds) FILTER (WHERE NOT is_test)",
-    "test_start": "min(ds) FILTER (WHERE is_test)",
-    "test_end": "max(ds) FILTER (WHERE is_test)",
-    "train_rows": "count_if(NOT is_test)",
-    "test_rows": "count_if(is_test)",
-}
 
-
-def _describe(*names: str) -> list[str]:
-    return [f"{_SIDES[name]} AS {name}" for name in names]
+def _both_sides() -> list[Column]:
+    """Aggregates over rows with ``is_test``: the first day, the last day and the rows of each side."""
+    train_day, test_day = F.when(~F.col("is_test"), F.col("ds")), F.when(F.col("is_test"), F.col("ds"))
+    return [
+        F.min(train_day).alias("train_start"),
+        F.max(train_day).alias("train_end"),
+        F.min(test_day).alias("test_start"),
+        F.max(test_day).alias("test_end"),
+        F.count(train_day).alias("train_rows"),
+        F.count(test_day).alias("test_rows"),
+    ]
 
 
 def holdout_summary(features: DataFrame, window: DateRange, holdout: DateRange) -> DataFrame:
     """One row: the steady window, the days and rows on each side of the hold-out, and whether both have any."""
-    start, end = window.sql_ends()
-    sides = features.withColumn("is_test", holdout.includes()).selectExpr(*_describe(*_SIDES))
-    return sides.selectExpr(
-        f"{start} AS window_start", f"{end} AS window_end", "*", "train_rows > 0 AND test_rows > 0 AS enough_history"
-    )
+    start, end = window.ends()
+    sides = features.withColumn("is_test", holdout.includes()).agg(*_both_sides())
+    enough = F.least("train_rows", "test_rows") > 0
+    return sides.select(start.alias("window_start"), end.alias("window_end"), "*", enough.alias("enough_history"))
 
 
 def split_each_department(features: DataFrame) -> DataFrame:
     """Add ``is_test`` to the end of each department's own rows, and ``skipped`` if too few are left to score."""
-    history = "PARTITION BY department ORDER BY ds"
-    all_rows = f"count(*) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    train_rows = f"({all_rows} * {TRAIN_PCT}) DIV 100"
-    return features.selectExpr(
-        "*",
-        f"row_number() OVER ({history}) > {train_rows} AS is_test",
-        f"{all_rows} - {train_rows} < {MIN_TEST_ROWS} AS skipped",
+    in_time = Window.partitionBy("department").orderBy("ds")
+    rows = F.count("*").over(all_rows(in_time))
+    train_rows = F.floor(rows * TRAIN_PCT / 100)
+    return features.withColumns(
+        {"is_test": F.row_number().over(in_time) > train_rows, "skipped": rows - train_rows < MIN_TEST_ROWS}
     )
 
 
 def department_split_summary(split: DataFrame, departments: DataFrame) -> DataFrame:
     """The sizes and dates of each department's split. Those of ``departments`` without feature rows are listed too."""
-    everyone = split.select("department", "ds", "is_test").unionByName(
-        departments.select("department"), allowMissingColumns=True
-    )
-    sides = _describe("train_rows", "test_rows", "train_end", "test_start", "test_end")
-    summary = everyone.groupBy("department").agg(*map(F.expr, sides))
-    return summary.withColumn("skipped", F.col("test_rows") < MIN_TEST_ROWS)
+    everyone = union_all([split.select("department", "ds", "is_test"), departments.select("department")])
+    sides = everyone.groupBy("department").agg(*_both_sides())
+    skipped = (F.col("test_rows") < MIN_TEST_ROWS).alias("skipped")
+    return sides.select("department", "train_rows", "test_rows", "train_end", "test_start", "test_end", skipped)

@@ -19,14 +19,14 @@ def _loaded_value(column: Field) -> str:
 
 def typed_without_cleaning(entity: Entity, raw_rows: DataFrame, *extra_columns: str) -> DataFrame:
     """Every raw row with its numbers typed, null where they are unreadable. Text stays as it is."""
-    typed = raw_rows.selectExpr(*(f"{_loaded_value(column)} AS {column.name}" for column in entity.fields), *extra_columns)
-    return typed.withColumnRenamed("reordered", "is_reordered")
+    typed = (f"{_loaded_value(column)} AS {column.name}" for column in entity.fields)
+    return raw_rows.selectExpr(*typed, *extra_columns).withColumnRenamed("reordered", "is_reordered")
 
 
 def orphan_items(warehouse: Warehouse) -> DataFrame:
     """The lines that an inner join with their order or product would lose, with a flag for each cause."""
-    orders = warehouse.orders.selectExpr("order_id", "false AS missing_order")
-    products = warehouse.products.selectExpr("product_id", "false AS missing_product")
+    orders = warehouse.orders.select("order_id", F.lit(False).alias("missing_order"))
+    products = warehouse.products.select("product_id", F.lit(False).alias("missing_product"))
     flagged = warehouse.items.join(orders, "order_id", "left").join(products, "product_id", "left")
     flags = ["missing_order", "missing_product"]
     return flagged.fillna(True, flags).where(" OR ".join(flags)).select(*warehouse.items.columns, *flags)
@@ -35,9 +35,10 @@ def orphan_items(warehouse: Warehouse) -> DataFrame:
 def line_differences(warehouse_items: DataFrame, silver_lines: DataFrame) -> DataFrame:
     """The lines that the warehouse and silver hold a different number of times, with both counts."""
     values = ORDER_LINES.columns
-    loaded = warehouse_items.withColumnRenamed("is_reordered", "reordered").selectExpr(*values, "false AS cleaned")
-    both = loaded.unionByName(silver_lines.selectExpr(*values, "true AS cleaned"))
+    loaded = warehouse_items.withColumnRenamed("is_reordered", "reordered").select(*values)
+    cleaned = silver_lines.select(*values)
+    both = loaded.withColumn("in_silver", F.lit(False)).unionByName(cleaned.withColumn("in_silver", F.lit(True)))
     counts = both.groupBy(*values).agg(
-        F.expr("count_if(NOT cleaned) AS warehouse_rows"), F.expr("count_if(cleaned) AS silver_rows")
+        F.count_if(~F.col("in_silver")).alias("warehouse_rows"), F.count_if("in_silver").alias("silver_rows")
     )
     return counts.where("warehouse_rows <> silver_rows")

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.windows import all_rows, rows_so_far
 from basketflow.runtime import union_all
 
+ROLLED_UP = "rolled_up"
+_MASK_BITS_LOG2 = 6
+
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames. They are computed in parallel and need no join."""
-    stacked = union_all(single_rows)
-    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
+    return aligned([], *single_rows)
+
+
+def aligned(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """One row per key with the columns of several frames that each have one row per key. Null keys match too."""
+    stacked = union_all(summaries)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 
 def aggregate_with_median(
@@ -22,10 +33,27 @@ def aggregate_with_median(
     The histogram has one row per key and value, with the number of occurrences in ``weight``. Only those rows are
     sorted, so the size of a group does not matter. An even count's median is the mean of the middle two.
     """
-    counted = f"sum(if({value} IS NULL, 0, {weight}))"
-    ascending = f"PARTITION BY {key} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING"
+    ascending = Window.partitionBy(key).orderBy(value)
+    occurrences = F.sum(F.when(F.isnotnull(value), F.col(weight)))
     # Negative while less than half of the occurrences have been passed, zero at exactly half.
-    past_half = f"2 * {counted} OVER ({ascending} AND CURRENT ROW) - {counted} OVER ({ascending} AND UNBOUNDED FOLLOWING)"
-    middle = f"(min({value}) FILTER (WHERE _past_half >= 0) + min({value}) FILTER (WHERE _past_half > 0)) / 2"
-    marked = histogram.withColumn("_past_half", F.expr(past_half))
-    return marked.groupBy(key).agg(*aggregates, F.expr(middle).alias(median))
+    past_half = 2 * occurrences.over(rows_so_far(ascending)) - occurrences.over(all_rows(ascending))
+    lower = F.min(F.when(F.col("_past_half") >= 0, F.col(value)))
+    upper = F.min(F.when(F.col("_past_half") > 0, F.col(value)))
+    marked = histogram.withColumn("_past_half", past_half)
+    return marked.groupBy(key).agg(*aggregates, ((lower + upper) / 2).alias(median))
+
+
+def rollup_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """The exact number of distinct non-null ids on each level of a rollup, with its grouping id in ``ROLLED_UP``.
+
+    A plain rollup shuffles every row once per level. Here 64 neighbouring ids share one bit mask, the masks are
+    built once for the finest level, and only they are merged upwards.
+    """
+    block = F.shiftright(id_column, _MASK_BITS_LOG2).alias("_block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, 2**_MASK_BITS_LOG2).cast("int"))
+    finest = rows.groupBy(*keys, block).agg(F.bit_or(bit).alias("_mask"))
+    levels = [["_block", *keys[:depth]] for depth in range(len(keys) + 1)]
+    merged = finest.groupingSets(levels, "_block", *keys).agg(
+        F.grouping_id().alias(ROLLED_UP), F.bit_count(F.bit_or("_mask")).alias("_ids")
+    )
+    return merged.groupBy(ROLLED_UP, *keys).agg(F.zeroifnull(F.sum("_ids")).alias(name))

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.errors import MissingTableError
+from basketflow.functions.measures import percent, rounded
 from basketflow.operators import anomalies
 from basketflow.plans.lakehouse import forecast, gate, gold
 from basketflow.runtime import union_all
+from basketflow.sources import versions
+from basketflow.sources.files import Location
 from basketflow.sources.tables import TableStore
 
 Page = dict[str, DataFrame]
 
 
 def overview(store: TableStore) -> Page:
-    daily = store.read(gold.DAILY_DEMAND.name)
+    daily, kpis = store.read(gold.DAILY_DEMAND.name), store.read(gold.DEPARTMENT_KPIS.name)
     return {
         "headline_numbers": store.read(gold.OVERVIEW_KPIS.name).drop("refreshed_at"),
-        "daily_demand": daily.groupBy("ds").agg(F.expr("sum(items) AS items")),
-        "department_share": store.read(gold.DEPARTMENT_KPIS.name).select("department", "item_volume", "volume_share_pct"),
+        "daily_demand": daily.groupBy("ds").agg(F.sum("items").alias("items")),
+        "department_share": kpis.select("department", "item_volume", "volume_share_pct"),
         "orders_by_hour": store.read(gold.PEAK_ORDER_HOURS.name),
     }
 
 
 def shopping_patterns(store: TableStore) -> Page:
     kpis = store.read(gold.DEPARTMENT_KPIS.name)
-    weekday_share = "round(100D * items / sum(items) OVER (PARTITION BY department), 2) AS share_pct"
+    weekday_share = rounded(percent("items", F.sum("items").over(Window.partitionBy("department"))))
     return {
         "reorder_rate": kpis.select("department", "reorder_rate_pct"),
         "reorder_interval": kpis.select("department", "avg_days_between_orders", "median_days_between_orders"),
         "basket_size": store.read(gold.BASKET_SIZE_BY_DOW.name),
-        "weekday_mix": store.read(gold.DEMAND_BY_DOW.name).selectExpr("*", weekday_share),
+        "weekday_mix": store.read(gold.DEMAND_BY_DOW.name).withColumn("share_pct", weekday_share),
         "hourly_demand": store.read(gold.DEMAND_BY_HOUR.name),
         "top_products": store.read(gold.TOP_PRODUCTS.name),
     }
@@ -47,10 +51,10 @@ def forecasts(store: TableStore) -> Page:
 
 def data_quality(store: TableStore) -> Page:
     history = store.read(gate.CHECK_HISTORY.name)
-    newest = history.withColumn("newest", F.expr("max(checked_at) OVER (PARTITION BY check_name)"))
+    newest = history.withColumn("newest", F.max("checked_at").over(Window.partitionBy("check_name")))
     return {
         "latest_checks": newest.where("checked_at = newest").drop("newest", "checked_at"),
-        "check_history": history.groupBy("run_id", "stage", "status").agg(F.expr("count(*) AS checks")),
+        "check_history": history.groupBy("run_id", "stage", "status").agg(F.count("*").alias("checks")),
         "quarantined_rows": store.read(gate.QUARANTINE_SUMMARY.name).drop("checked_at"),
     }
 
@@ -68,9 +72,19 @@ def pages(store: TableStore) -> dict[str, Page]:
 
 def as_records(dashboard: dict[str, Page]) -> DataFrame:
     """All data sets in one frame of ``page, dataset, record``, each row as a JSON object for a front end."""
-    record = "to_json(struct(*), map('ignoreNullFields', 'false')) AS record"
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
     return union_all(
-        rows.selectExpr(f"'{page}' AS page", f"'{name}' AS dataset", record)
+        rows.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), record)
         for page, datasets in dashboard.items()
         for name, rows in datasets.items()
     )
+
+
+def export(store: TableStore, target: Location) -> Location:
+    """Publish the data sets as JSON lines below ``page=.../dataset=...`` in a new version folder, and return it."""
+    dashboard = pages(store)
+    if not dashboard:
+        raise MissingTableError(gold.OVERVIEW_KPIS.name, store.names())
+    folder = versions.next_folder(target)
+    as_records(dashboard).write.partitionBy("page", "dataset").text(folder.path)
+    return versions.publish(folder, pages={page: list(datasets) for page, datasets in dashboard.items()}).folder

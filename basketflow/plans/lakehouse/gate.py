@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from basketflow.errors import QualityGateError
 from basketflow.operators import checks, cleaning
@@ -40,7 +41,7 @@ class Verdict:
 
 def record(lakehouse: Lakehouse, stage: str, results: DataFrame) -> Verdict:
     """Append check results to the history, and log them."""
-    entries = lakehouse.stamped(results.selectExpr(f"'{stage}' AS stage", "*"), "checked_at")
+    entries = lakehouse.stamped(results.select(F.lit(stage).alias("stage"), "*"), "checked_at")
     verdict = Verdict(stage, lakehouse.gold.append(CHECK_HISTORY, entries).collect())
     for result in verdict.results:
         log.info("%s %s: observed %g, expected %s", result.status, result.check_name, result.observed, result.expected)
@@ -48,6 +49,7 @@ def record(lakehouse: Lakehouse, stage: str, results: DataFrame) -> Verdict:
 
 
 def summarize_quarantine(lakehouse: Lakehouse, quarantine: DataFrame) -> DataFrame:
+    """Replace the summary of rejected rows, and return it as stored."""
     summary = lakehouse.stamped(cleaning.quarantine_summary(quarantine), "checked_at")
     return lakehouse.gold.replace(QUARANTINE_SUMMARY, summary)
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from basketflow.operators import checks, kpis
 from basketflow.plans.lakehouse import gate, silver
 from basketflow.plans.lakehouse.layout import Lakehouse
-from basketflow.runtime import concurrently
+from basketflow.runtime import concurrently, materialize
 from basketflow.sources.tables import Table
 
 DAILY_DEMAND = Table("department_daily_demand", "Items, orders and reorders by estimated day and department.")
@@ -33,29 +30,30 @@ TABLES = (
 )
 
 
-def stamped_overview(lakehouse: Lakehouse, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return lakehouse.stamped(kpis.overview_kpis(orders, lines), "refreshed_at")
+def publish_overview(lakehouse: Lakehouse, orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Replace the headline numbers, which also tell a reader when and by which run gold was refreshed."""
+    return lakehouse.gold.replace(OVERVIEW_KPIS, lakehouse.stamped(kpis.overview_kpis(orders, sales), "refreshed_at"))
 
 
 def build(lakehouse: Lakehouse) -> dict[str, int]:
-    """Replace the eight tables side by side, and return the rows that landed per table."""
+    """Replace the eight tables, and return the rows that landed per table."""
     gold = lakehouse.gold
     orders, lines = lakehouse.silver.read(silver.ORDERS.name), lakehouse.silver.read(silver.ORDER_LINES.name)
-    recipes = [
-        (DAILY_DEMAND, partial(kpis.department_daily_demand, lines)),
-        (DEPARTMENT_KPIS, partial(kpis.department_kpis, lines)),
-        (OVERVIEW_KPIS, partial(stamped_overview, lakehouse, orders, lines)),
-        (PEAK_ORDER_HOURS, partial(kpis.peak_order_hours, orders)),
-        (BASKET_SIZE_BY_DOW, partial(kpis.basket_size_by_dow, lines)),
-        (DEMAND_BY_HOUR, partial(kpis.department_demand_by_hour, lines)),
-        (DEMAND_BY_DOW, partial(kpis.department_demand_by_dow, lines)),
-        (TOP_PRODUCTS, partial(kpis.top_products_by_department, lines)),
+    from_silver = [
+        lambda: gold.replace(DAILY_DEMAND, kpis.department_daily_demand(lines)),
+        lambda: materialize(kpis.product_sales(lines)),
+        lambda: gold.replace(PEAK_ORDER_HOURS, kpis.peak_order_hours(orders)),
+        lambda: gold.replace(BASKET_SIZE_BY_DOW, kpis.basket_size_by_dow(lines)),
+        lambda: gold.replace(DEMAND_BY_HOUR, kpis.department_demand_by_hour(lines)),
+        lambda: gold.replace(DEMAND_BY_DOW, kpis.department_demand_by_dow(lines)),
     ]
-
-    def publish(table: Table, compute: Callable[[], DataFrame]) -> None:
-        gold.replace(table, compute())
-
-    concurrently(lakehouse.spark, (partial(publish, *recipe) for recipe in recipes))
+    daily_demand, sales, *_ = concurrently(lakehouse.spark, from_silver)
+    from_summaries = [
+        lambda: gold.replace(DEPARTMENT_KPIS, kpis.department_kpis(lines, daily_demand, sales)),
+        lambda: gold.replace(TOP_PRODUCTS, kpis.top_products_by_department(sales)),
+        lambda: publish_overview(lakehouse, orders, sales),
+    ]
+    concurrently(lakehouse.spark, from_summaries)
     return gold.report_row_counts(table.name for table in TABLES)
 
 

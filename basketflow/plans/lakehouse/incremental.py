@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators import cleaning, entities, kpis
+from basketflow.operators import cleaning, kpis
+from basketflow.operators.entities import ORDER_LINES
 from basketflow.operators.kpis import DAILY_DEMAND_KEYS, DAILY_DEMAND_MEASURES
 from basketflow.plans.lakehouse.gold import DAILY_DEMAND
 from basketflow.runtime import concurrently, materialize, union_all
@@ -21,11 +22,6 @@ from basketflow.sources.inputs import RawTables
 from basketflow.sources.tables import TableStore
 
 
-def _line_id(name: str) -> str:
-    """SQL for the typed value of a raw line's id column."""
-    return next(column.parse(name) for column in entities.ORDER_LINES.fields if column.source == name)
-
-
 @dataclass(frozen=True)
 class _Parents:
     """What daily demand needs to know about the orders and products of one moment."""
@@ -52,24 +48,26 @@ def _changed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     return before.unionByName(after).groupBy(*before.columns).count().where("count = 1").select(key)
 
 
+def _affected_orders(old: _Parents, new: _Parents, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The orders that changed or moved, that got new lines, or that hold a product that changed."""
+    ids = [ORDER_LINES.parsed(name).alias(name) for name in ORDER_LINES.keys]
+    changed_products = materialize(_changed(old.products, new.products, "product_id"))
+    causes = [
+        _changed(old.orders, new.orders, "order_id"),
+        new_lines.select(*ids),
+        old_lines.select(*ids).join(changed_products, "product_id", "left_semi"),
+    ]
+    return materialize(union_all(causes).select(F.col("order_id").alias("affected_order")).dropna().distinct())
+
+
 def _restated(stored: DataFrame, before: RawTables, after: RawTables, delivery: RawTables) -> DataFrame:
     spark = stored.sparkSession
     old, new = concurrently(spark, (partial(_Parents.of, raw) for raw in (before, after)))
-    line_ids = [f"{_line_id(name)} AS {name}" for name in ("order_id", "product_id")]
-    moved_products = _changed(old.products, new.products, "product_id")
-    affected = union_all(
-        [
-            _changed(old.orders, new.orders, "order_id"),
-            delivery.order_lines.selectExpr(line_ids[0]),
-            before.order_lines.selectExpr(*line_ids).join(moved_products, "product_id", "left_semi").select("order_id"),
-        ]
-    )
-    affected = materialize(affected.selectExpr("order_id AS affected_order").dropna().distinct())
+    affected = _affected_orders(old, new, before.order_lines, delivery.order_lines)
 
     def contribution(parents: _Parents, raw: RawTables, sign: int) -> DataFrame:
-        lines = raw.order_lines.join(affected, F.expr(f"{_line_id('order_id')} = affected_order"), "left_semi")
-        signed = (f"{sign} * {name} AS {name}" for name in DAILY_DEMAND_MEASURES)
-        return parents.daily_demand(lines).selectExpr(*DAILY_DEMAND_KEYS, *signed)
+        lines = raw.order_lines.join(affected, ORDER_LINES.parsed("order_id") == F.col("affected_order"), "left_semi")
+        return parents.daily_demand(lines).withColumns({name: sign * F.col(name) for name in DAILY_DEMAND_MEASURES})
 
     corrections = concurrently(spark, [partial(contribution, old, before, -1), partial(contribution, new, after, 1)])
     totals = (F.sum(name).alias(name) for name in DAILY_DEMAND_MEASURES)
@@ -96,13 +94,12 @@ def refresh_daily_demand(gold: TableStore, raw: RawTables, until: datetime) -> D
 
 def demand_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The department-days that differ between two states of the table, as ``insert``, ``update`` or ``delete``."""
-    measures = f"struct({', '.join(DAILY_DEMAND_MEASURES)})"
-    both = before.selectExpr(*DAILY_DEMAND_KEYS, f"{measures} AS old").join(
-        after.selectExpr(*DAILY_DEMAND_KEYS, f"{measures} AS new"), DAILY_DEMAND_KEYS, "full"
-    )
-    return both.where("old IS DISTINCT FROM new").selectExpr(
+    old = before.select(*DAILY_DEMAND_KEYS, F.struct(*DAILY_DEMAND_MEASURES).alias("old"))
+    new = after.select(*DAILY_DEMAND_KEYS, F.struct(*DAILY_DEMAND_MEASURES).alias("new"))
+    different = old.join(new, DAILY_DEMAND_KEYS, "full").where("old IS DISTINCT FROM new")
+    return different.select(
         *DAILY_DEMAND_KEYS,
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
-        "coalesce(old.items, 0) AS items_before",
-        *(f"coalesce(new.{name}, 0) AS {name}" for name in DAILY_DEMAND_MEASURES),
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update").alias("change"),
+        F.zeroifnull("old.items").alias("items_before"),
+        *(F.zeroifnull(f"new.{name}").alias(name) for name in DAILY_DEMAND_MEASURES),
     )

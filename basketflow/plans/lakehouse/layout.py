@@ -44,8 +44,9 @@ class Lakehouse:
         return replace(self, run_id=run_id)
 
     def layer(self, name: str) -> TableStore:
-        schema = CatalogSchema(self.spark, self.catalog, f"{self.schema_prefix}{name}")
-        return TableStore(self.spark, f"{self.root}/{name}", self.table_format, schema)
+        path = (Location(self.spark, self.root) / name).absolute_path()
+        schema = CatalogSchema(self.spark, self.catalog, f"{self.schema_prefix}{name}", path)
+        return TableStore(self.spark, path, self.table_format, schema)
 
     @property
     def bronze(self) -> TableStore:

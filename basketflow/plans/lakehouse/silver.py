@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from basketflow.operators import cleaning, entities
 from basketflow.plans.lakehouse.layout import Lakehouse
-from basketflow.runtime import concurrently, materialize, union_all
+from basketflow.runtime import concurrently, small_frame, union_all
 from basketflow.sources.inputs import RawTables
-from basketflow.sources.tables import Table, TableStore
+from basketflow.sources.tables import Table, TableStore, count_rows
 
 # The constraints are a second line of defence: should a change to the rules let such a row through, the write fails.
 ORDER_CONSTRAINTS = {
@@ -22,6 +22,7 @@ ORDER_CONSTRAINTS = {
 
 
 def line_constraints(reorder_flag: str) -> dict[str, str]:
+    """The constraints of a table of lines. Silver and the warehouse name the reorder flag differently."""
     return {"valid_reordered": f"{reorder_flag} IN (0, 1)", "positive_cart_position": "add_to_cart_order >= 1"}
 
 
@@ -30,7 +31,7 @@ AISLES = Table("aisles", "Valid aisles, one row per id.")
 PRODUCTS = Table("products", "Valid products, one row per id, with the names of their aisle and department.")
 ORDERS = Table("orders", "Valid orders, one row per id, each with an estimated date.", ORDER_CONSTRAINTS)
 ORDER_LINES = Table(
-    "order_lines", "Valid lines, one row per order and product, with the columns of both.", line_constraints("reordered")
+    "order_lines", "Valid lines, one per order and product, with the columns of both.", line_constraints("reordered")
 )
 QUARANTINE = Table("quarantine", "Rejected rows of all entities, with the first rule they break and their raw values.")
 TABLES = (DEPARTMENTS, AISLES, PRODUCTS, ORDERS, ORDER_LINES, QUARANTINE)
@@ -59,9 +60,9 @@ def _build_catalogue(silver: TableStore, raw: RawTables) -> Rejections:
 
 
 def _build_orders(silver: TableStore, raw: RawTables) -> Rejections:
-    judged = materialize(cleaning.judge_orders(raw.orders))
-    silver.replace(ORDERS, cleaning.dated_orders(judged))
-    return {ORDERS.name: cleaning.rejections(judged)}
+    view = cleaning.SilverView(raw)
+    rows = union_all([view.orders, cleaning.rejections(view.judged_orders)])
+    return {ORDERS.name: silver.replace_setting_aside(ORDERS, rows, cleaning.REJECTION)}
 
 
 def build_parents(lakehouse: Lakehouse) -> Rejections:
@@ -75,11 +76,11 @@ def build_parents(lakehouse: Lakehouse) -> Rejections:
 
 def run(lakehouse: Lakehouse) -> dict[str, int]:
     """Replace all silver tables from bronze, parents before children, and return the rows that landed per table."""
-    silver = lakehouse.silver
-    rejections = build_parents(lakehouse)
-    judged = cleaning.judge_order_lines(
-        lakehouse.raw_tables().order_lines, silver.read(ORDERS.name), silver.read(PRODUCTS.name)
+    silver, raw = lakehouse.silver, lakehouse.raw_tables()
+    rejections, lines = concurrently(
+        lakehouse.spark, [lambda: build_parents(lakehouse), lambda: cleaning.judge_lines_alone(raw.order_lines)]
     )
+    judged = cleaning.with_parents(lines, silver.read(ORDERS.name), silver.read(PRODUCTS.name))
     rejections |= _publish(silver, ORDER_LINES, judged, cleaning.LINE_COLUMNS)
     silver.replace(QUARANTINE, cleaning.quarantine_rows(rejections, lakehouse.run_id))
     return silver.report_row_counts(table.name for table in TABLES)
@@ -89,17 +90,16 @@ def row_balance(lakehouse: Lakehouse) -> DataFrame:
     """Per entity, its rows in bronze, in silver and in the quarantine. The last two add up to the first."""
     raw, silver = lakehouse.raw_tables(), lakehouse.silver
     names = [entity.name for entity in entities.ENTITIES]
-    placed = union_all(
+    loaded, kept, quarantined = concurrently(
+        lakehouse.spark,
         [
-            *(getattr(raw, name).selectExpr(f"'{name}' AS entity", "'bronze' AS place") for name in names),
-            *(silver.read(name).selectExpr(f"'{name}' AS entity", "'silver' AS place") for name in names),
-            silver.read(QUARANTINE.name).selectExpr("entity", "'quarantined' AS place"),
-        ]
+            lambda: count_rows({name: getattr(raw, name) for name in names}),
+            lambda: count_rows({name: silver.read(name) for name in names}),
+            lambda: dict(silver.read(QUARANTINE.name).groupBy("entity").count().collect()),
+        ],
+    )
+    return small_frame(
+        lakehouse.spark,
+        [(name, loaded[name], kept[name], quarantined.get(name, 0)) for name in names],
+        "entity string, bronze_rows bigint, silver_rows bigint, quarantined_rows bigint",
     )
-
-    def balance(name: str) -> str:
-        places = ("bronze", "silver", "quarantined")
-        counts = (f"count_if(entity = '{name}' AND place = '{place}') AS {place}_rows" for place in places)
-        return f"struct('{name}' AS entity, {', '.join(counts)})"
-
-    return placed.selectExpr(f"inline(array({', '.join(map(balance, names))}))")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.errors import EmptyTableError
+from basketflow.functions.grading import is_high
 from basketflow.operators import anomalies
 from basketflow.runtime import concurrently
 from basketflow.sources.inputs import TableSource
@@ -32,7 +33,8 @@ Reporter = Callable[[DataFrame], DataFrame]
 
 
 def report_high_departments(status: DataFrame) -> None:
-    worst = status.where(anomalies.IS_HIGH).orderBy(F.desc("deviation_pct"), "department").take(LOGGED_DEPARTMENTS)
+    """Log the departments that are furthest off, from one graded row per department."""
+    worst = status.where(is_high()).orderBy(F.desc("deviation_pct"), "department").take(LOGGED_DEPARTMENTS)
     listing = "; ".join(f"{row.department} ({row.deviation_pct:.1f}%)" for row in worst)
     log.info("Worst departments at HIGH on their latest day: %s", listing or "none")
 
@@ -65,11 +67,11 @@ def preflight(source: TableSource, table: str = EVALUATION.name) -> DataFrame:
     evaluation = source.read(table)
     if built_at := snapshot_build_time(source):
         log.info("The input is a snapshot built at %s", built_at)
-    return evaluation.selectExpr(
-        "count(*) AS row_count",
-        "count(DISTINCT department) AS departments",
-        "max(ds) AS latest_day",
-        "count(*) > 0 AS ready",
+    return evaluation.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("department").alias("departments"),
+        F.max("ds").alias("latest_day"),
+        (F.count("*") > 0).alias("ready"),
     )
 
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 from functools import partial
 from importlib import resources
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.errors import AnalysisException, ParseException
@@ -24,6 +25,13 @@ _SUFFIX = ".sql"
 _CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|;|--[^\n]*+|(?>/\*.*?\*/))*+\Z)", re.DOTALL)
 
 
+class QuerySummary(NamedTuple):
+    query_name: str
+    row_count: int
+    preview_rows: int
+    preview: str
+
+
 def saved_queries(spark: SparkSession, folder: str | None = None) -> dict[str, str]:
     """The text of every ``.sql`` file in ``folder`` by its name; without a folder, the library's own analyses."""
     if folder is None:
@@ -31,7 +39,8 @@ def saved_queries(spark: SparkSession, folder: str | None = None) -> dict[str, s
     else:
         location = Location(spark, folder)
         files = [location / name for name in location.children()]
-    return {file.name.removesuffix(_SUFFIX): file.read_bytes().decode() for file in files if file.name.endswith(_SUFFIX)}
+    queries = (file for file in files if file.name.endswith(_SUFFIX))
+    return {file.name.removesuffix(_SUFFIX): file.read_bytes().decode("utf-8-sig") for file in queries}
 
 
 def read_only_query(source: TableSource, text: str) -> DataFrame:
@@ -39,7 +48,7 @@ def read_only_query(source: TableSource, text: str) -> DataFrame:
 
     The text is put in parentheses, where Spark's grammar allows nothing but a query, so a statement that writes
     is refused before it runs, however it is dressed up. The tables are bound for this query alone and leave no
-    views in the session.
+    views in the session. This guards the tables against mistakes; it is no sandbox for text from strangers.
     """
     available = source.names()
     words = set(re.findall(r"\w+", text.lower()))
@@ -71,23 +80,19 @@ def _as_text(rows: Sequence[Row], columns: list[str]) -> str:
     return pd.DataFrame(rows, columns=columns, dtype=object).to_string(index=False) if rows else "No rows."
 
 
-def preview(result: DataFrame, rows: int = AD_HOC_ROWS) -> str:
-    """The first rows of a result as a text table."""
-    return _as_text(result.take(rows), result.columns)
-
-
 def run_ad_hoc_query(source: TableSource, text: str) -> str:
-    return preview(read_only_query(source, text))
+    """The first rows of a query's result, as a text table."""
+    result = read_only_query(source, text)
+    return _as_text(result.take(AD_HOC_ROWS), result.columns)
 
 
-def run_saved_queries(source: TableSource, folder: str | None = None) -> DataFrame:
-    """Run every saved query in full, and give its row count and a preview of its first rows."""
+def summarize_saved_queries(source: TableSource, folder: str | None = None) -> list[QuerySummary]:
+    """Run every saved query once and in full, and give its row count and a preview of its first rows."""
 
-    def summarize(name: str, text: str) -> tuple[str, int, int, str]:
+    def summarize(name: str, text: str) -> QuerySummary:
         with cached(read_only_query(source, text)) as result:
             row_count, first_rows = result.count(), result.take(SAVED_PREVIEW_ROWS)
-        return name, row_count, len(first_rows), _as_text(first_rows, result.columns)
+        return QuerySummary(name, row_count, len(first_rows), _as_text(first_rows, result.columns))
 
-    spark = source.spark
-    summaries = concurrently(spark, (partial(summarize, *query) for query in saved_queries(spark, folder).items()))
-    return small_frame(spark, summaries, "query_name string, row_count bigint, preview_rows int, preview string")
+    queries = saved_queries(source.spark, folder)
+    return concurrently(source.spark, (partial(summarize, name, text) for name, text in queries.items()))

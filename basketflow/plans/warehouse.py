@@ -10,14 +10,15 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketflow.errors import BasketflowError
 from basketflow.forecasting.department_trees import DEPARTMENT_BOOSTING
 from basketflow.forecasting.tournament import Tournament
 from basketflow.forecasting.trees import Boosting
-from basketflow.operators import anomalies, checks, demand, entities, root_cause, series, splits
+from basketflow.functions.grading import is_high
+from basketflow.operators import checks, demand, entities, root_cause, series, splits
 from basketflow.operators.star_schema import typed_without_cleaning
-from basketflow.operators.summaries import side_by_side
 from basketflow.plans import monitor
 from basketflow.runtime import concurrently, materialize
 from basketflow.sources.inputs import RawTables, Warehouse
@@ -67,7 +68,7 @@ def check(store: TableStore, warehouse: Warehouse) -> DataFrame:
     results = store.replace(CHECK_RESULTS, checks.warehouse_sanity_checks(warehouse))
     failed = [f"{result.check_name} ({result.observed:.0f} rows)" for result in results.where("NOT passed").collect()]
     log.info("Warehouse checks: %s", f"failed {', '.join(failed)}" if failed else "all passed")
-    return results.selectExpr("check_name AS name", "bigint(observed) AS observed", "passed")
+    return results.select(F.col("check_name").alias("name"), F.col("observed").cast("bigint"), "passed")
 
 
 def build_features(store: TableStore, warehouse: Warehouse) -> DataFrame:
@@ -77,10 +78,8 @@ def build_features(store: TableStore, warehouse: Warehouse) -> DataFrame:
     features = store.replace(FEATURES, series.reported_day_features(history, window))
 
     def report() -> None:
-        extent = history.selectExpr(
-            "count(*) AS days", "count(DISTINCT department) AS departments", "min(ds) AS start", "max(ds) AS end"
-        )
-        days, departments, start, end, kept = side_by_side(extent, features.selectExpr("count(*) AS kept")).first()
+        extent = history.agg(F.count("*"), F.count_distinct("department"), F.min("ds"), F.max("ds"))
+        (days, departments, start, end), kept = extent.first(), features.count()
         log.info("Demand of %d departments from %s to %s", departments, start, end)
         log.info("Steady from %s to %s; %d of %d rows dropped", window.start, window.end, days - kept, days)
 
@@ -123,7 +122,7 @@ def hold_tournament(
 
 def investigate(store: TableStore, warehouse: Warehouse) -> DataFrame:
     """Look for the cause behind each department that the last scan left at HIGH, and store and return the reports."""
-    flagged = store.read(monitor.LATEST_STATUS.name).where(anomalies.IS_HIGH)
+    flagged = store.read(monitor.LATEST_STATUS.name).where(is_high())
     findings = root_cause.investigate(flagged, demand.department_lines(warehouse), warehouse.products)
     return store.replace(INVESTIGATIONS, findings)
 

@@ -30,7 +30,7 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order, typed, with the first rule that it breaks."""
-    judged = silver_view(spark, data_dir).judged_orders.selectExpr(*entities.ORDERS.columns, "reason")
+    judged = silver_view(spark, data_dir).judged_orders.select(*entities.ORDERS.columns, "reason")
     return judged.withColumn("days_since_prior", F.expr(parsing.finite("days_since_prior")))
 
 
@@ -42,7 +42,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values of every line that must not reach silver, with the first rule that it breaks."""
     rejected = cleaning.rejected(silver_view(spark, data_dir).judged_order_lines)
-    return rejected.selectExpr("raw.*", "source_split", "source_file", "reason")
+    return rejected.select("raw.*", "source_split", "source_file", "reason")
 
 
 def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

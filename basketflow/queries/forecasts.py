@@ -122,7 +122,8 @@ def department_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def trend_weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's test days, forecast by its own trend and weekly pattern."""
     split = _department_split(spark, data_dir)
-    return tournament.trend_forecasts(tournament.held_out_rows(split), trend.fit_trends(tournament.training_rows(split)))
+    trends = trend.fit_trends(tournament.training_rows(split))
+    return tournament.trend_forecasts(tournament.held_out_rows(split), trends)
 
 
 def model_tournament(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.errors import ConstraintViolationError, ShortHistoryError
+from basketflow.functions.measures import total
 from basketflow.operators import kpis
 from basketflow.operators.checks import GateLimits
 from basketflow.plans.lakehouse import dashboard, forecast, gate, gold, incremental, silver
@@ -67,8 +69,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = _lakehouse_with_silver(spark, data_dir)
     gold.run(lakehouse)
     return union_all(
-        lakehouse.gold.read(name).selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"coalesce(sum({column}), 0) AS total"
+        lakehouse.gold.read(name).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total(column).alias("total")
         )
         for name, column in _COUNT_COLUMNS.items()
     )
@@ -95,7 +97,7 @@ def lakehouse_resume_after_gate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lakehouse_scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the same silver and gold tables after two full refreshes: before and after the last delivery."""
+    """The row counts of the same silver and gold tables after full refreshes before and after the last delivery."""
     current = _empty_lakehouse(spark, data_dir).for_run("current")
     before, _ = _around_last_delivery(current.raw_tables())
     previous = replace(current, run_id="previous", external_bronze=current.raw_tables().as_of(before))
@@ -141,15 +143,16 @@ def gold_department_daily_demand(spark: SparkSession, data_dir: str) -> DataFram
 
 def gold_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume share, reorder rate and order interval per department, from the cleaned lines."""
-    columns = ["department_name", "order_id", "product_id", "reordered", "days_since_prior"]
-    return kpis.department_kpis(materialize(silver_order_lines(spark, data_dir).selectExpr(*columns)))
+    columns = ["order_id", "est_order_date", "days_since_prior", "product_id", "product_name", "department_name"]
+    lines = materialize(silver_order_lines(spark, data_dir).select(*columns, "reordered"))
+    return kpis.department_kpis(lines, kpis.department_daily_demand(lines), kpis.product_sales(lines))
 
 
 def gold_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of the cleaned orders and lines, in one row."""
-    lakehouse, view = Lakehouse.scratch(spark), silver_view(spark, data_dir)
-    overview = gold.stamped_overview(lakehouse, view.orders, view.order_lines)
-    return lakehouse.gold.replace(gold.OVERVIEW_KPIS, overview).drop("run_id", "refreshed_at")
+    view = silver_view(spark, data_dir)
+    sales = kpis.product_sales(view.order_lines)
+    return gold.publish_overview(Lakehouse.scratch(spark), view.orders, sales).drop("run_id", "refreshed_at")
 
 
 def gold_department_demand_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +177,7 @@ def gold_peak_order_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_top_products_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's three best-selling product names among the cleaned lines, with ties."""
-    return kpis.top_products_by_department(silver_order_lines(spark, data_dir))
+    return kpis.top_products_by_department(kpis.product_sales(silver_order_lines(spark, data_dir)))
 
 
 def constraint_guarded_write(spark: SparkSession, data_dir: str) -> DataFrame:

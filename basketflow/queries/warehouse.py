@@ -59,7 +59,8 @@ def top_products_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_query_runner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and a short preview of every saved analysis."""
-    return saved_queries.run_saved_queries(ParquetFolder(spark, data_dir))
+    summaries = saved_queries.summarize_saved_queries(ParquetFolder(spark, data_dir))
+    return small_frame(spark, summaries, "query_name string, row_count bigint, preview_rows int, preview string")
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the uncleaned warehouse fares in the gate's key, gap and split checks."""
     results = checks.warehouse_key_checks(Warehouse.in_folder(spark, data_dir))
-    return results.selectExpr("check_name", "severity", "bigint(observed) AS observed", "passed", "status")
+    return results.select("check_name", "severity", results.observed.cast("bigint"), "passed", "status")
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's estimated date, without and with weekday alignment."""
     dated = order_dates.with_estimated_dates(Warehouse.in_folder(spark, data_dir).orders)
-    return dated.selectExpr("order_id", "user_id", "approx_date", "est_order_date")
+    return dated.select("order_id", "user_id", "approx_date", "est_order_date")
 
 
 def weekday_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

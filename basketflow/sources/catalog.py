@@ -6,44 +6,30 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from basketflow.functions.sql import identifier, literal
 
 
 @dataclass(frozen=True)
 class CatalogSchema:
+    """The schema ``name`` in ``catalog``, for the tables in the folder ``path``."""
+
     spark: SparkSession
     catalog: str
     name: str
+    path: str
 
     def qualified(self, *table: str) -> str:
         """The quoted name of the schema, or of one of its tables."""
         return ".".join(map(identifier, (self.catalog, self.name, *table)))
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified()}")
-
-    def register(
-        self,
-        table: str,
-        path: str,
-        table_format: str,
-        columns: StructType,
-        description: str,
-        constraints: Mapping[str, str],
-    ) -> None:
-        """Point an external table at ``path``. An existing entry is moved, so its grants stay and it never vanishes."""
-        name = self.qualified(table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(path)}")
-            self.spark.sql(f"COMMENT ON TABLE {name} IS {literal(description)}")
-        else:
-            self.create()
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns.toNullable().toDDL()}) USING {table_format} "
-                f"LOCATION {literal(path)} COMMENT {literal(description)}"
-            )
-        if constraints:
-            pairs = (f"{literal(f'constraint.{key}')} = {literal(rule)}" for key, rule in constraints.items())
-            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(pairs)})")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualified()} LOCATION {literal(self.path)}")
+
+    def replace_view(self, name: str, query: str, description: str, properties: Mapping[str, str]) -> None:
+        self.create()
+        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+            f"COMMENT {literal(description)} TBLPROPERTIES ({pairs}) AS {query}"
+        )

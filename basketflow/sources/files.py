@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,12 +31,13 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _absolute(self) -> str:
-        return self._file_system.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
+    def absolute_path(self) -> str:
+        """The path with its file system and from its root, so that it means the same in any session."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def is_same(self, other: Location) -> bool:
         """Whether both name one place, however their paths are spelled."""
-        return self._absolute() == other._absolute()
+        return self.absolute_path() == other.absolute_path()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -44,10 +46,14 @@ class Location:
         """Sorted names of the visible entries; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_to_first(self, pattern: str) -> Iterator[Location]:
+        """The children that match a glob pattern, by falling name. Taking only the first few of many is cheap."""
+        for entry in reversed(self._file_system.globStatus((self / pattern)._hadoop_path)):
+            yield self / entry.getPath().getName()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

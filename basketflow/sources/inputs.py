@@ -81,9 +81,8 @@ def open_tables(spark: SparkSession, path: str) -> TableSource:
 
 def unite_line_files(prior: DataFrame, train: DataFrame) -> DataFrame:
     """The rows of both line sources, with ``source_split`` telling which one a row came from."""
-    return prior.selectExpr("*", "'prior' AS source_split").unionByName(
-        train.selectExpr("*", "'train' AS source_split")
-    )
+    splits = {"prior": prior, "train": train}
+    return union_all(rows.withColumn("source_split", F.lit(split)) for split, rows in splits.items())
 
 
 @dataclass(frozen=True)
@@ -159,7 +158,10 @@ class Warehouse:
     def departments(self) -> DataFrame:
         return self.read("dim_departments")
 
-    @cached_property
-    def catalogue(self) -> DataFrame:
-        """The products of known departments, with the department's name."""
-        return self.products.join(self.departments, "department_id")
+    def with_department(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose product and department are known, with the columns of both.
+
+        The two are joined one by one: Spark can check the size of a stored table for a broadcast, but not the size
+        of a join that has yet to run.
+        """
+        return rows.join(self.products, "product_id").join(self.departments, "department_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.errors import MissingSourcesError
 from basketflow.sources import versions
@@ -57,9 +58,8 @@ SOURCES = {source.table: source for source in (ORDERS, PRIOR_LINES, TRAIN_LINES,
 
 def with_load_lineage(rows: DataFrame) -> DataFrame:
     """Stamp rows, as they come from a file reader, with their file and the load time in UTC."""
-    return rows.selectExpr(
-        "*", "_metadata.file_path AS source_file", "convert_timezone('UTC', localtimestamp()) AS ingested_at"
-    )
+    now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return rows.withColumns({"source_file": F.col("_metadata.file_path"), "ingested_at": now_in_utc})
 
 
 class LandingArea:

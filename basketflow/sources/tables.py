@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketflow.errors import ConstraintViolationError, MissingTableError
+from basketflow.functions.sql import identifier
 from basketflow.runtime import scratch_folder, union_all
 from basketflow.sources import versions
 from basketflow.sources.catalog import CatalogSchema
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 TABLE_FORMATS = ("parquet", "orc")
 _PART = "part"
+# Up to this many partitions, each task writes its own files; beyond that, a shuffle first keeps the files large.
+_FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,17 @@ def satisfies(constraints: Mapping[str, str]) -> Column:
 
 def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """Row counts of several frames, from one Spark query."""
+    if not frames:
+        return {}
     tagged = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
     return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
 
 
 class TableStore:
-    """A folder of tables. With a ``schema``, each one is also entered in Spark's catalog for SQL users.
+    """A folder of tables.
+
+    With a ``schema``, SQL users find each table as a view in Spark's catalog. A view moves to new files in one step,
+    and nobody can insert past the constraints through it.
 
     Writes take an optional ``batch`` label, which is published in the same step as the rows. A write with the
     table's latest label is skipped, and that makes a replayed micro-batch or delivery harmless.
@@ -88,6 +96,13 @@ class TableStore:
         folders = facts["folders"] if partitions is None else _in_partitions(facts["folders"], partitions)
         return self._load(name, folders, StructType.fromJson(facts["columns"]), facts["format"])
 
+    def restore_catalog(self) -> None:
+        """Enter all stored tables in the catalog, for a session whose catalog does not outlast it."""
+        self.schema.create()
+        for name in self.names():
+            if (version := versions.latest(self.location / name)).facts["folders"]:
+                self._enter_in_catalog(name, version)
+
     def report_row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """Count and log the rows that the stored tables hold."""
         counts = count_rows({name: self.read(name) for name in names})
@@ -95,6 +110,18 @@ class TableStore:
             log.info("%s/%s: %d rows", self.location.name, name, rows)
         return counts
 
+    def unused_folders(self, name: str) -> list[str]:
+        """Paths of the table's earlier versions and failed writes that no current row lies in.
+
+        The store removes nothing. Its owner may, once the jobs that were reading an earlier version have ended.
+        """
+        current = versions.latest(self.location / name)
+        if current is None:
+            return []
+        in_use = {folder.partition("/")[0] for folder in current.facts["folders"]}
+        earlier = (folder for folder in versions.attempts(self.location / name) if folder.name < current.folder.name)
+        return [folder.path for folder in earlier if folder.name not in in_use]
+
     def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         if not self._has_batch(table, batch):
@@ -115,7 +142,10 @@ class TableStore:
             return
         stored = self.facts(table.name).get("folders", [])
         kept = sorted(set(stored) - set(_in_partitions(stored, partitions)))
-        folder = self._save(table, rows.withColumn(_PART, partition).hint("rebalance", _PART), _PART)
+        numbered = rows.withColumn(_PART, partition)
+        if len(partitions) > _FEW_PARTITIONS:
+            numbered = numbered.hint("rebalance", _PART)
+        folder = self._save(table, numbered, _PART)
         written = [f"{folder.name}/{child}" for child in folder.children()]
         self._audit_and_publish(table, folder, rows.schema, written, kept, batch)
 
@@ -126,10 +156,12 @@ class TableStore:
         """
         folder = self._save(table, rows.withColumn(_PART, F.col(aside).isNotNull().cast("int")), _PART)
         published, set_aside = (f"{folder.name}/{_PART}={side}" for side in (0, 1))
-        for side in (published, set_aside):
-            (self.location / table.name / side).make_folder()
-        self._audit_and_publish(table, folder, rows.drop(aside).schema, [published], kept=[], batch=None)
-        return self._load(table.name, [set_aside], StructType([rows.schema[aside]]), self.table_format)
+        sides = {published: rows.drop(aside), set_aside: rows.select(aside)}
+        for side, like in sides.items():
+            if not (location := self.location / table.name / side).exists():
+                like.limit(0).write.save(location.path, format=self.table_format)
+        self._audit_and_publish(table, folder, sides[published].schema, [published], kept=[], batch=None)
+        return self._load(table.name, [set_aside], sides[set_aside].schema, self.table_format)
 
     def _has_batch(self, table: Table, batch: str | None) -> bool:
         return batch is not None and self.facts(table.name).get("batch") == batch
@@ -160,20 +192,25 @@ class TableStore:
         constraints = {**self.facts(table.name).get("constraints", {}), **table.constraints}
         if constraints:
             _audit(table.name, self._load(table.name, written, columns, self.table_format), constraints)
-        folders = kept + written
-        versions.publish(
+        version = versions.publish(
             folder,
             description=table.description,
             constraints=constraints,
             format=self.table_format,
-            folders=folders,
+            folders=kept + written,
             batch=batch,
             columns=columns.jsonValue(),
         )
-        if self.schema and folders:
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            path = (self.location / table.name / pattern).path
-            self.schema.register(table.name, path, self.table_format, columns, table.description, constraints)
+        if self.schema and version.facts["folders"]:
+            self._enter_in_catalog(table.name, version)
+
+    def _enter_in_catalog(self, name: str, version: versions.Version) -> None:
+        facts = version.facts
+        files = self.location / name / ("{" + ",".join(facts["folders"]) + "}")
+        columns = ", ".join(map(identifier, StructType.fromJson(facts["columns"]).names))
+        properties = {f"constraint.{constraint}": rule for constraint, rule in facts["constraints"].items()}
+        query = f"SELECT {columns} FROM {facts['format']}.{identifier(files.path)}"
+        self.schema.replace_view(name, query, facts["description"], {"version": version.folder.name, **properties})
 
 
 def _in_partitions(folders: list[str], partitions: Collection[int]) -> list[str]:

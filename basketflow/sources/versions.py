@@ -7,7 +7,6 @@ before it stays whole. One writer at a time is assumed. Nothing is ever overwrit
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -15,7 +14,7 @@ from typing import Any
 from basketflow.sources.files import Location
 
 MARKER = "_PUBLISHED.json"
-_VERSION_NAME = re.compile(r"v(\d{6,})")
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -25,20 +24,22 @@ class Version:
 
     @property
     def number(self) -> int:
-        return int(self.folder.name.removeprefix("v"))
+        return _number(self.folder)
 
 
-def _numbers(parent: Location) -> list[int]:
-    return [int(match[1]) for name in parent.children() if (match := _VERSION_NAME.fullmatch(name))]
+def _number(folder: Location) -> int:
+    return int(folder.name.removeprefix("v"))
 
 
-def _folder(parent: Location, number: int) -> Location:
-    return parent / f"v{number:06d}"
+def attempts(parent: Location) -> Iterator[Location]:
+    """All version folders, published or not, newest first."""
+    return parent.last_to_first("v" + "[0-9]" * _DIGITS)
 
 
 def next_folder(parent: Location) -> Location:
     """Where the next version goes: past every earlier attempt, finished or not."""
-    return _folder(parent, max(_numbers(parent), default=0) + 1)
+    last = next(map(_number, attempts(parent)), 0)
+    return parent / f"v{last + 1:0{_DIGITS}d}"
 
 
 def publish(folder: Location, **facts: Any) -> Version:
@@ -49,8 +50,7 @@ def publish(folder: Location, **facts: Any) -> Version:
 
 def history(parent: Location) -> Iterator[Version]:
     """The published versions, newest first."""
-    for number in sorted(_numbers(parent), reverse=True):
-        folder = _folder(parent, number)
+    for folder in attempts(parent):
         marker = folder / MARKER
         if marker.exists():
             yield Version(folder, json.loads(marker.read_bytes()))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketflow.functions.grading import is_high
+from basketflow.functions.measures import total
 from basketflow.operators import anomalies, demand
 from basketflow.runtime import concurrently, materialize
 from basketflow.sources.inputs import Warehouse
@@ -26,20 +28,16 @@ def track_daily_demand(
     the sizes and the skew that it finds; in a stateful stream it cannot.
     """
     days = materialize(demand.order_days(warehouse.orders, demand.ALIGNED_DATE).select("order_id", "ds"))
-    departments = demand.product_departments(warehouse)
 
     def add(lines: DataFrame, batch: str) -> None:
-        sold = (
-            days.join(lines, "order_id")
-            .join(departments, "product_id")
-            .selectExpr("ds", "department", "1L AS items", "bigint(coalesce(is_reordered, 0)) AS reordered_items")
-        )
-        totals = (
-            feeds.stored_rows(store, DAILY_DEMAND, sold)
-            .unionByName(sold)
-            .groupBy("ds", "department")
-            .agg(F.expr("sum(items) AS items"), F.expr("sum(reordered_items) AS reordered_items"))
+        sold = warehouse.with_department(days.join(lines, "order_id")).select(
+            "ds",
+            F.col("department_name").alias("department"),
+            F.lit(1).alias("items"),
+            F.col("is_reordered").alias("reordered_items"),
         )
+        so_far = feeds.stored_rows(store, DAILY_DEMAND, sold).unionByName(sold).groupBy("ds", "department")
+        totals = so_far.agg(total("items").alias("items"), total("reordered_items").alias("reordered_items"))
         store.replace(DAILY_DEMAND, totals, batch)
 
     return feeds.start(items, store, DAILY_DEMAND.name, add, interval)
@@ -56,7 +54,7 @@ def track_anomaly_status(evaluations: DataFrame, store: TableStore, interval: st
         .groupBy("department")
         .agg(
             anomalies.latest_day("actual", "forecast", "deviation_pct", "severity"),
-            F.expr(f"collect_set(if({anomalies.IS_HIGH}, ds, NULL)) AS high_dates"),
+            F.size(F.collect_set(F.when(is_high(), F.col("ds")))).cast("bigint").alias("high_days"),
         )
     )
 
@@ -74,5 +72,5 @@ def track_anomaly_status(evaluations: DataFrame, store: TableStore, interval: st
             ],
         )
 
-    status = state.selectExpr("department", "latest.*", "bigint(size(high_dates)) AS high_days")
-    return feeds.start(status, store, STATUS.name, update, interval)
+    status = state.select("department", "latest.*", "high_days")
+    return feeds.start_aggregation(status, store, STATUS.name, update, interval)

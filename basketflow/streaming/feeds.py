@@ -17,6 +17,8 @@ from basketflow.sources import landing
 from basketflow.sources.inputs import SCHEMAS
 from basketflow.sources.tables import Table, TableStore
 
+FEED_FORMATS = ("parquet", "orc", "csv")
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -25,39 +27,49 @@ def read_feed(
 ) -> DataFrame:
     """The files arriving under ``path`` as a stream with the declared schema of ``table``.
 
-    The raw tables can also arrive as CSV. Those files get the header check and the lineage of a batch load.
+    CSV files get the header check of a batch load, and those of the raw tables also get its lineage.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
-        text = reader.options(**landing.CSV_READ_OPTIONS).schema(landing.SOURCES[table].csv_schema).csv(path)
-        return landing.with_load_lineage(text)
+        reader = reader.options(**landing.CSV_READ_OPTIONS)
+        if table in landing.SOURCES:
+            return landing.with_load_lineage(reader.schema(landing.SOURCES[table].csv_schema).csv(path))
     return reader.schema(SCHEMAS[table]).format(file_format).load(path)
 
 
 def start(
     stream: DataFrame, store: TableStore, name: str, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with the new or changed rows of each micro-batch and the batch's label.
+    """Call ``handle`` with the rows of each micro-batch and the batch's label.
 
     After a restart Spark may deliver the last batch again, under the same label; writes that pass the label to the
     store then take effect once. Without an ``interval`` such as "1 minute", the query takes all that has arrived
     and ends.
     """
-
-    def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            # Computing the batch commits Spark's own state, which must happen even if every write is skipped.
-            rows.write.format("noop").mode("append").save()
-            handle(rows, f"{name}/{batch_id}")
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: handle(rows, f"{name}/{number}"))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", (store.location / "_checkpoints" / name).path).start()
 
 
-def stored_rows(store: TableStore, table: Table, like: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+def start_aggregation(
+    aggregates: DataFrame, store: TableStore, name: str, handle: BatchHandler, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start`, for a streaming aggregation: ``handle`` gets the groups that each micro-batch changed."""
+
+    def handle_changes(changes: DataFrame, batch: str) -> None:
+        # Computing the batch commits Spark's own state. That must happen once, even if every write is skipped.
+        with cached(changes):
+            changes.write.format("noop").mode("append").save()
+            handle(changes, batch)
+
+    return start(aggregates, store, name, handle_changes, interval)
+
+
+def stored_rows(
+    store: TableStore, table: Table, like: DataFrame, partitions: Collection[int] | None = None
+) -> DataFrame:
     """The table so far; before its first batch, no rows with the columns of ``like``."""
     return store.read(table.name, partitions) if store.exists(table.name) else like.limit(0)
 

@@ -13,10 +13,11 @@ from basketflow.operators.checks import GateLimits
 from basketflow.plans.lakehouse import bronze
 from basketflow.plans.lakehouse.layout import MANUAL_RUN
 from basketflow.runtime import union_all
-from basketflow.sources.landing import CsvSource
+from basketflow.sources.landing import ORDERS, PRIOR_LINES, TRAIN_LINES, CsvSource
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
 
+GROWING_SOURCES = (ORDERS, PRIOR_LINES, TRAIN_LINES)
 DELIVERY_QUALITY = Table("delivery_quality", "Rows, rejected rows and the verdict for each delivered order file.")
 
 
@@ -31,14 +32,12 @@ def append_to_bronze(
     return feeds.start(feed.withColumn("run_id", F.lit(run_id)), store, source.table, append, interval)
 
 
-def loaded_files(store: TableStore, sources: list[CsvSource]) -> DataFrame:
+def loaded_files(store: TableStore) -> DataFrame:
     """Per bronze table of orders or lines and per source file: its rows, and those without an order id."""
-    rows = union_all(
-        store.read(source.table).selectExpr(f"'{source.table}' AS table_name", "source_file", "order_id")
-        for source in sources
-    )
+    tables = (source.table for source in GROWING_SOURCES)
+    rows = union_all(store.read(table).withColumn("table_name", F.lit(table)) for table in tables)
     return rows.groupBy("table_name", "source_file").agg(
-        F.expr("count(*) AS row_count"), F.expr(f"count_if({parsing.is_blank('order_id')}) AS blank_order_ids")
+        F.count("*").alias("row_count"), F.count_if(F.expr(parsing.is_blank("order_id"))).alias("blank_order_ids")
     )
 
 
@@ -55,7 +54,7 @@ def watch_deliveries(
     counts = (
         entities.ORDERS.typed(raw_orders)
         .groupBy("source_file")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(reason) AS rejected_rows"))
+        .agg(F.count("*").alias("row_count"), F.count("reason").alias("rejected_rows"))
     )
     rate = percent("rejected_rows", "row_count")
     verdicts = counts.withColumns({"quarantine_rate_pct": rate, "passed": rate <= max_rejected_pct})
@@ -63,4 +62,4 @@ def watch_deliveries(
     def update(changes: DataFrame, batch: str) -> None:
         feeds.upsert_into(store, DELIVERY_QUALITY, changes, ["source_file"], batch)
 
-    return feeds.start(verdicts, store, DELIVERY_QUALITY.name, update, interval)
+    return feeds.start_aggregation(verdicts, store, DELIVERY_QUALITY.name, update, interval)

@@ -18,7 +18,7 @@ from basketflow.operators.duplicates import keep_first
 from basketflow.operators.entities import ORDER_LINES, ORDERS, Entity
 from basketflow.plans.lakehouse import silver
 from basketflow.plans.lakehouse.layout import MANUAL_RUN
-from basketflow.runtime import concurrently, materialize, union_all
+from basketflow.runtime import cached, concurrently, union_all
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
 
@@ -30,9 +30,6 @@ LIVE_LINES = Table(
 LINE_QUARANTINE = Table("live_order_lines_quarantine", "Faulty and duplicate rows of the line feed.")
 ORPHAN_QUARANTINE = Table("live_order_lines_orphans", "Lines that wait for their order or product, with the reason.")
 
-_LATEST_FIRST = ("ingested_at DESC", "source_file DESC", "raw DESC")
-_IS_ORPHAN = f"reason IN {tuple(cleaning.ORPHAN_RULES)}"
-
 
 @dataclass(frozen=True)
 class OrderRanges:
@@ -43,7 +40,7 @@ class OrderRanges:
 
     @property
     def partition(self) -> Column:
-        return F.expr(f"pmod(order_id DIV {self.ids_per_range}, {self.partitions})")
+        return F.pmod(F.floor(F.col("order_id") / self.ids_per_range), self.partitions)
 
     def touched_by(self, typed_rows: DataFrame) -> list[int]:
         """The partitions of the well-formed rows: at most ``partitions`` numbers."""
@@ -65,7 +62,7 @@ def merge_orders_batch(
     def merge() -> None:
         touched = ranges.touched_by(typed)
         candidates = feeds.stored_rows(store, LIVE_ORDERS, valid, touched).unionByName(valid)
-        winners = keep_first(candidates, ORDERS.keys, _LATEST_FIRST)
+        winners = keep_first(candidates, ORDERS.keys, [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw")])
         store.replace_partitions(LIVE_ORDERS, winners, ranges.partition, touched, batch)
 
     concurrently(store.spark, [merge, lambda: _quarantine(store, ORDER_QUARANTINE, ORDERS, typed, run_id, batch)])
@@ -102,14 +99,14 @@ def merge_lines_batch(
         if store.exists(table.name)
     )
     orders, products = store.read(silver.ORDERS.name), store.read(silver.PRODUCTS.name)
-    judged = materialize(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products))
-    lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])
-    orphans = judged.where(_IS_ORPHAN).select("order_id", "reason", *ORDER_LINES.precedence)
-
-    # In this order a row always reaches its new table before it leaves the old one, so a stop in between loses none.
-    _quarantine(store, LINE_QUARANTINE, ORDER_LINES, judged.where(f"NOT {_IS_ORPHAN}"), run_id, batch)
-    store.replace_partitions(LIVE_LINES, lines, ranges.partition, touched, batch)
-    store.replace_partitions(ORPHAN_QUARANTINE, orphans, ranges.partition, touched, batch)
+    is_orphan = F.col("reason").isin(*cleaning.ORPHAN_RULES)
+    with cached(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products)) as judged:
+        lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])
+        orphans = judged.where(is_orphan).select("order_id", "reason", *ORDER_LINES.precedence)
+        # In this order a row reaches its new table before it leaves the old one, so a stop in between loses none.
+        _quarantine(store, LINE_QUARANTINE, ORDER_LINES, judged.where(~is_orphan), run_id, batch)
+        store.replace_partitions(LIVE_LINES, lines, ranges.partition, touched, batch)
+        store.replace_partitions(ORPHAN_QUARANTINE, orphans, ranges.partition, touched, batch)
 
 
 def merge_lines(
