@@ -1,15 +1,27 @@
-"""Comparing a Spark result with the answer that DuckDB gives over the same Parquet tables."""
+"""Reading Spark results, and comparing them with the answers that DuckDB gives over the same Parquet tables."""
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows_of(result: DataFrame) -> Counter[tuple]:
+    """The rows as a multiset, to compare with ``Counter([...])``."""
+    return Counter(map(tuple, result.collect()))
+
+
+def as_pandas(result: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return table.to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def duckdb_answer(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
