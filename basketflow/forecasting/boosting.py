@@ -3,17 +3,19 @@
 The rows stay on the executors, binned to one byte per feature. Each pass over them is a Spark job that adds up
 histograms of a fixed size, and every split and leaf value comes from the totals over all rows.
 
-Growing one level of one tree per pass would take 1,200 passes for 300 trees of depth 4. Instead the trees start in
-cohorts, one cohort per pass, and a pass deepens every unfinished cohort by one level. So a split is chosen on
-residuals that are a few cohorts old. The leaf values are not stale: they are exactly those of boosting the same
-trees one after another, because a cohort's last pass also counts the rows that each pair of its leaves shares.
+Growing one level of one tree per pass, as MLlib does, takes 1,200 passes for 300 trees of depth 4. Here the trees
+overlap instead, which takes 34: every pass starts a cohort of new trees and deepens all unfinished ones by one level.
+A split is chosen on the residuals of all earlier trees as far as those have grown. The leaf values are exactly those
+of boosting the same trees one after another, because a cohort's last pass also counts the rows that its leaves share.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,13 @@ from basketflow.forecasting.trees import (
     histograms,
     level_nodes,
     route,
-    split_gains,
     summed_leaves,
     to_bins,
 )
 
 BINS = 64
-COHORT_TREES = 12
+# The learning rates of the trees that start together add up to this. Less means more passes and better splits.
+STEP_PER_PASS = 0.5
 # Features are first counted on a logarithmic grid with this many cells per factor e: at most 6,000 cells each.
 _GRID_CELLS_PER_E = 64
 # Predictions are multiples of this, so sums of residuals are exact and do not depend on the order of the rows.
@@ -95,27 +97,31 @@ def _binned_blocks(
     return spread.mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """The work of one pass: which cohort gets which level, and which one, if any, gets its leaves."""
+class _Cohort(NamedTuple):
+    """Trees that started in the same pass, and the level that they get in this one: splits, or at last leaves."""
 
-    growing: list[tuple[int, slice]]
-    closing: slice | None
+    trees: slice
+    level: int
 
-    @property
-    def finished(self) -> slice:
-        return slice(0, self.closing.start if self.closing else 0)
 
-
-def _passes(params: Boosting, cohort_trees: int) -> Iterator[_Pass]:
-    cohorts = dict(enumerate(slice(first, first + cohort_trees) for first in range(0, params.trees, cohort_trees)))
-    for number in range(len(cohorts) + params.max_depth):
-        growing = [(level, cohorts[number - level]) for level in range(params.max_depth) if number - level in cohorts]
-        yield _Pass(growing, cohorts.get(number - params.max_depth))
+def _passes(params: Boosting, overlap: bool) -> Iterator[list[_Cohort]]:
+    """The unfinished cohorts of each pass, oldest first."""
+    levels = params.max_depth + 1
+    size, delay = (max(1, int(STEP_PER_PASS / params.learning_rate)), 1) if overlap else (1, levels)
+    work = sorted(
+        (number * delay + level, first, level)
+        for number, first in enumerate(range(0, params.trees, size))
+        for level in range(levels)
+    )
+    for _, steps in groupby(work, key=lambda step: step[0]):
+        yield [_Cohort(slice(first, first + size), level) for _, first, level in steps]
 
 
 class _Ensemble:
-    """The trees so far. Tasks ``measure`` their blocks against it, and the summed measures ``advance`` it."""
+    """The trees so far. Tasks ``measure`` their blocks against it, and the summed measures ``advance`` it.
+
+    An unfinished tree has the values of its deepest nodes in place of leaf values.
+    """
 
     def __init__(self, params: Boosting, features: int, base: float):
         self.params = params
@@ -126,50 +132,80 @@ class _Ensemble:
         self.value = np.zeros((params.trees, params.leaves))
         self.gain = np.zeros(features)
 
-    def measure(self, work: _Pass, block: Block) -> list[np.ndarray]:
+    def measure(self, cohorts: list[_Cohort], block: Block) -> list[np.ndarray]:
         x, target, row_hashes = block
-        done = work.finished
+        done = slice(cohorts[0].trees.start)
         residual = target - self.base - summed_leaves(x, self.feature[done], self.cut[done], self.value[done])
+        measures = []
+        for trees, level in cohorts:
+            position = route(x, self.feature[trees], self.cut[trees], level)
+            sampled = self.params.sampled(row_hashes, self.multipliers[trees])
+            left_for_tree = np.empty(position.shape)
+            for tree, values in enumerate(self.value[trees]):
+                left_for_tree[tree] = residual
+                residual -= values.take(position[tree])
+            if level < self.params.max_depth:
+                measures.append(histograms(x, self.usable[trees], position, sampled, left_for_tree, level, BINS))
+            else:
+                measures.append(_leaf_totals(position, sampled, left_for_tree[0], self.params.leaves))
+        return measures
 
-        def place(cohort: slice, level: int) -> tuple[np.ndarray, np.ndarray]:
-            position = route(x, self.feature[cohort], self.cut[cohort], level)
-            return position, self.params.sampled(row_hashes, self.multipliers[cohort])
+    def advance(self, cohorts: list[_Cohort], totals: list[np.ndarray]) -> None:
+        for (trees, level), measured in zip(cohorts, totals, strict=True):
+            if level < self.params.max_depth:
+                self._deepen(trees, level, measured)
+            else:
+                self.value[trees] = _leaf_values(measured, self.params.learning_rate)
+
+    def _deepen(self, trees: slice, level: int, totals: np.ndarray) -> None:
+        nodes, usable, rate = level_nodes(level), self.usable[trees], self.params.learning_rate
+        splits = best_splits(totals if level else _after_earlier_roots(totals, usable, rate), usable)
+        self.feature[trees, nodes], self.cut[trees, nodes] = splits.feature, splits.cut
+        np.add.at(self.gain, splits.feature, splits.gain)
+        # The trees of a cohort find much the same, and each leaves less of it for the next.
+        left_over = (1 - rate) ** np.arange(len(splits.feature))[:, None]
+        parents = self.value[trees, : 2**level].repeat(2, axis=1)
+        self.value[trees, : 2 ** (level + 1)] = _snapped(parents + left_over * (rate * splits.child_values - parents))
 
-        measures = [
-            histograms(x, self.usable[cohort], *place(cohort, level), residual, level, BINS)
-            for level, cohort in work.growing
-        ]
-        if work.closing:
-            measures += self._leaf_totals(*place(work.closing, self.params.max_depth), residual)
-        return measures
 
-    def _leaf_totals(self, leaf: np.ndarray, sampled: np.ndarray, residual: np.ndarray) -> list[np.ndarray]:
-        """Per tree and leaf: the residual sum of its sampled rows, and how these spread over each earlier tree."""
-        trees, leaves = len(leaf), self.params.leaves
-        sums, shared_rows = np.zeros((trees, leaves)), np.zeros((trees, leaves, trees, leaves))
-        for tree in range(trees):
-            own = np.where(sampled[tree], leaf[tree].astype(np.intp), leaves)
-            sums[tree] = np.bincount(own, residual, leaves + 1)[:leaves]
-            own *= leaves
-            for other in range(tree + 1):
-                pairs = np.bincount(own + leaf[other], minlength=(leaves + 1) * leaves)
-                shared_rows[tree, :, other] = pairs.reshape(-1, leaves)[:leaves]
-        return [sums, shared_rows]
-
-    def advance(self, work: _Pass, totals: list[np.ndarray]) -> None:
-        for (level, cohort), histogram in zip(work.growing, totals, strict=False):
-            nodes = level_nodes(level)
-            self.feature[cohort, nodes], self.cut[cohort, nodes] = best_splits(histogram, self.usable[cohort])
-        if work.closing:
-            self._set_leaves(work.closing, *totals[-2:])
-
-    def _set_leaves(self, cohort: slice, sums: np.ndarray, shared_rows: np.ndarray) -> None:
-        values = self.value[cohort]
-        for tree, feature in enumerate(self.feature[cohort]):
-            rows = shared_rows[tree, :, tree].sum(axis=1)
-            remaining = sums[tree] - (shared_rows[tree, :, :tree] * values[:tree]).sum(axis=(1, 2))
-            values[tree] = _snapped(self.params.learning_rate * remaining / (rows + LEAF_PENALTY))
-            np.add.at(self.gain, feature, split_gains(remaining, rows))
+def _after_earlier_roots(totals: np.ndarray, usable: np.ndarray, learning_rate: float) -> np.ndarray:
+    """A cohort's root histograms, each without what the roots before it already fit on the same feature.
+
+    On equal residuals all trees of a cohort would pick one root and grow alike.
+    """
+    totals, fitted = totals.copy(), np.zeros((BINS, usable.max() + 1))
+    for tree, features in enumerate(usable):
+        sums, rows = totals[..., tree, 0]
+        sums -= rows * fitted[:, features]
+        root = best_splits(totals[..., [tree], :], usable[[tree]])
+        goes_right = np.arange(BINS) > root.cut.item()
+        fitted[:, root.feature.item()] += learning_rate * root.child_values.take(goes_right)
+    return totals
+
+
+def _leaf_totals(leaf: np.ndarray, sampled: np.ndarray, residual: np.ndarray, leaves: int) -> np.ndarray:
+    """Per tree and leaf of a cohort: its sampled rows in each leaf of the trees up to it, then their residual sum."""
+    trees = len(leaf)
+    totals = np.zeros((trees, leaves, trees * leaves + 1))
+    for tree in range(trees):
+        # Rows outside the sample are counted in a spare leaf.
+        own = np.where(sampled[tree], leaf[tree].astype(np.intp), leaves)
+        totals[tree, :, -1] = np.bincount(own, residual, leaves + 1)[:leaves]
+        own *= leaves
+        for other in range(tree + 1):
+            shared = np.bincount(own + leaf[other], minlength=(leaves + 1) * leaves)
+            totals[tree, :, other * leaves : (other + 1) * leaves] = shared.reshape(-1, leaves)[:leaves]
+    return totals
+
+
+def _leaf_values(totals: np.ndarray, learning_rate: float) -> np.ndarray:
+    """Boost a cohort's trees one after another, on the sums of :func:`_leaf_totals` in place of the rows."""
+    values = np.zeros(totals.shape[:2])
+    for tree, of_tree in enumerate(totals):
+        shared_rows = of_tree[:, :-1].reshape(-1, *values.shape)
+        remaining = of_tree[:, -1] - (shared_rows * values).sum(axis=(1, 2))
+        values[tree] = _snapped(learning_rate * remaining / (shared_rows[:, tree].sum(axis=1) + LEAF_PENALTY))
+    return values
 
 
 def _added(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
@@ -182,22 +218,23 @@ def fit_forest(
     params: Boosting,
     target: str = "y",
     keys: Sequence[str] = ("department", "ds"),
-    cohort_trees: int = COHORT_TREES,
+    overlap: bool = True,
 ) -> tuple[Forest, np.ndarray]:
     """Fit one model on all rows of ``train``, which must have some, and none with a null.
 
     Returns it with each feature's error reduction. Rows are sampled by a hash of ``keys``, so the same rows give
     the same model under any partitioning. A pass keeps no state on the executors beyond the cached blocks, and
-    those are rebuilt from ``train`` if an executor is lost.
+    those are rebuilt from ``train`` if an executor is lost. Without ``overlap``, each tree is finished before the
+    next one starts, which is textbook boosting.
     """
     cuts, base = _cuts_and_mean(train, features, target)
     ensemble = _Ensemble(params, len(features), base)
     blocks = _binned_blocks(train, features, target, keys, cuts).persist(StorageLevel.MEMORY_AND_DISK)
     reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
     try:
-        for work in _passes(params, cohort_trees):
-            measures = blocks.map(lambda block, work=work: ensemble.measure(work, block))
-            ensemble.advance(work, measures.treeReduce(_added, reduce_depth))
+        for cohorts in _passes(params, overlap):
+            measures = blocks.map(partial(ensemble.measure, cohorts))
+            ensemble.advance(cohorts, measures.treeReduce(_added, reduce_depth))
     finally:
         blocks.unpersist()
     return Forest(base, ensemble.feature, cuts[ensemble.feature, ensemble.cut], ensemble.value), ensemble.gain

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from basketflow.forecasting.matrices import as_day_rows, as_matrices, read_matrices
 from basketflow.forecasting.trees import (
-    LEAF_PENALTY,
     Boosting,
     Forest,
     best_splits,
@@ -67,14 +66,10 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
         for level in range(params.max_depth):
             totals = histograms(x, usable_in_each, position, sampled, residual, level, BINS)
             splits = best_splits(totals, usable_in_each)
-            feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits
-            position = descend(x, position, *splits)
-        leaf = np.arange(count)[:, None] * params.leaves + position
-        sums = np.bincount(leaf[sampled], residual[sampled], minlength=count * params.leaves)
-        rows = np.bincount(leaf[sampled], minlength=count * params.leaves)
-        step = params.learning_rate * sums / (rows + LEAF_PENALTY)
-        value[:, tree] = step.reshape(count, params.leaves)
-        residual -= step[leaf]
+            feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits.feature, splits.cut
+            position = descend(x, position, splits.feature, splits.cut)
+        value[:, tree] = params.learning_rate * splits.child_values
+        residual -= np.take_along_axis(value[:, tree], position, axis=1)
     return [
         Forest(days["y"].mean(), feature[index], cuts[index][feature[index], cut[index]], value[index])
         for index, days in enumerate(departments)

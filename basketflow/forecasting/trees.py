@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -115,27 +116,28 @@ def _explained(residual_sum: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return residual_sum * residual_sum / (rows + LEAF_PENALTY)
 
 
-def best_splits(totals: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per tree and node, the feature and bin that reduce the error most. Without a gain, all rows go left."""
+class Splits(NamedTuple):
+    """Per tree and node of one level: where it splits, the error that this saves, and its two children's values."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    child_values: np.ndarray
+
+
+def best_splits(totals: np.ndarray, usable: np.ndarray) -> Splits:
+    """The splits that reduce the error most, from :func:`histograms`. Without a gain, all rows of a node go left."""
     _, bins, slots, trees, nodes = totals.shape
     left = totals.copy()
     for cut in range(1, bins):
         left[:, cut] += left[:, cut - 1]
-    whole = left[:, -1:]
-    score = (_explained(*left) + _explained(*(whole - left))).reshape(-1, trees, nodes)
-    cut, slot = np.divmod(score.argmax(axis=0), slots)
-    gains = score.max(axis=0) > score[-1]
-    return np.take_along_axis(usable, slot, axis=1), np.where(gains, cut, bins - 1).astype(np.uint8)
-
-
-def split_gains(leaf_sums: np.ndarray, leaf_rows: np.ndarray) -> np.ndarray:
-    """By how much each split of one tree reduces the squared error, from the residual totals of its leaves."""
-    gains = []
-    while len(leaf_sums) > 1:
-        explained = (leaf_sums**2 / np.maximum(leaf_rows, 1)).reshape(-1, 2).sum(axis=1)
-        leaf_sums, leaf_rows = leaf_sums.reshape(-1, 2).sum(axis=1), leaf_rows.reshape(-1, 2).sum(axis=1)
-        gains.insert(0, explained - leaf_sums**2 / np.maximum(leaf_rows, 1))
-    return np.maximum(np.concatenate(gains), 0)
+    right = left[:, -1:] - left
+    score = (_explained(*left) + _explained(*right)).reshape(-1, trees, nodes)
+    gain = score.max(axis=0) - score[-1]
+    cut, slot = np.divmod(np.where(gain > 0, score.argmax(axis=0), len(score) - 1), slots)
+    tree, node = np.ogrid[:trees, :nodes]
+    sums, rows = np.stack([side[:, cut, slot, tree, node] for side in (left, right)], axis=-1).reshape(2, trees, -1)
+    return Splits(usable[tree, slot], cut.astype(np.uint8), gain, sums / (rows + LEAF_PENALTY))
 
 
 @dataclass(frozen=True, eq=False)
