@@ -170,20 +170,22 @@ GOLD_BASKET_SIZE_BY_DOW = f"{_WITH_GOLD} SELECT * FROM basket_size_by_dow"
 GOLD_PEAK_ORDER_HOURS = f"{_WITH_GOLD} SELECT * FROM peak_order_hours"
 GOLD_TOP_PRODUCTS_BY_DEPARTMENT = f"{_WITH_GOLD} SELECT * FROM top_products_by_department"
 
-CONSTRAINT_GUARDED_WRITE = """
-WITH verdicts AS (
-    SELECT 'fact_orders' AS table_name, [
-        {name: 'valid_order_dow', broken: order_dow < 0 OR order_dow > 6},
-        {name: 'valid_order_hour', broken: order_hour < 0 OR order_hour > 23},
-        {name: 'valid_days_since_prior', broken: days_since_prior < 0 OR days_since_prior > 30},
-        {name: 'positive_order_number', broken: order_number < 1}
-    ] AS rules FROM fact_orders
-    UNION ALL SELECT 'fact_order_items', [
-        {name: 'valid_reordered', broken: is_reordered < 0 OR is_reordered > 1},
-        {name: 'positive_cart_position', broken: add_to_cart_order < 1}
-    ] FROM fact_order_items
+_VIOLATIONS = {
+    "fact_orders": {
+        "valid_order_dow": "order_dow < 0 OR order_dow > 6",
+        "valid_order_hour": "order_hour < 0 OR order_hour > 23",
+        "valid_days_since_prior": "days_since_prior < 0 OR days_since_prior > 30",
+        "positive_order_number": "order_number < 1",
+    },
+    "fact_order_items": {
+        "valid_reordered": "is_reordered < 0 OR is_reordered > 1",
+        "positive_cart_position": "add_to_cart_order < 1",
+    },
+}
+CONSTRAINT_GUARDED_WRITE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS constraint_name, '{table}' AS table_name, count(*) FILTER ({violation}) AS violations,
+        count(*) FILTER (breaks_any) > 0 AS refused, count(*) FILTER (breaks_any IS NOT TRUE) AS stored_rows
+    FROM (SELECT *, {" OR ".join(violations.values())} AS breaks_any FROM {table})"""
+    for table, violations in _VIOLATIONS.items()
+    for name, violation in violations.items()
 )
-SELECT rule.name AS constraint_name, table_name, count(*) FILTER (rule.broken) AS violations,
-       bool_or(NOT stored) AS refused, count(*) FILTER (stored) AS stored_rows
-FROM (SELECT table_name, unnest(rules) AS rule, len([r FOR r IN rules IF r.broken]) = 0 AS stored FROM verdicts)
-GROUP BY ALL"""
