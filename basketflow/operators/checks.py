@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketflow.operators.entities import ENTITIES
 from basketflow.operators.kpis import TOP_PRODUCT_RANKS
@@ -172,7 +171,8 @@ def warehouse_sanity_checks(warehouse: Warehouse) -> DataFrame:
         Check("items_without_order", "fact_order_items", WARN),
         Check("products_without_department", "dim_products", WARN),
     ]
-    unknown_orders = warehouse.items.groupBy("order_id").count().join(warehouse.orders, "order_id", "left_anti")
+    known_orders = warehouse.orders.select("order_id").distinct()
+    unknown_orders = warehouse.items.groupBy("order_id").count().join(known_orders, "order_id", "left_anti")
     unplaced_products = warehouse.products.join(warehouse.departments, "department_id", "left_anti")
     return evaluate(
         checks,
@@ -186,10 +186,10 @@ def warehouse_sanity_checks(warehouse: Warehouse) -> DataFrame:
 def warehouse_key_checks(warehouse: Warehouse) -> DataFrame:
     """The gate's key, gap and split checks, applied to the uncleaned warehouse."""
     test_orders = warehouse.orders.where("eval_set = 'test'")
-    test_lines = warehouse.items.join(test_orders, "order_id", "left_semi")
+    test_lines = warehouse.items.groupBy("order_id").count().join(test_orders, "order_id", "left_semi")
     return evaluate(
         _key_checks("fact_orders", "fact_order_items"),
         warehouse.orders.selectExpr(*_ORDER_MEASURES),
         warehouse.items.selectExpr(_LINE_KEY_MEASURE),
-        test_lines.selectExpr("count(*) AS test_orders_have_no_lines"),
+        test_lines.selectExpr("sum(count) AS test_orders_have_no_lines"),
     )

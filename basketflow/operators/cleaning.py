@@ -28,8 +28,13 @@ REJECTION = "rejection"
 LOOKUP_RULES = {"unknown_department": "department_name IS NULL", "unknown_aisle": "aisle_name IS NULL"}
 ORPHAN_RULES = {"orphan:order_id": "user_id IS NULL", "orphan:product_id": "department_id IS NULL"}
 
-# Equal to order_id wherever that is readable. Rows are shuffled by it, and lines are joined to their order on it.
-_ORDER_KEY = "_order_key"
+# What rows are shuffled and joined on: the id itself for a row that is still in play, anything for a rejected one.
+_ORDER_KEY, _PRODUCT_KEY = "_order_key", "_product_key"
+
+
+def _spread_if_rejected(id_column: str) -> Column:
+    """Rejected rows need no parent, and they are where one id piles up. So they stay spread as they came."""
+    return F.when(F.isnull("reason"), F.col(id_column)).otherwise(F.spark_partition_id())
 
 
 def _also_reject(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -49,7 +54,7 @@ def _judge_by_order(entity: Entity, raw_rows: DataFrame) -> DataFrame:
     """
     order_id = entity.parsed("order_id")
     if has_hot_key(raw_rows, order_id):
-        return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, F.col("order_id"))
+        return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, _spread_if_rejected("order_id"))
     by_order = raw_rows.withColumn(_ORDER_KEY, F.coalesce(order_id, F.spark_partition_id())).repartition(_ORDER_KEY)
     keys = [_ORDER_KEY, *entity.keys]
     return reject_duplicates(entity.typed(by_order), keys, entity.precedence, entity.duplicate_reason)
@@ -78,8 +83,12 @@ def judge_lines_alone(raw_rows: DataFrame) -> DataFrame:
 
 def with_parents(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Finish :func:`judge_lines_alone`: one join per parent both finds the orphans and adds the parent's columns."""
-    with_order = lines.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
-    return _also_reject(with_order.join(products, "product_id", "left"), ORPHAN_RULES)
+    joined = (
+        lines.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
+        .withColumn(_PRODUCT_KEY, _spread_if_rejected("product_id"))
+        .join(products.withColumnRenamed("product_id", _PRODUCT_KEY), _PRODUCT_KEY, "left")
+    )
+    return _also_reject(joined, ORPHAN_RULES)
 
 
 def judge_order_lines(raw_rows: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

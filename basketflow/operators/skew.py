@@ -18,17 +18,21 @@ _PROBE_FRACTION = 0.01
 _PROBE_SEED = 7
 
 
-def has_hot_key(rows: DataFrame, key: Column | str) -> bool:
-    """Whether one non-null value of ``key`` outweighs an average shuffle partition.
+def hot_keys(rows: DataFrame, key: Column | str) -> list:
+    """The non-null values of ``key`` that outweigh an average shuffle partition; there are fewer than partitions.
 
-    The answer is an estimate. It only chooses between two plans that give the same rows.
+    The answer is an estimate. It only chooses between plans that give the same rows.
     """
-    probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(key).toDF("key").dropna()
-    heaviest = probe.groupBy("key").count().orderBy(F.desc("count")).first()
-    if heaviest is None or heaviest["count"] < MIN_HOT_KEY_ROWS * _PROBE_FRACTION:
-        return False
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return heaviest["count"] * partitions > probe.count()
+    probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(key).toDF("key").dropna()
+    large = probe.groupBy("key").count().where(F.col("count") >= MIN_HOT_KEY_ROWS * _PROBE_FRACTION)
+    candidates = large.orderBy(F.desc("count")).take(partitions)
+    average_partition = probe.count() / partitions if candidates else 0
+    return [value for value, count in candidates if count > average_partition]
+
+
+def has_hot_key(rows: DataFrame, key: Column | str) -> bool:
+    return bool(hot_keys(rows, key))
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:

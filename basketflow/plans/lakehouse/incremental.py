@@ -6,9 +6,9 @@ orders that it affects, taking out what they contributed before it and adding wh
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from basketflow.operators import cleaning, kpis
 from basketflow.operators.entities import ORDER_LINES
 from basketflow.operators.kpis import DAILY_DEMAND_KEYS, DAILY_DEMAND_MEASURES
+from basketflow.operators.skew import hot_keys
 from basketflow.plans.lakehouse.gold import DAILY_DEMAND
 from basketflow.runtime import concurrently, materialize, union_all
-from basketflow.sources.inputs import RawTables
+from basketflow.sources.inputs import RawTables, loaded_until
 from basketflow.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Parents:
@@ -39,6 +42,7 @@ class _Parents:
         return cls(*concurrently(raw.orders.sparkSession, tasks))
 
     def daily_demand(self, raw_lines: DataFrame) -> DataFrame:
+        """What the lines contribute with these parents. They must include all lines of their orders."""
         judged = cleaning.judge_order_lines(raw_lines, self.orders, self.products)
         return kpis.department_daily_demand(cleaning.accepted(judged, ["*"]))
 
@@ -60,36 +64,57 @@ def _affected_orders(old: _Parents, new: _Parents, old_lines: DataFrame, new_lin
     return materialize(union_all(causes).select(F.col("order_id").alias("affected_order")).dropna().distinct())
 
 
-def _restated(stored: DataFrame, before: RawTables, after: RawTables, delivery: RawTables) -> DataFrame:
-    spark = stored.sparkSession
-    old, new = concurrently(spark, (partial(_Parents.of, raw) for raw in (before, after)))
-    affected = _affected_orders(old, new, before.order_lines, delivery.order_lines)
+def _lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw lines of the affected orders. Hot orders go past the join: restating one needlessly does no harm."""
+    order_id = ORDER_LINES.parsed("order_id")
+    is_hot = order_id.isin(hot_keys(lines, order_id))
+    matched = lines.where(~is_hot).join(orders, order_id == F.col("affected_order"), "left_semi")
+    return materialize(matched.unionByName(lines.where(is_hot)))
 
-    def contribution(parents: _Parents, raw: RawTables, sign: int) -> DataFrame:
-        lines = raw.order_lines.join(affected, ORDER_LINES.parsed("order_id") == F.col("affected_order"), "left_semi")
-        return parents.daily_demand(lines).withColumns({name: sign * F.col(name) for name in DAILY_DEMAND_MEASURES})
 
-    corrections = concurrently(spark, [partial(contribution, old, before, -1), partial(contribution, new, after, 1)])
+def _restated(stored: DataFrame, raw: RawTables, since: datetime) -> DataFrame:
+    """The demand of all ``raw`` rows, from the ``stored`` demand of those that were loaded up to ``since``."""
+    spark, lines, is_old = stored.sparkSession, raw.order_lines, loaded_until(since)
+    old, new = concurrently(spark, [lambda: _Parents.of(raw.as_of(since)), lambda: _Parents.of(raw)])
+    affected = _lines_of(_affected_orders(old, new, lines.where(is_old), lines.where(~is_old)), lines)
+    before, after = concurrently(
+        spark, [lambda: old.daily_demand(affected.where(is_old)), lambda: new.daily_demand(affected)]
+    )
+    taken_out = before.withColumns({name: -F.col(name) for name in DAILY_DEMAND_MEASURES})
     totals = (F.sum(name).alias(name) for name in DAILY_DEMAND_MEASURES)
-    return union_all([stored, *corrections]).groupBy(*DAILY_DEMAND_KEYS).agg(*totals).where("items > 0")
+    return union_all([stored, taken_out, after]).groupBy(*DAILY_DEMAND_KEYS).agg(*totals).where("items > 0")
+
+
+def _label(raw: RawTables, moment: datetime) -> str:
+    return f"{moment.isoformat()} {raw.as_of(moment).row_count()}"
+
+
+def _merged_until(gold: TableStore, raw: RawTables) -> datetime | None:
+    """Up to when the stored demand covers the raw rows; None if unknown, or if those rows are no longer the same."""
+    label = gold.facts(DAILY_DEMAND.name).get("batch")
+    if label is None:
+        return None
+    moment = datetime.fromisoformat(label.split()[0])
+    return moment if _label(raw, moment) == label else None
 
 
 def refresh_daily_demand(gold: TableStore, raw: RawTables, until: datetime) -> DataFrame:
     """Bring the stored daily demand up to the raw rows loaded ``until`` that moment, and return it.
 
-    The table is published together with that moment. So a repeated call changes nothing, and a call that was
-    stopped starts again from the table as it was. A table without such a moment is computed in full.
+    The table is published together with that moment and the number of those rows. So a repeated call changes
+    nothing, and a call that was stopped starts again from the table as it was. If the number no longer holds, as
+    after a full reload of bronze, there is nothing to build on and the table is computed in full.
     """
-    applied = gold.facts(DAILY_DEMAND.name).get("batch")
-    after = raw.as_of(until)
-    if applied is None:
-        demand = kpis.department_daily_demand(cleaning.SilverView(after).order_lines)
-        return gold.replace(DAILY_DEMAND, demand, batch=until.isoformat())
-    stored, since = gold.read(DAILY_DEMAND.name), datetime.fromisoformat(applied)
-    if until <= since:
-        return stored
-    demand = _restated(stored, raw.as_of(since), after, after.loaded_after(since))
-    return gold.replace(DAILY_DEMAND, demand, batch=until.isoformat())
+    since, label = concurrently(gold.spark, [lambda: _merged_until(gold, raw), lambda: _label(raw, until)])
+    if since is None:
+        log.info("Computing %s in full", DAILY_DEMAND.name)
+        demand = kpis.department_daily_demand(cleaning.SilverView(raw.as_of(until)).order_lines)
+    elif since < until:
+        log.info("Merging the rows loaded after %s into %s", since, DAILY_DEMAND.name)
+        demand = _restated(gold.read(DAILY_DEMAND.name), raw.as_of(until), since)
+    else:
+        return gold.read(DAILY_DEMAND.name)
+    return gold.replace(DAILY_DEMAND, demand, batch=label)
 
 
 def demand_changes(before: DataFrame, after: DataFrame) -> DataFrame:

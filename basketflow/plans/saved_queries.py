@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from basketflow.errors import MissingTableError, QueryRefusedError
 from basketflow.functions.sql import identifier
-from basketflow.runtime import cached, concurrently, small_frame
+from basketflow.runtime import cached, concurrently
 from basketflow.sources.files import Location
 from basketflow.sources.inputs import TableSource
 

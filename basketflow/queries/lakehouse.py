@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.errors import ConstraintViolationError, ShortHistoryError
+from basketflow.errors import ConstraintViolationError, QualityGateError, ShortHistoryError
 from basketflow.functions.measures import total
 from basketflow.operators import kpis
 from basketflow.operators.checks import GateLimits
 from basketflow.plans.lakehouse import dashboard, forecast, gate, gold, incremental, silver
 from basketflow.plans.lakehouse.layout import Lakehouse
+from basketflow.plans.lakehouse.stages import run_stages
 from basketflow.queries.cleaning import silver_order_lines, silver_orders, silver_view
 from basketflow.runtime import concurrently, materialize, small_frame, union_all
 from basketflow.sources.inputs import ParquetFolder, RawTables
@@ -86,13 +87,12 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lakehouse_resume_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check history of a run under the strict limits and of a restart at the gate under lenient ones."""
-    first = _empty_lakehouse(spark, data_dir).for_run("first")
-    silver.run(first)
-    for lakehouse, limits in ((first, GateLimits()), (first.for_run("second"), LENIENT_LIMITS)):
-        if not gate.inspect(lakehouse, limits).blocking:
-            gold.build(lakehouse)
-            gold.inspect(lakehouse)
-    history = first.gold.read(gate.CHECK_HISTORY.name)
+    lakehouse = _empty_lakehouse(spark, data_dir)
+    with suppress(QualityGateError):
+        run_stages(lakehouse.for_run("first"), ["silver", "gate", "gold"])
+    with suppress(QualityGateError):
+        run_stages(lakehouse.for_run("second"), ["gate", "gold"], limits=LENIENT_LIMITS)
+    history = lakehouse.gold.read(gate.CHECK_HISTORY.name)
     return history.select("run_id", "check_name", "stage", "severity", "observed", "passed")
 
 

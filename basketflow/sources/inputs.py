@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.errors import MissingTableError
@@ -85,6 +85,11 @@ def unite_line_files(prior: DataFrame, train: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("source_split", F.lit(split)) for split, rows in splits.items())
 
 
+def loaded_until(moment: datetime) -> Column:
+    """True for a raw row that was loaded up to and including ``moment``, whatever the session's time zone is."""
+    return F.col("ingested_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The six all-text tables of the export, each with ``source_file`` and ``ingested_at``."""
@@ -115,21 +120,20 @@ class RawTables:
     def order_lines(self) -> DataFrame:
         return unite_line_files(self.read(landing.PRIOR_LINES.table), self.read(landing.TRAIN_LINES.table))
 
+    def _load_times(self) -> DataFrame:
+        return union_all(self.read(name).select("ingested_at") for name in landing.SOURCES)
+
+    def row_count(self) -> int:
+        """The rows of all six tables together."""
+        return self._load_times().count()
+
     def last_load_time(self) -> datetime | None:
         """When the newest row of any table was loaded; None if all six are empty."""
-        times = union_all(self.read(name).select("ingested_at") for name in landing.SOURCES)
-        return times.agg(F.max("ingested_at")).first()[0]
+        return self._load_times().agg(F.max("ingested_at")).first()[0]
 
     def as_of(self, moment: datetime) -> RawTables:
         """The tables as they were at ``moment``: only the rows loaded up to and including it."""
-        return self._loaded("<=", moment)
-
-    def loaded_after(self, moment: datetime) -> RawTables:
-        return self._loaded(">", moment)
-
-    def _loaded(self, comparison: str, moment: datetime) -> RawTables:
-        condition = f"ingested_at {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'"
-        return RawTables(lambda name: self.read(name).where(condition))
+        return RawTables(lambda name: self.read(name).where(loaded_until(moment)))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketflow.errors import ConstraintViolationError, MissingTableError
+from basketflow.errors import BasketflowError, ConstraintViolationError, MissingTableError
 from basketflow.functions.sql import identifier
 from basketflow.runtime import scratch_folder, union_all
 from basketflow.sources import versions
@@ -131,7 +131,7 @@ class TableStore:
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
         if not self._has_batch(table, batch):
-            self._write(table, rows, kept=self.facts(table.name).get("folders", []), batch=batch)
+            self._write(table, rows, kept=self._folders_to_keep(table), batch=batch)
         return self._load(table.name, self.facts(table.name)["folders"][-1:], rows.schema, self.table_format)
 
     def replace_partitions(
@@ -140,7 +140,7 @@ class TableStore:
         """Make ``rows`` the content of the given partitions. The files of all other partitions stay in use."""
         if self._has_batch(table, batch):
             return
-        stored = self.facts(table.name).get("folders", [])
+        stored = self._folders_to_keep(table)
         kept = sorted(set(stored) - set(_in_partitions(stored, partitions)))
         numbered = rows.withColumn(_PART, partition)
         if len(partitions) > _FEW_PARTITIONS:
@@ -166,6 +166,12 @@ class TableStore:
     def _has_batch(self, table: Table, batch: str | None) -> bool:
         return batch is not None and self.facts(table.name).get("batch") == batch
 
+    def _folders_to_keep(self, table: Table) -> list[str]:
+        facts = self.facts(table.name)
+        if facts and facts["format"] != self.table_format:
+            raise BasketflowError(f"Cannot add {self.table_format} files to the {facts['format']} table {table.name}.")
+        return facts.get("folders", [])
+
     def _load(self, name: str, folders: list[str], columns: StructType, table_format: str) -> DataFrame:
         paths = [(self.location / name / folder).path for folder in folders]
         return self.spark.read.load(paths, format=table_format, schema=columns)

@@ -91,17 +91,17 @@ def test_lines_are_de_duplicated_before_orphans_are_found(spark):
         ("1", "3", "5", None): "missing:reordered",
         (None, None, None, None): "missing:order_id",
     }
-    rejected_order = ("2", "1", "prior", "2", "3", "99", "4")
+    orders = [GOOD_ORDER, ("2", "1", "prior", "2", "3", "no hour", "4")]
 
-    view = silver(spark, shop.catalogue() | {ORDERS.table: [GOOD_ORDER, rejected_order], PRIOR_LINES.table: [*expected]})
+    view = silver(spark, shop.catalogue() | {ORDERS.table: orders, PRIOR_LINES.table: list(expected)})
 
     assert reasons(view.judged_order_lines) == Counter(expected.items())
 
 
 def test_a_prior_line_beats_an_equal_train_line(spark):
-    line = [("1", "1", "1", "0")]
+    lines = dict.fromkeys([TRAIN_LINES.table, PRIOR_LINES.table], [("1", "1", "1", "0")])
 
-    view = silver(spark, shop.catalogue() | {ORDERS.table: [GOOD_ORDER], TRAIN_LINES.table: line, PRIOR_LINES.table: line})
+    view = silver(spark, shop.catalogue() | {ORDERS.table: [GOOD_ORDER]} | lines)
 
     assert rows_of(view.order_lines.select("source_split", "department_name")) == Counter([("prior", "bread")])
 

@@ -8,6 +8,7 @@ from basketflow.operators.cleaning import SilverView
 from basketflow.plans.lakehouse import bronze, gold, incremental
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.sources.landing import DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, SOURCES
+from basketflow.sources.tables import TableStore
 from tests.support import shop
 from tests.support.answers import assert_same_rows, rows_of
 
@@ -46,3 +47,11 @@ def test_a_delivery_restates_past_days_exactly_once(spark):
     }
     again = incremental.refresh_daily_demand(store, raw, shop.FIRST_LOAD + timedelta(weeks=1))
     assert sorted(again.inputFiles()) == sorted(after.inputFiles())
+
+
+def test_rows_that_were_loaded_anew_are_not_counted_twice(spark):
+    store = TableStore.scratch(spark)
+    before = incremental.refresh_daily_demand(store, shop.raw_tables(spark, FIRST_WEEK), shop.FIRST_LOAD)
+    reloaded = shop.raw_tables(spark, {}, FIRST_WEEK)
+
+    assert_same_rows(incremental.refresh_daily_demand(store, reloaded, reloaded.last_load_time()), before)

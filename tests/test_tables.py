@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from basketflow.errors import ConstraintViolationError, MissingTableError
+from basketflow.errors import BasketflowError, ConstraintViolationError, MissingTableError
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.runtime import small_frame
 from basketflow.sources.tables import TABLE_FORMATS, Table, TableStore
@@ -40,6 +40,13 @@ def test_a_table_can_be_replaced_from_itself_and_found_again(spark, tmp_path, ta
     assert values_of(first) == {1: 2, None: 1}
 
 
+def test_formats_are_never_mixed_in_one_table(spark, store):
+    store.replace(NUMBERS, numbers(spark, 1))
+
+    with pytest.raises(BasketflowError, match="Cannot add orc files"):
+        TableStore(spark, store.location.path, "orc").append(NUMBERS, numbers(spark, 2))
+
+
 def test_a_violating_write_is_refused_as_a_whole(spark, store):
     store.replace(DIGITS, numbers(spark, 0, 9, None))
 
