@@ -7,14 +7,14 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.errors import BasketflowError, EmptyTableError
 from basketflow.operators import anomalies
 from basketflow.operators.checks import GateLimits
 from basketflow.operators.series import HOLDOUT_DAYS
 from basketflow.plans import monitor, saved_queries, snapshot, warehouse
-from basketflow.plans.lakehouse import dashboard, incremental, stages
+from basketflow.plans.lakehouse import dashboard, forecast, gold, incremental, stages
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.session import open_session
 from basketflow.sources import landing
@@ -59,6 +59,12 @@ def refresh_demand(spark: SparkSession, args: Arguments) -> None:
     incremental.refresh_daily_demand(lakehouse.gold, raw, newest)
 
 
+def score_demand(spark: SparkSession, args: Arguments) -> None:
+    """Forecast the gold table of daily demand with a saved model, without training."""
+    lakehouse = _lakehouse(spark, args)
+    forecast.score(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), args.model_version)
+
+
 def export_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Export the data sets of the dashboard pages from the gold tables, as JSON lines."""
     print(dashboard.export(_lakehouse(spark, args).gold, Location(spark, args.target)).path)
@@ -67,7 +73,7 @@ def export_dashboard(spark: SparkSession, args: Arguments) -> None:
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a lakehouse table current from arriving files, resuming where the last start ended."""
 
-    def feed(table: str):
+    def feed(table: str) -> DataFrame:
         return feeds.read_feed(spark, f"{args.feeds}/{table}", table, args.feed_format, args.files_per_batch)
 
     jobs.await_all(jobs.start_job(args.job, _lakehouse(spark, args), feed, _warehouse(spark, args), args.interval))
@@ -169,6 +175,10 @@ def build_parser() -> Parser:
 
     _add_lakehouse_options(add_command("refresh-demand", refresh_demand))
 
+    command = add_command("score", score_demand)
+    _add_lakehouse_options(command)
+    command.add_argument("--model-version", type=int, help="use this version in place of the champion")
+
     command = add_command("dashboard", export_dashboard)
     _add_lakehouse_options(command)
     command.add_argument("--target", required=True, help="folder for the export")

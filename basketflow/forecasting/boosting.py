@@ -35,6 +35,7 @@ from basketflow.forecasting.trees import (
     summed_leaves,
     to_bins,
 )
+from basketflow.runtime import spread_over_cores
 
 BINS = 64
 # The learning rates of the trees that start together add up to this. Less means more passes and better splits.
@@ -93,8 +94,7 @@ def _binned_blocks(
         return x, np.frombuffer(row.target, np.float64), np.frombuffer(row.hash, np.uint32)
 
     rows = train.select(*features, F.col(target).cast("double").alias("target"), F.hash(*keys).alias("hash"))
-    spread = rows.repartition(train.sparkSession.sparkContext.defaultParallelism, "hash")
-    return spread.mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
+    return spread_over_cores(rows).mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
 
 
 class _Cohort(NamedTuple):

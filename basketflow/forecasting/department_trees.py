@@ -25,6 +25,7 @@ from basketflow.forecasting.trees import (
     to_bins,
 )
 from basketflow.operators.series import FEATURES
+from basketflow.runtime import spread_over_cores
 
 DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
@@ -87,8 +88,8 @@ def fit_forests(train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING) -> Dat
                 forests = [forest.to_bytes() for forest in _fit_in_step(read_matrices(group, columns), params)]
                 yield pa.record_batch({"department": group["department"], "forest": forests})
 
-    hashed = train.withColumn("row_hash", F.hash("ds"))
-    return as_matrices(hashed, columns).mapInArrow(fit, "department string, forest binary")
+    matrices = as_matrices(train.withColumn("row_hash", F.hash("ds")), columns)
+    return spread_over_cores(matrices).mapInArrow(fit, "department string, forest binary")
 
 
 def forest_forecasts(rows: DataFrame, forests: DataFrame) -> DataFrame:

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 def as_matrices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per department, with its day numbers and ``columns`` in the ``matrix``, in date order."""
     day_row = F.array(F.unix_date("ds"), *columns).cast("array<double>")
-    # The work per byte is high, so Spark must not merge these partitions by their size.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "department")
-    return spread.groupBy("department").agg(F.flatten(F.sort_array(F.collect_list(day_row))).alias("matrix"))
+    return rows.groupBy("department").agg(F.flatten(F.sort_array(F.collect_list(day_row))).alias("matrix"))
 
 
 def read_matrices(batch: pa.RecordBatch, columns: Sequence[str]) -> list[dict[str, np.ndarray]]:

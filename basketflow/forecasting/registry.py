@@ -11,6 +11,7 @@ from basketflow.sources import versions
 from basketflow.sources.files import Location
 
 _FOREST_FILE = "forest.npz"
+_CODES_FOLDER = "department_codes"
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class ModelRegistry:
         """Store the model as a new version and return its number. The champion mark moves only if asked to."""
         folder = versions.next_folder(self.location)
         (folder / _FOREST_FILE).write_bytes(model.forest.to_bytes())
+        model.codes.write.parquet((folder / _CODES_FOLDER).path)
         version = versions.publish(
             folder,
             run_id=run_id,
@@ -35,10 +37,16 @@ class ModelRegistry:
         """The newest version that beat its baseline, if any did."""
         return next((version.number for version in versions.history(self.location) if version.facts["champion"]), None)
 
-    def load(self, number: int) -> SharedModel:
-        for version in versions.history(self.location):
-            if version.number == number:
-                forest = Forest.from_bytes((version.folder / _FOREST_FILE).read_bytes())
-                importance = dict(zip(version.facts["features"], version.facts["importance"], strict=True))
-                return SharedModel(forest, Boosting(**version.facts["params"]), importance)
-        raise BasketflowError(f"There is no model version {number} in {self.location.path}.")
+    def load(self, number: int | None = None) -> SharedModel:
+        """The version with that number, or else the champion."""
+        wanted = self.champion_version() if number is None else number
+        version = next((version for version in versions.history(self.location) if version.number == wanted), None)
+        if version is None:
+            name = "champion model" if number is None else f"model version {number}"
+            raise BasketflowError(f"There is no {name} in {self.location.path}.")
+        return SharedModel(
+            Forest.from_bytes((version.folder / _FOREST_FILE).read_bytes()),
+            Boosting(**version.facts["params"]),
+            dict(zip(version.facts["features"], version.facts["importance"], strict=True)),
+            self.location.spark.read.parquet((version.folder / _CODES_FOLDER).path),
+        )

@@ -21,21 +21,32 @@ from basketflow.operators import anomalies, series, splits
 from basketflow.runtime import materialize, small_frame, union_all
 
 SHARED_BOOSTING = Boosting(trees=300, max_depth=4, learning_rate=0.05, row_sampling=0.8, feature_sampling=0.8, seed=42)
+NEW_DEPARTMENT_CODE = -1
 RUN_LOG_COLUMNS = "kind string, name string, department string, text_value string, metric_value double"
 
 
 @dataclass(frozen=True)
 class SharedModel:
-    """``importance`` names the features in the forest's order, each with its share of the error reduction."""
+    """A fitted forest with all that it takes to use it again.
+
+    ``importance`` names the features in the forest's order, each with its share of the error reduction. ``codes``
+    holds the ``dept_code`` that each department had in training.
+    """
 
     forest: Forest
     params: Boosting
     importance: dict[str, float]
+    codes: DataFrame
 
     @property
     def features(self) -> list[str]:
         return list(self.importance)
 
+    def feature_rows(self, history: DataFrame) -> DataFrame:
+        """The features of another history. Departments keep their codes, even if new names now sort before them."""
+        rows = series.CalendarFeatures.of(history).rows()
+        return rows.join(self.codes, "department", "left").fillna({"dept_code": NEW_DEPARTMENT_CODE})
+
     def score(self, rows: DataFrame) -> DataFrame:
         """``department, ds, actual, baseline, forecast`` for feature rows; the baseline is the demand a week ago."""
         forest, features = self.forest, self.features
@@ -80,7 +91,8 @@ def train(history: DataFrame, holdout_days: int = series.HOLDOUT_DAYS, params: B
     features, holdout = materialize(rows), calendar.days.last(holdout_days)
     forest, gain = fit_forest(features.where(~holdout.includes()), series.SHARED_FEATURES, params)
     importance = dict(zip(series.SHARED_FEATURES, (gain / (gain.sum() or 1)).tolist(), strict=True))
-    return Training(SharedModel(forest, params, importance), features, calendar.window, holdout)
+    codes = features.select("department", "dept_code").distinct()
+    return Training(SharedModel(forest, params, importance, codes), features, calendar.window, holdout)
 
 
 def pick_champion(evaluation: DataFrame) -> str:

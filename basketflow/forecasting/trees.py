@@ -15,11 +15,14 @@ import numpy as np
 
 # Added to the row count of every leaf, which pulls the values of small leaves towards zero.
 LEAF_PENALTY = 1.0
-_TREES_PER_STACK = 20
+# Trees times rows that are routed at once; more would no longer fit the processor's cache.
+_STACK_CELLS = 100_000
 
 
 @dataclass(frozen=True)
 class Boosting:
+    """How a forest is grown. The two samplings are the shares of rows and features that each tree may use."""
+
     trees: int
     max_depth: int
     learning_rate: float
@@ -55,6 +58,7 @@ def cut_points(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray
 
 
 def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bin number of each value, under the :func:`cut_points` of its feature."""
     return np.array([np.searchsorted(edges, column) for edges, column in zip(cuts, x, strict=True)], np.uint8)
 
 
@@ -64,9 +68,11 @@ def level_nodes(level: int) -> slice:
 
 def descend(x: np.ndarray, position: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
     """Move rows from their ``position`` on one level of each tree to their position on the next."""
-    row_set = np.arange(len(feature))[:, None] % len(x)
-    at_node = position[:, None, :] == np.arange(feature.shape[1], dtype=np.uint8)[:, None]
-    return 2 * position + (at_node & (x[row_set, feature] > threshold[:, :, None])).any(axis=1)
+    row_set = np.arange(len(feature)) % len(x)
+    goes_right = np.zeros(position.shape, bool)
+    for node in range(feature.shape[1]):
+        goes_right |= (position == node) & (x[row_set, feature[:, node]] > threshold[:, node, None])
+    return 2 * position + goes_right
 
 
 def route(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
@@ -80,8 +86,9 @@ def route(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int
 def summed_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     """What the given trees add up to for one set of rows."""
     total = np.zeros(x.shape[-1])
-    for first in range(0, len(value), _TREES_PER_STACK):
-        stack = slice(first, first + _TREES_PER_STACK)
+    stack_size = 1 + _STACK_CELLS // (1 + len(total))
+    for first in range(0, len(value), stack_size):
+        stack = slice(first, first + stack_size)
         leaves = route(x, feature[stack], threshold[stack], feature.shape[1].bit_length())
         for leaf_values, leaf in zip(value[stack], leaves, strict=True):
             total += leaf_values.take(leaf)
@@ -126,12 +133,14 @@ class Splits(NamedTuple):
 
 
 def best_splits(totals: np.ndarray, usable: np.ndarray) -> Splits:
-    """The splits that reduce the error most, from :func:`histograms`. Without a gain, all rows of a node go left."""
+    """The splits that reduce the error most. Without a gain, all rows of a node go left.
+
+    ``totals`` come from :func:`histograms`, and are turned into running sums in place.
+    """
     _, bins, slots, trees, nodes = totals.shape
-    left = totals.copy()
     for cut in range(1, bins):
-        left[:, cut] += left[:, cut - 1]
-    right = left[:, -1:] - left
+        totals[:, cut] += totals[:, cut - 1]
+    left, right = totals, totals[:, -1:] - totals
     score = (_explained(*left) + _explained(*right)).reshape(-1, trees, nodes)
     gain = score.max(axis=0) - score[-1]
     cut, slot = np.divmod(np.where(gain > 0, score.argmax(axis=0), len(score) - 1), slots)

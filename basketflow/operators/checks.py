@@ -6,11 +6,12 @@ so it is a single Spark query however many checks it holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from basketflow.functions.sql import literal
 from basketflow.operators.entities import ENTITIES
 from basketflow.operators.kpis import TOP_PRODUCT_RANKS
 from basketflow.operators.summaries import side_by_side
@@ -21,7 +22,7 @@ ERROR, WARN = "error", "warn"
 SHARE_TOLERANCE_PCT = 0.5
 
 Reader = Callable[[str], DataFrame]
-Bound = str | float
+Bound = str | float | None
 
 
 @dataclass(frozen=True)
@@ -37,30 +38,41 @@ class GateLimits:
 
 @dataclass(frozen=True)
 class Check:
-    """A check passes if ``observed`` lies within its bounds, both included.
+    """A check passes if ``observed`` lies within its bounds, both included; ``details`` says what a failure means.
 
-    The three are numbers or SQL over the measures. By default a check observes the measure of its own name, which
-    counts offending rows and must be 0.
+    By default it observes the measure of its own name, which counts offending rows and must be 0.
     """
 
     name: str
     table: str
     severity: str
+    details: str
     observed: str | None = None
-    at_least: Bound | None = 0
-    at_most: Bound | None = 0
+    at_least: Bound = 0
+    at_most: Bound = 0
+
+    def expecting(self, observed: str, at_least: Bound = None, at_most: Bound = None, exactly: Bound = None) -> Check:
+        """The check with another observation and bounds, each a number or SQL over the measures."""
+        if exactly is not None:
+            at_least = at_most = exactly
+        return replace(self, observed=observed, at_least=at_least, at_most=at_most)
 
     def as_struct(self) -> str:
         at_least, at_most = ("NULL" if bound is None else bound for bound in (self.at_least, self.at_most))
-        return (
-            f"struct('{self.name}' AS check_name, '{self.table}' AS table_name, '{self.severity}' AS severity, "
-            f"coalesce(double({self.observed or self.name}), 0D) AS observed, "
-            f"double({at_least}) AS at_least, double({at_most}) AS at_most)"
-        )
+        fields = {
+            "check_name": literal(self.name),
+            "table_name": literal(self.table),
+            "severity": literal(self.severity),
+            "details": literal(self.details),
+            "observed": f"coalesce(double({self.observed or self.name}), 0D)",
+            "at_least": f"double({at_least})",
+            "at_most": f"double({at_most})",
+        }
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
 def evaluate(checks: Iterable[Check], *measures: DataFrame) -> DataFrame:
-    """One row per check: ``check_name, table_name, severity, observed, expected, passed, status``."""
+    """One row per check: ``check_name, table_name, severity, details, observed, expected, passed, status``."""
     structs = ", ".join(check.as_struct() for check in checks)
     low, high = (f"format_number({bound}, '0.######')" for bound in ("at_least", "at_most"))
     passed = "(observed BETWEEN at_least AND at_most) IS NOT FALSE"
@@ -87,11 +99,33 @@ _LINE_KEY_MEASURE = "count(*) - count(DISTINCT order_id, product_id) AS order_li
 
 def _key_checks(orders: str, lines: str) -> list[Check]:
     return [
-        Check("orders_order_id_unique", orders, ERROR),
-        Check("order_lines_key_unique", lines, ERROR),
-        Check("first_orders_have_no_gap", orders, WARN),
-        Check("repeat_orders_have_gap", orders, WARN),
-        Check("test_orders_have_no_lines", lines, WARN),
+        Check("orders_order_id_unique", orders, ERROR, "An order id repeats."),
+        Check("order_lines_key_unique", lines, ERROR, "An order holds a product twice, or a line has no key."),
+        Check("first_orders_have_no_gap", orders, WARN, "A first order counts days since an earlier one."),
+        Check("repeat_orders_have_gap", orders, WARN, "A later order has no gap, so its date comes out too early."),
+        Check("test_orders_have_no_lines", lines, WARN, "The export should hold no lines of test orders."),
+    ]
+
+
+def _completeness_checks(limits: GateLimits) -> Iterator[Check]:
+    for name in (entity.name for entity in ENTITIES):
+        balance = Check(f"{name}_reconciled_bronze_to_silver", name, ERROR, "Cleaning lost or multiplied rows.")
+        yield balance.expecting(f"{name} + quarantined_{name}", exactly=f"bronze_{name}")
+    for name in ("orders", "order_lines", "products"):
+        rate = Check(f"{name}_quarantine_rate_pct", name, ERROR, "More rejects than stray faults would explain.")
+        yield rate.expecting(f"try_divide(100D * quarantined_{name}, bronze_{name})", at_most=limits.max_quarantine_pct)
+    for name, expected in (("departments", limits.departments), ("aisles", limits.aisles)):
+        yield Check(f"{name}_count", name, WARN, "The shop's layout has changed.").expecting(name, exactly=expected)
+    volume = Check("orders_min_volume", "orders", ERROR, "Part of the export seems to be missing.")
+    yield volume.expecting("orders", at_least=limits.min_orders)
+
+
+def _consistency_checks(limits: GateLimits) -> list[Check]:
+    weekdays = Check("est_date_matches_order_dow_pct", "orders", WARN, "Estimated dates drift off their weekdays.")
+    return [
+        Check("order_lines_fully_enriched", "order_lines", ERROR, "A line has no department, date or weekday."),
+        Check("order_lines_split_matches_order", "order_lines", ERROR, "A line came in the other split's file."),
+        weekdays.expecting("try_divide(100D * on_their_weekday, orders)", at_least=limits.min_weekday_match_pct),
     ]
 
 
@@ -102,60 +136,41 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def silver_checks(bronze: RawTables, silver: Reader, limits: GateLimits) -> DataFrame:
     """Is silver complete, unique and plausible enough to build gold from it?"""
-    entities = [entity.name for entity in ENTITIES]
-    counts = _row_counts(
-        {f"bronze_{name}": getattr(bronze, name) for name in entities} | {name: silver(name) for name in entities}
-    )
-    quarantined = silver("quarantine").selectExpr(
-        *(f"count_if(entity = '{name}') AS quarantined_{name}" for name in entities)
-    )
-    orders = silver("orders").selectExpr(
-        *_ORDER_MEASURES, "count_if(dayofweek(est_order_date) - 1 = order_dow) AS orders_on_their_weekday"
-    )
+    names = [entity.name for entity in ENTITIES]
+    tables = {name: silver(name) for name in names}
     not_enriched = "department_name IS NULL OR est_order_date IS NULL OR order_dow IS NULL"
-    lines = silver("order_lines").selectExpr(
-        f"count_if({not_enriched}) AS order_lines_fully_enriched",
-        "count_if(source_split IS DISTINCT FROM eval_set) AS order_lines_split_matches_order",
-        "count_if(eval_set = 'test') AS test_orders_have_no_lines",
+    return evaluate(
+        [*_completeness_checks(limits), *_key_checks("orders", "order_lines"), *_consistency_checks(limits)],
+        _row_counts(tables | {f"bronze_{name}": getattr(bronze, name) for name in names}),
+        silver("quarantine").selectExpr(*(f"count_if(entity = '{name}') AS quarantined_{name}" for name in names)),
+        tables["orders"].selectExpr(
+            *_ORDER_MEASURES, "count_if(dayofweek(est_order_date) - 1 = order_dow) AS on_their_weekday"
+        ),
+        tables["order_lines"].selectExpr(
+            f"count_if({not_enriched}) AS order_lines_fully_enriched",
+            "count_if(source_split IS DISTINCT FROM eval_set) AS order_lines_split_matches_order",
+            "count_if(eval_set = 'test') AS test_orders_have_no_lines",
+        ),
+        # Kept apart from the other line measures, so that the one large shuffle carries nothing but the key.
+        tables["order_lines"].selectExpr(_LINE_KEY_MEASURE),
     )
-    # Kept apart from the other line measures, so that the one large shuffle carries nothing but the key.
-    line_keys = silver("order_lines").selectExpr(_LINE_KEY_MEASURE)
-
-    def reconciled(name: str) -> Check:
-        accounted_for, loaded = f"{name} + quarantined_{name}", f"bronze_{name}"
-        return Check(f"{name}_reconciled_bronze_to_silver", name, ERROR, accounted_for, loaded, loaded)
-
-    def quarantine_rate(name: str) -> Check:
-        rate = f"try_divide(100D * quarantined_{name}, bronze_{name})"
-        return Check(f"{name}_quarantine_rate_pct", name, ERROR, rate, None, limits.max_quarantine_pct)
-
-    weekday_match = "try_divide(100D * orders_on_their_weekday, orders)"
-    checks = [
-        *map(reconciled, entities),
-        *map(quarantine_rate, ("orders", "order_lines", "products")),
-        *_key_checks("orders", "order_lines"),
-        Check("orders_min_volume", "orders", ERROR, "orders", limits.min_orders, None),
-        Check("order_lines_fully_enriched", "order_lines", ERROR),
-        Check("order_lines_split_matches_order", "order_lines", ERROR),
-        Check("departments_count", "departments", WARN, "departments", limits.departments, limits.departments),
-        Check("aisles_count", "aisles", WARN, "aisles", limits.aisles, limits.aisles),
-        Check("est_date_matches_order_dow_pct", "orders", WARN, weekday_match, limits.min_weekday_match_pct, None),
-    ]
-    return evaluate(checks, counts, quarantined, orders, lines, line_keys)
 
 
 def gold_checks(silver_lines: DataFrame, gold: Reader) -> DataFrame:
     """Do the stored gold tables agree with the silver lines that they were built from?"""
     daily, kpis, top = "department_daily_demand", "department_kpis", "top_products_by_department"
-    checks = [
-        Check("daily_demand_reconciled_to_silver", daily, ERROR, "items", "silver_lines", "silver_lines"),
-        Check("daily_demand_non_negative", daily, ERROR),
-        Check("volume_share_sums_to_100", kpis, ERROR, "shares", 100 - SHARE_TOLERANCE_PCT, 100 + SHARE_TOLERANCE_PCT),
-        Check("kpis_cover_all_departments", kpis, ERROR, "kpi_rows", "silver_departments", "silver_departments"),
-        Check("top_products_rank_le_3", top, ERROR, "last_rank", None, TOP_PRODUCT_RANKS),
-    ]
+    items = Check("daily_demand_reconciled_to_silver", daily, ERROR, "Daily demand does not count each line once.")
+    shares = Check("volume_share_sums_to_100", kpis, ERROR, "The shares miss the whole by more than rounding.")
+    coverage = Check("kpis_cover_all_departments", kpis, ERROR, "A department has no row, or more than one.")
+    ranks = Check("top_products_rank_le_3", top, ERROR, "The top list reaches too far down.")
     return evaluate(
-        checks,
+        [
+            items.expecting("items", exactly="silver_lines"),
+            Check("daily_demand_non_negative", daily, ERROR, "A day has negative demand."),
+            shares.expecting("shares", at_least=100 - SHARE_TOLERANCE_PCT, at_most=100 + SHARE_TOLERANCE_PCT),
+            coverage.expecting("kpi_rows", exactly="silver_departments"),
+            ranks.expecting("last_rank", at_most=TOP_PRODUCT_RANKS),
+        ],
         silver_lines.selectExpr("count(*) AS silver_lines", "count(DISTINCT department_name) AS silver_departments"),
         gold(daily).selectExpr("sum(items) AS items", "count_if(items < 0) AS daily_demand_non_negative"),
         gold(kpis).selectExpr("round(sum(volume_share_pct), 2) AS shares", "count(*) AS kpi_rows"),
@@ -165,17 +180,16 @@ def gold_checks(silver_lines: DataFrame, gold: Reader) -> DataFrame:
 
 def warehouse_sanity_checks(warehouse: Warehouse) -> DataFrame:
     """Null names, null weekdays and broken links in the warehouse. A row counts once, even if its parent repeats."""
-    checks = [
-        Check("products_with_null_name", "dim_products", WARN),
-        Check("orders_with_null_dow", "fact_orders", WARN),
-        Check("items_without_order", "fact_order_items", WARN),
-        Check("products_without_department", "dim_products", WARN),
-    ]
     known_orders = warehouse.orders.select("order_id").distinct()
     unknown_orders = warehouse.items.groupBy("order_id").count().join(known_orders, "order_id", "left_anti")
     unplaced_products = warehouse.products.join(warehouse.departments, "department_id", "left_anti")
     return evaluate(
-        checks,
+        [
+            Check("products_with_null_name", "dim_products", WARN, "Top lists count these products as one."),
+            Check("orders_with_null_dow", "fact_orders", WARN, "These orders belong to no weekday."),
+            Check("items_without_order", "fact_order_items", WARN, "Analyses by day or hour lose these lines."),
+            Check("products_without_department", "dim_products", WARN, "No department gets these products' sales."),
+        ],
         warehouse.products.selectExpr("count_if(product_name IS NULL) AS products_with_null_name"),
         warehouse.orders.selectExpr("count_if(order_dow IS NULL) AS orders_with_null_dow"),
         unknown_orders.selectExpr("sum(count) AS items_without_order"),
@@ -186,10 +200,10 @@ def warehouse_sanity_checks(warehouse: Warehouse) -> DataFrame:
 def warehouse_key_checks(warehouse: Warehouse) -> DataFrame:
     """The gate's key, gap and split checks, applied to the uncleaned warehouse."""
     test_orders = warehouse.orders.where("eval_set = 'test'")
-    test_lines = warehouse.items.groupBy("order_id").count().join(test_orders, "order_id", "left_semi")
+    test_baskets = warehouse.items.groupBy("order_id").count().join(test_orders, "order_id", "left_semi")
     return evaluate(
         _key_checks("fact_orders", "fact_order_items"),
         warehouse.orders.selectExpr(*_ORDER_MEASURES),
         warehouse.items.selectExpr(_LINE_KEY_MEASURE),
-        test_lines.selectExpr("sum(count) AS test_orders_have_no_lines"),
+        test_baskets.selectExpr("sum(count) AS test_orders_have_no_lines"),
     )

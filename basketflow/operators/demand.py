@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.measures import percent, rounded, total
 from basketflow.operators.order_dates import with_estimated_dates
 from basketflow.operators.summaries import ROLLED_UP, aggregate_with_median, aligned, rollup_distinct_ids, side_by_side
+from basketflow.runtime import materialize
 from basketflow.sources.inputs import Warehouse
 
 # The two calendars of an order: gaps alone, or gaps aligned with the customer's first weekday.
@@ -35,8 +36,9 @@ def order_days(orders: DataFrame, date: str) -> DataFrame:
 
 def department_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that have a day and a department, on the plain calendar."""
-    dated = warehouse.items.join(order_days(warehouse.orders, PLAIN_DATE), "order_id")
-    return warehouse.with_department(dated).select(*dated.columns, F.col("department_name").alias("department"))
+    department = F.col("department_name").alias("department")
+    placed = warehouse.with_department(warehouse.items).select(*warehouse.items.columns, department)
+    return placed.join(order_days(warehouse.orders, PLAIN_DATE), "order_id")
 
 
 def department_series(warehouse: Warehouse) -> DataFrame:
@@ -47,14 +49,15 @@ def department_series(warehouse: Warehouse) -> DataFrame:
 def aisle_series(warehouse: Warehouse) -> DataFrame:
     """Lines ``y`` per aisle and weekday-aligned day. Days without lines have no row."""
     aisles = warehouse.products.where("aisle_id IS NOT NULL").select("product_id", "aisle_id")
-    dated = warehouse.items.join(order_days(warehouse.orders, ALIGNED_DATE), "order_id")
-    return dated.join(aisles, "product_id").groupBy("aisle_id", "ds").agg(F.count("*").alias("y"))
+    dated = warehouse.items.join(aisles, "product_id").join(order_days(warehouse.orders, ALIGNED_DATE), "order_id")
+    return dated.groupBy("aisle_id", "ds").agg(F.count("*").alias("y"))
 
 
 def product_weekly_trend(warehouse: Warehouse) -> DataFrame:
     """Each product's lines per week, from Monday, against the calendar week just before."""
     weeks = order_days(warehouse.orders, ALIGNED_DATE).select("order_id", F.trunc("ds", "week").alias("week_start"))
-    lines = warehouse.items.where("product_id IS NOT NULL").join(weeks, "order_id")
+    # Stored, so that Spark compares the true sizes of both sides and never takes the lines for the smaller one.
+    lines = warehouse.items.where("product_id IS NOT NULL").join(materialize(weeks), "order_id")
     weekly = lines.groupBy("product_id", "week_start").agg(F.count("*").alias("items"))
     by_week = Window.partitionBy("product_id").orderBy("week_start")
     sold_week_before = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7

@@ -78,10 +78,11 @@ def build_features(store: TableStore, warehouse: Warehouse) -> DataFrame:
     features = store.replace(FEATURES, series.reported_day_features(history, window))
 
     def report() -> None:
-        extent = history.agg(F.count("*"), F.count_distinct("department"), F.min("ds"), F.max("ds"))
-        (days, departments, start, end), kept = extent.first(), features.count()
-        log.info("Demand of %d departments from %s to %s", departments, start, end)
-        log.info("Steady from %s to %s; %d of %d rows dropped", window.start, window.end, days - kept, days)
+        dates = F.concat_ws(" to ", F.min("ds"), F.max("ds"))
+        days, departments, period = history.agg(F.count("*"), F.count_distinct("department"), dates).first()
+        dropped = days - features.count()
+        log.info("Demand of %d departments from %s", departments, period)
+        log.info("Steady from %s to %s; %d of %d rows dropped", window.start, window.end, dropped, days)
 
     concurrently(store.spark, [report, partial(_export, store, FEATURES)])
     return features

@@ -61,6 +61,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """One even partition per core, for work that is heavy per byte: Spark would merge its partitions by their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side. A failure is raised once all of them have ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

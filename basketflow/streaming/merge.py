@@ -33,7 +33,10 @@ ORPHAN_QUARANTINE = Table("live_order_lines_orphans", "Lines that wait for their
 
 @dataclass(frozen=True)
 class OrderRanges:
-    """Consecutive ``ids_per_range`` order ids share a partition; the ranges wrap around after ``partitions``."""
+    """Consecutive ``ids_per_range`` order ids share a partition; the ranges wrap around after ``partitions``.
+
+    A table must keep the ranges that it was started with.
+    """
 
     ids_per_range: int = 1_000_000
     partitions: int = 4096
@@ -42,10 +45,9 @@ class OrderRanges:
     def partition(self) -> Column:
         return F.pmod(F.floor(F.col("order_id") / self.ids_per_range), self.partitions)
 
-    def touched_by(self, typed_rows: DataFrame) -> list[int]:
-        """The partitions of the well-formed rows: at most ``partitions`` numbers."""
-        numbers = cleaning.accepted(typed_rows, ["order_id"]).select(self.partition).distinct()
-        return [number for (number,) in numbers.collect()]
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The partitions of the rows that have an ``order_id``: at most ``partitions`` numbers."""
+        return rows.agg(F.collect_set(self.partition)).first()[0]
 
 
 def _quarantine(store: TableStore, table: Table, entity: Entity, judged: DataFrame, run_id: str, batch: str) -> None:
@@ -56,16 +58,20 @@ def merge_orders_batch(
     store: TableStore, raw_rows: DataFrame, batch: str, run_id: str = MANUAL_RUN, ranges: OrderRanges = OrderRanges()
 ) -> None:
     """Let the latest valid version of each order win, and quarantine the rows that break a rule."""
-    typed = ORDERS.typed(raw_rows)
-    valid = cleaning.accepted(typed, [*ORDERS.columns, *ORDERS.precedence])
 
-    def merge() -> None:
-        touched = ranges.touched_by(typed)
+    def merge(valid: DataFrame) -> None:
+        touched = ranges.touched_by(valid)
         candidates = feeds.stored_rows(store, LIVE_ORDERS, valid, touched).unionByName(valid)
         winners = keep_first(candidates, ORDERS.keys, [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw")])
         store.replace_partitions(LIVE_ORDERS, winners, ranges.partition, touched, batch)
 
-    concurrently(store.spark, [merge, lambda: _quarantine(store, ORDER_QUARANTINE, ORDERS, typed, run_id, batch)])
+    # Without the cache, Spark would parse each value again for every rule in the filters below.
+    with cached(ORDERS.typed(raw_rows)) as typed:
+        writes = [
+            lambda: merge(cleaning.accepted(typed, [*ORDERS.columns, *ORDERS.precedence])),
+            lambda: _quarantine(store, ORDER_QUARANTINE, ORDERS, typed, run_id, batch),
+        ]
+        concurrently(store.spark, writes)
 
 
 def merge_orders(
@@ -91,7 +97,7 @@ def merge_lines_batch(
     The parents are the store's silver orders and products. A stored line that loses to a newly arrived, earlier
     version moves to the quarantine, and an orphan whose parents have come in meanwhile is let in.
     """
-    touched = ranges.touched_by(ORDER_LINES.typed(raw_rows))
+    touched = ranges.touched_by(raw_rows.withColumn("order_id", ORDER_LINES.parsed("order_id")))
     lineage = [column for column in ORDER_LINES.precedence if column != "raw"]
     held = (
         store.read(table.name, touched).select("raw.*", *lineage)

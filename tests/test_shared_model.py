@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow import cli
 from basketflow.errors import BasketflowError, ShortHistoryError
 from basketflow.forecasting import recursive, shared_model
 from basketflow.forecasting.registry import ModelRegistry
 from basketflow.operators.series import DEMAND_FEATURES, SHARED_FEATURES
-from basketflow.plans.lakehouse import forecast
+from basketflow.plans.lakehouse import forecast, gold
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.queries import forecasts_sql
 from basketflow.runtime import small_frame
@@ -84,7 +85,8 @@ def test_metrics_and_run_log_describe_the_run(run, medium_data):
 
 def test_a_saved_model_forecasts_the_same_and_only_a_winner_becomes_champion(spark, run, tmp_path):
     registry, model = ModelRegistry(Location(spark, str(tmp_path))), run.training.model
-    assert registry.champion_version() is None
+    with pytest.raises(BasketflowError, match="no champion"):
+        registry.load()
 
     winner, loser = registry.save(model, "monday", champion=True), registry.save(model, "tuesday", champion=False)
 
@@ -96,6 +98,19 @@ def test_a_saved_model_forecasts_the_same_and_only_a_winner_becomes_champion(spa
         registry.load(3)
 
 
+def test_a_new_department_is_scored_and_changes_no_other_forecast(spark, run, history):
+    lakehouse = Lakehouse.scratch(spark)
+    replace(run, lakehouse=lakehouse).save_model()
+    lakehouse.gold.replace(gold.DAILY_DEMAND, history.unionByName(shop.history(spark, {" sorts first": [0]})))
+
+    assert cli.main(["score", "--root", lakehouse.root, "--schema-prefix", lakehouse.schema_prefix], spark) == 0
+
+    scored = as_pandas(lakehouse.gold.read(forecast.SCORES.name).where(run.training.holdout.includes()), *DAY)
+    is_new = scored.department == " sorts first"
+    assert scored.forecast[is_new].count() == 21
+    assert list(scored.forecast[~is_new]) == list(as_pandas(run.evaluation, *DAY).boosted_trees)
+
+
 def test_forecasts_further_ahead_see_no_held_out_demand(run, history):
     tripled = F.when(run.training.holdout.includes(), 3 * F.col("items")).otherwise(F.col("items"))
 
