@@ -47,4 +47,9 @@ class ShortHistoryError(BasketflowError):
 
 
 class QueryRefusedError(BasketflowError):
-    """SQL text that is not a single read-only query."""
+    """SQL text that is not a single, valid, read-only query."""
+
+
+def first_line(error: Exception) -> str:
+    """What a Spark error says, without the plan or stack trace that follows."""
+    return str(error).strip().partition("\n")[0]

@@ -15,6 +15,8 @@ import numpy as np
 
 # Added to the row count of every leaf, which pulls the values of small leaves towards zero.
 LEAF_PENALTY = 1.0
+# A row's position on a level is kept in one byte.
+MAX_DEPTH = 7
 # Trees times rows that are routed at once; more would no longer fit the processor's cache.
 _STACK_CELLS = 100_000
 
@@ -30,6 +32,10 @@ class Boosting:
     feature_sampling: float
     seed: int
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {self.max_depth}")
+
     @property
     def leaves(self) -> int:
         return 2**self.max_depth

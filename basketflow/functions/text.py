@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 REPORT_SECTIONS = ("HEADLINE", "FINDINGS", "DATA EVIDENCE", "RECOMMENDATION")
 
 
+def _number(column: str, digits: str) -> Column:
+    # Java shows a double as 17 digits and then zeros, so a larger one is first made an exact decimal, in two halves.
+    exact = f"CAST(floor({column} / {2**62}) AS decimal(19)) * {2**62} + bigint({column} % {2**62})"
+    is_large = f"{column} BETWEEN pow(2, 53) AND pow(2, 124)"
+    return F.expr(f"if({is_large}, format_number({exact}, '{digits}'), format_number({column}, '{digits}'))")
+
+
 def fill(template: str) -> Column:
     """Fill ``{column}`` fields from the row; the text is null if one of them is.
 
@@ -21,7 +28,7 @@ def fill(template: str) -> Column:
     for text, column, digits, _ in Formatter().parse(template):
         pieces.append(F.lit(text))
         if digits:
-            pieces.append(F.call_function("format_number", column, F.lit(digits)))
+            pieces.append(_number(column, digits))
         elif column:
             pieces.append(F.col(column).cast("string"))
     return F.concat(*pieces)

@@ -32,7 +32,7 @@ def run(lakehouse: Lakehouse, landing_path: str) -> dict[str, int]:
     Nothing is loaded unless all sources are there. A table whose load fails keeps its earlier rows, so the stage
     can simply be run again.
     """
-    lakehouse.create_schemas()
+    lakehouse.enter_in_catalog()
     landing = LandingArea(lakehouse.spark, landing_path)
     landing.require_complete()
     concurrently(lakehouse.spark, (partial(load_source, lakehouse, landing, source) for source in SOURCES.values()))

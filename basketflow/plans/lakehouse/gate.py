@@ -44,7 +44,11 @@ def record(lakehouse: Lakehouse, stage: str, results: DataFrame) -> Verdict:
     entries = lakehouse.stamped(results.select(F.lit(stage).alias("stage"), "*"), "checked_at")
     verdict = Verdict(stage, lakehouse.gold.append(CHECK_HISTORY, entries).collect())
     for result in verdict.results:
-        log.info("%s %s: observed %g, expected %s", result.status, result.check_name, result.observed, result.expected)
+        outcome = f"{result.status} {result.check_name}: observed {result.observed:.12g}, expected {result.expected}."
+        if result.passed:
+            log.info("%s", outcome)
+        else:
+            log.warning("%s %s", outcome, result.details)
     return verdict
 
 

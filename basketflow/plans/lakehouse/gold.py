@@ -35,8 +35,8 @@ def publish_overview(lakehouse: Lakehouse, orders: DataFrame, sales: DataFrame)
     return lakehouse.gold.replace(OVERVIEW_KPIS, lakehouse.stamped(kpis.overview_kpis(orders, sales), "refreshed_at"))
 
 
-def build(lakehouse: Lakehouse) -> dict[str, int]:
-    """Replace the eight tables, and return the rows that landed per table."""
+def build(lakehouse: Lakehouse) -> None:
+    """Replace the eight tables: first those that read silver, then those that follow from its summaries."""
     gold = lakehouse.gold
     orders, lines = lakehouse.silver.read(silver.ORDERS.name), lakehouse.silver.read(silver.ORDER_LINES.name)
     from_silver = [
@@ -54,7 +54,6 @@ def build(lakehouse: Lakehouse) -> dict[str, int]:
         lambda: publish_overview(lakehouse, orders, sales),
     ]
     concurrently(lakehouse.spark, from_summaries)
-    return gold.report_row_counts(table.name for table in TABLES)
 
 
 def inspect(lakehouse: Lakehouse) -> gate.Verdict:
@@ -63,8 +62,13 @@ def inspect(lakehouse: Lakehouse) -> gate.Verdict:
     return gate.record(lakehouse, "gold", checks.gold_checks(lines, lakehouse.gold.read))
 
 
-def run(lakehouse: Lakehouse) -> dict[str, int]:
-    """Build and inspect gold. If a check failed, fail after recording it."""
-    counts = build(lakehouse)
-    inspect(lakehouse).enforce()
+def run(lakehouse: Lakehouse, enforce: bool = True) -> dict[str, int]:
+    """Build and inspect gold, and return the rows per table. With ``enforce``, fail after recording a failed check."""
+    build(lakehouse)
+    names = [table.name for table in TABLES]
+    verdict, counts = concurrently(
+        lakehouse.spark, [lambda: inspect(lakehouse), lambda: lakehouse.gold.report_row_counts(names)]
+    )
+    if enforce:
+        verdict.enforce()
     return counts

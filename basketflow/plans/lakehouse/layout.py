@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,14 @@ MANUAL_RUN = "manual"
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Each layer is a folder under ``root`` and a schema ``<schema_prefix><layer>`` in ``catalog``.
+    """Each layer is a folder under ``root`` and, given a ``catalog``, its schema ``<schema_prefix><layer>``.
 
     ``external_bronze`` stands in for the bronze layer where another loader already provides the raw tables.
     """
 
     spark: SparkSession
     root: str
-    catalog: str = "spark_catalog"
+    catalog: str | None = "spark_catalog"
     schema_prefix: str = "basketflow_"
     table_format: str = "parquet"
     run_id: str = MANUAL_RUN
@@ -36,16 +35,15 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, external_bronze: RawTables | None = None) -> Lakehouse:
-        """An empty lakehouse, apart from all others, whose files last until the application ends."""
-        prefix = f"basketflow_{uuid.uuid4().hex[:12]}_"
-        return cls(spark, scratch_folder(spark, "lakehouse"), schema_prefix=prefix, external_bronze=external_bronze)
+        """An empty lakehouse that lasts until the application ends, and so leaves no entry in a catalog."""
+        return cls(spark, scratch_folder(spark, "lakehouse"), catalog=None, external_bronze=external_bronze)
 
     def for_run(self, run_id: str) -> Lakehouse:
         return replace(self, run_id=run_id)
 
     def layer(self, name: str) -> TableStore:
         path = (Location(self.spark, self.root) / name).absolute_path()
-        schema = CatalogSchema(self.spark, self.catalog, f"{self.schema_prefix}{name}", path)
+        schema = CatalogSchema(self.spark, self.catalog, f"{self.schema_prefix}{name}", path) if self.catalog else None
         return TableStore(self.spark, path, self.table_format, schema)
 
     @property
@@ -67,9 +65,10 @@ class Lakehouse:
     def raw_tables(self) -> RawTables:
         return self.external_bronze or RawTables(self.bronze.read)
 
-    def create_schemas(self) -> None:
+    def enter_in_catalog(self) -> None:
+        """Create the layers' schemas if they are absent, with an entry for every table that is already stored."""
         for name in LAYERS:
-            self.layer(name).schema.create()
+            self.layer(name).enter_in_catalog()
 
     def stamped(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Add this run's id and the current time, so that a stored row can be traced to the run that wrote it."""

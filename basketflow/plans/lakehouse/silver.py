@@ -74,8 +74,8 @@ def build_parents(lakehouse: Lakehouse) -> Rejections:
     return catalogue | orders
 
 
-def run(lakehouse: Lakehouse) -> dict[str, int]:
-    """Replace all silver tables from bronze, parents before children, and return the rows that landed per table."""
+def build(lakehouse: Lakehouse) -> None:
+    """Replace all silver tables from bronze, parents before children."""
     silver, raw = lakehouse.silver, lakehouse.raw_tables()
     rejections, lines = concurrently(
         lakehouse.spark, [lambda: build_parents(lakehouse), lambda: cleaning.judge_lines_alone(raw.order_lines)]
@@ -83,7 +83,12 @@ def run(lakehouse: Lakehouse) -> dict[str, int]:
     judged = cleaning.with_parents(lines, silver.read(ORDERS.name), silver.read(PRODUCTS.name))
     rejections |= _publish(silver, ORDER_LINES, judged, cleaning.LINE_COLUMNS)
     silver.replace(QUARANTINE, cleaning.quarantine_rows(rejections, lakehouse.run_id))
-    return silver.report_row_counts(table.name for table in TABLES)
+
+
+def run(lakehouse: Lakehouse) -> dict[str, int]:
+    """Build silver, and log and return the rows that landed per table."""
+    build(lakehouse)
+    return lakehouse.silver.report_row_counts(table.name for table in TABLES)
 
 
 def row_balance(lakehouse: Lakehouse) -> DataFrame:

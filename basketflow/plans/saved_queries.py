@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from basketflow.errors import MissingTableError, QueryRefusedError
+from basketflow.errors import MissingTableError, QueryRefusedError, first_line
 from basketflow.functions.sql import identifier
 from basketflow.runtime import cached, concurrently
 from basketflow.sources.files import Location
@@ -63,12 +63,11 @@ def read_only_query(source: TableSource, text: str) -> DataFrame:
             **{f"table{index}": source.read(name) for index, name in enumerate(used)},
         )
     except ParseException as error:
-        reason = error.getMessage().strip().splitlines()[0]
-        raise QueryRefusedError(f"Only a single read-only query can be run. {reason}") from None
+        raise QueryRefusedError(f"Only a single read-only query can be run. {first_line(error)}") from None
     except AnalysisException as error:
         if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
             raise MissingTableError(error.getMessageParameters()["relationName"], available) from None
-        raise
+        raise QueryRefusedError(first_line(error)) from None
 
 
 def run_analysis(source: TableSource, name: str) -> DataFrame:

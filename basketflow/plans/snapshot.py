@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.errors import BasketflowError, EmptyTableError
+from basketflow.errors import BasketflowError, EmptyTableError, first_line
 from basketflow.plans import monitor, warehouse
 from basketflow.plans.saved_queries import read_only_query, saved_queries
 from basketflow.runtime import concurrently, small_frame
@@ -32,7 +32,7 @@ def _write_optional(snapshot: ParquetFolder, name: str, compute: Callable[[], Da
     try:
         compute().write.parquet(draft.path)
     except (BasketflowError, PySparkException, Py4JJavaError) as error:
-        reason = f"{name}: {str(error).strip().splitlines()[0]}"
+        reason = f"{name}: {first_line(error)}"
         log.warning("Left out of the snapshot: %s", reason)
         return reason
     draft.move_to(snapshot.locate(name))

@@ -43,7 +43,7 @@ def _empty_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 def _lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     lakehouse = _empty_lakehouse(spark, data_dir)
-    silver.run(lakehouse)
+    silver.build(lakehouse)
     return lakehouse
 
 
@@ -103,9 +103,8 @@ def lakehouse_scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     previous = replace(current, run_id="previous", external_bronze=current.raw_tables().as_of(before))
     rows = []
     for lakehouse in (previous, current):
-        for layer, build in (("silver", silver.run), ("gold", gold.build)):
-            rows += [(lakehouse.run_id, layer, *count) for count in build(lakehouse).items()]
-        gold.inspect(lakehouse)
+        rows += [(lakehouse.run_id, "silver", *count) for count in silver.run(lakehouse).items()]
+        rows += [(lakehouse.run_id, "gold", *count) for count in gold.run(lakehouse, enforce=False).items()]
     return small_frame(spark, rows, "run_id string, layer string, table_name string, row_count bigint")
 
 

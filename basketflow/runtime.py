@@ -30,9 +30,12 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-"))
+    elif not (warehouse := spark.conf.get("spark.sql.warehouse.dir")).startswith("file:"):
+        context.setCheckpointDir(f"{warehouse}/_checkpoints")
+    else:
         raise BasketflowError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-"))
     return context.getCheckpointDir()
 
 

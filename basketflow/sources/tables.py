@@ -96,12 +96,14 @@ class TableStore:
         folders = facts["folders"] if partitions is None else _in_partitions(facts["folders"], partitions)
         return self._load(name, folders, StructType.fromJson(facts["columns"]), facts["format"])
 
-    def restore_catalog(self) -> None:
-        """Enter all stored tables in the catalog, for a session whose catalog does not outlast it."""
+    def enter_in_catalog(self) -> None:
+        """Create the schema, if the store has one, and its views. A session without a metastore starts with neither."""
+        if self.schema is None:
+            return
         self.schema.create()
         for name in self.names():
             if (version := versions.latest(self.location / name)).facts["folders"]:
-                self._enter_in_catalog(name, version)
+                self._point_view_at(name, version)
 
     def report_row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """Count and log the rows that the stored tables hold."""
@@ -208,11 +210,11 @@ class TableStore:
             columns=columns.jsonValue(),
         )
         if self.schema and version.facts["folders"]:
-            self._enter_in_catalog(table.name, version)
+            self._point_view_at(table.name, version)
 
-    def _enter_in_catalog(self, name: str, version: versions.Version) -> None:
-        facts = version.facts
-        files = self.location / name / ("{" + ",".join(facts["folders"]) + "}")
+    def _point_view_at(self, name: str, version: versions.Version) -> None:
+        facts, folders = version.facts, version.facts["folders"]
+        files = self.location / name / (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
         columns = ", ".join(map(identifier, StructType.fromJson(facts["columns"]).names))
         properties = {f"constraint.{constraint}": rule for constraint, rule in facts["constraints"].items()}
         query = f"SELECT {columns} FROM {facts['format']}.{identifier(files.path)}"

@@ -58,19 +58,12 @@ def track_anomaly_status(evaluations: DataFrame, store: TableStore, interval: st
         )
     )
 
-    def log_new_alerts(changes: DataFrame, batch: str) -> None:
-        raised = anomalies.alerts(changes)
-        logged = feeds.stored_rows(store, ALERT_LOG, raised)
-        store.append(ALERT_LOG, raised.join(logged, ["department", "ds"], "left_anti"), batch)
-
     def update(changes: DataFrame, batch: str) -> None:
-        concurrently(
-            store.spark,
-            [
-                lambda: feeds.upsert_into(store, STATUS, changes, ["department"], batch),
-                lambda: log_new_alerts(changes, batch),
-            ],
-        )
+        writes = [
+            lambda: feeds.upsert_into(store, STATUS, changes, ["department"], batch),
+            lambda: feeds.upsert_into(store, ALERT_LOG, anomalies.alerts(changes), ["department", "ds"], batch),
+        ]
+        concurrently(store.spark, writes)
 
     status = state.select("department", "latest.*", "high_days")
     return feeds.start_aggregation(status, store, STATUS.name, update, interval)

@@ -1,4 +1,4 @@
-"""A small shop that is made up for the tests: its CSV export, raw tables, warehouse and demand history."""
+"""A small shop that is made up for the tests: its CSV export, raw tables, lakehouse and demand history."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketflow import cli
+from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.runtime import small_frame
-from basketflow.sources.inputs import DEMAND_HISTORY, FORECAST_FEED, SCHEMAS, RawTables, Warehouse
+from basketflow.sources.inputs import DEMAND_HISTORY, FORECAST_FEED, SCHEMAS, RawTables
 from basketflow.sources.landing import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, SOURCES, TRAIN_LINES
 
 Export = dict[str, list[tuple]]
@@ -85,8 +87,14 @@ def raw_tables(spark: SparkSession, *deliveries: Export) -> RawTables:
     return RawTables(read)
 
 
-def warehouse(spark: SparkSession, **tables: list[tuple]) -> Warehouse:
-    return Warehouse(lambda name: table(spark, name, tables.get(name, [])))
+def lakehouse(spark: SparkSession, folder: Path) -> Lakehouse:
+    """An empty lakehouse whose schemas are named after its folder."""
+    return Lakehouse(spark, str(folder / "lakehouse"), schema_prefix=f"{folder.name}_")
+
+
+def run_command(lakehouse: Lakehouse, *arguments: str) -> int:
+    """Run the command line on a lakehouse, and return its exit status."""
+    return cli.main([*arguments, "--root", lakehouse.root, "--schema-prefix", lakehouse.schema_prefix], lakehouse.spark)
 
 
 def history(spark: SparkSession, series: Mapping[str, Iterable[int | None]]) -> DataFrame:

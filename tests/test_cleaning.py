@@ -66,7 +66,7 @@ def test_products_need_known_parents_before_they_compete(spark):
     expected = {
         ("1", "A", "9", "9"): "unknown_department",
         ("1", "B", "9", "1"): "unknown_aisle",
-        ("1", "C  ", "1", "1"): None,
+        ("1", "C\u00a0 ", "1", "1"): None,
         ("1", "c", "1", "1"): "duplicate:product_id",
         ("2", "", "1", "1"): "missing:product_name",
         ("3", "D", "n/a", None): "invalid_type:aisle_id",
@@ -75,7 +75,7 @@ def test_products_need_known_parents_before_they_compete(spark):
     view = silver(spark, shop.catalogue() | {PRODUCTS.table: list(expected)})
 
     assert reasons(view.judged_products) == Counter(expected.items())
-    assert rows_of(view.products) == Counter([(1, "C ", 1, "aisle 1", 1, "fruit")])
+    assert rows_of(view.products) == Counter([(1, "C\u00a0", 1, "aisle 1", 1, "fruit")])
 
 
 def test_lines_are_de_duplicated_before_orphans_are_found(spark):

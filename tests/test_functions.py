@@ -77,6 +77,12 @@ def test_filled_numbers_round_half_to_even_without_separators(spark):
     assert applied(spark, text.fill("{value:0} / {value:0.0}"), expected, "value double") == expected
 
 
+def test_filled_numbers_show_the_digits_that_python_shows(spark):
+    values = [0.35, 0.45, 2.675, 1e15 + 0.5, 2.0**53 + 2, 2.0**63, 1e26, 1.2345e37]
+
+    assert applied(spark, text.fill("{value:0.0}"), values, "value double") == {x: f"{x:.1f}" for x in values}
+
+
 def test_safe_keys_keep_only_ascii_words(spark):
     expected = {"Dairy & Eggs": "dairy_eggs", "../café/": "caf", "_a__b_": "a__b", "茶": ""}
 

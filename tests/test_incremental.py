@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from basketflow import cli
 from basketflow.operators import kpis
 from basketflow.operators.cleaning import SilverView
 from basketflow.plans.lakehouse import bronze, gold, incremental
@@ -33,7 +32,7 @@ def test_a_delivery_restates_past_days_exactly_once(spark):
     raw, store = lakehouse.raw_tables(), lakehouse.gold
     before = incremental.refresh_daily_demand(store, raw, shop.FIRST_LOAD)
 
-    status = cli.main(["refresh-demand", "--root", lakehouse.root, "--schema-prefix", lakehouse.schema_prefix], spark)
+    status = shop.run_command(lakehouse, "refresh-demand")
 
     after = store.read(gold.DAILY_DEMAND.name)
     assert status == 0

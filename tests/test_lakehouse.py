@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow import cli
 from basketflow.errors import QualityGateError
 from basketflow.operators import checks
 from basketflow.operators.checks import GateLimits
@@ -25,11 +24,6 @@ LIMITS = GateLimits(min_orders=1, departments=3, aisles=4)
 FAULTS = {ORDERS.table: [(9001, 1, "prior", 41, 0, 25, "7.0")], PRIOR_LINES.table: [(9001, 1, 1, 0), (1, 99, 9, 0)]}
 
 
-def command(lakehouse, name, *options):
-    place = ["--root", lakehouse.root, "--schema-prefix", lakehouse.schema_prefix]
-    return cli.main([name, *place, *options], lakehouse.spark)
-
-
 def not_passed(results):
     return dict(results.where("NOT passed").select("check_name", "status").collect())
 
@@ -37,7 +31,7 @@ def not_passed(results):
 @pytest.fixture(scope="module")
 def two_runs(spark, tmp_path_factory):
     """A run that the gate stops for too few orders, and a restart at the gate with a lower minimum."""
-    lakehouse = Lakehouse.scratch(spark)
+    lakehouse = shop.lakehouse(spark, tmp_path_factory.mktemp("two_runs"))
     export = {table: rows + FAULTS.get(table, []) for table, rows in EXPORT.items()}
     landing = shop.land(export, tmp_path_factory.mktemp("landing"))
     outcomes = []
@@ -45,7 +39,7 @@ def two_runs(spark, tmp_path_factory):
         ["--run-id", "strict", "--landing", landing],
         ["--run-id", "again", "--from-stage", "gate", "--min-orders", "1", "--holdout-days", "14"],
     ):
-        status = command(lakehouse, "lakehouse", *options)
+        status = shop.run_command(lakehouse, "lakehouse", *options)
         outcomes.append((status, list(dashboard.pages(lakehouse.gold)), lakehouse.silver.facts("order_lines")))
     return lakehouse, outcomes
 
@@ -105,7 +99,7 @@ def test_the_forecast_stage_grades_each_held_out_day(lakehouse):
 
 
 def test_the_dashboard_export_has_rows_for_every_data_set(lakehouse, tmp_path, capsys):
-    assert command(lakehouse, "dashboard", "--target", str(tmp_path)) == 0
+    assert shop.run_command(lakehouse, "dashboard", "--target", str(tmp_path)) == 0
 
     folder = Path(capsys.readouterr().out.strip())
     for page, datasets in dashboard.pages(lakehouse.gold).items():
@@ -158,6 +152,6 @@ def test_gold_that_lost_a_department_is_recorded_and_then_refused(spark, lakehou
 
 
 def test_a_stage_without_its_input_fails_in_one_line(spark, capsys):
-    assert command(Lakehouse.scratch(spark), "lakehouse", "--stage", "gold") == 1
+    assert shop.run_command(Lakehouse.scratch(spark), "lakehouse", "--stage", "gold") == 1
 
     assert "basketflow lakehouse: There is no table orders. Available tables: none.\n" in capsys.readouterr().err

@@ -21,8 +21,8 @@ def load(lakehouse, folder, source):
 def test_every_character_survives_the_load(spark, tmp_path):
     awkward = [
         ("1", ' 12" Pizza, "large" ', "8.0", " "),
-        ("2", "back\\slash\\", "#4", " 茶😀"),
-        ("2", "back\\slash\\", "#4", " 茶😀"),
+        ("2", "back\\slash\\", "#4", "\u00a0茶😀"),
+        ("2", "back\\slash\\", "#4", "\u00a0茶😀"),
         ("#3", '\\",', '"', "NULL"),
         (None, None, None, None),
         PRODUCTS.columns,

@@ -1,6 +1,7 @@
 """Every query whose answer SQL can state gives the same rows as that SQL does in DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,6 +18,7 @@ from basketflow.queries import (
     warehouse_sql,
 )
 from tests.support.answers import as_pandas, assert_same_rows, duckdb_answer
+from tests.support.odd_tables import write_odd_tables
 
 ANSWERS = {
     cleaning: cleaning_sql,
@@ -47,9 +49,27 @@ SORTED_BY = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, spark, small_data, tmp_path_factory):
+    return small_data if request.param == "sample" else write_odd_tables(spark, tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The outcome of each query that this test run selected. On tables this small, side by side is much faster."""
+    cases = (case for case in request.session.items if case.originalname == test_query_matches_its_sql.__name__)
+    queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+
+    def run(query):
+        return query(spark, tables).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "sql"), EXACT_QUERIES)
-def test_query_matches_its_sql(spark, small_data, query, sql):
-    result, expected = query(spark, small_data).toArrow(), duckdb_answer(small_data, sql)
+def test_query_matches_its_sql(tables, results, query, sql):
+    result, expected = results[query].result(), duckdb_answer(tables, sql)
 
     assert_same_rows(result, expected)
     if query in SORTED_BY:

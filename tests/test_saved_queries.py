@@ -53,6 +53,11 @@ def test_an_unknown_table_is_answered_with_the_known_ones(source):
         read_only_query(source, "SELECT * FROM letters")
 
 
+def test_an_unknown_column_is_named_in_one_line(source):
+    with pytest.raises(QueryRefusedError, match=r"\A.*`letter`.*\Z"):
+        read_only_query(source, "SELECT letter FROM numbers")
+
+
 def test_a_folder_is_run_in_full_and_previewed_in_order(source, tmp_path):
     (tmp_path / "falling.sql").write_text("SELECT id FROM numbers ORDER BY id DESC;")
     (tmp_path / "none.sql").write_text("SELECT id FROM numbers WHERE id < 0")

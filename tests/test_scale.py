@@ -123,6 +123,7 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
 
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/on/one/machine"}, sparkContext=context)
 
     with pytest.raises(BasketflowError, match="spark.checkpoint.dir"):
-        runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        runtime.scratch_folder(session, "rows")

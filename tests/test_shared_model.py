@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow import cli
 from basketflow.errors import BasketflowError, ShortHistoryError
 from basketflow.forecasting import recursive, shared_model
 from basketflow.forecasting.registry import ModelRegistry
@@ -103,7 +102,7 @@ def test_a_new_department_is_scored_and_changes_no_other_forecast(spark, run, hi
     replace(run, lakehouse=lakehouse).save_model()
     lakehouse.gold.replace(gold.DAILY_DEMAND, history.unionByName(shop.history(spark, {" sorts first": [0]})))
 
-    assert cli.main(["score", "--root", lakehouse.root, "--schema-prefix", lakehouse.schema_prefix], spark) == 0
+    assert shop.run_command(lakehouse, "score") == 0
 
     scored = as_pandas(lakehouse.gold.read(forecast.SCORES.name).where(run.training.holdout.includes()), *DAY)
     is_new = scored.department == " sorts first"

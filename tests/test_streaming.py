@@ -1,17 +1,18 @@
 """The streaming jobs across restarts, replays and late rows. All faulty rows here are made up for the tests."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from basketflow import cli
 from basketflow.operators.cleaning import SilverView
 from basketflow.plans.lakehouse import silver
-from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.sources.inputs import FORECAST_FEED
 from basketflow.sources.landing import ORDERS, PRIOR_LINES, TRAIN_LINES
+from basketflow.sources.tables import TableStore
 from basketflow.streaming import demand, ingest, merge
 from tests.support import shop
 from tests.support.answers import assert_same_rows, rows_of
@@ -23,14 +24,13 @@ class Feeds:
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.deliveries = spark, folder, count()
-        self.lakehouse = Lakehouse(spark, str(folder / "lakehouse"), schema_prefix=f"{folder.name}_")
+        self.lakehouse = shop.lakehouse(spark, folder)
 
     def deliver(self, table, rows):
         shop.table(self.spark, table, rows).coalesce(1).write.parquet(f"{self.folder}/{table}/{next(self.deliveries)}")
 
     def run(self, job, *options):
-        place = ["--root", self.lakehouse.root, "--schema-prefix", self.lakehouse.schema_prefix]
-        assert cli.main(["stream", job, "--feeds", str(self.folder), *place, *options], self.spark) == 0
+        assert shop.run_command(self.lakehouse, "stream", job, "--feeds", str(self.folder), *options) == 0
 
     def forget_last_commit(self):
         """As if the job had been killed after its writes, so that Spark delivers the last batch again."""
@@ -89,7 +89,7 @@ def test_merged_lines_equal_the_batch_job_even_in_reverse_order(spark, feeds):
     early = {PRIOR_LINES.table: [(1, 1, 1, 0), (7, 1, 1, 0), (1, "x", 2, 0)], TRAIN_LINES.table: [(1, 2, 2, 1)]}
     late = {PRIOR_LINES.table: [(1, 1, 9, 1), (7, 1, 9, 1), (5_000_000, 1, 1, 0)], TRAIN_LINES.table: [(1, 99, 3, 0)]}
     raw, store = shop.raw_tables(spark, parents | early, late), feeds.lakehouse.silver
-    silver.build_parents(Lakehouse(spark, feeds.lakehouse.root, external_bronze=raw))
+    silver.build_parents(replace(feeds.lakehouse, external_bronze=raw))
 
     for week, delivery in ((1, late), (0, early)):
         feeds.forget_last_commit()
@@ -103,6 +103,40 @@ def test_merged_lines_equal_the_batch_job_even_in_reverse_order(spark, feeds):
     assert_same_rows(rejected, batch.quarantine("any").select(*rejected.columns))
 
 
+def test_an_orphan_is_let_in_once_even_if_that_batch_stops_halfway(spark, monkeypatch):
+    store = TableStore.scratch(spark)
+    known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(1, 9), order(2, 9)]}))
+    store.replace(silver.PRODUCTS, known.products)
+    first, second = (shop.raw_tables(spark, {PRIOR_LINES.table: [(n, 1, 1, 0)]}).order_lines for n in (1, 2))
+    store.replace(silver.ORDERS, known.orders.where("order_id = 2"))
+    merge.merge_lines_batch(store, first, "first")
+    store.replace(silver.ORDERS, known.orders)
+
+    def stop_before_the_orphans(table, *arguments):
+        if table is merge.ORPHAN_QUARANTINE:
+            raise OSError("stopped")
+        TableStore.replace_partitions(store, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(store, "replace_partitions", stop_before_the_orphans)
+        merge.merge_lines_batch(store, second, "second")
+    merge.merge_lines_batch(store, second, "second")
+
+    assert rows_of(store.read(merge.LIVE_LINES.name).select("order_id")) == Counter([(1,), (2,)])
+    assert merge.rejected_lines(store).isEmpty()
+
+
+def test_a_wrong_header_in_one_feed_stops_all_queries_of_the_job(spark, feeds):
+    for source in ingest.GROWING_SOURCES:
+        header = reversed(source.columns) if source is TRAIN_LINES else source.columns
+        shop.write_csv(feeds.folder / source.table / "week-0.csv", list(header), [(1, 1, 1, 0)])
+
+    with pytest.raises(StreamingQueryException, match=TRAIN_LINES.table):
+        feeds.run("bronze", "--feed-format", "csv", "--interval", "1 minute")
+
+    assert spark.streams.active == []
+
+
 def test_a_files_reject_rate_adds_up_over_batches(feeds):
     feeds.deliver(ORDERS.table, shop.delivered([order(1, 99)]) + shop.delivered([order(1, 99), order(1, 9)], week=1))
     feeds.run("deliveries")

@@ -45,7 +45,7 @@ def test_aligned_summaries_match_on_null_keys_and_keep_lonely_ones(spark):
 
 
 def test_positions_follow_code_points_across_slices(spark):
-    names = ["a", "B", "é", "", " ", "￿", "😀", *(f"depot {number}" for number in range(90))]
+    names = ["a", "B", "é", "", " ", "\uffff", "😀", *(f"depot {number}" for number in range(90))]
 
     numbered = with_position(small_frame(spark, [(name,) for name in names], "name string"), "name", "position")
 

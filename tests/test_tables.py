@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketflow.errors import BasketflowError, ConstraintViolationError, MissingTableError
-from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.runtime import small_frame
 from basketflow.sources.tables import TABLE_FORMATS, Table, TableStore
+from tests.support import shop
 
 NUMBERS = Table("numbers", "Some of the shop's numbers.")
 DIGITS = Table("numbers", "Single digits.", {"not_negative": "n >= 0", "small": "n < 10"})
@@ -110,8 +110,8 @@ def test_a_missing_table_is_reported_with_those_that_exist(spark, store):
         store.read("letters")
 
 
-def test_sql_users_read_the_current_rows_but_cannot_write(spark):
-    silver = Lakehouse.scratch(spark).silver
+def test_sql_users_read_the_current_rows_but_cannot_write(spark, tmp_path):
+    silver = shop.lakehouse(spark, tmp_path).silver
     name = silver.schema.qualified("numbers")
     silver.replace(DIGITS, numbers(spark, 1))
 
@@ -124,11 +124,11 @@ def test_sql_users_read_the_current_rows_but_cannot_write(spark):
         spark.sql(f"INSERT INTO {name} VALUES (99)")
 
 
-def test_a_lost_catalog_entry_is_restored_from_the_files(spark):
-    silver = Lakehouse.scratch(spark).silver
+def test_a_lost_catalog_entry_is_restored_from_the_files(spark, tmp_path):
+    silver = shop.lakehouse(spark, tmp_path).silver
     silver.replace(NUMBERS, numbers(spark, 1))
     spark.sql(f"DROP VIEW {silver.schema.qualified('numbers')}")
 
-    silver.restore_catalog()
+    shop.lakehouse(spark, tmp_path).enter_in_catalog()
 
     assert values_of(spark.table(silver.schema.qualified("numbers"))) == {1: 1}
