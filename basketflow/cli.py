@@ -98,9 +98,8 @@ def show_status(spark: SparkSession, args: Arguments) -> None:
 
 def publish_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Publish the derived tables and saved analyses, without order-level rows, all or nothing."""
-    source = open_tables(spark, args.input)
-    published = snapshot.publish_snapshot(source, args.target, evaluation_table=args.table, queries_folder=args.queries)
-    print(published.location.path)
+    derived, star_schema = open_tables(spark, args.input), open_tables(spark, args.warehouse or args.input)
+    print(snapshot.publish_snapshot(star_schema, args.target, derived, args.table, args.queries).location.path)
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> None:
@@ -158,6 +157,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> Parser:
+    """All commands. Each one's help is the docstring of the function that runs it."""
     parser = Parser(prog="basketflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -208,6 +208,7 @@ def build_parser() -> Parser:
     command = add_command("snapshot", publish_snapshot)
     _add_input_options(command, with_evaluation=True)
     command.add_argument("--target", required=True, help="folder for the snapshot")
+    command.add_argument("--warehouse", help="the star schema, if it is not part of the input")
     command.add_argument("--queries", help="folder of .sql files, in place of the built-in analyses")
 
     command = add_command("sql", run_sql)

@@ -10,23 +10,31 @@ class BasketflowError(Exception):
 
 
 class MissingSourcesError(BasketflowError):
+    """The landing area lacks some of the CSV sources."""
+
     def __init__(self, location: str, missing: Iterable[str]):
         self.missing = list(missing)
         super().__init__(f"Missing sources in {location}: {', '.join(self.missing)}. Land them and run again.")
 
 
 class MissingTableError(BasketflowError):
+    """A job's input table is not there."""
+
     def __init__(self, name: str, available: Iterable[str]):
         self.available = sorted(available)
         super().__init__(f"There is no table {name}. Available tables: {', '.join(self.available) or 'none'}.")
 
 
 class EmptyTableError(BasketflowError):
+    """A job's input table has no rows."""
+
     def __init__(self, name: str):
         super().__init__(f"The table {name} is empty. Run the job that fills it first.")
 
 
 class ConstraintViolationError(BasketflowError):
+    """A write was refused, and the table is as it was before."""
+
     def __init__(self, table: str, violations: Mapping[str, int]):
         self.violations = dict(violations)
         broken = ", ".join(f"{name} ({rows} rows)" for name, rows in self.violations.items())
@@ -34,12 +42,16 @@ class ConstraintViolationError(BasketflowError):
 
 
 class QualityGateError(BasketflowError):
+    """Error checks failed. Their results are already recorded."""
+
     def __init__(self, stage: str, failed: Iterable[str]):
         self.failed = list(failed)
         super().__init__(f"The {stage} quality gate is closed by: {', '.join(self.failed)}.")
 
 
 class ShortHistoryError(BasketflowError):
+    """No days are left to train on, or none to test on."""
+
     def __init__(self, usable_days: int, holdout_days: int):
         super().__init__(
             f"The history is too short to train: {usable_days} usable days, of which the hold-out needs {holdout_days}."

@@ -16,6 +16,8 @@ _CODES_FOLDER = "department_codes"
 
 @dataclass(frozen=True)
 class ModelRegistry:
+    """A folder of numbered model versions. Earlier versions stay loadable."""
+
     location: Location
 
     def save(self, model: SharedModel, run_id: str, champion: bool) -> int:

@@ -97,6 +97,7 @@ def judge_order_lines(raw_rows: DataFrame, orders: DataFrame, products: DataFram
 
 
 def accepted(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the rows that break no rule."""
     return judged.where("reason IS NULL").select(*columns)
 
 
@@ -114,6 +115,7 @@ def rejection() -> Column:
 
 
 def rejections(judged: DataFrame) -> DataFrame:
+    """The :func:`rejection` of each rejected row."""
     return rejected(judged).select(rejection())
 
 

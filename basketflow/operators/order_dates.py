@@ -22,6 +22,8 @@ START_WINDOW_DAYS = 90
 START_SEED = 42
 
 _SEQUENCE = ("order_number", "order_id")
+# Gaps are added as whole numbers of this fraction of a day, so a sum does not depend on how it was split up.
+_TICKS_PER_DAY = 1e9
 
 
 def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None) -> DataFrame:
@@ -38,14 +40,14 @@ def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None)
 
     customer_hash = F.xxhash64(F.col("user_id").cast("bigint"), F.lit(START_SEED))
     start = F.date_add(F.lit(CALENDAR_START), F.pmod(customer_hash, START_WINDOW_DAYS).cast("int"))
-    approx_date = F.date_add(start, F.floor("_elapsed").try_cast("int"))
+    approx_date = F.date_add(start, F.floor(F.col("_elapsed") / _TICKS_PER_DAY).try_cast("int"))
     shift = F.zeroifnull(F.pmod(F.col("_first.order_dow") - dow_of(start), 7))
     dates = {"approx_date": approx_date, "est_order_date": F.date_add(approx_date, shift)}
     return walked.withColumns(dates).drop("_elapsed", "_first")
 
 
-def _days_passed() -> Column:
-    return F.sum(F.zeroifnull("days_since_prior"))
+def _time_passed() -> Column:
+    return F.sum(F.rint(F.zeroifnull("days_since_prior") * _TICKS_PER_DAY))
 
 
 def _first_order() -> Column:
@@ -55,22 +57,22 @@ def _first_order() -> Column:
 
 
 def _walk(orders: DataFrame, *group: str) -> DataFrame:
-    """Add the days ``_elapsed`` up to each order, and the ``_first`` order, both within ``group``."""
+    """Add the time ``_elapsed`` up to each order, and the ``_first`` order, both within ``group``."""
     history = Window.partitionBy(*group).orderBy(*_SEQUENCE)
     return orders.withColumns(
-        {"_elapsed": _days_passed().over(rows_so_far(history)), "_first": _first_order().over(all_rows(history))}
+        {"_elapsed": _time_passed().over(rows_so_far(history)), "_first": _first_order().over(all_rows(history))}
     )
 
 
 def _walk_in_slices(orders: DataFrame) -> DataFrame:
     """Walk equal slices of the sorted orders, then correct the customers who lie in more than one slice."""
     sliced = range_slices(orders, "user_id", *_SEQUENCE)
-    parts = sliced.groupBy("user_id", SLICE).agg(_days_passed().alias("days"), _first_order().alias("first_order"))
+    parts = sliced.groupBy("user_id", SLICE).agg(_time_passed().alias("time"), _first_order().alias("first_order"))
     slices = Window.partitionBy("user_id").orderBy(SLICE)
     carried = parts.select(
         "user_id",
         SLICE,
-        F.sum("days").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_days_before"),
+        F.sum("time").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_time_before"),
         F.min("first_order").over(all_rows(slices)).alias("_first_of_all"),
         F.count("*").over(all_rows(slices)).alias("_slices"),
     ).where("_slices > 1")
@@ -78,7 +80,7 @@ def _walk_in_slices(orders: DataFrame) -> DataFrame:
     walked = _walk(sliced, "user_id", SLICE).join(F.broadcast(carried), ["user_id", SLICE], "left")
     return walked.select(
         *orders.columns,
-        (F.zeroifnull("_days_before") + F.col("_elapsed")).alias("_elapsed"),
+        (F.zeroifnull("_time_before") + F.col("_elapsed")).alias("_elapsed"),
         F.coalesce("_first_of_all", "_first").alias("_first"),
     )
 

@@ -18,6 +18,7 @@ Page = dict[str, DataFrame]
 
 
 def overview(store: TableStore) -> Page:
+    """How much is sold, when, and by which departments."""
     daily, kpis = store.read(gold.DAILY_DEMAND.name), store.read(gold.DEPARTMENT_KPIS.name)
     return {
         "headline_numbers": store.read(gold.OVERVIEW_KPIS.name).drop("refreshed_at"),
@@ -28,6 +29,7 @@ def overview(store: TableStore) -> Page:
 
 
 def shopping_patterns(store: TableStore) -> Page:
+    """What customers buy again, how often, and on which days and hours."""
     kpis = store.read(gold.DEPARTMENT_KPIS.name)
     weekday_share = rounded(percent("items", F.sum("items").over(Window.partitionBy("department"))))
     return {
@@ -41,6 +43,7 @@ def shopping_patterns(store: TableStore) -> Page:
 
 
 def forecasts(store: TableStore) -> Page:
+    """How the champion did on the held-out days, and where demand stands now."""
     graded = store.read(forecast.ANOMALIES.name)
     return {
         "forecast_and_actual": anomalies.chart_series(graded),
@@ -50,6 +53,7 @@ def forecasts(store: TableStore) -> Page:
 
 
 def data_quality(store: TableStore) -> Page:
+    """Which checks pass now, how earlier runs fared, and why rows were rejected."""
     history = store.read(gate.CHECK_HISTORY.name)
     newest = history.withColumn("newest", F.max("checked_at").over(Window.partitionBy("check_name")))
     return {

@@ -102,8 +102,7 @@ class TableStore:
             return
         self.schema.create()
         for name in self.names():
-            if (version := versions.latest(self.location / name)).facts["folders"]:
-                self._point_view_at(name, version)
+            self._point_view_at(name, versions.latest(self.location / name))
 
     def report_row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """Count and log the rows that the stored tables hold."""
@@ -209,15 +208,19 @@ class TableStore:
             batch=batch,
             columns=columns.jsonValue(),
         )
-        if self.schema and version.facts["folders"]:
+        if self.schema:
             self._point_view_at(table.name, version)
 
     def _point_view_at(self, name: str, version: versions.Version) -> None:
         facts, folders = version.facts, version.facts["folders"]
-        files = self.location / name / (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
-        columns = ", ".join(map(identifier, StructType.fromJson(facts["columns"]).names))
+        columns = StructType.fromJson(facts["columns"])
+        if folders:
+            files = self.location / name / (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+            source = f"{facts['format']}.{identifier(files.path)}"
+        else:
+            source = f"inline(CAST(array() AS array<{columns.simpleString()}>))"
+        query = f"SELECT {', '.join(map(identifier, columns.names))} FROM {source}"
         properties = {f"constraint.{constraint}": rule for constraint, rule in facts["constraints"].items()}
-        query = f"SELECT {columns} FROM {facts['format']}.{identifier(files.path)}"
         self.schema.replace_view(name, query, facts["description"], {"version": version.folder.name, **properties})
 
 

@@ -110,9 +110,10 @@ def merge_lines_batch(
         lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])
         orphans = judged.where(is_orphan).select("order_id", "reason", *ORDER_LINES.precedence)
         # In this order a row reaches its new table before it leaves the old one, so a stop in between loses none.
+        # A replay skips only the append. The other two are safe to repeat, and the parents may have changed since.
         _quarantine(store, LINE_QUARANTINE, ORDER_LINES, judged.where(~is_orphan), run_id, batch)
-        store.replace_partitions(LIVE_LINES, lines, ranges.partition, touched, batch)
-        store.replace_partitions(ORPHAN_QUARANTINE, orphans, ranges.partition, touched, batch)
+        store.replace_partitions(LIVE_LINES, lines, ranges.partition, touched)
+        store.replace_partitions(ORPHAN_QUARANTINE, orphans, ranges.partition, touched)
 
 
 def merge_lines(

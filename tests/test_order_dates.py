@@ -57,6 +57,16 @@ def test_dates_follow_each_customers_gaps(spark, split_customers):
     assert rows_of(dated.select("order_id", "approx_date", "est_order_date")) == walked_by_hand(orders)
 
 
+@pytest.mark.parametrize("split_customers", [False, True])
+def test_tenths_of_a_day_add_up_exactly(spark, split_customers):
+    orders = [(number, 1, "prior", number, 0, 9, 0.1) for number in range(1, 101)]
+
+    dated = with_estimated_dates(shop.table(spark, "fact_orders", orders), split_customers)
+
+    expected = {number: start_day(1) + timedelta(number // 10) for number in range(1, 101)}
+    assert dict(dated.select("order_id", "approx_date").collect()) == expected
+
+
 def test_a_capped_gap_breaks_the_chain_of_weekdays(spark):
     orders = [(1, 1, "prior", 1, 2, 9, None), (2, 1, "prior", 2, 5, 9, 3), (3, 1, "prior", 3, 5, 9, 30)]
     without_weekday = (4, 2, "prior", 1, None, 9, None)

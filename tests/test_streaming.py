@@ -103,26 +103,29 @@ def test_merged_lines_equal_the_batch_job_even_in_reverse_order(spark, feeds):
     assert_same_rows(rejected, batch.quarantine("any").select(*rejected.columns))
 
 
-def test_an_orphan_is_let_in_once_even_if_that_batch_stops_halfway(spark, monkeypatch):
+def test_no_orphan_is_lost_if_its_order_arrives_between_a_stop_and_the_replay(spark, monkeypatch):
     store = TableStore.scratch(spark)
-    known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(1, 9), order(2, 9)]}))
+    known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(n, 9) for n in (1, 2, 3)]}))
     store.replace(silver.PRODUCTS, known.products)
-    first, second = (shop.raw_tables(spark, {PRIOR_LINES.table: [(n, 1, 1, 0)]}).order_lines for n in (1, 2))
-    store.replace(silver.ORDERS, known.orders.where("order_id = 2"))
-    merge.merge_lines_batch(store, first, "first")
-    store.replace(silver.ORDERS, known.orders)
+    orders = store.replace(silver.ORDERS, known.orders)
+
+    def merge_batch(label, lines_of, arrived):
+        store.replace(silver.ORDERS, orders.where(orders.order_id.isin(arrived)))
+        lines = shop.raw_tables(spark, {PRIOR_LINES.table: [(order_id, 1, 1, 0) for order_id in lines_of]}).order_lines
+        merge.merge_lines_batch(store, lines, label)
 
     def stop_before_the_orphans(table, *arguments):
         if table is merge.ORPHAN_QUARANTINE:
             raise OSError("stopped")
         TableStore.replace_partitions(store, table, *arguments)
 
+    merge_batch("first", lines_of=[1, 2], arrived=[3])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(store, "replace_partitions", stop_before_the_orphans)
-        merge.merge_lines_batch(store, second, "second")
-    merge.merge_lines_batch(store, second, "second")
+        merge_batch("second", lines_of=[3], arrived=[1, 3])
+    merge_batch("second", lines_of=[3], arrived=[1, 2, 3])
 
-    assert rows_of(store.read(merge.LIVE_LINES.name).select("order_id")) == Counter([(1,), (2,)])
+    assert rows_of(store.read(merge.LIVE_LINES.name).select("order_id")) == Counter([(1,), (2,), (3,)])
     assert merge.rejected_lines(store).isEmpty()
 
 

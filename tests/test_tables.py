@@ -124,6 +124,16 @@ def test_sql_users_read_the_current_rows_but_cannot_write(spark, tmp_path):
         spark.sql(f"INSERT INTO {name} VALUES (99)")
 
 
+def test_sql_users_see_no_rows_once_the_last_partition_is_emptied(spark, tmp_path):
+    silver = shop.lakehouse(spark, tmp_path).silver
+
+    for rows in (numbers(spark, 1), numbers(spark)):
+        silver.replace_partitions(NUMBERS, rows, F.col("n"), [1])
+
+    emptied = spark.table(silver.schema.qualified("numbers"))
+    assert emptied.isEmpty() and emptied.dtypes == [("n", "int")]
+
+
 def test_a_lost_catalog_entry_is_restored_from_the_files(spark, tmp_path):
     silver = shop.lakehouse(spark, tmp_path).silver
     silver.replace(NUMBERS, numbers(spark, 1))
