@@ -1,0 +1,52 @@
+"""Frames whose rows are blocks of numpy arrays, for work that passes over the same rows many times."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# No more partial sums than this are collected. On a larger cluster, the executors first add them up among themselves.
+MAX_COLLECTED_SUMS = 64
+_SCHEMA = "block binary"
+
+Block = list[np.ndarray]
+
+
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
+
+
+def _added(blocks: Iterator[Block]) -> Block | None:
+    total = next(blocks, None)
+    for block in blocks:
+        total = [so_far + more for so_far, more in zip(total, block, strict=True)]
+    return total
+
+
+def _sum_in_task(measure: Callable[[Block], Block], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if total := _added(map(measure, _unpacked(batches))):
+        yield _packed(total)
+
+
+def as_blocks(rows: DataFrame, to_block: Callable[[pa.RecordBatch], Block]) -> DataFrame:
+    """One row for each Arrow batch of ``rows``, with the arrays that ``to_block`` makes of it."""
+    return rows.mapInArrow(lambda batches: map(_packed, map(to_block, batches)), _SCHEMA)
+
+
+def sum_over_blocks(
+    blocks: DataFrame, measure: Callable[[Block], Block], max_collected: int = MAX_COLLECTED_SUMS
+) -> Block | None:
+    """The sum of what ``measure`` gives for each block: arrays of fixed shapes. It is None without blocks."""
+    sums = blocks.mapInArrow(partial(_sum_in_task, measure), _SCHEMA)
+    if blocks.sparkSession.sparkContext.defaultParallelism > max_collected:
+        sums = sums.repartition(max_collected).mapInArrow(partial(_sum_in_task, list), _SCHEMA)
+    return _added(_unpacked(sums.toArrow().to_batches()))

@@ -11,7 +11,6 @@ of boosting the same trees one after another, because a cohort's last pass also
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -19,10 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.forecasting.blocks import Block, as_blocks, sum_over_blocks
 from basketflow.forecasting.trees import (
     LEAF_PENALTY,
     Boosting,
@@ -35,7 +34,7 @@ from basketflow.forecasting.trees import (
     summed_leaves,
     to_bins,
 )
-from basketflow.runtime import spread_over_cores
+from basketflow.runtime import cached, spread_over_cores
 
 BINS = 64
 # The learning rates of the trees that start together add up to this. Less means more passes and better splits.
@@ -44,9 +43,6 @@ STEP_PER_PASS = 0.5
 _GRID_CELLS_PER_E = 64
 # Predictions are multiples of this, so sums of residuals are exact and do not depend on the order of the rows.
 _RESOLUTION = 2.0**-16
-_REDUCE_FAN_IN = 32
-
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def feature_matrix(batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
@@ -76,25 +72,15 @@ def _cuts_and_mean(train: DataFrame, features: Sequence[str], target: str) -> tu
 
 def _binned_blocks(
     train: DataFrame, features: Sequence[str], target: str, keys: Sequence[str], cuts: np.ndarray
-) -> RDD[Block]:
-    """The rows as blocks of bins, targets and row hashes, in one partition per core.
-
-    This is an RDD because its elements are arrays that every pass reuses, and because a pass ends in a tree reduce.
-    """
-    width = len(features)
+) -> DataFrame:
+    """The rows as blocks of bins, targets and row hashes, in one partition per core."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = to_bins(feature_matrix(batch, features), cuts)
-            arrays = x, batch["target"].to_numpy(), batch["hash"].to_numpy()
-            yield pa.record_batch([[array.tobytes()] for array in arrays], ["x", "target", "hash"])
-
-    def unpack(row) -> Block:
-        x = np.frombuffer(row.x, np.uint8).reshape(1, width, -1)
-        return x, np.frombuffer(row.target, np.float64), np.frombuffer(row.hash, np.uint32)
+    def to_block(batch: pa.RecordBatch) -> Block:
+        x = to_bins(feature_matrix(batch, features), cuts)
+        return [x[None], batch["target"].to_numpy(), batch["hash"].to_numpy().view(np.uint32)]
 
     rows = train.select(*features, F.col(target).cast("double").alias("target"), F.hash(*keys).alias("hash"))
-    return spread_over_cores(rows).mapInArrow(pack, "x binary, target binary, hash binary").rdd.map(unpack)
+    return as_blocks(spread_over_cores(rows), to_block)
 
 
 class _Cohort(NamedTuple):
@@ -208,10 +194,6 @@ def _leaf_values(totals: np.ndarray, learning_rate: float) -> np.ndarray:
     return values
 
 
-def _added(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [one + other for one, other in zip(left, right, strict=True)]
-
-
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
@@ -229,12 +211,7 @@ def fit_forest(
     """
     cuts, base = _cuts_and_mean(train, features, target)
     ensemble = _Ensemble(params, len(features), base)
-    blocks = _binned_blocks(train, features, target, keys, cuts).persist(StorageLevel.MEMORY_AND_DISK)
-    reduce_depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _REDUCE_FAN_IN)))
-    try:
+    with cached(_binned_blocks(train, features, target, keys, cuts)) as blocks:
         for cohorts in _passes(params, overlap):
-            measures = blocks.map(partial(ensemble.measure, cohorts))
-            ensemble.advance(cohorts, measures.treeReduce(_added, reduce_depth))
-    finally:
-        blocks.unpersist()
+            ensemble.advance(cohorts, sum_over_blocks(blocks, partial(ensemble.measure, cohorts)))
     return Forest(base, ensemble.feature, cuts[ensemble.feature, ensemble.cut], ensemble.value), ensemble.gain

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
+from basketflow.forecasting.blocks import as_blocks, sum_over_blocks
 from basketflow.forecasting.boosting import fit_forest
 from basketflow.forecasting.department_trees import fit_forests, forest_forecasts
 from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, Forest, route
@@ -54,6 +55,16 @@ def boosted_by_hand(x, y, params):
     return fitted
 
 
+@pytest.mark.parametrize("max_collected", [1, 64])
+def test_sums_over_blocks_count_every_row_once(spark, max_collected):
+    with_empty_partitions = spark.range(0, 100, numPartitions=10).where("id < 65")
+    blocks = as_blocks(with_empty_partitions, lambda batch: [batch["id"].to_numpy()])
+
+    sums = sum_over_blocks(blocks, lambda block: [np.bincount(block[0] % 2), block[0].sum()], max_collected)
+
+    assert [total.tolist() for total in sums] == [[33, 32], sum(range(65))]
+
+
 def test_a_distributed_tree_finds_the_best_splits(spark):
     x, y = examples(300, seed=1)
     params = replace(UNSAMPLED, trees=1, max_depth=3)
