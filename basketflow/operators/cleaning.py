@@ -32,11 +32,6 @@ ORPHAN_RULES = {"orphan:order_id": "user_id IS NULL", "orphan:product_id": "depa
 _ORDER_KEY, _PRODUCT_KEY = "_order_key", "_product_key"
 
 
-def _spread_if_rejected(id_column: str) -> Column:
-    """Rejected rows need no parent, and they are where one id piles up. So they stay spread as they came."""
-    return F.when(F.isnull("reason"), F.col(id_column)).otherwise(F.spark_partition_id())
-
-
 def _also_reject(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", first_broken(rules)))
 
@@ -54,7 +49,9 @@ def _judge_by_order(entity: Entity, raw_rows: DataFrame) -> DataFrame:
     """
     order_id = entity.parsed("order_id")
     if has_hot_key(raw_rows, order_id):
-        return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, _spread_if_rejected("order_id"))
+        # Each rejected row gets a key of its own. The rows are fully sorted here, so a retry numbers them alike.
+        key = F.when(F.isnull("reason"), F.col("order_id")).otherwise(F.monotonically_increasing_id())
+        return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, key)
     by_order = raw_rows.withColumn(_ORDER_KEY, F.coalesce(order_id, F.spark_partition_id())).repartition(_ORDER_KEY)
     keys = [_ORDER_KEY, *entity.keys]
     return reject_duplicates(entity.typed(by_order), keys, entity.precedence, entity.duplicate_reason)
@@ -85,7 +82,7 @@ def with_parents(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """Finish :func:`judge_lines_alone`: one join per parent both finds the orphans and adds the parent's columns."""
     joined = (
         lines.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
-        .withColumn(_PRODUCT_KEY, _spread_if_rejected("product_id"))
+        .withColumn(_PRODUCT_KEY, F.when(F.isnull("reason"), F.col("product_id")).otherwise(F.col(_ORDER_KEY)))
         .join(products.withColumnRenamed("product_id", _PRODUCT_KEY), _PRODUCT_KEY, "left")
     )
     return _also_reject(joined, ORPHAN_RULES)
