@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,17 +40,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the cluster's checkpoint folder. It lasts until the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"basketflow-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    return Location(spark, _shared_folder(spark)).new_temporary_child(f"basketflow-{purpose}").path
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/data"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that later plans neither repeat nor lose the work."""
+    return _written_to(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the duration of a block, so that a stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Location(spark, _shared_folder(spark)).temporary_child("basketflow-batch") as folder:
+        yield _written_to(folder.path, rows)
 
 
 @contextmanager

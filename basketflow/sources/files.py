@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -57,12 +59,22 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a folder that does not exist yet, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._file_system.deleteOnExit(self._hadoop_path)
+    def new_temporary_child(self, prefix: str) -> Location:
+        """Make a folder under a name that nobody else has, and have it removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child.make_folder()
+        self._file_system.deleteOnExit(child._hadoop_path)
+        return child
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[Location]:
+        """A :meth:`new_temporary_child` that is already removed at the end of the block."""
+        child = self.new_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(child._hadoop_path)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""

@@ -18,7 +18,7 @@ from basketflow.operators.duplicates import keep_first
 from basketflow.operators.entities import ORDER_LINES, ORDERS, Entity
 from basketflow.plans.lakehouse import silver
 from basketflow.plans.lakehouse.layout import MANUAL_RUN
-from basketflow.runtime import cached, concurrently, union_all
+from basketflow.runtime import concurrently, staged, union_all
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
 
@@ -65,8 +65,8 @@ def merge_orders_batch(
         winners = keep_first(candidates, ORDERS.keys, [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw")])
         store.replace_partitions(LIVE_ORDERS, winners, ranges.partition, touched, batch)
 
-    # Without the cache, Spark would parse each value again for every rule in the filters below.
-    with cached(ORDERS.typed(raw_rows)) as typed:
+    # Unless the rows are staged, Spark parses each value again for every rule in the filters below.
+    with staged(ORDERS.typed(raw_rows)) as typed:
         writes = [
             lambda: merge(cleaning.accepted(typed, [*ORDERS.columns, *ORDERS.precedence])),
             lambda: _quarantine(store, ORDER_QUARANTINE, ORDERS, typed, run_id, batch),
@@ -106,7 +106,7 @@ def merge_lines_batch(
     )
     orders, products = store.read(silver.ORDERS.name), store.read(silver.PRODUCTS.name)
     is_orphan = F.col("reason").isin(*cleaning.ORPHAN_RULES)
-    with cached(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products)) as judged:
+    with staged(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products)) as judged:
         lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])
         orphans = judged.where(is_orphan).select("order_id", "reason", *ORDER_LINES.precedence)
         # In this order a row reaches its new table before it leaves the old one, so a stop in between loses none.

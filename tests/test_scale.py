@@ -1,6 +1,7 @@
 """What keeps the jobs fast and safe on large data: the shape of their plans, hot keys and shared scratch space."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -121,6 +122,17 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_staged_batch_is_removed_even_after_a_failure(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    with pytest.raises(OSError, match="3 rows"), runtime.staged(spark.range(3)) as rows:
+        assert set(shared.iterdir()) > before
+        raise OSError(f"stopped after {rows.count()} rows")
+
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/on/one/machine"}, sparkContext=context)
