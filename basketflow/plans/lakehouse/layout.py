@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class Lakehouse:
         return ModelRegistry(Location(self.spark, self.root) / "models" / "shared_demand_model")
 
     def raw_tables(self) -> RawTables:
-        return self.external_bronze or RawTables(self.bronze.read)
+        """The bronze tables. Each stays as it was when first read, even while a stream appends to it."""
+        return self.external_bronze or RawTables(cache(self.bronze.read))
 
     def enter_in_catalog(self) -> None:
         """Create the layers' schemas if they are absent, with an entry for every table that is already stored."""

@@ -92,7 +92,7 @@ def merge_orders(
 def merge_lines_batch(
     store: TableStore, raw_rows: DataFrame, batch: str, run_id: str = MANUAL_RUN, ranges: OrderRanges = OrderRanges()
 ) -> None:
-    """Judge new lines together with the stored ones of the same orders, by the rules of the batch job.
+    """Judge new lines together with the stored ones of the ranges that they touch, by the rules of the batch job.
 
     The parents are the store's silver orders and products. A stored line that loses to a newly arrived, earlier
     version moves to the quarantine, and an orphan whose parents have come in meanwhile is let in.
@@ -104,7 +104,8 @@ def merge_lines_batch(
         for table in (LIVE_LINES, ORPHAN_QUARANTINE)
         if store.exists(table.name)
     )
-    orders, products = store.read(silver.ORDERS.name), store.read(silver.PRODUCTS.name)
+    orders = store.read(silver.ORDERS.name).where(ranges.partition.isin(touched))
+    products = store.read(silver.PRODUCTS.name)
     is_orphan = F.col("reason").isin(*cleaning.ORPHAN_RULES)
     with staged(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products)) as judged:
         lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])

@@ -54,3 +54,14 @@ def test_rows_that_were_loaded_anew_are_not_counted_twice(spark):
     reloaded = shop.raw_tables(spark, {}, FIRST_WEEK)
 
     assert_same_rows(incremental.refresh_daily_demand(store, reloaded, reloaded.last_load_time()), before)
+
+
+def test_a_refresh_does_not_see_rows_that_arrive_while_it_runs(spark):
+    lakehouse, orders = Lakehouse.scratch(spark), shop.raw_tables(spark, FIRST_WEEK).orders
+    lakehouse.bronze.append(bronze.table_of(ORDERS), orders)
+    raw = lakehouse.raw_tables()
+    assert raw.orders.count() == 3
+
+    lakehouse.bronze.append(bronze.table_of(ORDERS), orders)
+
+    assert (raw.as_of(shop.FIRST_LOAD).orders.count(), lakehouse.raw_tables().orders.count()) == (3, 6)
