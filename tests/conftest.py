@@ -1,8 +1,6 @@
-import os
-
 import pytest
 
-from tests.support.session import local_session
+from tests.support.session import local_session, sample_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,10 +11,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data():
     """The smallest scale of the sample tables, which also has the greatest share of faulty rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """Sample tables with enough series to judge a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")

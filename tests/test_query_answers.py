@@ -57,7 +57,7 @@ def tables(request, spark, small_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
     """The outcome of each query that this test run selected. On tables this small, side by side is much faster."""
-    cases = (case for case in request.session.items if case.originalname == test_query_matches_its_sql.__name__)
+    cases = (case for case in request.session.items if case.function is test_query_matches_its_sql)
     queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
 
     def run(query):
