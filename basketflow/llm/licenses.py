@@ -23,7 +23,7 @@ from basketflow.llm.license_templates import TEMPLATES, Template
 from basketflow.llm.text import let, whole_text, word_ngrams, words_of
 from basketflow.runtime import small_frame
 
-_TERM = r"[\p{L}\p{N}]+"
+_BETWEEN_TERMS = r"[^a-z \p{L}\p{N}]"
 _PASSAGE_BREAKS = (r"\n[^\S\n]*+\n", r"\n", r"\n|(?<=[.!?|])\s")
 # A stretch of licence wording ends after this many words without any of the templates' bigrams.
 _STRETCH_GAP = 4
@@ -31,11 +31,11 @@ _STRETCH_GAP = 4
 
 def _terms(text: Column) -> Column:
     """The words of a text without case, punctuation and comment marks, and with one spelling of "license"."""
-    return words_of(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _TERM)
+    return words_of(F.regexp_replace(F.lower(text), "licenc", "licens"), _BETWEEN_TERMS)
 
 
-def _bigram_set(text: Column) -> Column:
-    return F.array_distinct(word_ngrams(_terms(text), 2))
+def _bigram_set(terms: Column) -> Column:
+    return F.array_distinct(word_ngrams(terms, 2))
 
 
 def _size_bounds(size: int, min_dice: Fraction) -> range:
@@ -44,10 +44,9 @@ def _size_bounds(size: int, min_dice: Fraction) -> range:
     return range(math.ceil(size * ratio), math.floor(size / ratio) + 1)
 
 
-def _telltale_words(bigrams: Sequence[str], min_dice: Fraction) -> set[str]:
-    """Long words of which every match has one: a text without them lacks too many of the template's bigrams."""
-    longer_words = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len, reverse=True)
-    return set(longer_words[: len(bigrams) - _size_bounds(len(bigrams), min_dice).start + 1])
+def _telltales(bigrams: Sequence[str], min_dice: Fraction) -> list[str]:
+    """Long bigrams of which every match has one: a text without them lacks too much of the template."""
+    return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - _size_bounds(len(bigrams), min_dice).start + 1]
 
 
 def _among(name: str, values: Collection[str]) -> str:
@@ -55,32 +54,37 @@ def _among(name: str, values: Collection[str]) -> str:
     return f"{name} IN ({', '.join(map(literal, sorted(values)))})" if values else "false"
 
 
-def _stretches(bigrams: Column, hits: Column) -> Column:
-    """The bigram sets between the first and last of each run of close ``hits``, which are rising positions."""
+def _stretches(terms: Column, hits: Column) -> Column:
+    """The text of each run of close ``hits``, which are the rising positions of bigrams."""
     firsts = F.filter(hits, lambda at, i: F.coalesce(at - F.get(hits, i - 1) > _STRETCH_GAP, F.lit(True)))
     lasts = F.filter(hits, lambda at, i: F.coalesce(F.get(hits, i + 1) - at > _STRETCH_GAP, F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: F.array_distinct(F.slice(bigrams, first + 1, last - first + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: F.concat_ws(" ", F.slice(terms, first + 1, last - first + 2)))
+
+
+def _with_a_telltale(texts: DataFrame, telltales: Collection[str]) -> DataFrame:
+    opens = _among("term", {bigram.partition(" ")[0] for bigram in telltales})
+    matches = _among("concat(term, ' ', get(bound, i + 1))", telltales)
+    found = f"exists(array(terms), bound -> size(filter(bound, (term, i) -> {opens} AND {matches})) > 0)"
+    return texts.withColumn("terms", _terms(F.col("text"))).where(found)
 
 
 def _passages(docs: DataFrame, telltales: Collection[str], known: Collection[str]) -> DataFrame:
-    """``doc_id, passage, bigrams, size`` for the passages of those texts that have a telltale word."""
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("terms", _terms(F.col("text")))
-    suspects = texts.where(f"exists(terms, term -> {_among('term', telltales)})")
-    hits = F.expr(f"array_compact(transform(running, (bigram, i) -> if({_among('bigram', known)}, i, NULL)))")
-    pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS)))
-    sets = F.concat(F.transform(pieces, _bigram_set), let(hits, lambda bound: _stretches(F.col("running"), bound)))
-    return (
-        suspects.withColumn("running", word_ngrams(F.col("terms"), 2))
-        .select("doc_id", F.posexplode(sets).alias("passage", "bigrams"))
-        .withColumn("size", F.size("bigrams"))
-    )
+    """``doc_id, passage, bigrams, size`` for the passages that have a telltale bigram."""
+    suspects = _with_a_telltale(docs.select("doc_id", whole_text().alias("text")), telltales)
+    is_known = _among("concat(term, ' ', get(terms, i + 1))", known)
+    hits = F.expr(f"array_compact(transform(terms, (term, i) -> if({is_known}, i, NULL)))")
+    stretches = let(hits, lambda bound: _stretches(F.col("terms"), bound))
+    pieces = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS), stretches)
+    passages = suspects.select("doc_id", F.posexplode(F.array_distinct(pieces)).alias("passage", "text"))
+    sets = _with_a_telltale(passages, telltales).select("doc_id", "passage", _bigram_set(F.col("terms")).alias("bigrams"))
+    return sets.withColumn("size", F.size("bigrams"))
 
 
 def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """``doc_id, license, dice, shared`` (bigrams) for the closest template of each passage that reaches ``min_dice``."""
     spark, threshold = docs.sparkSession, Fraction(str(min_dice))
     given = small_frame(spark, templates, "license string, text string")
-    prepared = [tuple(row) for row in given.select("license", _bigram_set(whole_text())).collect() if row[1]]
+    prepared = [tuple(row) for row in given.select("license", _bigram_set(_terms(whole_text()))).collect() if row[1]]
     fits = [(size, n) for n, (_, bigrams) in enumerate(prepared) for size in _size_bounds(len(bigrams), threshold)]
     by_size = small_frame(spark, fits, "size int, template int")
     numbered = [(number, *template) for number, template in enumerate(prepared)]
@@ -88,7 +92,7 @@ def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
     if len(fits) + sum(len(bigrams) for _, bigrams in prepared) <= MAX_BROADCAST_ROWS:
         by_size, wordings = F.broadcast(by_size), F.broadcast(wordings)
 
-    telltales = {word for _, bigrams in prepared for word in _telltale_words(bigrams, threshold)}
+    telltales = {bigram for _, bigrams in prepared for bigram in _telltales(bigrams, threshold)}
     passages = _passages(docs, telltales, {bigram for _, bigrams in prepared for bigram in bigrams})
     shared, sizes = F.size(F.array_intersect("bigrams", "wording")), F.col("size") + F.size("wording")
     close = passages.join(by_size, "size").join(wordings, "template")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from basketflow.errors import BasketflowError
 from basketflow.llm.joins import broadcast_if_small, one_row_per_id, with_total_before
-from basketflow.llm.text import SPACE, WORD, whole_text, words_of
+from basketflow.llm.text import SPACE, WORD, whole_text
 from basketflow.runtime import materialize, small_frame
 
 MAX_SOURCES = 100_000
@@ -188,7 +188,7 @@ class Mix:
 
 
 def _run_of_words(text: Column) -> Column:
-    spaced_words = words_of(text, f"{WORD}{SPACE}*")
+    spaced_words = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
     return F.concat_ws("", F.slice(spaced_words, F.col("start").cast("int") + 1, F.col("length").cast("int")))
 
 

@@ -25,7 +25,8 @@ REPEAT_WINDOW = 5
 SYMBOL = r"[#*$%&|<>]"
 # The character classes beside small letters, white space and all the rest: capitals, digits and prose punctuation.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
-_SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_ASCII_BULK = r"[a-z\x20\x09-\x0D]+"
+_OTHER_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CHARACTER_CLASSES = len(_MINOR_CLASSES) + 3
 _BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -48,8 +49,11 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Distinct hashes prove most texts free of repeats. In the others, sorting brings the equal windows together.
+    """
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -60,30 +64,28 @@ def _repeated_words(windows: Column) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
+    windows = word_ngrams(words, REPEAT_WINDOW)
     ranked = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("text"), i.alias("start"))))
-    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    hashes = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, REPEAT_WINDOW)))
+    repeats = F.size(F.array_distinct(hashes)) < F.size(words)
     return F.when(repeats, let(let(ranked, repeated_starts), covered)).otherwise(0)
 
 
 def _character_counts(text: Column, word_chars: Column) -> Column:
-    """One pass removes the bulk of a text, so that the other classes are counted in what little is left."""
+    """The bulk of a text is removed first, so that the other classes are counted in what little is left."""
 
     def counts(rest: Column) -> Column:
         minor = F.array(*(F.length(rest) - F.length(F.regexp_replace(rest, f"{kind}+", "")) for kind in _MINOR_CLASSES))
         bulk = F.array(word_chars - F.length(rest), F.length(text) - word_chars)
         return let(minor, lambda known: F.concat(bulk, known, F.array((F.length(rest) - _total(known)).cast("int"))))
 
-    return let(F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, ""), counts)
+    return let(F.regexp_replace(F.regexp_replace(text, _ASCII_BULK, ""), _OTHER_SMALL_LETTERS, ""), counts)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and before them the number of all other words."""
-
-    def counts(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, i: F.size(ranks) - F.size(F.array_remove(ranks, (i + 1).cast("long"))))
-        return F.array_prepend(each, F.size(words) - F.size(ranks))
-
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), counts)
+    each = F.transform(common, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
+    return let(each, lambda counts: F.array_prepend(counts, (F.size(words) - _total(counts)).cast("int")))
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -103,7 +105,7 @@ def _profiles(texts: DataFrame, limits: Limits) -> DataFrame:
         "word_chars": F.col("letters"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
-        "n_repeat_words": let(word_ngrams(words, REPEAT_WINDOW), _repeated_words),
+        "n_repeat_words": _repeated_words(words),
     }
     split = texts.withColumn("words", words_of(text)).withColumn("letters", F.length(F.concat_ws("", words)))
     profiles = split.select(

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.errors import BasketflowError
-from basketflow.llm import exact_dedup, language_id, licenses, mixing, packing, quality_rules, url_filter
+from basketflow.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    packing,
+    perplexity_filter,
+    personal_data,
+    quality_rules,
+    url_filter,
+)
+from basketflow.llm.jaccard_join import JaccardJoin, Similarity
 from basketflow.llm.url_filter import ALLOW, BLOCK, Rule
 from basketflow.runtime import scratch_folder
 from basketflow.sources.inputs import ParquetFolder
@@ -20,6 +31,7 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+BASE_KINDS = ("email", "ip", "card", "phone")
 SOURCE_WEIGHTS = (3, 1, 2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -29,6 +41,11 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ParquetFolder(spark, sf_dir).read("documents")
 
 
+def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    return ParquetFolder(spark, sf_dir).read("labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
@@ -44,6 +61,34 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, sf_dir))
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return personal_data.find_personal_data(documents(spark, sf_dir)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether that is usual for its language."""
+    return perplexity_filter.classify(documents(spark, sf_dir), trusted_ids(spark, sf_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their four-word shingles are at least 85 % alike."""
+    return JaccardJoin(documents(spark, sf_dir), Similarity(width=4, percent=85)).components()
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the rules or else by its host's place in the link graph."""
     return url_filter.judge_urls(ParquetFolder(spark, sf_dir).read("pages"), URL_RULES)

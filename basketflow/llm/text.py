@@ -22,8 +22,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def words_of(text: Column, separator: str = r"[\x09-\x0D]") -> Column:
+    """What lies between spaces and matches of ``separator``. A plain split is far cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, separator, " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

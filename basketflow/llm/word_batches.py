@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,6 +34,13 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def joined_lists(columns: Sequence[pa.ListArray]) -> pa.ListArray:
+    """Concatenate list columns of one length row by row."""
+    row_by_row = np.arange(len(columns) * len(columns[0])).reshape(len(columns), -1).T.ravel()
+    parts = pa.concat_arrays(columns).take(row_by_row)
+    return as_lists(parts.flatten().to_numpy(), parts.offsets.to_numpy()[:: len(columns)])
+
+
 class Words(NamedTuple):
     """The words of some texts: text ``i`` has ``distinct[index[offsets[i]:offsets[i + 1]]]``."""
 
