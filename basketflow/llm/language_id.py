@@ -24,7 +24,8 @@ from basketflow.llm.text import whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-COMPRESSION_LEVEL = 3
+# The fastest level that searches for the longest match. Those below it tell languages apart far less well.
+COMPRESSION_LEVEL = 5
 PASSAGE_CHARS = 256
 # Digits and punctuation tell little about the language, and much about tables, lists and spam.
 _IGNORED = (string.digits + string.punctuation).encode()
@@ -80,12 +81,14 @@ def fit(labelled: DataFrame, passages_per_language: int = 384) -> LanguageModel:
     """Build dictionaries from ``text, lang`` rows; those without a language or a letter teach nothing.
 
     The sample is bounded by ``passages_per_language``. Texts are hashed to that many slots, and the least hash in each
-    gives a passage from its middle. So copies count once, and the model does not depend on ids or on the order of rows.
+    gives a passage from its longest line, which is rarely boilerplate. So copies count once, and the model does not
+    depend on ids or on the order of rows.
     """
     texts = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    middle = F.greatest(F.floor((F.length("text") - PASSAGE_CHARS) / 2), F.lit(1))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.length(line), line.alias("line")))
+    passage = F.substring(F.array_max(lines)["line"], -PASSAGE_CHARS, PASSAGE_CHARS)
     draws = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, PASSAGE_CHARS).alias("passage")
+        "lang", F.xxhash64("text").alias("draw"), passage.alias("passage")
     )
     slots = draws.groupBy("lang", F.pmod("draw", passages_per_language)).agg(F.min_by("passage", "draw"))
     sample = sorted(slots.take(MAX_LANGUAGES * passages_per_language + 1))

@@ -41,7 +41,7 @@ class Limits:
     min_reference_docs: int = 10
     min_chars_for_distance: int = 100
     min_words_for_distance: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.16
     max_word_distance: float = 0.25
 
 
