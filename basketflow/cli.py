@@ -6,10 +6,12 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.errors import BasketflowError, EmptyTableError
+from basketflow.forecasting.shared_model import SHARED_BOOSTING
 from basketflow.operators import anomalies
 from basketflow.operators.checks import GateLimits
 from basketflow.operators.series import HOLDOUT_DAYS
@@ -46,7 +48,8 @@ def _chosen(all_stages: Sequence[str], args: Arguments) -> Sequence[str]:
 def run_lakehouse(spark: SparkSession, args: Arguments) -> None:
     """Take landed CSV files through bronze, silver, the gate and gold to forecasts and anomaly flags."""
     limits = GateLimits(args.min_orders, args.max_quarantine_pct, args.expected_departments, args.expected_aisles)
-    stages.run_stages(_lakehouse(spark, args), _chosen(stages.STAGES, args), args.landing, limits, args.holdout_days)
+    chosen, boosting = _chosen(stages.STAGES, args), replace(SHARED_BOOSTING, trees=args.trees, bins=args.bins)
+    stages.run_stages(_lakehouse(spark, args), chosen, args.landing, limits, args.holdout_days, boosting)
 
 
 def refresh_demand(spark: SparkSession, args: Arguments) -> None:
@@ -60,9 +63,9 @@ def refresh_demand(spark: SparkSession, args: Arguments) -> None:
 
 
 def score_demand(spark: SparkSession, args: Arguments) -> None:
-    """Forecast the gold table of daily demand with a saved model, without training."""
+    """Forecast and grade the gold table of daily demand with the stored champion, without training."""
     lakehouse = _lakehouse(spark, args)
-    forecast.score(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), args.model_version)
+    forecast.score(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), args.model_version, args.last_days)
 
 
 def export_dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -172,12 +175,15 @@ def build_parser() -> Parser:
     _add_stage_options(command, stages.STAGES)
     _add_gate_options(command)
     command.add_argument("--holdout-days", type=int, default=HOLDOUT_DAYS, help="last days kept out of training")
+    command.add_argument("--trees", type=int, default=SHARED_BOOSTING.trees, help="boosted trees of the shared model")
+    command.add_argument("--bins", type=int, default=SHARED_BOOSTING.bins, help="bins per feature in which they split")
 
     _add_lakehouse_options(add_command("refresh-demand", refresh_demand))
 
     command = add_command("score", score_demand)
     _add_lakehouse_options(command)
     command.add_argument("--model-version", type=int, help="use this version in place of the champion")
+    command.add_argument("--last-days", type=int, help="score only so many of the last steady days")
 
     command = add_command("dashboard", export_dashboard)
     _add_lakehouse_options(command)

@@ -30,7 +30,6 @@ from basketflow.runtime import spread_over_cores
 DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
 )
-BINS = 32
 _DEPARTMENTS_IN_STEP = 48
 
 Days = Mapping[str, np.ndarray]
@@ -50,7 +49,7 @@ def _padded(arrays: Sequence[np.ndarray]) -> np.ndarray:
 
 def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     matrices = [_features_of(days) for days in departments]
-    cuts = np.array([[cut_points(*np.unique(column, return_counts=True), BINS) for column in x] for x in matrices])
+    cuts = np.array([[cut_points(*np.unique_counts(column), params.bins) for column in x] for x in matrices])
     x = _padded([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)])
     real_row = _padded([np.ones(len(days["y"]), bool) for days in departments])
     row_hashes = _padded([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])
@@ -65,7 +64,7 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
         usable_in_each = np.tile(usable, (count, 1))
         position = np.zeros(sampled.shape, np.uint8)
         for level in range(params.max_depth):
-            totals = histograms(x, usable_in_each, position, sampled, residual, level, BINS)
+            totals = histograms(x, usable_in_each, position, sampled, residual, level, params.bins)
             splits = best_splits(totals, usable_in_each)
             feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits.feature, splits.cut
             position = descend(x, position, splits.feature, splits.cut)

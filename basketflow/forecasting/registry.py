@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.regression import GBTRegressionModel
+
 from basketflow.errors import BasketflowError
 from basketflow.forecasting.shared_model import SharedModel
-from basketflow.forecasting.trees import Boosting, Forest
+from basketflow.forecasting.trees import Boosting
 from basketflow.sources import versions
 from basketflow.sources.files import Location
 
-_FOREST_FILE = "forest.npz"
+_TREES_FOLDER = "trees"
 _CODES_FOLDER = "department_codes"
 
 
@@ -23,17 +25,13 @@ class ModelRegistry:
     def save(self, model: SharedModel, run_id: str, champion: bool) -> int:
         """Store the model as a new version and return its number. The champion mark moves only if asked to."""
         folder = versions.next_folder(self.location)
-        (folder / _FOREST_FILE).write_bytes(model.forest.to_bytes())
+        model.trees.save((folder / _TREES_FOLDER).path)
         model.codes.write.parquet((folder / _CODES_FOLDER).path)
-        version = versions.publish(
-            folder,
-            run_id=run_id,
-            champion=champion,
-            features=model.features,
-            importance=list(model.importance.values()),
-            params=asdict(model.params),
-        )
-        return version.number
+        facts = {"run_id": run_id, "champion": champion, "features": model.features, "params": asdict(model.params)}
+        return versions.publish(folder, **facts).number
+
+    def latest_version(self) -> int | None:
+        return next((version.number for version in versions.history(self.location)), None)
 
     def champion_version(self) -> int | None:
         """The newest version that beat its baseline, if any did."""
@@ -47,8 +45,8 @@ class ModelRegistry:
             name = "champion model" if number is None else f"model version {number}"
             raise BasketflowError(f"There is no {name} in {self.location.path}.")
         return SharedModel(
-            Forest.from_bytes((version.folder / _FOREST_FILE).read_bytes()),
+            GBTRegressionModel.load((version.folder / _TREES_FOLDER).path),
             Boosting(**version.facts["params"]),
-            dict(zip(version.facts["features"], version.facts["importance"], strict=True)),
+            version.facts["features"],
             self.location.spark.read.parquet((version.folder / _CODES_FOLDER).path),
         )

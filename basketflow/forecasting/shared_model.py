@@ -1,64 +1,97 @@
-"""One boosted-tree demand model for all departments, judged on the last days against the weekly baseline."""
+"""One boosted-tree demand model for all departments, judged on the last days against the weekly baseline.
+
+MLlib fits it, one tree after another on all training rows. By its conventions the first tree fits the demand itself
+at full weight, each later tree fits twice the residual at the learning rate, and features are sampled per node.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketflow.errors import ShortHistoryError
 from basketflow.forecasting import BOOSTED_TREES, SEASONAL_NAIVE
 from basketflow.forecasting.baseline import actual_and_baseline
-from basketflow.forecasting.boosting import feature_matrix, fit_forest
-from basketflow.forecasting.trees import Boosting, Forest
+from basketflow.forecasting.trees import Boosting
 from basketflow.functions import measures
 from basketflow.functions.text import safe_key
 from basketflow.operators import anomalies, series, splits
-from basketflow.runtime import materialize, small_frame, union_all
+from basketflow.runtime import allow_checkpoints, materialize, scratch_folder, small_frame, union_all
 
-SHARED_BOOSTING = Boosting(trees=300, max_depth=4, learning_rate=0.05, row_sampling=0.8, feature_sampling=0.8, seed=42)
-NEW_DEPARTMENT_CODE = -1
+SHARED_BOOSTING = Boosting(
+    trees=300, max_depth=4, learning_rate=0.05, row_sampling=0.8, feature_sampling=0.8, seed=42, bins=64
+)
 RUN_LOG_COLUMNS = "kind string, name string, department string, text_value string, metric_value double"
+# A fit is over a thousand short jobs, so tasks are added sparingly until each has the most rows that it should hold.
+_ROWS_OF_ONE_TASK = 10_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+
+def _feature_vector(features: list[str]) -> Column:
+    return array_to_vector(F.array(*features).cast("array<double>"))
+
+
+def fit_trees(rows: DataFrame, features: list[str], params: Boosting) -> GBTRegressionModel:
+    """Boost ``y`` on stored feature rows. They are put in a fixed order, so that the seed alone decides the sampling."""
+    allow_checkpoints(rows.sparkSession)
+    count = rows.count()
+    tasks = max(math.isqrt(count // _ROWS_OF_ONE_TASK), math.ceil(count / _MAX_ROWS_PER_TASK))
+    ordered = rows.repartition(tasks, "department", "ds").sortWithinPartitions("department", "ds")
+    regressor = GBTRegressor(
+        labelCol="y",
+        maxIter=params.trees,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.row_sampling,
+        featureSubsetStrategy=str(float(params.feature_sampling)),
+        maxBins=params.bins,
+        seed=params.seed,
+    )
+    return regressor.fit(ordered.select("y", _feature_vector(features).alias("features")))
 
 
 @dataclass(frozen=True)
 class SharedModel:
-    """A fitted forest with all that it takes to use it again.
-
-    ``importance`` names the features in the forest's order, each with its share of the error reduction. ``codes``
-    holds the ``dept_code`` that each department had in training.
-    """
+    """Fitted trees with all that it takes to use them again. ``codes`` has each department's ``dept_code`` in training."""
 
-    forest: Forest
+    trees: GBTRegressionModel
     params: Boosting
-    importance: dict[str, float]
+    features: list[str]
     codes: DataFrame
 
-    @property
-    def features(self) -> list[str]:
-        return list(self.importance)
-
-    def feature_rows(self, history: DataFrame) -> DataFrame:
-        """The features of another history. Departments keep their codes, even if new names now sort before them."""
-        rows = series.CalendarFeatures.of(history).rows()
-        return rows.join(self.codes, "department", "left").fillna({"dept_code": NEW_DEPARTMENT_CODE})
+    def nodes(self) -> DataFrame:
+        """Every node of every tree, read from the model's saved form."""
+        spark = self.codes.sparkSession
+        path = f"{scratch_folder(spark, 'model')}/trees"
+        self.trees.save(path)
+        return spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+
+    @cached_property
+    def importance(self) -> dict[str, float]:
+        """Each feature's share of the squared error that its splits remove from the rows that their trees learned on.
+
+        MLlib's own importances ignore the trees' weights. Of its gain on twice the residual, a tree of weight ``w``
+        achieves ``w * (1 - w)``.
+        """
+        rate = self.params.learning_rate
+        achieved = F.col("gain") * F.col("rawCount") * F.when(F.col("tree") == 0, 1).otherwise(rate * (1 - rate))
+        removed = dict(self.nodes().where("leftChild >= 0").groupBy("split.featureIndex").agg(F.sum(achieved)).collect())
+        return {name: removed.get(n, 0) / (sum(removed.values()) or 1) for n, name in enumerate(self.features)}
+
+    def with_forecast(self, rows: DataFrame) -> DataFrame:
+        """Add the ``forecast`` to rows that have all features. Demand is never negative, so neither is it."""
+        predicted = self.trees.transform(rows.withColumn("features", _feature_vector(self.features)))
+        return predicted.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``department, ds, actual, baseline, forecast`` for feature rows; the baseline is the demand a week ago."""
-        forest, features = self.forest, self.features
-        kept = ["department", "ds", "actual", "baseline"]
-        inputs = actual_and_baseline(rows, *features)
-
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                forecast = forest.predict(feature_matrix(batch, features))
-                yield batch.select(kept).append_column("forecast", pa.array(forecast))
-
-        return inputs.mapInArrow(predict, StructType(inputs.schema.fields[: len(kept)]).add("forecast", "double"))
+        return actual_and_baseline(self.with_forecast(rows), "forecast")
 
     def ranked_features(self, spark: SparkSession) -> DataFrame:
         """``feature, importance, position``, most important first and ties by name."""
@@ -89,10 +122,24 @@ def train(history: DataFrame, holdout_days: int = series.HOLDOUT_DAYS, params: B
     if not 0 < holdout_days < len(calendar.days):
         raise ShortHistoryError(len(calendar.days), holdout_days)
     features, holdout = materialize(rows), calendar.days.last(holdout_days)
-    forest, gain = fit_forest(features.where(~holdout.includes()), series.SHARED_FEATURES, params)
-    importance = dict(zip(series.SHARED_FEATURES, (gain / (gain.sum() or 1)).tolist(), strict=True))
+    names = list(series.SHARED_FEATURES)
+    trees = fit_trees(features.where(~holdout.includes()), names, params)
     codes = features.select("department", "dept_code").distinct()
-    return Training(SharedModel(forest, params, importance, codes), features, calendar.window, holdout)
+    return Training(SharedModel(trees, params, names, codes), features, calendar.window, holdout)
+
+
+def graded_forecasts(model: SharedModel, champion: str, rows: DataFrame) -> DataFrame:
+    """Forecast and grade the feature rows of any history with the ``champion`` of the run that fitted ``model``.
+
+    A department that was ``known`` to that run keeps its code, even if new names now sort before it. The trees have
+    learned nothing about any other, so it gets the baseline.
+    """
+    coded = rows.join(model.codes, "department", "left").withColumn("known", F.isnotnull("dept_code"))
+    scored = actual_and_baseline(model.with_forecast(coded.fillna({"dept_code": 0})), "known", "forecast")
+    by_trees = F.col("known") & F.lit(champion == BOOSTED_TREES)
+    name = F.when(by_trees, BOOSTED_TREES).otherwise(SEASONAL_NAIVE).alias("model")
+    forecast = F.when(by_trees, F.col("forecast")).otherwise(F.col("baseline")).alias("forecast")
+    return anomalies.graded(scored.select("department", "ds", "actual", "baseline", "known", name, forecast))
 
 
 def pick_champion(evaluation: DataFrame) -> str:
@@ -124,8 +171,10 @@ def run_log_entries(training: Training, metrics: DataFrame, champion: str) -> Da
     """What it takes to compare runs, as rows of the kinds ``param``, ``metric``, ``tag`` and ``importance``."""
     model = training.model
     settings = {**asdict(model.params), "holdout_days": len(training.holdout)}
+    bins = settings.pop("bins")
     facts = [
         *(("param", name, None, str(value), None) for name, value in settings.items()),
+        ("tag", "bins", None, str(bins), None),
         ("tag", "champion", None, champion, None),
         ("tag", "features", None, ",".join(model.features), None),
         *(("importance", name, None, None, share) for name, share in model.importance.items()),

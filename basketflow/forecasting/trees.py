@@ -15,15 +15,15 @@ import numpy as np
 
 # Added to the row count of every leaf, which pulls the values of small leaves towards zero.
 LEAF_PENALTY = 1.0
-# A row's position on a level is kept in one byte.
-MAX_DEPTH = 7
+# A row's position on a level and its bin are kept in one byte each.
+MAX_DEPTH, MAX_BINS = 7, 256
 # Trees times rows that are routed at once; more would no longer fit the processor's cache.
 _STACK_CELLS = 100_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a forest is grown. The two samplings are the shares of rows and features that each tree may use."""
+    """How a forest is grown. The samplings are shares of rows and features; splits lie between a feature's ``bins``."""
 
     trees: int
     max_depth: int
@@ -31,10 +31,13 @@ class Boosting:
     row_sampling: float
     feature_sampling: float
     seed: int
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be between 1 and {MAX_DEPTH}, not {self.max_depth}")
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"bins must be between 2 and {MAX_BINS}, not {self.bins}")
 
     @property
     def leaves(self) -> int:
@@ -130,11 +133,10 @@ def _explained(residual_sum: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 class Splits(NamedTuple):
-    """Per tree and node of one level: where it splits, the error that this saves, and its two children's values."""
+    """Per tree and node of one level: where it splits, and its two children's values."""
 
     feature: np.ndarray
     cut: np.ndarray
-    gain: np.ndarray
     child_values: np.ndarray
 
 
@@ -152,7 +154,7 @@ def best_splits(totals: np.ndarray, usable: np.ndarray) -> Splits:
     cut, slot = np.divmod(np.where(gain > 0, score.argmax(axis=0), len(score) - 1), slots)
     tree, node = np.ogrid[:trees, :nodes]
     sums, rows = np.stack([side[:, cut, slot, tree, node] for side in (left, right)], axis=-1).reshape(2, trees, -1)
-    return Splits(usable[tree, slot], cut.astype(np.uint8), gain, sums / (rows + LEAF_PENALTY))
+    return Splits(usable[tree, slot], cut.astype(np.uint8), sums / (rows + LEAF_PENALTY))
 
 
 @dataclass(frozen=True, eq=False)

@@ -120,6 +120,16 @@ def steady_window(demand: DataFrame, value: str = "items", every_day: bool = Tru
     return date_range(demand_profile(demand, value, every_day).where("in_window"))
 
 
+def calendar_features(day: Column) -> dict[str, Column]:
+    """The features that are known of a day in advance. Monday is weekday 0."""
+    return {
+        "day_of_week": F.weekday(day),
+        "is_weekend": (F.weekday(day) >= 5).cast("int"),
+        "month": F.month(day),
+        "day_of_month": F.dayofmonth(day),
+    }
+
+
 def with_features(series: DataFrame, key: str = "department") -> DataFrame:
     """Add ``FEATURES``, and drop each key's first rows, which cannot look back far enough.
 
@@ -138,10 +148,7 @@ def with_features(series: DataFrame, key: str = "department") -> DataFrame:
         F.avg("y").over(past_week).alias("rolling_mean_7"),
         F.stddev_samp("y").over(past_week).alias("rolling_std_7"),
         F.avg("y").over(past_fortnight).alias("rolling_mean_14"),
-        F.weekday("ds").alias("day_of_week"),
-        (F.weekday("ds") >= 5).cast("int").alias("is_weekend"),
-        F.month("ds").alias("month"),
-        F.dayofmonth("ds").alias("day_of_month"),
+        *(feature.alias(name) for name, feature in calendar_features(F.col("ds")).items()),
     ).where("lag_14 IS NOT NULL")
 
 

@@ -6,6 +6,8 @@ import logging
 from collections.abc import Iterable
 
 from basketflow.errors import BasketflowError
+from basketflow.forecasting.shared_model import SHARED_BOOSTING
+from basketflow.forecasting.trees import Boosting
 from basketflow.operators.checks import GateLimits
 from basketflow.operators.series import HOLDOUT_DAYS
 from basketflow.plans.lakehouse import bronze, forecast, gate, gold, silver
@@ -22,6 +24,7 @@ def run_stages(
     landing_path: str | None = None,
     limits: GateLimits = GateLimits(),
     holdout_days: int = HOLDOUT_DAYS,
+    boosting: Boosting = SHARED_BOOSTING,
 ) -> None:
     """Run the named stages one after another. The first that fails stops the run with its error."""
     for stage in stages:
@@ -38,6 +41,6 @@ def run_stages(
             case "gold":
                 gold.run(lakehouse)
             case "forecast":
-                forecast.run(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), holdout_days)
+                forecast.run(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), holdout_days, boosting)
             case _:
                 raise ValueError(f"Unknown stage {stage!r}; the stages are {STAGES}")

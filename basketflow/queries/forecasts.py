@@ -112,6 +112,14 @@ def forecast_and_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run(Lakehouse.scratch(spark), _history(spark, data_dir))
 
 
+def stored_champion_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the history before its last three steady weeks, then grade those weeks with the stored champion."""
+    lakehouse, history = Lakehouse.scratch(spark), _history(spark, data_dir)
+    first_new_day, _ = series.CalendarFeatures.of(history).days.last(series.HOLDOUT_DAYS).ends()
+    forecast.run(lakehouse, history.where(F.col("ds") < first_new_day))
+    return forecast.score(lakehouse, history, last_days=series.HOLDOUT_DAYS)
+
+
 def department_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's test days, forecast by boosted trees fitted to that department alone."""
     split = _department_split(spark, data_dir)

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,18 +24,26 @@ MAX_CONCURRENT_JOBS = 16
 T = TypeVar("T")
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="basketflow-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
-    if context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-"))
-    elif not (warehouse := spark.conf.get("spark.sql.warehouse.dir")).startswith("file:"):
-        context.setCheckpointDir(f"{warehouse}/_checkpoints")
-    else:
-        raise BasketflowError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return context.getCheckpointDir()
+    if context.master.partition("[")[0] == "local":
+        return _local_folder()
+    if not (warehouse := spark.conf.get("spark.sql.warehouse.dir")).startswith("file:"):
+        return f"{warehouse}/_checkpoints"
+    raise BasketflowError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+
+
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Give the context a checkpoint folder if it has none. MLlib needs one to cut the lineage of a long fit."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

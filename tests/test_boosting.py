@@ -1,21 +1,19 @@
-"""Boosted trees, against exhaustive search, plain sequential boosting and Spark's own implementation."""
+"""Boosted trees, against exhaustive search and plain sequential boosting."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
-from basketflow.forecasting.blocks import as_blocks, sum_over_blocks
-from basketflow.forecasting.boosting import fit_forest
 from basketflow.forecasting.department_trees import fit_forests, forest_forecasts
-from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, Forest, route
-from basketflow.functions.measures import rmse
+from basketflow.forecasting.shared_model import SharedModel, fit_trees
+from basketflow.forecasting.trees import LEAF_PENALTY, Boosting
 from basketflow.operators import series
 from basketflow.runtime import small_frame
 from tests.support import shop
 from tests.support.answers import as_pandas
+from tests.support.trees import replay
 
 FEATURES = ["a", "b", "noise", "constant"]
 UNSAMPLED = Boosting(trees=3, max_depth=2, learning_rate=0.5, row_sampling=1, feature_sampling=1, seed=1)
@@ -29,7 +27,12 @@ def examples(rows, seed, values=12):
 
 def as_frame(spark, x, y):
     columns = ", ".join(f"{name} double" for name in ("id", *FEATURES, "y"))
-    return small_frame(spark, np.vstack([np.arange(len(y)), x, y]).T.tolist(), columns)
+    rows = small_frame(spark, np.vstack([np.arange(len(y)), x, y]).T.tolist(), columns)
+    return rows.withColumns({"department": F.lit("a"), "ds": F.date_from_unix_date(F.col("id").cast("int"))})
+
+
+def fitted(rows, params):
+    return SharedModel(fit_trees(rows, FEATURES, params), params, FEATURES, codes=rows.select("department"))
 
 
 def grown_by_hand(x, residual, depth):
@@ -55,68 +58,26 @@ def boosted_by_hand(x, y, params):
     return fitted
 
 
-@pytest.mark.parametrize("max_collected", [1, 64])
-def test_sums_over_blocks_count_every_row_once(spark, max_collected):
-    with_empty_partitions = spark.range(0, 100, numPartitions=10).where("id < 65")
-    blocks = as_blocks(with_empty_partitions, lambda batch: [batch["id"].to_numpy()])
-
-    sums = sum_over_blocks(blocks, lambda block: [np.bincount(block[0] % 2), block[0].sum()], max_collected)
-
-    assert [total.tolist() for total in sums] == [[33, 32], sum(range(65))]
-
-
-def test_a_distributed_tree_finds_the_best_splits(spark):
-    x, y = examples(300, seed=1)
-    params = replace(UNSAMPLED, trees=1, max_depth=3)
-
-    forest, _ = fit_forest(as_frame(spark, x, y), FEATURES, params, keys=["id"])
-
-    assert forest.predict(x) == pytest.approx(boosted_by_hand(x, y, params), abs=1e-3)
-
-
-def test_without_overlap_it_is_textbook_boosting(spark):
+def test_importance_is_the_error_that_each_features_splits_remove(spark):
     x, y = examples(300, seed=2)
-    params = replace(UNSAMPLED, trees=7)
 
-    forest, _ = fit_forest(as_frame(spark, x, y), FEATURES, params, keys=["id"], overlap=False)
+    model = fitted(as_frame(spark, x, y), replace(UNSAMPLED, trees=6, learning_rate=0.2))
 
-    assert forest.predict(x) == pytest.approx(boosted_by_hand(x, y, params), abs=1e-3)
+    forecasts, removed = replay(model, x, y)
+    assert removed.sum() == pytest.approx(np.sum((y - y.mean()) ** 2) - np.sum((y - forecasts) ** 2))
+    assert list(model.importance.values()) == pytest.approx(removed / removed.sum())
+    ranking = as_pandas(model.ranked_features(spark), "position")
+    assert list(ranking.feature) == [name for _, name in sorted(zip(-removed, FEATURES, strict=True))]
 
 
-def test_overlapping_trees_get_the_leaf_values_of_boosting_one_by_one(spark):
-    x, y = examples(300, seed=2)
-    params = replace(UNSAMPLED, trees=7, learning_rate=0.15)
-
-    forest, _ = fit_forest(as_frame(spark, x, y), FEATURES, params, keys=["id"])
-
-    residual = y - y.mean()
-    for values, leaf in zip(forest.value, route(x[None], forest.feature, forest.threshold, 2), strict=True):
-        expected = params.learning_rate * np.bincount(leaf, residual, 4) / (np.bincount(leaf, None, 4) + LEAF_PENALTY)
-        assert values == pytest.approx(expected, abs=1e-3)
-        residual -= expected[leaf]
-
-
-def test_the_model_does_not_depend_on_row_order_and_survives_storage(spark):
+def test_the_shared_model_does_not_depend_on_row_order(spark):
     x, y = examples(300, seed=3)
-    rows, params = as_frame(spark, x, y.round()), replace(UNSAMPLED, row_sampling=0.7, feature_sampling=0.7)
-
-    forest, _ = fit_forest(rows, FEATURES, params, keys=["id"])
-    shuffled, _ = fit_forest(rows.repartition(3, "noise"), FEATURES, params, keys=["id"])
-
-    assert np.array_equal(Forest.from_bytes(forest.to_bytes()).predict(x), shuffled.predict(x))
-
-
-def test_held_out_error_is_on_a_par_with_mllib(spark):
-    params = Boosting(trees=120, max_depth=3, learning_rate=0.1, row_sampling=0.8, feature_sampling=0.8, seed=42)
-    train, (x, y) = as_frame(spark, *examples(3000, seed=4, values=40)), examples(1000, seed=5, values=40)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    mllib = GBTRegressor(labelCol="y", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=64).fit(vectors.transform(train))
-    mllib_error = mllib.transform(vectors.transform(as_frame(spark, x, y))).agg(rmse("prediction", "y")).first()[0]
+    rows, params = as_frame(spark, x, y), replace(UNSAMPLED, row_sampling=0.7, feature_sampling=0.7)
 
-    forest, gain = fit_forest(train, FEATURES, params, keys=["id"])
+    models = [fitted(rows, params), fitted(rows.repartition(3, "noise"), params)]
 
-    assert np.sqrt(np.mean((forest.predict(x) - y) ** 2)) < 1.1 * mllib_error
-    assert gain[0] > gain[1] > gain[2] >= gain[3] == 0
+    first, second = (list(as_pandas(model.with_forecast(rows), "id").forecast) for model in models)
+    assert first == second == pytest.approx(replay(models[0], x, y)[0])
 
 
 def test_each_departments_forest_is_plain_boosting_on_its_own_rows(spark):

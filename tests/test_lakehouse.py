@@ -37,7 +37,7 @@ def two_runs(spark, tmp_path_factory):
     outcomes = []
     for options in (
         ["--run-id", "strict", "--landing", landing],
-        ["--run-id", "again", "--from-stage", "gate", "--min-orders", "1", "--holdout-days", "14"],
+        ["--run-id", "again", "--from-stage", "gate", "--min-orders", "1", "--holdout-days", "14", "--trees", "5"],
     ):
         status = shop.run_command(lakehouse, "lakehouse", *options)
         outcomes.append((status, list(dashboard.pages(lakehouse.gold)), lakehouse.silver.facts("order_lines")))

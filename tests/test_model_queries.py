@@ -2,6 +2,7 @@
 
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -9,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from basketflow.forecasting import shared_model
 from basketflow.operators.series import SHARED_FEATURES
 from basketflow.queries import forecasts, forecasts_sql, lakehouse, lakehouse_sql, warehouse, warehouse_sql
 from basketflow.queries.shared_sql import ERRORS, GRADE
 from basketflow.runtime import concurrently
+from basketflow.sources.inputs import DEMAND_HISTORY, ParquetFolder
 from tests.support.answers import assert_same_rows, duckdb_answer
 from tests.support.odd_tables import write_odd_tables
 
@@ -24,6 +27,7 @@ QUERIES = [
     forecasts.saved_model_scoring,
     forecasts.recursive_demand_forecast,
     forecasts.forecast_and_anomalies,
+    forecasts.stored_champion_new_days,
     forecasts.department_boosted_forecast,
     forecasts.trend_weekly_forecast,
     forecasts.model_tournament,
@@ -56,13 +60,24 @@ def tables(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def ask(spark, tables, tmp_path_factory):
-    """Runs SQL over the results of ``QUERIES`` on the odd tables, each under the name of its query."""
+    """Runs SQL over the results of ``QUERIES`` on the odd tables, each under the name of its query.
+
+    The queries that train the shared model on the whole history share one fit of it.
+    """
     folder = tmp_path_factory.mktemp("results")
 
     def store(query):
         pq.write_table(query(spark, tables).toArrow(), folder / f"{query.__name__}.parquet")
 
-    concurrently(spark, (partial(store, query) for query in QUERIES))
+    whole, train = ParquetFolder(spark, tables).read(DEMAND_HISTORY), shared_model.train
+
+    def train_once(history, *settings):
+        return fit.result() if history.sameSemantics(whole) else train(history, *settings)
+
+    with ThreadPoolExecutor(1) as pool, pytest.MonkeyPatch.context() as patch:
+        fit = pool.submit(train, whole)
+        patch.setattr(shared_model, "train", train_once)
+        concurrently(spark, (partial(store, query) for query in QUERIES))
     return partial(duckdb_answer, folder)
 
 
@@ -86,6 +101,21 @@ def test_the_saved_model_scores_every_row_as_a_fresh_fit_does(ask, tables):
     assert_same_rows(ask(held_out), ask("FROM global_boosted_forecast"))
 
 
+def test_the_stored_champion_grades_exactly_the_new_days(ask, tables):
+    new_days = f"""
+        SELECT * EXCLUDE (split, first_day), first_day < min(ds) OVER () AS known
+        FROM ({forecasts_sql.SHARED_MODEL_ROWS})
+        JOIN (SELECT department, min(ds) AS first_day FROM demand_history GROUP BY ALL) USING (department)
+        WHERE split = 'test'"""
+    regraded = f"SELECT {GRADE} FROM (SELECT actual, forecast FROM stored_champion_new_days)"
+
+    inputs = ask("SELECT department, ds, actual, baseline, known FROM stored_champion_new_days")
+
+    assert_same_rows(inputs, duckdb_answer(tables, new_days))
+    assert_same_rows(ask("SELECT deviation_pct, severity FROM stored_champion_new_days"), ask(regraded))
+    assert not ask("FROM stored_champion_new_days WHERE forecast < 0 OR model = 'seasonal_naive' AND forecast <> baseline")
+
+
 def test_the_first_day_ahead_is_the_ordinary_forecast(ask):
     ordinary = "SELECT department, ds, boosted_trees AS forecast FROM global_boosted_forecast"
 

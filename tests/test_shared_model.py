@@ -18,6 +18,7 @@ from basketflow.sources.files import Location
 from basketflow.sources.inputs import DEMAND_HISTORY, ParquetFolder
 from tests.support import shop
 from tests.support.answers import as_pandas, assert_same_rows, duckdb_answer
+from tests.support.trees import replay
 
 DAY = ("department", "ds")
 
@@ -60,6 +61,16 @@ def test_past_demand_is_what_the_model_relies_on(spark, run):
     assert ranking[ranking.feature.isin(DEMAND_FEATURES)].importance.sum() > 0.5
 
 
+def test_replaying_all_300_trees_gives_the_reported_importance(run):
+    model, rows = run.training.model, as_pandas(run.training.features.where(~run.training.holdout.includes()), *DAY)
+
+    _, removed = replay(model, rows[model.features].to_numpy(float).T, rows.y.to_numpy())
+
+    assert model.trees.getNumTrees == 300
+    # The model measures each tree on its own sample of the rows, and the replay on all of them.
+    assert list(model.importance.values()) == pytest.approx(removed / removed.sum(), abs=0.02)
+
+
 def test_metrics_and_run_log_describe_the_run(run, medium_data):
     rows = as_pandas(run.evaluation, *DAY)
 
@@ -97,7 +108,7 @@ def test_a_saved_model_forecasts_the_same_and_only_a_winner_becomes_champion(spa
         registry.load(3)
 
 
-def test_a_new_department_is_scored_and_changes_no_other_forecast(spark, run, history):
+def test_a_new_department_gets_the_baseline_and_changes_no_other_forecast(spark, run, history):
     lakehouse = Lakehouse.scratch(spark)
     replace(run, lakehouse=lakehouse).save_model()
     lakehouse.gold.replace(gold.DAILY_DEMAND, history.unionByName(shop.history(spark, {" sorts first": [0]})))
@@ -106,10 +117,21 @@ def test_a_new_department_is_scored_and_changes_no_other_forecast(spark, run, hi
 
     scored = as_pandas(lakehouse.gold.read(forecast.SCORES.name).where(run.training.holdout.includes()), *DAY)
     is_new = scored.department == " sorts first"
-    assert scored.forecast[is_new].count() == 21
+    assert list(scored.forecast[is_new]) == list(scored.baseline[is_new]) == [0] * 21
+    assert list(scored.known) == list(scored.model == "boosted_trees") == list(~is_new)
     assert list(scored.forecast[~is_new]) == list(as_pandas(run.evaluation, *DAY).boosted_trees)
 
 
+def test_the_baseline_scores_new_days_if_it_won_the_latest_run(spark, run, history):
+    lakehouse = Lakehouse.scratch(spark)
+    replace(run, lakehouse=lakehouse, champion="seasonal_naive").save_model()
+
+    scored = as_pandas(forecast.score(lakehouse, history, last_days=2), *DAY)
+
+    assert scored.ds.nunique() == 2 and scored.known.all() and set(scored.model) == {"seasonal_naive"}
+    assert list(scored.forecast) == list(scored.baseline)
+
+
 def test_forecasts_further_ahead_see_no_held_out_demand(run, history):
     tripled = F.when(run.training.holdout.includes(), 3 * F.col("items")).otherwise(F.col("items"))
 
