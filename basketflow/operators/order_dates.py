@@ -22,8 +22,8 @@ START_WINDOW_DAYS = 90
 START_SEED = 42
 
 _SEQUENCE = ("order_number", "order_id")
-# Gaps are added as whole numbers of this fraction of a day, so a sum does not depend on how it was split up.
-_TICKS_PER_DAY = 1e9
+# One digit short of the widest decimal, so that two sums add up without losing a decimal place.
+_DAYS = "decimal(37, 18)"
 
 
 def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None) -> DataFrame:
@@ -40,14 +40,15 @@ def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None)
 
     customer_hash = F.xxhash64(F.col("user_id").cast("bigint"), F.lit(START_SEED))
     start = F.date_add(F.lit(CALENDAR_START), F.pmod(customer_hash, START_WINDOW_DAYS).cast("int"))
-    approx_date = F.date_add(start, F.floor(F.col("_elapsed") / _TICKS_PER_DAY).try_cast("int"))
+    approx_date = F.date_add(start, F.floor("_elapsed").try_cast("int"))
     shift = F.zeroifnull(F.pmod(F.col("_first.order_dow") - dow_of(start), 7))
     dates = {"approx_date": approx_date, "est_order_date": F.date_add(approx_date, shift)}
     return walked.withColumns(dates).drop("_elapsed", "_first")
 
 
 def _time_passed() -> Column:
-    return F.sum(F.rint(F.zeroifnull("days_since_prior") * _TICKS_PER_DAY))
+    """Gaps are added as decimals, so a sum does not depend on how it was split up."""
+    return F.sum(F.zeroifnull("days_since_prior").try_cast(_DAYS)).try_cast(_DAYS)
 
 
 def _first_order() -> Column:

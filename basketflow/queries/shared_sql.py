@@ -55,7 +55,7 @@ first_weekdays AS (
 ),
 dated_orders AS (
     SELECT undated_orders.*,
-           start_day + floor(sum(coalesce(days_since_prior, 0)::DECIMAL(30, 9))
+           start_day + floor(sum(coalesce(days_since_prior, 0)::VARCHAR::DECIMAL(38, 18))
                              OVER (PARTITION BY user_id ORDER BY order_number, order_id))::INT AS approx_date,
            approx_date + coalesce((first_dow - dayofweek(start_day) + 7) % 7, 0)::INT AS est_order_date
     FROM undated_orders JOIN start_days USING (user_id) LEFT JOIN first_weekdays USING (user_id)

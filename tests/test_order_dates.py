@@ -67,6 +67,15 @@ def test_tenths_of_a_day_add_up_exactly(spark, split_customers):
     assert dict(dated.select("order_id", "approx_date").collect()) == expected
 
 
+@pytest.mark.parametrize("split_customers", [False, True])
+def test_a_gap_just_short_of_a_week_is_not_rounded_up(spark, split_customers):
+    orders = [(1, 1, "prior", 1, 0, 9, 6.9999999999), (2, 1, "prior", 2, 0, 9, 0.0000000001)]
+
+    dated = with_estimated_dates(shop.table(spark, "fact_orders", orders), split_customers)
+
+    assert [(row.approx_date - start_day(1)).days for row in dated.orderBy("order_id").collect()] == [6, 7]
+
+
 def test_a_capped_gap_breaks_the_chain_of_weekdays(spark):
     orders = [(1, 1, "prior", 1, 2, 9, None), (2, 1, "prior", 2, 5, 9, 3), (3, 1, "prior", 3, 5, 9, 30)]
     without_weekday = (4, 2, "prior", 1, None, 9, None)
