@@ -6,6 +6,11 @@ department and day are copies of each other.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from basketflow.functions.text import business_report, fill
 EVALUATION_COLUMNS = ["department", "ds", "actual", "forecast", "model"]
 TOTAL_LABEL = "ALL"
 
+Reporter = Callable[[dict[str, Any]], str | None]
+
 
 def graded(rows: DataFrame) -> DataFrame:
     """Add ``deviation_pct`` and ``severity`` to rows with ``actual`` and ``forecast``."""
@@ -152,6 +159,24 @@ def incident_reports(scanned: DataFrame) -> DataFrame:
     )
 
 
+def reworded(incidents: DataFrame, reporter: Reporter) -> DataFrame:
+    """``department, report`` as ``reporter`` words each row of :func:`incident_reports`; null where it fails."""
+
+    def attempt(incident: dict[str, Any]) -> pa.Scalar | None:
+        try:
+            return pa.scalar(reporter(incident), pa.string())
+        except Exception:
+            logging.getLogger(__name__).exception("The report for %s failed", incident["department"])
+            return None
+
+    def reword(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reports = pa.array(list(map(attempt, batch.to_pylist())), pa.string())
+            yield pa.record_batch({"department": batch["department"], "report": reports})
+
+    return incidents.mapInArrow(reword, "department string, report string")
+
+
 def alerts(status: DataFrame, reports: DataFrame | None = None) -> DataFrame:
     """One alert per department whose latest ``status`` is HIGH.
 

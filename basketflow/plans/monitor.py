@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +21,14 @@ EVALUATION = Table("department_forecast_evaluation", "Actual demand and the cham
 ANOMALY_SCAN = Table("anomaly_scan", "Every comparable department-day with its deviation and severity.")
 LATEST_STATUS = Table("latest_status", "Each department's most recent deviation and severity.")
 ALERTS = Table("alerts", "One message for each department whose latest day is HIGH.")
+HIGH_DEPARTMENTS = Table("high_departments", "Every department whose latest day is HIGH, with its deviation.")
 SNAPSHOT_META = "snapshot_meta"
 
-# The log names this many of the worst departments; the tables hold them all.
-LOGGED_DEPARTMENTS = 20
 
-Reporter = Callable[[DataFrame], DataFrame]
-
-
-def report_high_departments(status: DataFrame) -> None:
-    """Log the departments that are furthest off, from one graded row per department."""
-    worst = status.where(is_high()).orderBy(F.desc("deviation_pct"), "department").take(LOGGED_DEPARTMENTS)
-    listing = "; ".join(f"{row.department} ({row.deviation_pct:.1f}%)" for row in worst)
-    log.info("Worst departments at HIGH on their latest day: %s", listing or "none")
+def report_high_departments(store: TableStore, status: DataFrame) -> None:
+    """Store all departments at HIGH, from one graded row per department, and log how many they are and where."""
+    high = store.replace(HIGH_DEPARTMENTS, status.where(is_high()))
+    log.info("%d departments are at HIGH on their latest day; see the table %s", high.count(), HIGH_DEPARTMENTS.name)
 
 
 def run_scan(store: TableStore, evaluation: DataFrame) -> DataFrame:
@@ -48,7 +40,7 @@ def run_scan(store: TableStore, evaluation: DataFrame) -> DataFrame:
         return stored
 
     def publish_status() -> None:
-        report_high_departments(store.replace(LATEST_STATUS, anomalies.latest_status(evaluation)))
+        report_high_departments(store, store.replace(LATEST_STATUS, anomalies.latest_status(evaluation)))
 
     scanned, _ = concurrently(store.spark, [publish_scan, publish_status])
     return scanned
@@ -79,21 +71,18 @@ def run_monitor(
     source: TableSource,
     store: TableStore,
     table: str = EVALUATION.name,
-    reporter: Reporter = anomalies.incident_reports,
+    reporter: anomalies.Reporter | None = None,
 ) -> DataFrame:
     """Check the input, scan it again, and replace and return the alerts.
 
-    ``reporter`` turns the scan into ``department, report`` rows. A report must never cost an alert: a department
-    without one gets a plain alert, and if the reporter fails altogether, all of them do.
+    ``reporter`` words a department's report in place of the standard text. If it fails for one department, that one
+    gets a plain alert and the others keep their reports.
     """
     state = preflight(source, table).first()
     if not state.ready:
         raise EmptyTableError(table)
     log.info("%s has %d rows of %d departments up to %s", table, state.row_count, state.departments, state.latest_day)
-    scanned = run_scan(store, source.read(table))
-    status = store.read(LATEST_STATUS.name)
-    try:
-        return store.replace(ALERTS, anomalies.alerts(status, reporter(scanned)))
-    except (PySparkException, Py4JJavaError):
-        log.exception("The reports failed; raising plain alerts instead")
-        return store.replace(ALERTS, anomalies.alerts(status))
+    reports = anomalies.incident_reports(run_scan(store, source.read(table)))
+    if reporter:
+        reports = anomalies.reworded(reports, reporter)
+    return store.replace(ALERTS, anomalies.alerts(store.read(LATEST_STATUS.name), reports))

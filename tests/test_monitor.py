@@ -43,18 +43,26 @@ def test_a_department_is_judged_once_by_its_own_last_comparable_day(spark, sourc
     assert rows_of(alerts.drop("message")) == Counter([("tea", day(1), 150, 100, 50), ("ALL", day(0), 2.5, 0, 100)])
 
 
-def test_a_department_without_a_report_gets_a_plain_alert(source):
-    alerts = messages(source, lambda scan: anomalies.incident_reports(scan).where("department <> 'tea'"))
+def test_a_failing_report_gives_a_plain_alert_and_leaves_the_others_intact(source):
+    def failing_for_tea(incident):
+        if incident["department"] == "tea":
+            raise ConnectionError("no report today")
+        return incident["report"]
+
+    alerts = messages(source, failing_for_tea)
 
     assert alerts["tea"] == "Demand alert: tea is at HIGH severity on 2024-01-02, 50.0% off its forecast."
     assert "RECOMMENDATION" in alerts["ALL"]
 
 
-def test_a_failing_reporter_costs_no_alert(source):
-    def failing(scan):
-        return scan.withColumn("report", F.raise_error("no report today").cast("string"))
+def test_every_department_at_high_is_reported(spark, caplog):
+    store, names = TableStore.scratch(spark), {f"d{number}" for number in range(25)}
+
+    with caplog.at_level("INFO", "basketflow"):
+        monitor.run_scan(store, shop.evaluation(spark, [("calm", 0, 9, 9), *((name, 0, 20, 10) for name in names)]))
 
-    assert set(messages(source, failing)) == {"tea", "ALL"}
+    assert {row.department for row in store.read(monitor.HIGH_DEPARTMENTS.name).collect()} == names
+    assert "25 departments are at HIGH" in caplog.text
 
 
 def test_the_monitor_stops_in_one_line_and_writes_nothing_without_input(spark, tmp_path, capsys):
