@@ -25,11 +25,12 @@ from basketflow.forecasting.trees import (
     to_bins,
 )
 from basketflow.operators.series import FEATURES
-from basketflow.runtime import spread_over_cores
+from basketflow.runtime import spread_out
 
 DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
 )
+DEPARTMENTS_PER_TASK = 480
 _DEPARTMENTS_IN_STEP = 48
 
 Days = Mapping[str, np.ndarray]
@@ -76,7 +77,9 @@ def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     ]
 
 
-def fit_forests(train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING) -> DataFrame:
+def fit_forests(
+    train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING, departments_per_task: int = DEPARTMENTS_PER_TASK
+) -> DataFrame:
     """One row per department of the feature rows ``train``, with its fitted ``forest`` as bytes."""
     columns = ("y", "row_hash", *FEATURES)
 
@@ -88,7 +91,7 @@ def fit_forests(train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING) -> Dat
                 yield pa.record_batch({"department": group["department"], "forest": forests})
 
     matrices = as_matrices(train.withColumn("row_hash", F.hash("ds")), columns)
-    return spread_over_cores(matrices).mapInArrow(fit, "department string, forest binary")
+    return spread_out(matrices, departments_per_task).mapInArrow(fit, "department string, forest binary")
 
 
 def forest_forecasts(rows: DataFrame, forests: DataFrame) -> DataFrame:

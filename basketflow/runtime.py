@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -80,9 +81,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """One even partition per core, for work that is heavy per byte: Spark would merge its partitions by their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread_out(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Store, count and deal out rows whose work is heavy per byte: Spark would merge their partitions by size.
+
+    There are as many partitions as ``rows_per_task`` calls for, or more if cores would otherwise be idle.
+    """
+    stored = materialize(rows)
+    count, cores = stored.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(1, min(cores, count), math.ceil(count / rows_per_task)))
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

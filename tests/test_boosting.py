@@ -12,7 +12,7 @@ from basketflow.forecasting.trees import LEAF_PENALTY, Boosting
 from basketflow.operators import series
 from basketflow.runtime import small_frame
 from tests.support import shop
-from tests.support.answers import as_pandas
+from tests.support.answers import as_pandas, assert_same_rows
 from tests.support.trees import replay
 
 FEATURES = ["a", "b", "noise", "constant"]
@@ -100,3 +100,14 @@ def test_other_departments_do_not_change_a_forest(spark):
     among_others, alone = (forest_forecasts(one, fit_forests(rows, params)) for rows in (features, one))
 
     assert as_pandas(among_others, "ds").equals(as_pandas(alone, "ds"))
+
+
+def test_tasks_grow_with_the_departments_and_change_no_forecast(spark):
+    cores = spark.sparkContext.defaultParallelism
+    demand = {f"d{number}": shop.weekly_demand(30, 50, number) for number in range(4 * cores)}
+    features = series.with_features(series.daily_series(shop.history(spark, demand)))
+
+    few, many = (fit_forests(features, UNSAMPLED, departments_per_task) for departments_per_task in (100, 2))
+
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (cores, 2 * cores)
+    assert_same_rows(forest_forecasts(features, few), forest_forecasts(features, many))
