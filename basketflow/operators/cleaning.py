@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketflow.operators.duplicates import reject_duplicates, reject_hot_duplicates
 from basketflow.operators.entities import AISLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, Entity, first_broken
 from basketflow.operators.order_dates import with_estimated_dates
-from basketflow.operators.skew import has_hot_key
+from basketflow.operators.skew import has_hot_key, have_hot_keys
 from basketflow.runtime import concurrently, union_all
 from basketflow.sources.inputs import RawTables
 
@@ -41,14 +41,14 @@ def _one_per_key(entity: Entity, typed_rows: DataFrame) -> DataFrame:
     return reject_hot_duplicates(typed_rows, entity.keys, entity.precedence, entity.duplicate_reason)
 
 
-def _judge_by_order(entity: Entity, raw_rows: DataFrame) -> DataFrame:
+def _judge_by_order(entity: Entity, raw_rows: DataFrame, hot_order: bool | None = None) -> DataFrame:
     """Type and de-duplicate one of the two large entities.
 
     Unless one order is hot, this takes a single shuffle, which carries only the raw text and also serves a later
     join on ``_ORDER_KEY``. Rows without a readable id stay spread as they came.
     """
     order_id = entity.parsed("order_id")
-    if has_hot_key(raw_rows, order_id):
+    if has_hot_key(raw_rows, order_id) if hot_order is None else hot_order:
         # Each rejected row gets a key of its own. The rows are fully sorted here, so a retry numbers them alike.
         key = F.when(F.isnull("reason"), F.col("order_id")).otherwise(F.monotonically_increasing_id())
         return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, key)
@@ -68,9 +68,9 @@ def judge_products(raw_rows: DataFrame, departments: DataFrame, aisles: DataFram
     return _one_per_key(PRODUCTS, _also_reject(named, LOOKUP_RULES))
 
 
-def judge_orders(raw_rows: DataFrame) -> DataFrame:
+def judge_orders(raw_rows: DataFrame, hot_order: bool | None = None) -> DataFrame:
     """Orders need readable values within their ranges before they may compete for their id."""
-    return _judge_by_order(ORDERS, raw_rows)
+    return _judge_by_order(ORDERS, raw_rows, hot_order)
 
 
 def judge_lines_alone(raw_rows: DataFrame) -> DataFrame:
@@ -147,9 +147,13 @@ class SilverView:
     def judged_products(self) -> DataFrame:
         return judge_products(self.raw.products, self.departments, self.aisles)
 
+    @cached_property
+    def _hot_order_and_customer(self) -> list[bool]:
+        return have_hot_keys(self.raw.orders, ORDERS.parsed("order_id"), ORDERS.parsed("user_id"))
+
     @cached_property
     def judged_orders(self) -> DataFrame:
-        return judge_orders(self.raw.orders)
+        return judge_orders(self.raw.orders, hot_order=self._hot_order_and_customer[0])
 
     @cached_property
     def judged_order_lines(self) -> DataFrame:
@@ -172,8 +176,7 @@ class SilverView:
 
     @cached_property
     def orders(self) -> DataFrame:
-        # Customers are measured on the raw rows, which spares that probe the de-duplication.
-        hot_customer = has_hot_key(self.raw.orders, ORDERS.parsed("user_id"))
+        _, hot_customer = self._hot_order_and_customer
         return with_estimated_dates(accepted(self.judged_orders, ORDERS.columns), hot_customer).drop("approx_date")
 
     @cached_property

@@ -1,7 +1,7 @@
 """The business tables of the gold layer, computed from silver orders and order lines.
 
-Only two summaries of the lines are costly: :func:`department_daily_demand` and :func:`product_sales`. The tables
-that can be derived from those take them as arguments, so that a job computes each once.
+Most tables follow from three summaries of the lines: :func:`department_daily_demand`, :func:`product_sales` and
+:func:`department_rhythm`. They take those as arguments, so that a job reads the lines once for each.
 """
 
 from __future__ import annotations
@@ -43,11 +43,17 @@ def product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def _order_intervals(lines: DataFrame) -> DataFrame:
-    gaps = _with_gold_names(lines).where("days_since_prior IS NOT NULL")
+def department_rhythm(lines: DataFrame) -> DataFrame:
+    """Items per department and the weekday, hour and gap of their order."""
+    slots = _with_gold_names(lines).groupBy("department", "order_dow", "order_hour", "days_since_prior")
+    return slots.agg(F.count("*").alias("items"))
+
+
+def _order_intervals(rhythm: DataFrame) -> DataFrame:
+    gaps = rhythm.where("days_since_prior IS NOT NULL")
     mean = F.sum(F.col("count") * F.col("days_since_prior")) / F.sum("count")
     return aggregate_with_median(
-        gaps.groupBy("department", "days_since_prior").count(),
+        gaps.groupBy("department", "days_since_prior").agg(F.sum("items").alias("count")),
         "department",
         "days_since_prior",
         "count",
@@ -56,7 +62,7 @@ def _order_intervals(lines: DataFrame) -> DataFrame:
     )
 
 
-def department_kpis(lines: DataFrame, daily_demand: DataFrame, sales: DataFrame) -> DataFrame:
+def department_kpis(rhythm: DataFrame, daily_demand: DataFrame, sales: DataFrame) -> DataFrame:
     """Volume share, reorder rate and order interval per department. The interval is weighted by lines."""
     volume = sales.groupBy("department").agg(
         F.sum("items").alias("item_volume"),
@@ -65,14 +71,14 @@ def department_kpis(lines: DataFrame, daily_demand: DataFrame, sales: DataFrame)
     )
     # An order lies on one day, so the distinct orders of the days add up.
     reach = daily_demand.groupBy("department").agg(F.sum("orders").alias("orders"))
-    return aligned(["department"], volume, reach, _order_intervals(lines)).select(
+    return aligned(["department"], volume, reach, _order_intervals(rhythm)).select(
         "department",
         "item_volume",
         "orders",
         "products_sold",
         "reordered_items",
         "median_days_between_orders",
-        rounded(percent("item_volume", lines.agg(F.count("*")).scalar())).alias("volume_share_pct"),
+        rounded(percent("item_volume", sales.agg(F.sum("items")).scalar())).alias("volume_share_pct"),
         rounded(percent("reordered_items", "item_volume")).alias("reorder_rate_pct"),
         "avg_days_between_orders",
     )
@@ -113,14 +119,15 @@ def basket_size_by_dow(lines: DataFrame) -> DataFrame:
     )
 
 
-def department_demand_by_hour(lines: DataFrame) -> DataFrame:
+def department_demand_by_hour(rhythm: DataFrame) -> DataFrame:
     """Lines per department and hour of day."""
-    return _with_gold_names(lines).groupBy("department", "order_hour").agg(F.count("*").alias("hourly_orders"))
+    hours = rhythm.groupBy(F.col("department").alias("department_name"), "order_hour")
+    return hours.agg(F.sum("items").alias("hourly_orders"))
 
 
-def department_demand_by_dow(lines: DataFrame) -> DataFrame:
+def department_demand_by_dow(rhythm: DataFrame) -> DataFrame:
     """Lines per department and recorded weekday, in the long form that charts take."""
-    days = _with_gold_names(lines).groupBy("department", "order_dow").agg(F.count("*").alias("items"))
+    days = rhythm.groupBy("department", "order_dow").agg(F.sum("items").alias("items"))
     return days.withColumn("day_name", day_name("order_dow"))
 
 
@@ -129,6 +136,7 @@ def top_products_by_department(sales: DataFrame, ranks: int = TOP_PRODUCT_RANKS)
 
     Spark trims each partition to the top ranks before the shuffle, so no task sorts a whole department.
     """
-    names = sales.groupBy("department", "product_name").agg(F.sum("items").alias("order_count"))
-    best_first = Window.partitionBy("department").orderBy(F.desc("order_count"))
+    by_name = sales.groupBy(F.col("department").alias("department_name"), "product_name")
+    names = by_name.agg(F.sum("items").alias("order_count"))
+    best_first = Window.partitionBy("department_name").orderBy(F.desc("order_count"))
     return names.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= ranks)

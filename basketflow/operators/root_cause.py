@@ -68,13 +68,12 @@ def _high_against_week_before(lines: DataFrame) -> DataFrame:
 def high_deviation_evidence(lines: DataFrame) -> DataFrame:
     """Profile and top product of every department-day that is HIGH against its ``baseline``, the day a week before.
 
-    The days are found by a plain count. While they are few enough to broadcast, Spark moves the semi joins below
-    the aggregates, so that only the lines of those days are shuffled by order and by product.
+    The days are found by a plain count, and only their lines are stored and shuffled by order and by product.
     """
-    lines = materialize(lines.select(*_DAY, "order_id", "order_hour", "product_id", "is_reordered"))
     flagged = materialize(_high_against_week_before(lines))
-    profiles = day_profiles(lines).drop("items").join(flagged, _DAY, "left_semi")
-    sales = lines.groupBy(*_DAY, "product_id").count().join(flagged, _DAY, "left_semi")
+    needed = lines.select(*_DAY, "order_id", "order_hour", "product_id", "is_reordered")
+    relevant = materialize(needed.join(flagged, _DAY, "left_semi"))
+    profiles, sales = day_profiles(relevant).drop("items"), relevant.groupBy(*_DAY, "product_id").count()
     top_products = keep_first(sales, _DAY, [F.desc("count"), "product_id"]).drop("count")
     return flagged.join(profiles, _DAY).join(top_products.withColumnRenamed("product_id", "top_product_id"), _DAY)
 

@@ -18,21 +18,21 @@ _PROBE_FRACTION = 0.01
 _PROBE_SEED = 7
 
 
-def hot_keys(rows: DataFrame, key: Column | str) -> list:
-    """The non-null values of ``key`` that outweigh an average shuffle partition; there are fewer than partitions.
+def have_hot_keys(rows: DataFrame, *keys: Column | str) -> list[bool]:
+    """For each of some ``keys`` of one type: does a non-null value of it outweigh an average shuffle partition?
 
-    The answer is an estimate. It only chooses between plans that give the same rows.
+    It takes one pass over ``rows``. The answers are estimates, which only choose between plans that give the same rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(key).toDF("key").dropna()
-    large = probe.groupBy("key").count().where(F.col("count") >= MIN_HOT_KEY_ROWS * _PROBE_FRACTION)
-    candidates = large.orderBy(F.desc("count")).take(partitions)
-    average_partition = probe.count() / partitions if candidates else 0
-    return [value for value, count in candidates if count > average_partition]
+    probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(F.posexplode(F.array(*keys)).alias("key", "value"))
+    largest = F.max("count")
+    is_hot = (largest >= MIN_HOT_KEY_ROWS * _PROBE_FRACTION) & (largest > F.sum("count") / partitions)
+    found = dict(probe.dropna().groupBy("key", "value").count().groupBy("key").agg(is_hot).collect())
+    return [found.get(number, False) for number in range(len(keys))]
 
 
 def has_hot_key(rows: DataFrame, key: Column | str) -> bool:
-    return bool(hot_keys(rows, key))
+    return have_hot_keys(rows, key)[0]
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:

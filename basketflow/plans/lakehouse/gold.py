@@ -42,14 +42,15 @@ def build(lakehouse: Lakehouse) -> None:
     from_silver = [
         lambda: gold.replace(DAILY_DEMAND, kpis.department_daily_demand(lines)),
         lambda: materialize(kpis.product_sales(lines)),
+        lambda: materialize(kpis.department_rhythm(lines)),
         lambda: gold.replace(PEAK_ORDER_HOURS, kpis.peak_order_hours(orders)),
         lambda: gold.replace(BASKET_SIZE_BY_DOW, kpis.basket_size_by_dow(lines)),
-        lambda: gold.replace(DEMAND_BY_HOUR, kpis.department_demand_by_hour(lines)),
-        lambda: gold.replace(DEMAND_BY_DOW, kpis.department_demand_by_dow(lines)),
     ]
-    daily_demand, sales, *_ = concurrently(lakehouse.spark, from_silver)
+    daily_demand, sales, rhythm, *_ = concurrently(lakehouse.spark, from_silver)
     from_summaries = [
-        lambda: gold.replace(DEPARTMENT_KPIS, kpis.department_kpis(lines, daily_demand, sales)),
+        lambda: gold.replace(DEPARTMENT_KPIS, kpis.department_kpis(rhythm, daily_demand, sales)),
+        lambda: gold.replace(DEMAND_BY_HOUR, kpis.department_demand_by_hour(rhythm)),
+        lambda: gold.replace(DEMAND_BY_DOW, kpis.department_demand_by_dow(rhythm)),
         lambda: gold.replace(TOP_PRODUCTS, kpis.top_products_by_department(sales)),
         lambda: publish_overview(lakehouse, orders, sales),
     ]

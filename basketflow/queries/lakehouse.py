@@ -143,8 +143,9 @@ def gold_department_daily_demand(spark: SparkSession, data_dir: str) -> DataFram
 def gold_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume share, reorder rate and order interval per department, from the cleaned lines."""
     columns = ["order_id", "est_order_date", "days_since_prior", "product_id", "product_name", "department_name"]
-    lines = materialize(silver_order_lines(spark, data_dir).select(*columns, "reordered"))
-    return kpis.department_kpis(lines, kpis.department_daily_demand(lines), kpis.product_sales(lines))
+    lines = materialize(silver_order_lines(spark, data_dir).select(*columns, "reordered", "order_dow", "order_hour"))
+    rhythm = kpis.department_rhythm(lines)
+    return kpis.department_kpis(rhythm, kpis.department_daily_demand(lines), kpis.product_sales(lines))
 
 
 def gold_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +157,12 @@ def gold_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_department_demand_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's cleaned lines per recorded weekday."""
-    return kpis.department_demand_by_dow(silver_order_lines(spark, data_dir))
+    return kpis.department_demand_by_dow(kpis.department_rhythm(silver_order_lines(spark, data_dir)))
 
 
 def gold_department_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's cleaned lines per hour of day."""
-    return kpis.department_demand_by_hour(silver_order_lines(spark, data_dir))
+    return kpis.department_demand_by_hour(kpis.department_rhythm(silver_order_lines(spark, data_dir)))
 
 
 def gold_basket_size_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:

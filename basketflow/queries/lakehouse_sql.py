@@ -42,14 +42,14 @@ basket_size_by_dow AS (
     FROM silver_order_lines GROUP BY order_dow
 ),
 department_demand_by_hour AS (
-    SELECT department_name AS department, order_hour, count(*) AS hourly_orders FROM silver_order_lines GROUP BY ALL
+    SELECT department_name, order_hour, count(*) AS hourly_orders FROM silver_order_lines GROUP BY ALL
 ),
 department_demand_by_dow AS (
     SELECT department_name AS department, order_dow, count(*) AS items, {DAY_NAME} AS day_name
     FROM silver_order_lines GROUP BY ALL
 ),
 top_products_by_department AS (
-    SELECT department_name AS department, product_name, count(*) AS order_count,
+    SELECT department_name, product_name, count(*) AS order_count,
            dense_rank() OVER (PARTITION BY department_name ORDER BY count(*) DESC)::INT AS rank
     FROM silver_order_lines GROUP BY department_name, product_name QUALIFY rank <= 3
 )"""

@@ -87,6 +87,12 @@ def test_sql_users_find_the_headline_numbers(spark, lakehouse):
     assert (overview.total_customers, overview.total_order_lines, overview.run_id) == (60, LINES, "again")
 
 
+def test_gold_tables_that_replace_an_analysis_keep_its_column_names(lakehouse):
+    assert lakehouse.gold.read(gold.DEMAND_BY_HOUR.name).columns == ["department_name", "order_hour", "hourly_orders"]
+    top_products = lakehouse.gold.read(gold.TOP_PRODUCTS.name)
+    assert top_products.columns == ["department_name", "product_name", "order_count", "rank"]
+
+
 def test_the_forecast_stage_grades_each_held_out_day(lakehouse):
     anomalies = lakehouse.gold.read(forecast.ANOMALIES.name)
     (champion,) = {row.model for row in anomalies.collect()}
@@ -140,9 +146,11 @@ def test_the_quarantine_limit_is_a_parameter(lakehouse):
 
 def test_gold_that_lost_a_department_is_recorded_and_then_refused(spark, lakehouse):
     elsewhere = Lakehouse.scratch(spark)
-    results = checks.gold_checks(
-        lakehouse.silver.read("order_lines"), lambda name: lakehouse.gold.read(name).where("department <> 'tea'")
-    )
+
+    def without_tea(name):
+        return lakehouse.gold.read(name).withColumnRenamed("department_name", "department").where("department <> 'tea'")
+
+    results = checks.gold_checks(lakehouse.silver.read("order_lines"), without_tea)
 
     with pytest.raises(QualityGateError) as failure:
         gate.record(elsewhere, "gold", results).enforce()

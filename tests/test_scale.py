@@ -11,7 +11,7 @@ from basketflow import runtime
 from basketflow.errors import BasketflowError
 from basketflow.operators import cleaning
 from basketflow.operators.order_dates import with_estimated_dates
-from basketflow.operators.skew import has_hot_key, hot_keys
+from basketflow.operators.skew import has_hot_key, have_hot_keys
 from basketflow.queries import forecasts, lakehouse, monitoring, warehouse
 from basketflow.queries.cleaning import silver_order_lines, silver_view
 from tests.support import shop
@@ -79,10 +79,9 @@ def test_one_shuffle_serves_both_the_duplicates_and_the_order_join(spark, small_
 
 def test_only_a_large_non_null_key_is_hot(spark):
     rows = spark.range(HOT_TABLE_ROWS)
+    keys = a_third_on_key_zero(), F.nullifzero(a_third_on_key_zero()), F.col("id") % 100
 
-    assert hot_keys(rows, a_third_on_key_zero()) == [0]
-    assert not has_hot_key(rows, F.nullifzero(a_third_on_key_zero()))
-    assert not has_hot_key(rows, F.col("id") % 100)
+    assert have_hot_keys(rows, *keys) == [True, False, False]
     assert not has_hot_key(rows.limit(0), "id")
 
 
