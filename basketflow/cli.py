@@ -16,7 +16,7 @@ from basketflow.operators import anomalies
 from basketflow.operators.checks import GateLimits
 from basketflow.operators.series import HOLDOUT_DAYS
 from basketflow.plans import monitor, saved_queries, snapshot, warehouse
-from basketflow.plans.lakehouse import dashboard, forecast, gold, incremental, stages
+from basketflow.plans.lakehouse import dashboard, forecast, gold, incremental, parity, stages
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.session import open_session
 from basketflow.sources import landing
@@ -32,7 +32,11 @@ Parser = argparse.ArgumentParser
 
 
 def _lakehouse(spark: SparkSession, args: Arguments) -> Lakehouse:
-    return Lakehouse(spark, args.root, args.catalog, args.schema_prefix, args.table_format, args.run_id)
+    if not args.managed and args.table_format not in TABLE_FORMATS:
+        raise BasketflowError(f"Tables in the format {args.table_format} need --managed.")
+    return Lakehouse(
+        spark, args.root, args.catalog, args.schema_prefix, args.table_format, args.run_id, managed=args.managed
+    )
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse | None:
@@ -68,6 +72,12 @@ def score_demand(spark: SparkSession, args: Arguments) -> None:
     forecast.score(lakehouse, lakehouse.gold.read(gold.DAILY_DEMAND.name), args.model_version, args.last_days)
 
 
+def check_parity(spark: SparkSession, args: Arguments) -> None:
+    """Compare the gold tables with the saved analyses on the silver rows, value by value."""
+    differences = parity.reconcile(_lakehouse(spark, args)).where("NOT agrees").count()
+    print(f"{differences} values disagree; see the table {parity.PARITY.name}")
+
+
 def export_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Export the data sets of the dashboard pages from the gold tables, as JSON lines."""
     print(dashboard.export(_lakehouse(spark, args).gold, Location(spark, args.target)).path)
@@ -124,12 +134,15 @@ def list_tables(spark: SparkSession, args: Arguments) -> None:
             print(f"  unused: {path}")
 
 
-def _add_lakehouse_options(parser: Parser) -> None:
+def _add_lakehouse_options(parser: Parser, may_be_managed: bool = True) -> None:
     parser.add_argument("--root", required=True, help="folder of the lakehouse")
     parser.add_argument("--catalog", default=Lakehouse.catalog, help="catalog in which SQL users find the tables")
     parser.add_argument("--schema-prefix", default=Lakehouse.schema_prefix, help="put before bronze, silver and gold")
-    parser.add_argument("--table-format", default=Lakehouse.table_format, choices=TABLE_FORMATS)
+    parser.add_argument("--table-format", default=Lakehouse.table_format, help="parquet or orc; any if managed")
     parser.add_argument("--run-id", default=Lakehouse.run_id, help="stamped on loaded rows, rejects and results")
+    parser.set_defaults(managed=False)
+    if may_be_managed:
+        parser.add_argument("--managed", action="store_true", help="keep the tables as the catalog's own")
 
 
 def _add_stage_options(parser: Parser, all_stages: Sequence[str]) -> None:
@@ -178,7 +191,8 @@ def build_parser() -> Parser:
     command.add_argument("--trees", type=int, default=SHARED_BOOSTING.trees, help="boosted trees of the shared model")
     command.add_argument("--bins", type=int, default=SHARED_BOOSTING.bins, help="bins per feature in which they split")
 
-    _add_lakehouse_options(add_command("refresh-demand", refresh_demand))
+    _add_lakehouse_options(add_command("refresh-demand", refresh_demand), may_be_managed=False)
+    _add_lakehouse_options(add_command("parity", check_parity))
 
     command = add_command("score", score_demand)
     _add_lakehouse_options(command)
@@ -191,7 +205,7 @@ def build_parser() -> Parser:
 
     command = add_command("stream", run_stream)
     command.add_argument("job", choices=jobs.JOBS)
-    _add_lakehouse_options(command)
+    _add_lakehouse_options(command, may_be_managed=False)
     command.add_argument("--feeds", required=True, help="folder with one folder of arriving files per input table")
     command.add_argument("--feed-format", default="parquet", choices=feeds.FEED_FORMATS)
     command.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.runtime import concurrently, union_all
+from basketflow.sources.inputs import RawTables
 from basketflow.sources.landing import SOURCES, CsvSource, LandingArea
 from basketflow.sources.tables import Table
 
@@ -39,6 +40,13 @@ def run(lakehouse: Lakehouse, landing_path: str) -> dict[str, int]:
     return lakehouse.bronze.report_row_counts(SOURCES)
 
 
+def copy_from(lakehouse: Lakehouse, raw: RawTables) -> None:
+    """Replace the bronze tables with raw tables that another loader provides, unchanged."""
+    lakehouse.enter_in_catalog()
+    copies = (partial(lakehouse.bronze.replace, table_of(source), raw.read(name)) for name, source in SOURCES.items())
+    concurrently(lakehouse.spark, copies)
+
+
 def column_profile(lakehouse: Lakehouse) -> DataFrame:
     """Per stored table and CSV column: rows, non-null values and their total length, to compare with the sender's."""
 

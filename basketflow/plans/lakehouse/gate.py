@@ -18,7 +18,7 @@ from basketflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-CHECK_HISTORY = Table("check_history", "The result of every quality check in every run.")
+CHECK_HISTORY = Table("dq_check_results", "The result of every quality check in every run.")
 QUARANTINE_SUMMARY = Table("quarantine_summary", "Rejected rows of the latest run, by entity and reason.")
 
 

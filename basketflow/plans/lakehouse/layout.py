@@ -13,17 +13,22 @@ from basketflow.runtime import scratch_folder
 from basketflow.sources.catalog import CatalogSchema
 from basketflow.sources.files import Location
 from basketflow.sources.inputs import RawTables
+from basketflow.sources.managed import ManagedStore
 from basketflow.sources.tables import TableStore
 
 LAYERS = ("bronze", "silver", "gold")
 MANUAL_RUN = "manual"
 
+Layer = TableStore | ManagedStore
+
 
 @dataclass(frozen=True)
 class Lakehouse:
     """Each layer is a folder under ``root`` and, given a ``catalog``, its schema ``<schema_prefix><layer>``.
 
-    ``external_bronze`` stands in for the bronze layer where another loader already provides the raw tables.
+    Its tables are versioned folders with a view each, or with ``managed`` the catalog's own tables. Those take any
+    ``table_format``, but serve only the batch stages. ``external_bronze`` stands in for the bronze layer where another
+    loader already provides the raw tables.
     """
 
     spark: SparkSession
@@ -33,6 +38,7 @@ class Lakehouse:
     table_format: str = "parquet"
     run_id: str = MANUAL_RUN
     external_bronze: RawTables | None = None
+    managed: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, external_bronze: RawTables | None = None) -> Lakehouse:
@@ -42,21 +48,25 @@ class Lakehouse:
     def for_run(self, run_id: str) -> Lakehouse:
         return replace(self, run_id=run_id)
 
-    def layer(self, name: str) -> TableStore:
+    def layer(self, name: str) -> Layer:
         path = (Location(self.spark, self.root) / name).absolute_path()
         schema = CatalogSchema(self.spark, self.catalog, f"{self.schema_prefix}{name}", path) if self.catalog else None
+        if self.managed:
+            if schema is None:
+                raise ValueError("Managed tables need a catalog.")
+            return ManagedStore(schema, self.table_format)
         return TableStore(self.spark, path, self.table_format, schema)
 
     @property
-    def bronze(self) -> TableStore:
+    def bronze(self) -> Layer:
         return self.layer("bronze")
 
     @property
-    def silver(self) -> TableStore:
+    def silver(self) -> Layer:
         return self.layer("silver")
 
     @property
-    def gold(self) -> TableStore:
+    def gold(self) -> Layer:
         return self.layer("gold")
 
     @property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, time, timedelta
@@ -14,8 +15,8 @@ from basketflow.errors import ConstraintViolationError, QualityGateError, ShortH
 from basketflow.functions.measures import total
 from basketflow.operators import kpis
 from basketflow.operators.checks import GateLimits
-from basketflow.plans.lakehouse import dashboard, forecast, gate, gold, incremental, silver
-from basketflow.plans.lakehouse.layout import Lakehouse
+from basketflow.plans.lakehouse import bronze, dashboard, forecast, gate, gold, incremental, parity, silver
+from basketflow.plans.lakehouse.layout import LAYERS, Lakehouse
 from basketflow.plans.lakehouse.stages import run_stages
 from basketflow.queries.cleaning import silver_order_lines, silver_orders, silver_view
 from basketflow.runtime import concurrently, materialize, small_frame, union_all
@@ -85,6 +86,28 @@ def gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.gold.read(gate.CHECK_HISTORY.name).select("check_name", "severity", "observed", "passed")
 
 
+def gold_analysis_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, and set each value of the saved analyses on the silver rows beside that of gold."""
+    lakehouse = _lakehouse_with_silver(spark, data_dir)
+    gold.build(lakehouse)
+    return parity.reconcile(lakehouse)
+
+
+def lakehouse_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build bronze, silver and gold as managed tables in three new schemas, and list them as the catalog knows them."""
+    lakehouse = replace(
+        Lakehouse.scratch(spark),
+        catalog=spark.catalog.currentCatalog(),
+        schema_prefix=f"basketflow_{uuid.uuid4().hex[:12]}_",
+        table_format=spark.conf.get("spark.sql.sources.default"),
+        managed=True,
+    )
+    bronze.copy_from(lakehouse, RawTables.in_folder(spark, data_dir))
+    silver.build(lakehouse)
+    gold.run(lakehouse)
+    return union_all(lakehouse.layer(name).inventory().select(F.lit(name).alias("layer"), "*") for name in LAYERS)
+
+
 def lakehouse_resume_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check history of a run under the strict limits and of a restart at the gate under lenient ones."""
     lakehouse = _empty_lakehouse(spark, data_dir)

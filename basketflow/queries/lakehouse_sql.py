@@ -189,3 +189,52 @@ CONSTRAINT_GUARDED_WRITE = " UNION ALL ".join(
     for table, violations in _VIOLATIONS.items()
     for name, violation in violations.items()
 )
+
+_STORED_ROWS = [
+    *(("bronze", name, name) for name in SOURCES),
+    *(("silver", name, f"silver_{name}") for name in ENTITIES),
+    ("silver", "quarantine", "quarantine"),
+    *(("gold", name, name) for name in _COUNT_COLUMNS),
+    ("gold", "dq_check_results", f"({_GOLD_CHECKS})"),
+]
+LAKEHOUSE_CATALOG_TABLES = _WITH_GOLD + " UNION ALL ".join(
+    f"""SELECT '{layer}' AS layer, '{name}' AS table_name, 'MANAGED' AS table_type, 'parquet' AS table_format,
+        true AS described, count(*) AS row_count FROM {rows}"""
+    for layer, name, rows in _STORED_ROWS
+)
+
+_WEEKDAY_ITEMS = ", ".join(
+    f"sum(if(order_dow = {day}, items, 0)) AS {name}"
+    for day, name in enumerate(("sun", "mon", "tue", "wed", "thu", "fri", "sat"))
+)
+# Per analysis: its department, product and slot, and then its measures.
+_ANALYSIS_VALUES = {
+    "reorder_rate_by_department": """department, NULL, NULL, item_volume AS total_item_orders,
+        reordered_items AS total_reorders, reorder_rate_pct FROM department_kpis""",
+    "department_volume_share": "department, NULL, NULL, item_volume, volume_share_pct FROM department_kpis",
+    "reorder_interval_by_department": """department, NULL, NULL, avg_days_between_orders, median_days_between_orders
+        FROM department_kpis""",
+    "dow_demand_by_department": f"""department, NULL, NULL, {_WEEKDAY_ITEMS}, sum(items) AS total_demand
+        FROM department_demand_by_dow GROUP BY department""",
+    "basket_size_by_dow": "NULL, NULL, order_dow, total_orders, total_items, avg_basket_size FROM basket_size_by_dow",
+    "department_demand_by_hour": "department_name, NULL, order_hour, hourly_orders FROM department_demand_by_hour",
+    "peak_order_hours": "NULL, NULL, order_hour, total_orders, pct_of_total FROM peak_order_hours",
+}
+_AGREEING_VALUES = " UNION ALL ".join(
+    f"""SELECT '{analysis}' AS analysis, d::VARCHAR AS department_name, p::VARCHAR AS product_name, s::INT AS slot,
+        measure, v AS sql_value, v AS gold_value, true AS agrees
+    FROM (SELECT d, p, s, COLUMNS(* EXCLUDE (d, p, s))::DOUBLE FROM (SELECT {values}) AS named(d, p, s))
+    UNPIVOT INCLUDE NULLS (v FOR measure IN (COLUMNS(* EXCLUDE (d, p, s))))"""
+    for analysis, values in _ANALYSIS_VALUES.items()
+)
+# The analysis ranks products per department id and gold per name, so they differ where departments share a name.
+GOLD_ANALYSIS_PARITY = f"""{_WITH_GOLD} {_AGREEING_VALUES}
+UNION ALL SELECT 'top_products_by_department', department_name, product_name, NULL, 'order_count',
+       by_id::DOUBLE, order_count::DOUBLE, by_id IS NOT DISTINCT FROM order_count
+FROM top_products_by_department FULL JOIN (
+    SELECT department_name, product_name, sum(lines) AS by_id
+    FROM (SELECT department_name, product_name, count(*) AS lines
+          FROM silver_order_lines GROUP BY department_id, department_name, product_name
+          QUALIFY dense_rank() OVER (PARTITION BY department_id ORDER BY count(*) DESC) <= 3)
+    GROUP BY ALL
+) USING (department_name, product_name)"""

@@ -7,6 +7,7 @@ table. A table is found from its folder alone, so a job can restart in a session
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -52,7 +53,37 @@ def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
 
 
-class TableStore:
+class Store(ABC):
+    """What the batch stages need of the place that holds their tables."""
+
+    spark: SparkSession
+    location: Location
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
+
+    @abstractmethod
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return it as stored."""
+
+    @abstractmethod
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
+
+    @abstractmethod
+    def replace_setting_aside(self, table: Table, rows: DataFrame, aside: str) -> DataFrame:
+        """Make the rows whose column ``aside`` is null the whole table, and return that column of the others."""
+
+    def report_row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """Count and log the rows that the stored tables hold."""
+        counts = count_rows({name: self.read(name) for name in names})
+        for name, rows in counts.items():
+            log.info("%s/%s: %d rows", self.location.name, name, rows)
+        return counts
+
+
+class TableStore(Store):
     """A folder of tables.
 
     With a ``schema``, SQL users find each table as a view in Spark's catalog. A view moves to new files in one step,
@@ -104,13 +135,6 @@ class TableStore:
         for name in self.names():
             self._point_view_at(name, versions.latest(self.location / name))
 
-    def report_row_counts(self, names: Iterable[str]) -> dict[str, int]:
-        """Count and log the rows that the stored tables hold."""
-        counts = count_rows({name: self.read(name) for name in names})
-        for name, rows in counts.items():
-            log.info("%s/%s: %d rows", self.location.name, name, rows)
-        return counts
-
     def unused_folders(self, name: str) -> list[str]:
         """Paths of the table's earlier versions and failed writes that no current row lies in.
 
@@ -124,13 +148,11 @@ class TableStore:
         return [folder.path for folder in earlier if folder.name not in in_use]
 
     def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
         if not self._has_batch(table, batch):
             self._write(table, rows, kept=[], batch=batch)
         return self.read(table.name)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
         if not self._has_batch(table, batch):
             self._write(table, rows, kept=self._folders_to_keep(table), batch=batch)
         return self._load(table.name, self.facts(table.name)["folders"][-1:], rows.schema, self.table_format)
@@ -151,10 +173,7 @@ class TableStore:
         self._audit_and_publish(table, folder, rows.schema, written, kept, batch)
 
     def replace_setting_aside(self, table: Table, rows: DataFrame, aside: str) -> DataFrame:
-        """Make the rows whose column ``aside`` is null the whole table, and return that column of the others.
-
-        Both sides come out of a single write, so the plan behind ``rows`` runs once and needs no cache.
-        """
+        """Both sides come out of a single write, so the plan behind ``rows`` runs once and needs no cache."""
         folder = self._save(table, rows.withColumn(_PART, F.col(aside).isNotNull().cast("int")), _PART)
         published, set_aside = (f"{folder.name}/{_PART}={side}" for side in (0, 1))
         sides = {published: rows.drop(aside), set_aside: rows.select(aside)}
@@ -198,7 +217,7 @@ class TableStore:
         # A constraint is attached once, by name, and then binds every later writer of the table.
         constraints = {**self.facts(table.name).get("constraints", {}), **table.constraints}
         if constraints:
-            _audit(table.name, self._load(table.name, written, columns, self.table_format), constraints)
+            audit(table.name, self._load(table.name, written, columns, self.table_format), constraints)
         version = versions.publish(
             folder,
             description=table.description,
@@ -229,7 +248,10 @@ def _in_partitions(folders: list[str], partitions: Collection[int]) -> list[str]
     return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
 
-def _audit(name: str, rows: DataFrame, constraints: Mapping[str, str]) -> None:
+def audit(name: str, rows: DataFrame, constraints: Mapping[str, str]) -> None:
+    """Refuse rows for the named table if any of them breaks a constraint."""
+    if not constraints:
+        return
     counts = rows.selectExpr(*(f"count_if(NOT ({rule}))" for rule in constraints.values())).first()
     violations = {constraint: count for constraint, count in zip(constraints, counts, strict=True) if count}
     if violations:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketflow.errors import QualityGateError
 from basketflow.operators import checks
 from basketflow.operators.checks import GateLimits
-from basketflow.plans.lakehouse import dashboard, forecast, gate, gold, silver
+from basketflow.plans.lakehouse import dashboard, forecast, gate, gold, parity, silver
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.sources.landing import ORDERS, PRIOR_LINES, TRAIN_LINES
 from tests.support import shop
@@ -93,6 +93,20 @@ def test_gold_tables_that_replace_an_analysis_keep_its_column_names(lakehouse):
     assert top_products.columns == ["department_name", "product_name", "order_count", "rank"]
 
 
+def test_gold_equals_the_saved_analyses_until_it_loses_a_row(lakehouse, caplog):
+    assert shop.run_command(lakehouse, "parity") == 0
+    compared = lakehouse.gold.read(parity.PARITY.name)
+    assert compared.select("analysis").distinct().count() == 8 and compared.where("NOT agrees").isEmpty()
+
+    hours = lakehouse.gold.read(gold.PEAK_ORDER_HOURS.name)
+    lakehouse.gold.replace(gold.PEAK_ORDER_HOURS, hours.where("order_hour <> 9"))
+    differences = parity.reconcile(lakehouse).where("NOT agrees")
+    lakehouse.gold.replace(gold.PEAK_ORDER_HOURS, hours)
+
+    assert rows_of(differences.select("analysis", "slot", "gold_value")) == {("peak_order_hours", 9, None): 2}
+    assert "Gold disagrees with peak_order_hours" in caplog.text
+
+
 def test_the_forecast_stage_grades_each_held_out_day(lakehouse):
     anomalies = lakehouse.gold.read(forecast.ANOMALIES.name)
     (champion,) = {row.model for row in anomalies.collect()}

@@ -1,6 +1,7 @@
 """Published tables: a write shows in full or not at all."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -142,3 +143,19 @@ def test_a_lost_catalog_entry_is_restored_from_the_files(spark, tmp_path):
     shop.lakehouse(spark, tmp_path).enter_in_catalog()
 
     assert values_of(spark.table(silver.schema.qualified("numbers"))) == {1: 1}
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_managed_tables_take_any_format_and_keep_their_constraints(spark, tmp_path, table_format):
+    store = replace(shop.lakehouse(spark, tmp_path), table_format=table_format, managed=True).silver
+    with pytest.raises(MissingTableError):
+        store.read("numbers")
+
+    store.replace(DIGITS, numbers(spark, 1))
+    store.replace(DIGITS, numbers(spark, 2, 2))
+    store.append(DIGITS, numbers(spark, 3))
+    with pytest.raises(ConstraintViolationError):
+        store.replace(DIGITS, numbers(spark, 10))
+
+    assert values_of(spark.table(store.schema.qualified("numbers"))) == {2: 2, 3: 1}
+    assert store.inventory().collect() == [("numbers", "MANAGED", table_format, True, 3)]
