@@ -7,6 +7,7 @@ or null. Silver takes the rows without a reason and the quarantine takes the oth
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -73,9 +74,12 @@ def judge_orders(raw_rows: DataFrame, hot_order: bool | None = None) -> DataFram
     return _judge_by_order(ORDERS, raw_rows, hot_order)
 
 
-def judge_lines_alone(raw_rows: DataFrame) -> DataFrame:
-    """Order lines by the rules that need no other table. The copy of an orphan is therefore a duplicate."""
-    return _judge_by_order(ORDER_LINES, raw_rows)
+def judge_lines_alone(raw_rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Order lines by the rules that need no other table. The copy of an orphan is therefore a duplicate.
+
+    ``tie_breakers`` are columns that decide between rows that are equal in everything else.
+    """
+    return _judge_by_order(replace(ORDER_LINES, precedence=(*ORDER_LINES.precedence, *tie_breakers)), raw_rows)
 
 
 def with_parents(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -27,17 +27,19 @@ log = logging.getLogger(__name__)
 
 TABLE_FORMATS = ("parquet", "orc")
 _PART = "part"
-# Up to this many partitions, each task writes its own files; beyond that, a shuffle first keeps the files large.
-_FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, purpose and constraints. Like a SQL CHECK, a constraint that comes out null passes."""
+    """A table's name, purpose and constraints. Like a SQL CHECK, a constraint that comes out null passes.
+
+    The files of a partitioned table are ``sorted_by`` some columns, so that a filter on those can skip most of each.
+    """
 
     name: str
     description: str
     constraints: Mapping[str, str] = field(default_factory=dict)
+    sorted_by: tuple[str, ...] = ()
 
 
 def satisfies(constraints: Mapping[str, str]) -> Column:
@@ -160,15 +162,13 @@ class TableStore(Store):
     def replace_partitions(
         self, table: Table, rows: DataFrame, partition: Column, partitions: Collection[int], batch: str | None = None
     ) -> None:
-        """Make ``rows`` the content of the given partitions. The files of all other partitions stay in use."""
+        """Empty the given partitions, and add ``rows`` to whichever they belong to. All other files stay in use."""
         if self._has_batch(table, batch):
             return
         stored = self._folders_to_keep(table)
         kept = sorted(set(stored) - set(_in_partitions(stored, partitions)))
-        numbered = rows.withColumn(_PART, partition)
-        if len(partitions) > _FEW_PARTITIONS:
-            numbered = numbered.hint("rebalance", _PART)
-        folder = self._save(table, numbered, _PART)
+        numbered = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        folder = self._save(table, numbered.sortWithinPartitions(_PART, *table.sorted_by), _PART)
         written = [f"{folder.name}/{child}" for child in folder.children()]
         self._audit_and_publish(table, folder, rows.schema, written, kept, batch)
 

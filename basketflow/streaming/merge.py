@@ -1,8 +1,8 @@
 """Merging live feeds of orders and order lines into silver.
 
 The stored table is the only state: each row keeps its raw values and lineage, so that a version that arrives at any
-later time can be compared with it. The tables are partitioned by ranges of order ids, and a batch reads and
-rewrites only the ranges that it touches. Ids grow over time, so those are usually few.
+later time can be compared with it. A batch competes only with the stored rows of its own keys, which are read by
+ranges of order ids. Its winners are added in new files, and a partition is rewritten only if a stored row in it loses.
 """
 
 from __future__ import annotations
@@ -16,20 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 from basketflow.operators import cleaning
 from basketflow.operators.duplicates import keep_first
 from basketflow.operators.entities import ORDER_LINES, ORDERS, Entity
+from basketflow.operators.id_spans import near_ids_of
 from basketflow.plans.lakehouse import silver
 from basketflow.plans.lakehouse.layout import MANUAL_RUN
 from basketflow.runtime import concurrently, staged, union_all
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
 
-LIVE_ORDERS = Table("live_orders", "The latest valid version of each order.", silver.ORDER_CONSTRAINTS)
+LIVE_ORDERS = Table("live_orders", "The latest valid version of each order.", silver.ORDER_CONSTRAINTS, ORDERS.keys)
 ORDER_QUARANTINE = Table("live_orders_quarantine", "Rows of the order feed that break a rule.")
 LIVE_LINES = Table(
-    "live_order_lines", "The first valid line of each order and product.", silver.ORDER_LINES.constraints
+    "live_order_lines", "The first valid line per order and product.", silver.ORDER_LINES.constraints, ORDER_LINES.keys
 )
 LINE_QUARANTINE = Table("live_order_lines_quarantine", "Faulty and duplicate rows of the line feed.")
 ORPHAN_QUARANTINE = Table("live_order_lines_orphans", "Lines that wait for their order or product, with the reason.")
 
+# Where a competing row comes from. Of equal rows the lowest wins, so that a copy never displaces a stored row.
+_LIVE, _WAITING, _ARRIVED = range(3)
+_LINEAGE = ("source_file", "ingested_at", "raw")
+
 
 @dataclass(frozen=True)
 class OrderRanges:
@@ -54,16 +59,29 @@ def _quarantine(store: TableStore, table: Table, entity: Entity, judged: DataFra
     store.append(table, cleaning.quarantine_rows({entity.name: cleaning.rejections(judged)}, run_id), batch)
 
 
+def _from(origin: int, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("origin", F.lit(origin))
+
+
+def _apply(store: TableStore, table: Table, joining: DataFrame, leaving: DataFrame, ranges: OrderRanges) -> None:
+    """Add the rows ``joining``, and take out the stored rows whose key is in ``leaving``."""
+    rewritten = ranges.touched_by(leaving)
+    staying = feeds.stored_rows(store, table, joining, rewritten).join(leaving, leaving.columns, "left_anti")
+    store.replace_partitions(table, joining.unionByName(staying), ranges.partition, rewritten)
+
+
 def merge_orders_batch(
     store: TableStore, raw_rows: DataFrame, batch: str, run_id: str = MANUAL_RUN, ranges: OrderRanges = OrderRanges()
 ) -> None:
     """Let the latest valid version of each order win, and quarantine the rows that break a rule."""
 
     def merge(valid: DataFrame) -> None:
-        touched = ranges.touched_by(valid)
-        candidates = feeds.stored_rows(store, LIVE_ORDERS, valid, touched).unionByName(valid)
-        winners = keep_first(candidates, ORDERS.keys, [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw")])
-        store.replace_partitions(LIVE_ORDERS, winners, ranges.partition, touched, batch)
+        stored = feeds.stored_rows(store, LIVE_ORDERS, valid, ranges.touched_by(valid))
+        rivals = stored.where(near_ids_of(valid)).join(valid, "order_id", "left_semi")
+        latest_first = [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw"), "origin"]
+        winners = keep_first(_from(_LIVE, rivals).unionByName(_from(_ARRIVED, valid)), ORDERS.keys, latest_first)
+        with staged(winners.where(F.col("origin") == _ARRIVED).drop("origin")) as joining:
+            _apply(store, LIVE_ORDERS, joining, rivals.select("order_id").join(joining, "order_id", "left_semi"), ranges)
 
     # Unless the rows are staged, Spark parses each value again for every rule in the filters below.
     with staged(ORDERS.typed(raw_rows)) as typed:
@@ -89,32 +107,44 @@ def merge_orders(
     return feeds.start(raw_orders, store, LIVE_ORDERS.name, merge, interval)
 
 
+def judge_line_batch(store: TableStore, raw_rows: DataFrame, ranges: OrderRanges = OrderRanges()) -> DataFrame:
+    """Judge new lines, the orphans of their partitions and the stored lines with the same keys, by the batch rules."""
+    keys, lineage = list(ORDER_LINES.keys), [column for column in ORDER_LINES.precedence if column != "raw"]
+    open_keys = raw_rows.select(*(ORDER_LINES.parsed(key).alias(key) for key in keys))
+    touched = ranges.touched_by(open_keys)
+    contenders = [_from(_ARRIVED, raw_rows.withColumn("waited_for", F.lit(None).cast("string")))]
+    if store.exists(ORPHAN_QUARANTINE.name):
+        waiting = store.read(ORPHAN_QUARANTINE.name, touched)
+        open_keys = open_keys.union(waiting.select(keys))
+        contenders.append(_from(_WAITING, waiting.select("raw.*", *lineage, F.col("reason").alias("waited_for"))))
+    nearby = near_ids_of(open_keys)
+    if store.exists(LIVE_LINES.name):
+        rivals = store.read(LIVE_LINES.name, touched).where(nearby).join(open_keys.dropna(), keys, "left_semi")
+        contenders.append(_from(_LIVE, rivals.select("raw.*", *lineage)))
+    orders, products = store.read(silver.ORDERS.name).where(nearby), store.read(silver.PRODUCTS.name)
+    return cleaning.with_parents(cleaning.judge_lines_alone(union_all(contenders), "origin"), orders, products)
+
+
 def merge_lines_batch(
     store: TableStore, raw_rows: DataFrame, batch: str, run_id: str = MANUAL_RUN, ranges: OrderRanges = OrderRanges()
 ) -> None:
-    """Judge new lines together with the stored ones of the ranges that they touch, by the rules of the batch job.
+    """Merge new lines into the table, with the store's silver orders and products as their parents.
 
-    The parents are the store's silver orders and products. A stored line that loses to a newly arrived, earlier
-    version moves to the quarantine, and an orphan whose parents have come in meanwhile is let in.
+    A stored line that loses to a newly arrived, earlier version moves to the quarantine, and an orphan whose parents
+    have come in meanwhile is let in.
     """
-    touched = ranges.touched_by(raw_rows.withColumn("order_id", ORDER_LINES.parsed("order_id")))
-    lineage = [column for column in ORDER_LINES.precedence if column != "raw"]
-    held = (
-        store.read(table.name, touched).select("raw.*", *lineage)
-        for table in (LIVE_LINES, ORPHAN_QUARANTINE)
-        if store.exists(table.name)
-    )
-    orders = store.read(silver.ORDERS.name).where(ranges.partition.isin(touched))
-    products = store.read(silver.PRODUCTS.name)
-    is_orphan = F.col("reason").isin(*cleaning.ORPHAN_RULES)
-    with staged(cleaning.judge_order_lines(union_all([*held, raw_rows]), orders, products)) as judged:
-        lines = cleaning.accepted(judged, [*cleaning.LINE_COLUMNS, "source_file", "ingested_at", "raw"])
-        orphans = judged.where(is_orphan).select("order_id", "reason", *ORDER_LINES.precedence)
+    keys, origin = list(ORDER_LINES.keys), F.col("origin")
+    is_orphan = F.coalesce(F.col("reason").isin(*cleaning.ORPHAN_RULES), F.lit(False))
+    with staged(judge_line_batch(store, raw_rows, ranges)) as judged:
+        settled = judged.where(~is_orphan)
+        lines = cleaning.accepted(judged.where(origin != _LIVE), [*cleaning.LINE_COLUMNS, *_LINEAGE])
+        changed = judged.where((origin != _LIVE) & F.expr("waited_for IS NULL OR waited_for IS DISTINCT FROM reason"))
+        orphans = changed.where(is_orphan).select(*keys, "reason", *ORDER_LINES.precedence)
         # In this order a row reaches its new table before it leaves the old one, so a stop in between loses none.
         # A replay skips only the append. The other two are safe to repeat, and the parents may have changed since.
-        _quarantine(store, LINE_QUARANTINE, ORDER_LINES, judged.where(~is_orphan), run_id, batch)
-        store.replace_partitions(LIVE_LINES, lines, ranges.partition, touched)
-        store.replace_partitions(ORPHAN_QUARANTINE, orphans, ranges.partition, touched)
+        _quarantine(store, LINE_QUARANTINE, ORDER_LINES, settled, run_id, batch)
+        _apply(store, LIVE_LINES, lines, cleaning.rejected(settled).where(origin == _LIVE).select(keys), ranges)
+        _apply(store, ORPHAN_QUARANTINE, orphans, changed.where(origin == _WAITING).select(keys), ranges)
 
 
 def merge_lines(

@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, replays and late rows. All faulty rows here are made up for the tests."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from itertools import count
@@ -16,6 +17,7 @@ from basketflow.sources.tables import TableStore
 from basketflow.streaming import demand, ingest, merge
 from tests.support import shop
 from tests.support.answers import assert_same_rows, rows_of
+from tests.support.session import plan_of
 from tests.support.shop import day
 
 
@@ -103,6 +105,29 @@ def test_merged_lines_equal_the_batch_job_even_in_reverse_order(spark, feeds):
     assert_same_rows(rejected, batch.quarantine("any").select(*rejected.columns))
 
 
+def test_new_keys_and_copies_rewrite_no_stored_file(spark):
+    store = TableStore.scratch(spark)
+    known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(n, 9) for n in (1, 2, 3)]}))
+    store.replace(silver.PRODUCTS, known.products)
+    store.replace(silver.ORDERS, known.orders)
+
+    def files_after(label, order_ids):
+        export = {ORDERS.table: [order(n, 9) for n in order_ids], PRIOR_LINES.table: [(n, 1, 1, 0) for n in order_ids]}
+        raw = shop.raw_tables(spark, export)
+        merge.merge_orders_batch(store, raw.orders, label)
+        merge.merge_lines_batch(store, raw.order_lines, label)
+        tables = (merge.LIVE_ORDERS, merge.LIVE_LINES, merge.ORPHAN_QUARANTINE)
+        return {file for table in tables for file in store.read(table.name).inputFiles()}
+
+    assert files_after("first", [1, 7]) < files_after("second", [1, 2, 3])
+
+    assert rows_of(store.read(merge.LIVE_LINES.name).select("order_id")) == Counter([(1,), (2,), (3,)])
+    assert store.read(merge.LIVE_ORDERS.name).count() == 4
+    later = shop.raw_tables(spark, {PRIOR_LINES.table: [(5_000_000, 1, 1, 0), (5_000_009, 1, 1, 0)]}).order_lines
+    plan = plan_of(merge.judge_line_batch(store, later), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id,5000000\), LessThanOrEqual\(order_id,5000009", plan)
+
+
 def test_no_orphan_is_lost_if_its_order_arrives_between_a_stop_and_the_replay(spark, monkeypatch):
     store = TableStore.scratch(spark)
     known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(n, 9) for n in (1, 2, 3)]}))
