@@ -14,11 +14,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from basketflow.errors import BasketflowError, ConstraintViolationError, MissingTableError
 from basketflow.functions.sql import identifier
-from basketflow.runtime import scratch_folder, union_all
+from basketflow.runtime import scratch_folder, small_frame, union_all
 from basketflow.sources import versions
 from basketflow.sources.catalog import CatalogSchema
 from basketflow.sources.files import Location
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 TABLE_FORMATS = ("parquet", "orc")
 _PART = "part"
+_STREAMED = "streamed"
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,12 @@ class TableStore(Store):
         if not facts:
             raise MissingTableError(name, self.names())
         folders = facts["folders"] if partitions is None else _in_partitions(facts["folders"], partitions)
-        return self._load(name, folders, StructType.fromJson(facts["columns"]), facts["format"])
+        columns = StructType.fromJson(facts["columns"])
+        rows = self._load(name, folders, columns, facts["format"])
+        if part := facts.get(_STREAMED):
+            streamed = self._load(name, [_STREAMED], StructType(columns.fields[:]).add(_PART, "string"), facts["format"])
+            return rows.union(streamed.where(F.col(_PART) == part).drop(_PART))
+        return rows
 
     def enter_in_catalog(self) -> None:
         """Create the schema, if the store has one, and its views. A session without a metastore starts with neither."""
@@ -159,6 +166,22 @@ class TableStore(Store):
             self._write(table, rows, kept=self._folders_to_keep(table), batch=batch)
         return self._load(table.name, self.facts(table.name)["folders"][-1:], rows.schema, self.table_format)
 
+    def stream_into(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream through Spark's file sink, which publishes each batch by itself, unaudited.
+
+        The sink's folder joins the table once. Its rows carry the version at which that happened, so that replacing
+        the table leaves them behind like all others.
+        """
+        if not (part := self.facts(table.name).get(_STREAMED)):
+            nothing = small_frame(self.spark, [], rows.schema.toNullable().toDDL())
+            folder = self._save(table, nothing)
+            part, sink = folder.name, self.location / table.name / _STREAMED
+            # A view over the sink's folder can be made only once a file there shows the columns.
+            nothing.write.save((sink / f"{_PART}={part}").path, format=self.table_format)
+            self._audit_and_publish(table, folder, nothing.schema, [part], self._folders_to_keep(table), None, part)
+        writer = rows.withColumn(_PART, F.lit(part)).writeStream.format(self.table_format).partitionBy(_PART)
+        return writer.option("path", (self.location / table.name / _STREAMED).path)
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, partition: Column, partitions: Collection[int], batch: str | None = None
     ) -> None:
@@ -213,9 +236,11 @@ class TableStore(Store):
         written: list[str],
         kept: list[str],
         batch: str | None,
+        streamed: str | None = None,
     ) -> None:
+        before = self.facts(table.name)
         # A constraint is attached once, by name, and then binds every later writer of the table.
-        constraints = {**self.facts(table.name).get("constraints", {}), **table.constraints}
+        constraints = {**before.get("constraints", {}), **table.constraints}
         if constraints:
             audit(table.name, self._load(table.name, written, columns, self.table_format), constraints)
         version = versions.publish(
@@ -225,6 +250,7 @@ class TableStore(Store):
             format=self.table_format,
             folders=kept + written,
             batch=batch,
+            streamed=streamed or (before.get(_STREAMED) if kept else None),
             columns=columns.jsonValue(),
         )
         if self.schema:
@@ -238,7 +264,12 @@ class TableStore(Store):
             source = f"{facts['format']}.{identifier(files.path)}"
         else:
             source = f"inline(CAST(array() AS array<{columns.simpleString()}>))"
-        query = f"SELECT {', '.join(map(identifier, columns.names))} FROM {source}"
+        sources = [source]
+        if part := facts.get(_STREAMED):
+            sink = identifier((self.location / name / _STREAMED).path)
+            sources.append(f"{facts['format']}.{sink} WHERE {_PART} = '{part}'")
+        selection = ", ".join(map(identifier, columns.names))
+        query = " UNION ALL ".join(f"SELECT {selection} FROM {source}" for source in sources)
         properties = {f"constraint.{constraint}": rule for constraint, rule in facts["constraints"].items()}
         self.schema.replace_view(name, query, facts["description"], {"version": version.folder.name, **properties})
 

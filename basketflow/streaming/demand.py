@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from basketflow.functions.grading import is_high
 from basketflow.functions.measures import total
 from basketflow.operators import anomalies, demand
-from basketflow.runtime import concurrently, materialize
+from basketflow.operators.id_spans import near_ids_of
+from basketflow.runtime import materialize
 from basketflow.sources.inputs import Warehouse
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
@@ -24,13 +25,13 @@ def track_daily_demand(
 ) -> StreamingQuery:
     """Add each batch of warehouse lines to the department-days that it belongs to, however late it comes.
 
-    The orders are dated once, when the job starts. The joins run inside the batch, where Spark can adapt them to
-    the sizes and the skew that it finds; in a stateful stream it cannot.
+    The orders are dated once, when the job starts, and stored by id, so a batch reads only those near its own. The
+    joins run inside the batch, where Spark can adapt them to the sizes and the skew that it finds.
     """
-    days = materialize(demand.order_days(warehouse.orders, demand.ALIGNED_DATE).select("order_id", "ds"))
+    days = materialize(demand.order_days(warehouse.orders, demand.ALIGNED_DATE).select("order_id", "ds").sort("order_id"))
 
     def add(lines: DataFrame, batch: str) -> None:
-        sold = warehouse.with_department(days.join(lines, "order_id")).select(
+        sold = warehouse.with_department(days.where(near_ids_of(lines)).join(lines, "order_id")).select(
             "ds",
             F.col("department_name").alias("department"),
             F.lit(1).alias("items"),
@@ -59,11 +60,12 @@ def track_anomaly_status(evaluations: DataFrame, store: TableStore, interval: st
     )
 
     def update(changes: DataFrame, batch: str) -> None:
-        writes = [
-            lambda: feeds.upsert_into(store, STATUS, changes, ["department"], batch),
-            lambda: feeds.upsert_into(store, ALERT_LOG, anomalies.alerts(changes), ["department", "ds"], batch),
-        ]
-        concurrently(store.spark, writes)
+        # A department's latest day never goes back, so a day that its stored status shows has had its alert.
+        seen = feeds.stored_rows(store, STATUS, changes)
+        new_alerts = anomalies.alerts(changes).join(seen, ["department", "ds"], "left_anti")
+        if not (store.exists(ALERT_LOG.name) and new_alerts.isEmpty()):
+            store.append(ALERT_LOG, new_alerts, batch)
+        feeds.upsert_into(store, STATUS, changes, ["department"], batch)
 
     status = state.select("department", "latest.*", "high_days")
     return feeds.start_aggregation(status, store, STATUS.name, update, interval)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketflow.operators.duplicates import upsert
 from basketflow.runtime import cached
@@ -39,18 +39,22 @@ def read_feed(
     return reader.schema(SCHEMAS[table]).format(file_format).load(path)
 
 
+def run(writer: DataStreamWriter, store: TableStore, name: str, interval: str | None = None) -> StreamingQuery:
+    """Start a job from its checkpoint. Without an ``interval`` such as "1 minute", it takes what has arrived and ends."""
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", (store.location / "_checkpoints" / name).path).start()
+
+
 def start(
     stream: DataFrame, store: TableStore, name: str, handle: BatchHandler, interval: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` with the rows of each micro-batch and the batch's label.
 
     After a restart Spark may deliver the last batch again, under the same label; writes that pass the label to the
-    store then take effect once. Without an ``interval`` such as "1 minute", the query takes all that has arrived
-    and ends.
+    store then take effect once.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: handle(rows, f"{name}/{number}"))
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", (store.location / "_checkpoints" / name).path).start()
+    return run(writer, store, name, interval)
 
 
 def start_aggregation(

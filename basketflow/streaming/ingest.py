@@ -25,11 +25,8 @@ def append_to_bronze(
     feed: DataFrame, store: TableStore, source: CsvSource, run_id: str = MANUAL_RUN, interval: str | None = None
 ) -> StreamingQuery:
     """Append every row of the feed, unchanged and exactly once, to the source's bronze table."""
-
-    def append(rows: DataFrame, batch: str) -> None:
-        store.append(bronze.table_of(source), rows, batch)
-
-    return feeds.start(feed.withColumn("run_id", F.lit(run_id)), store, source.table, append, interval)
+    writer = store.stream_into(bronze.table_of(source), feed.withColumn("run_id", F.lit(run_id)))
+    return feeds.run(writer, store, source.table, interval)
 
 
 def loaded_files(store: TableStore) -> DataFrame:

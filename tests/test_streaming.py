@@ -9,15 +9,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketflow.operators.anomalies import EVALUATION_COLUMNS
 from basketflow.operators.cleaning import SilverView
-from basketflow.plans.lakehouse import silver
+from basketflow.plans.lakehouse import bronze, silver
 from basketflow.sources.inputs import FORECAST_FEED
 from basketflow.sources.landing import ORDERS, PRIOR_LINES, TRAIN_LINES
 from basketflow.sources.tables import TableStore
 from basketflow.streaming import demand, ingest, merge
+from basketflow.streaming.feeds import read_feed
+from basketflow.streaming.jobs import await_all
 from tests.support import shop
 from tests.support.answers import assert_same_rows, rows_of
-from tests.support.session import plan_of
+from tests.support.session import configured, plan_of
 from tests.support.shop import day
 
 
@@ -71,6 +74,47 @@ def test_landed_files_reach_bronze_exactly_once(feeds):
     assert rows_of(feeds.lakehouse.raw_tables().orders.select("run_id")) == {("run-0",): 2, ("run-1",): 1}
 
 
+def test_the_tenth_batch_writes_no_more_than_it_brings(spark, feeds):
+    lakehouse = feeds.lakehouse
+
+    def run_batches(numbers):
+        for number in numbers:
+            shop.write_csv(feeds.folder / ORDERS.table / f"{number}.csv", ORDERS.columns, [order(number, 9)] * 2)
+            shop.write_csv(feeds.folder / FORECAST_FEED / f"{number}.csv", EVALUATION_COLUMNS, high_day(number))
+        orders, days = (read_feed(spark, f"{feeds.folder}/{name}", name, "csv", 1) for name in (ORDERS.table, FORECAST_FEED))
+        await_all([ingest.append_to_bronze(orders, lakehouse.bronze, ORDERS), demand.track_anomaly_status(days, lakehouse.gold)])
+        return lakehouse.bronze.read(ORDERS.table), lakehouse.gold.read(demand.ALERT_LOG.name)
+
+    def high_day(number):
+        return shop.evaluation_rows([(f"d{number}", 0, 200, 100)] * 2 + [(f"e{number}", 0, 200, 100)])
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        before = [set(table.inputFiles()) for table in run_batches(range(9))]
+        facts = lakehouse.bronze.facts(ORDERS.table)
+        feeds.forget_last_commit()
+        after = run_batches([9])
+
+    for earlier_files, table in zip(before, after, strict=True):
+        assert table.count() == 20 and earlier_files < set(table.inputFiles())
+        assert spark.read.parquet(*set(table.inputFiles()) - earlier_files).count() == 2
+    assert lakehouse.bronze.facts(ORDERS.table) == facts
+
+
+def test_a_full_reload_leaves_streamed_rows_behind_and_the_stream_goes_on(spark, feeds):
+    store = feeds.lakehouse.bronze
+
+    def stream(order_id):
+        feeds.deliver(ORDERS.table, shop.delivered([order(order_id, 9)]))
+        await_all([ingest.append_to_bronze(read_feed(spark, f"{feeds.folder}/{ORDERS.table}", ORDERS.table), store, ORDERS)])
+
+    stream(1)
+    store.replace(bronze.table_of(ORDERS), store.read(ORDERS.table).replace("1", "2", "order_id"))
+    stream(3)
+
+    for rows in (store.read(ORDERS.table), spark.table(store.schema.qualified(ORDERS.table))):
+        assert rows_of(rows.select("order_id")) == Counter([("2",), ("3",)])
+
+
 def test_the_latest_valid_order_wins_whenever_it_arrives(feeds):
     feeds.deliver(ORDERS.table, shop.delivered([order(1, 10), order(2, 10), order(3, 10), order(2**40, 99)], week=1))
     feeds.run("orders")
