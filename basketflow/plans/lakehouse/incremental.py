@@ -1,7 +1,8 @@
-"""Keeping daily demand current delivery by delivery, without cleaning all order lines again.
+"""Keeping daily demand current delivery by delivery, without cleaning the earlier orders and lines again.
 
 Every order counts on exactly one day, so daily demand is a sum over orders. A delivery is applied by finding the
-orders that it affects, taking out what they contributed before it and adding what they contribute after it.
+orders that it affects, taking out what they contributed before it and adding what they contribute after it. For that,
+the well-formed orders and lines are kept beside the demand, already typed. Only the catalogue is cleaned anew.
 """
 
 from __future__ import annotations
@@ -10,79 +11,125 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators import cleaning, kpis
-from basketflow.operators.entities import ORDER_LINES
+from basketflow.operators.duplicates import keep_first
+from basketflow.operators.entities import ORDER_LINES, ORDERS, Entity
+from basketflow.operators.id_spans import near_ids_of
 from basketflow.operators.kpis import DAILY_DEMAND_KEYS, DAILY_DEMAND_MEASURES
-from basketflow.operators.skew import hot_keys
+from basketflow.operators.order_dates import with_estimated_dates
+from basketflow.operators.skew import has_hot_key
+from basketflow.operators.summaries import aligned
 from basketflow.plans.lakehouse.gold import DAILY_DEMAND
-from basketflow.runtime import concurrently, materialize, union_all
+from basketflow.runtime import concurrently, materialize, staged, union_all
 from basketflow.sources.inputs import RawTables, loaded_until
-from basketflow.sources.tables import TableStore
+from basketflow.sources.tables import Table, TableStore
 
 log = logging.getLogger(__name__)
 
+_STATE_FOLDER = "_daily_demand_state"
+_TYPED_ORDERS = Table("orders", "Every well-formed version of each order.")
+_TYPED_LINES = Table("order_lines", "Every well-formed version of each line.")
+_PRODUCTS = Table("products", "Each product's department as of the last merge, and as of the one before it.")
+
 
 @dataclass(frozen=True)
-class _Parents:
-    """What daily demand needs to know about the orders and products of one moment."""
+class _State:
+    """The typed rows up to some moment. They may repeat, as after a merge that was stopped: one row per key counts."""
 
     orders: DataFrame
+    lines: DataFrame
     products: DataFrame
 
     @classmethod
-    def of(cls, raw: RawTables) -> _Parents:
-        view = cleaning.SilverView(raw)
-        tasks = [
-            lambda: materialize(view.orders.select("order_id", "user_id", "est_order_date")),
-            lambda: materialize(view.products.select("product_id", "department_id", "department_name")),
+    def extended(cls, gold: TableStore, raw: RawTables, since: datetime | None, until: datetime) -> _State:
+        """Store the rows of ``raw`` that were loaded after ``since``, or without it all of them."""
+        store = TableStore(gold.spark, (gold.location / _STATE_FOLDER).path)
+
+        def keep(table: Table, entity: Entity, rows: DataFrame) -> DataFrame:
+            # Unless the rows are staged, Spark parses each value again for every rule in the filter.
+            with staged(entity.typed(rows.where(~loaded_until(since)) if since else rows)) as typed:
+                valid = cleaning.accepted(typed, [*entity.columns, *entity.precedence])
+                (store.append if since else store.replace)(table, valid.sortWithinPartitions("order_id"))
+            return store.read(table.name).where(loaded_until(until))
+
+        def keep_products() -> DataFrame:
+            now = cleaning.SilverView(raw).products.select("product_id", "department_name", _stamp(until).alias("as_of"))
+            before = [store.read(_PRODUCTS.name).where(F.col("as_of") == _stamp(since))] if since else []
+            return store.replace(_PRODUCTS, union_all([now, *before]))
+
+        writes = [
+            lambda: keep(_TYPED_ORDERS, ORDERS, raw.orders),
+            lambda: keep(_TYPED_LINES, ORDER_LINES, raw.order_lines),
+            keep_products,
         ]
-        return cls(*concurrently(raw.orders.sparkSession, tasks))
+        return cls(*concurrently(gold.spark, writes))
+
+    def products_at(self, moment: datetime) -> DataFrame:
+        return self.products.where(F.col("as_of") == _stamp(moment)).drop("as_of")
+
+
+def _stamp(moment: datetime) -> Column:
+    return F.lit(moment.isoformat())
+
+
+def _dated(versions: DataFrame, hot_customer: bool) -> DataFrame:
+    orders = keep_first(versions, ORDERS.keys, ORDERS.precedence).select(*ORDERS.columns)
+    return with_estimated_dates(orders, hot_customer).select("order_id", "user_id", "est_order_date")
+
+
+def _demand(versions: DataFrame, dated_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """What some lines contribute with these parents. They must include all lines of their orders."""
+    lines = keep_first(versions, ORDER_LINES.keys, ORDER_LINES.precedence)
+    return kpis.department_daily_demand(lines.join(dated_orders, "order_id").join(products, "product_id"))
 
-    def daily_demand(self, raw_lines: DataFrame) -> DataFrame:
-        """What the lines contribute with these parents. They must include all lines of their orders."""
-        judged = cleaning.judge_order_lines(raw_lines, self.orders, self.products)
-        return kpis.department_daily_demand(cleaning.accepted(judged, ["*"]))
 
+def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    return rows.join(wanted.select(key), key, "left_semi")
 
-def _changed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The keys whose row is new, gone or different."""
-    return before.unionByName(after).groupBy(*before.columns).count().where("count = 1").select(key)
 
+def _touched_orders(state: _State, since: datetime) -> DataFrame:
+    """The orders that were delivered, that got new lines, or that hold a product whose department changed."""
+    moved = state.products.groupBy("product_id", "department_name").count().where("count = 1")
+    is_new = ~loaded_until(since)
+    causes = [state.orders.where(is_new), state.lines.where(is_new), _having(state.lines, "product_id", materialize(moved))]
+    return materialize(union_all(rows.select("order_id") for rows in causes).distinct())
 
-def _affected_orders(old: _Parents, new: _Parents, old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The orders that changed or moved, that got new lines, or that hold a product that changed."""
-    ids = [ORDER_LINES.parsed(name).alias(name) for name in ORDER_LINES.keys]
-    changed_products = materialize(_changed(old.products, new.products, "product_id"))
-    causes = [
-        _changed(old.orders, new.orders, "order_id"),
-        new_lines.select(*ids),
-        old_lines.select(*ids).join(changed_products, "product_id", "left_semi"),
+
+def _affected_orders(state: _State, since: datetime) -> DataFrame:
+    """The touched orders and those that they moved, with their dates ``before`` and ``after``; null if they have none.
+
+    Only the touched orders' customers are dated. Versions of one order can name different customers, so all versions
+    of their orders compete first.
+    """
+    touched = _touched_orders(state, since)
+    customers = materialize(_having(state.orders, "order_id", touched).select("user_id").distinct())
+    versions = materialize(_having(state.orders, "order_id", materialize(_having(state.orders, "user_id", customers))))
+    hot_customer = has_hot_key(versions, "user_id")
+    sides = {"before": versions.where(loaded_until(since)), "after": versions}
+    dates = [
+        _having(_dated(rows, hot_customer), "user_id", customers).select("order_id", F.col("est_order_date").alias(side))
+        for side, rows in sides.items()
     ]
-    return materialize(union_all(causes).select(F.col("order_id").alias("affected_order")).dropna().distinct())
+    orders = aligned(["order_id"], *dates, touched.withColumn("touched", F.lit(True)))
+    return materialize(orders.where("touched OR before IS DISTINCT FROM after"))
 
 
-def _lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The raw lines of the affected orders. Hot orders go past the join: restating one needlessly does no harm."""
-    order_id = ORDER_LINES.parsed("order_id")
-    is_hot = order_id.isin(hot_keys(lines, order_id))
-    matched = lines.where(~is_hot).join(orders, order_id == F.col("affected_order"), "left_semi")
-    return materialize(matched.unionByName(lines.where(is_hot)))
+def _restated(stored: DataFrame, state: _State, since: datetime, until: datetime) -> DataFrame:
+    """The demand up to ``until``, from the ``stored`` demand up to ``since``."""
+    affected = _affected_orders(state, since)
+    lines = materialize(_having(state.lines.where(near_ids_of(affected)), "order_id", affected))
 
+    def contribution(side: str, moment: datetime) -> DataFrame:
+        dated_orders = affected.select("order_id", F.col(side).alias("est_order_date")).dropna()
+        return _demand(lines.where(loaded_until(moment)), dated_orders, state.products_at(moment))
 
-def _restated(stored: DataFrame, raw: RawTables, since: datetime) -> DataFrame:
-    """The demand of all ``raw`` rows, from the ``stored`` demand of those that were loaded up to ``since``."""
-    spark, lines, is_old = stored.sparkSession, raw.order_lines, loaded_until(since)
-    old, new = concurrently(spark, [lambda: _Parents.of(raw.as_of(since)), lambda: _Parents.of(raw)])
-    affected = _lines_of(_affected_orders(old, new, lines.where(is_old), lines.where(~is_old)), lines)
-    before, after = concurrently(
-        spark, [lambda: old.daily_demand(affected.where(is_old)), lambda: new.daily_demand(affected)]
-    )
-    taken_out = before.withColumns({name: -F.col(name) for name in DAILY_DEMAND_MEASURES})
+    taken_out = contribution("before", since).withColumns({name: -F.col(name) for name in DAILY_DEMAND_MEASURES})
     totals = (F.sum(name).alias(name) for name in DAILY_DEMAND_MEASURES)
-    return union_all([stored, taken_out, after]).groupBy(*DAILY_DEMAND_KEYS).agg(*totals).where("items > 0")
+    parts = union_all([stored, taken_out, contribution("after", until)])
+    return parts.groupBy(*DAILY_DEMAND_KEYS).agg(*totals).where("items > 0")
 
 
 def _label(raw: RawTables, moment: datetime) -> str:
@@ -106,14 +153,16 @@ def refresh_daily_demand(gold: TableStore, raw: RawTables, until: datetime) -> D
     after a full reload of bronze, there is nothing to build on and the table is computed in full.
     """
     since, label = concurrently(gold.spark, [lambda: _merged_until(gold, raw), lambda: _label(raw, until)])
+    if since is not None and since >= until:
+        return gold.read(DAILY_DEMAND.name)
+    state = _State.extended(gold, raw.as_of(until), since, until)
     if since is None:
         log.info("Computing %s in full", DAILY_DEMAND.name)
-        demand = kpis.department_daily_demand(cleaning.SilverView(raw.as_of(until)).order_lines)
-    elif since < until:
-        log.info("Merging the rows loaded after %s into %s", since, DAILY_DEMAND.name)
-        demand = _restated(gold.read(DAILY_DEMAND.name), raw.as_of(until), since)
+        dated_orders = _dated(state.orders, has_hot_key(state.orders, "user_id"))
+        demand = _demand(state.lines, dated_orders, state.products_at(until))
     else:
-        return gold.read(DAILY_DEMAND.name)
+        log.info("Merging the rows loaded after %s into %s", since, DAILY_DEMAND.name)
+        demand = _restated(gold.read(DAILY_DEMAND.name), state, since, until)
     return gold.replace(DAILY_DEMAND, demand, batch=label)
 
 

@@ -2,8 +2,11 @@
 
 from datetime import timedelta
 
+import pytest
+
 from basketflow.operators import kpis
 from basketflow.operators.cleaning import SilverView
+from basketflow.operators.order_dates import with_estimated_dates
 from basketflow.plans.lakehouse import bronze, gold, incremental
 from basketflow.plans.lakehouse.layout import Lakehouse
 from basketflow.sources.landing import DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, SOURCES
@@ -48,6 +51,26 @@ def test_a_delivery_restates_past_days_exactly_once(spark):
     assert sorted(again.inputFiles()) == sorted(after.inputFiles())
 
 
+def test_a_stopped_merge_is_repeated_without_dating_untouched_customers(spark, monkeypatch):
+    store, raw = TableStore.scratch(spark), shop.raw_tables(spark, FIRST_WEEK, {ORDERS.table: SECOND_WEEK[ORDERS.table]})
+    incremental.refresh_daily_demand(store, raw, shop.FIRST_LOAD)
+    dated_customers = []
+
+    def stop_once(orders, split_customers):
+        dated_customers.append({row.user_id for row in orders.collect()})
+        if len(dated_customers) == 1:
+            raise OSError("stopped")
+        return with_estimated_dates(orders, split_customers)
+
+    monkeypatch.setattr(incremental, "with_estimated_dates", stop_once)
+    with pytest.raises(OSError, match="stopped"):
+        incremental.refresh_daily_demand(store, raw, raw.last_load_time())
+    merged = incremental.refresh_daily_demand(store, raw, raw.last_load_time())
+
+    assert set.union(*dated_customers) == {1}
+    assert_same_rows(merged, kpis.department_daily_demand(SilverView(raw).order_lines))
+
+
 def test_rows_that_were_loaded_anew_are_not_counted_twice(spark):
     store = TableStore.scratch(spark)
     before = incremental.refresh_daily_demand(store, shop.raw_tables(spark, FIRST_WEEK), shop.FIRST_LOAD)
