@@ -27,6 +27,8 @@ MAX_LANGUAGES = 256
 # The fastest level that searches for the longest match. Those below it tell languages apart far less well.
 COMPRESSION_LEVEL = 5
 PASSAGE_CHARS = 256
+# A long text would soon be its own best dictionary, so it is compressed in independent parts of this size.
+_PART_BYTES = 4096
 # Digits and punctuation tell little about the language, and much about tables, lists and spam.
 _IGNORED = (string.digits + string.punctuation).encode()
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "confident": pa.bool_()})
@@ -42,6 +44,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    return sum(len(compressor.compress(data[start : start + _PART_BYTES])) for start in range(0, len(data), _PART_BYTES))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The dictionary of each language."""
@@ -58,11 +64,12 @@ class LanguageModel:
 
         def predictions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = {language: _compressor(content) for language, content in dictionaries.items()}
+            unaided = _compressor(b"")
 
             def predicted(whole: str) -> tuple[str, float, bool]:
                 data = _normalised(whole)
-                (best, language), *rest = sorted((len(c.compress(data)), name) for name, c in compressors.items())
-                runner_up = rest[0][0] if rest else len(zstandard.compress(data, COMPRESSION_LEVEL))
+                (best, language), *rest = sorted((_compressed_size(c, data), name) for name, c in compressors.items())
+                runner_up = rest[0][0] if rest else _compressed_size(unaided, data)
                 margin = max(0.0, 1 - best / runner_up)
                 return language, margin, margin > 0 and margin >= min_margin
 
