@@ -2,7 +2,8 @@
 
 A token is a run of letters and digits or a run of other marks. A language's common tokens stand for themselves in
 n-grams. Any other is replaced by its shape, and its spelling is predicted separately from that shape (Brown et al.,
-1992), so the vocabulary is open. A token that repeats the one before it has a symbol of its own.
+1992), so the vocabulary is open. A token that repeats the one before it has a shape of its own and is spelled as the
+length of the run so far, which lets a short context see that a long run is unusual.
 
 A key holds the language's number, and below it either the symbols of an n-gram or a flag, a shape and a spelling hash.
 """
@@ -43,6 +44,10 @@ def language_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa
                 yield language, part
 
 
+def _spelling_keys(language: int, shape: np.ndarray | int, spelling: np.ndarray) -> np.ndarray:
+    return language << LANGUAGE_SHIFT | SPELLING | shape << SHAPE_SHIFT | spelling
+
+
 def tokens(texts: pa.Array, language: int) -> tuple[np.ndarray, Keys]:
     """The spelling keys of the distinct tokens, and each text's tokens as positions among them."""
     words = Words.of(texts)
@@ -50,8 +55,14 @@ def tokens(texts: pa.Array, language: int) -> tuple[np.ndarray, Keys]:
     tests = [pc.call_function(test, [parts.distinct]).to_numpy(zero_copy_only=False) for test in _SHAPE_TESTS]
     shape = FIRST_SHAPE + np.select(tests, range(len(tests)), len(tests))
     hashes = (parts.hashes() >> 64 - SHAPE_SHIFT).astype(np.int64)
-    spellings = language << LANGUAGE_SHIFT | SPELLING | shape << SHAPE_SHIFT | hashes
-    return spellings, Keys(*words.expanded(parts.index, parts.offsets))
+    return _spelling_keys(language, shape, hashes), Keys(*words.expanded(parts.index, parts.offsets))
+
+
+def _repeats(index: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a token equals the one before it in its text, and how many in a row have done so."""
+    positions = np.setdiff1d(np.flatnonzero(index[1:] == index[:-1]) + 1, offsets)
+    first_of_run = np.maximum.accumulate(positions * (np.diff(positions, prepend=-1) > 1))
+    return positions, positions - first_of_run + 1
 
 
 def text_keys(texts: pa.Array, language: int, common: np.ndarray, order: int) -> list[Keys]:
@@ -65,10 +76,11 @@ def text_keys(texts: pa.Array, language: int, common: np.ndarray, order: int) ->
     rank = own.searchsorted(spellings)
     is_common = np.append(own, 0)[rank] == spellings
     symbols = np.where(is_common, FIRST_COMMON + rank, spellings >> SHAPE_SHIFT & FIRST_COMMON - 1)[index]
-    repeats = np.flatnonzero(index[1:] == index[:-1]) + 1
-    symbols[np.setdiff1d(repeats, offsets)] = REPEAT
-    spelled = (symbols >= FIRST_SHAPE) & (symbols < FIRST_COMMON)
-    levels = [Keys(spellings[index[spelled]], offsets_of(spelled)[offsets])]
+    spelled, spelling = ~is_common[index], spellings[index]
+    repeats, run_lengths = _repeats(index, offsets)
+    symbols[repeats], spelled[repeats] = REPEAT, True
+    spelling[repeats] = _spelling_keys(language, REPEAT, run_lengths)
+    levels = [Keys(spelling[spelled], offsets_of(spelled)[offsets])]
 
     stream, offsets = spaced_out(symbols, offsets, order - 1, BOUNDARY)
     padded = np.concatenate([np.full(order - 1, BOUNDARY), stream])
