@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketflow.functions.windows import rows_so_far
@@ -63,13 +63,13 @@ def with_total_before(
 ) -> DataFrame:
     """Put each group's stored rows in a repeatable, shuffled order, and add the sum of ``amount`` before each row.
 
-    ``order`` must tell the rows of a group apart. A group is hashed into slices that are summed up on their own, so
-    only its slices' totals come together in one task.
+    The first column of ``order`` is hashed, and any others break ties. By that hash a group falls into slices that
+    are summed up on their own, so only its slices' totals come together in one task.
     """
-    draw = F.xxhash64(*order, F.lit(seed))
+    draw = F.xxhash64(order[0], F.lit(seed))
     sliced = rows.withColumns({"_slice": F.pmod(draw, SLICES_PER_GROUP), "_amount": amount})
 
-    def before(window: Window) -> Column:
+    def before(window: WindowSpec) -> Column:
         return F.sum("_amount").over(rows_so_far(window)) - F.col("_amount")
 
     totals = sliced.groupBy(group, "_slice").agg(F.sum("_amount").alias("_amount"))

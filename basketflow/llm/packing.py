@@ -162,18 +162,20 @@ def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the rows of :func:`cut_pieces`. Their other columns travel with them."""
-    stored = materialize(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")))
+    """Add ``sequence_id`` and ``offset`` to the rows of :func:`cut_pieces`. Only lengths and hashes are ranked."""
+    whole = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    stored = materialize(whole.withColumns({"digest": F.xxhash64("piece"), "number": F.monotonically_increasing_id()}))
     plan = list(_places(shortest_pack_first(dict(stored.groupBy("length").count().collect()), max_length)))
     columns = "length long, first_rank long, end_rank long, pieces long, first_sequence long, first_offset long"
     places = small_frame(pieces.sparkSession, plan, columns)
-    ranked = with_total_before(stored, "length", ["piece"], F.lit(1), "rank")
+    ranked = with_total_before(stored.drop("piece"), "length", ["digest", "number"], F.lit(1), "rank")
     placed = ranked.join(F.broadcast(places) if len(plan) <= MAX_BROADCAST_ROWS else places, "length")
-    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "piece.*",
+    layout = placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
+        "number",
         "first_sequence + (rank - first_rank) DIV pieces AS sequence_id",
         "first_offset + (rank - first_rank) % pieces * length AS offset",
     )
+    return stored.join(broadcast_if_small(materialize(layout)), "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, pad_id: int, max_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -46,14 +46,14 @@ def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ParquetFolder(spark, sf_dir).read("labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` as pieces of at most 2,048 tokens, each with its ``ids`` and their checksum."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise BasketflowError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
     tokenization = packing.Tokenization(os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT, by_word=True)
     pieces = packing.cut_pieces(docs, tokenization)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents, tokenised and packed into training sequences."""
-    return packed_pieces(documents(spark, sf_dir))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return packing.pack(token_pieces(documents(spark, sf_dir)).drop("ids"))
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
