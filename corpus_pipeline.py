@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``docs``, whatever others it has beside ``doc_id, text, lang, source``.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, mixing, perplexity_filter, queries
+from basketflow.llm import exact_dedup, mixing, packing, perplexity_filter, queries
 from basketflow.llm.jaccard_join import JaccardJoin
 from basketflow.llm.joins import one_row_per_id, with_ids
 from basketflow.runtime import materialize, scratch_folder
@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each row, repeated ones too, with its place in a sequence. An empty text is one token."""
-    return queries.packed_pieces(docs)
+    """Each piece of each row, repeated ones too, with its ids and its place in a sequence. An empty text is one id."""
+    return packing.pack(queries.token_pieces(docs))
 
 
 STAGES = [
