@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketflow.llm.joins import MAX_BROADCAST_ROWS, with_total_before
+from basketflow.llm.joins import MAX_BROADCAST_ROWS, broadcast_if_small, with_total_before
 from basketflow.llm.text import whole_text
 from basketflow.llm.word_batches import Words, bounded_slices, offsets_of
 from basketflow.runtime import materialize, small_frame
