@@ -22,8 +22,8 @@ START_WINDOW_DAYS = 90
 START_SEED = 42
 
 _SEQUENCE = ("order_number", "order_id")
-# One digit short of the widest decimal, so that two sums add up without losing a decimal place.
-_DAYS = "decimal(37, 18)"
+# Narrow enough that Spark adds up sums of it without giving up a decimal place.
+_DAYS = "decimal(27, 18)"
 
 
 def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def with_estimated_dates(orders: DataFrame, split_customers: bool | None = None)
 
 def _time_passed() -> Column:
     """Gaps are added as decimals, so a sum does not depend on how it was split up."""
-    return F.sum(F.zeroifnull("days_since_prior").try_cast(_DAYS)).try_cast(_DAYS)
+    return F.sum(F.zeroifnull("days_since_prior").try_cast(_DAYS))
 
 
 def _first_order() -> Column:
@@ -81,7 +81,7 @@ def _walk_in_slices(orders: DataFrame) -> DataFrame:
     walked = _walk(sliced, "user_id", SLICE).join(F.broadcast(carried), ["user_id", SLICE], "left")
     return walked.select(
         *orders.columns,
-        (F.zeroifnull("_time_before") + F.col("_elapsed")).alias("_elapsed"),
+        (F.zeroifnull("_time_before").try_cast(_DAYS) + F.col("_elapsed")).alias("_elapsed"),
         F.coalesce("_first_of_all", "_first").alias("_first"),
     )
 

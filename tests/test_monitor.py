@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketflow import cli
 from basketflow.operators import anomalies
