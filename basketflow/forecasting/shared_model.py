@@ -38,7 +38,7 @@ def _feature_vector(features: list[str]) -> Column:
 
 
 def fit_trees(rows: DataFrame, features: list[str], params: Boosting) -> GBTRegressionModel:
-    """Boost ``y`` on stored feature rows. They are put in a fixed order, so that the seed alone decides the sampling."""
+    """Boost ``y`` on stored feature rows. They get a fixed order, so that the seed alone decides the sampling."""
     allow_checkpoints(rows.sparkSession)
     count = rows.count()
     tasks = max(math.isqrt(count // _ROWS_OF_ONE_TASK), math.ceil(count / _MAX_ROWS_PER_TASK))
@@ -58,7 +58,7 @@ def fit_trees(rows: DataFrame, features: list[str], params: Boosting) -> GBTRegr
 
 @dataclass(frozen=True)
 class SharedModel:
-    """Fitted trees with all that it takes to use them again. ``codes`` has each department's ``dept_code`` in training."""
+    """Fitted trees with all that it takes to use them again, such as the departments' ``codes`` in training."""
 
     trees: GBTRegressionModel
     params: Boosting
@@ -81,7 +81,8 @@ class SharedModel:
         """
         rate = self.params.learning_rate
         achieved = F.col("gain") * F.col("rawCount") * F.when(F.col("tree") == 0, 1).otherwise(rate * (1 - rate))
-        removed = dict(self.nodes().where("leftChild >= 0").groupBy("split.featureIndex").agg(F.sum(achieved)).collect())
+        inner_nodes = self.nodes().where("leftChild >= 0")
+        removed = dict(inner_nodes.groupBy("split.featureIndex").agg(F.sum(achieved)).collect())
         return {name: removed.get(n, 0) / (sum(removed.values()) or 1) for n, name in enumerate(self.features)}
 
     def with_forecast(self, rows: DataFrame) -> DataFrame:

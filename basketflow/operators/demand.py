@@ -41,6 +41,18 @@ def department_lines(warehouse: Warehouse) -> DataFrame:
     return placed.join(order_days(warehouse.orders, PLAIN_DATE), "order_id")
 
 
+def recorded_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Like :func:`department_lines`, for a shop whose orders have an ``order_date`` and products a ``department``."""
+    days = orders.select("order_id", "order_hour", F.col("order_date").alias("ds")).where("ds IS NOT NULL")
+    return items.join(products.select("product_id", "department").dropna(), "product_id").join(days, "order_id")
+
+
+def against_forecasts(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each distinct forecast of a department and day with the ``actual`` lines; 0 if there are none."""
+    sold = lines.groupBy("department", "ds").agg(F.count("*").cast("double").alias("actual"))
+    return forecasts.distinct().join(sold, ["department", "ds"], "left").fillna(0, ["actual"])
+
+
 def department_series(warehouse: Warehouse) -> DataFrame:
     """Lines ``y`` per day and department. Days without lines have no row."""
     return department_lines(warehouse).groupBy("ds", "department").agg(F.count("*").alias("y"))

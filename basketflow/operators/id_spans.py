@@ -1,4 +1,4 @@
-"""Filters on ranges of ids, which let a scan of a table that is sorted by id skip the files that a batch cannot match."""
+"""Filters on ranges of ids, which let the scan of a sorted table skip what a batch cannot match."""
 
 from __future__ import annotations
 

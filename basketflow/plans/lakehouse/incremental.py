@@ -56,7 +56,8 @@ class _State:
             return store.read(table.name).where(loaded_until(until))
 
         def keep_products() -> DataFrame:
-            now = cleaning.SilverView(raw).products.select("product_id", "department_name", _stamp(until).alias("as_of"))
+            products = cleaning.SilverView(raw).products
+            now = products.select("product_id", "department_name", _stamp(until).alias("as_of"))
             before = [store.read(_PRODUCTS.name).where(F.col("as_of") == _stamp(since))] if since else []
             return store.replace(_PRODUCTS, union_all([now, *before]))
 
@@ -92,9 +93,9 @@ def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def _touched_orders(state: _State, since: datetime) -> DataFrame:
     """The orders that were delivered, that got new lines, or that hold a product whose department changed."""
-    moved = state.products.groupBy("product_id", "department_name").count().where("count = 1")
+    moved = materialize(state.products.groupBy("product_id", "department_name").count().where("count = 1"))
     is_new = ~loaded_until(since)
-    causes = [state.orders.where(is_new), state.lines.where(is_new), _having(state.lines, "product_id", materialize(moved))]
+    causes = [state.orders.where(is_new), state.lines.where(is_new), _having(state.lines, "product_id", moved)]
     return materialize(union_all(rows.select("order_id") for rows in causes).distinct())
 
 
@@ -109,10 +110,8 @@ def _affected_orders(state: _State, since: datetime) -> DataFrame:
     versions = materialize(_having(state.orders, "order_id", materialize(_having(state.orders, "user_id", customers))))
     hot_customer = has_hot_key(versions, "user_id")
     sides = {"before": versions.where(loaded_until(since)), "after": versions}
-    dates = [
-        _having(_dated(rows, hot_customer), "user_id", customers).select("order_id", F.col("est_order_date").alias(side))
-        for side, rows in sides.items()
-    ]
+    dated = {side: _having(_dated(rows, hot_customer), "user_id", customers) for side, rows in sides.items()}
+    dates = [rows.select("order_id", F.col("est_order_date").alias(side)) for side, rows in dated.items()]
     orders = aligned(["order_id"], *dates, touched.withColumn("touched", F.lit(True)))
     return materialize(orders.where("touched OR before IS DISTINCT FROM after"))
 

@@ -47,8 +47,8 @@ def _gold_answers(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     """Per analysis, the stored gold rows that answer it, under its column names."""
     read = lakehouse.gold.read
     kpis = read(gold.DEPARTMENT_KPIS.name)
-    weekdays = (F.expr(f"sum(if(order_dow = {day}, items, 0))").alias(name) for day, name in enumerate(_WEEKDAY_COLUMNS))
-    by_weekday = read(gold.DEMAND_BY_DOW.name).groupBy("department").agg(*weekdays, F.sum("items").alias("total_demand"))
+    weekdays = (F.expr(f"sum(if(order_dow = {day}, items, 0)) AS {name}") for day, name in enumerate(_WEEKDAY_COLUMNS))
+    departments = read(gold.DEMAND_BY_DOW.name).groupBy("department")
     namesakes = (gold.BASKET_SIZE_BY_DOW, gold.DEMAND_BY_HOUR, gold.PEAK_ORDER_HOURS, gold.TOP_PRODUCTS)
     return {table.name: read(table.name) for table in namesakes} | {
         "reorder_rate_by_department": kpis.withColumnsRenamed(
@@ -56,7 +56,7 @@ def _gold_answers(lakehouse: Lakehouse) -> dict[str, DataFrame]:
         ),
         "department_volume_share": kpis,
         "reorder_interval_by_department": kpis,
-        "dow_demand_by_department": by_weekday,
+        "dow_demand_by_department": departments.agg(*weekdays, F.sum("items").alias("total_demand")),
     }
 
 
@@ -75,7 +75,7 @@ def _both_sides(analysis: str, by_sql: DataFrame, by_gold: DataFrame) -> DataFra
 
 
 def reconcile(lakehouse: Lakehouse) -> DataFrame:
-    """Run the saved analyses on silver, store each value beside gold's, log the analyses that disagree, and return all."""
+    """Run the saved analyses on silver, store and return each value beside gold's, and log those that disagree."""
     star_schema = SilverStarSchema(lakehouse)
     values = union_all(
         _both_sides(analysis, saved_queries.run_analysis(star_schema, analysis), rows)

@@ -1,12 +1,14 @@
-"""Deviations, alerts and reports from ``forecast_feed``, the actuals and forecasts that forecasters report."""
+"""Deviations, alerts and reports from the forecasts that others report: ``forecast_feed`` and the stores'."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import anomalies
+from basketflow.functions.grading import is_high
+from basketflow.operators import anomalies, demand, root_cause
 from basketflow.plans import monitor
+from basketflow.runtime import materialize
 from basketflow.sources.inputs import FORECAST_FEED, ParquetFolder
 from basketflow.sources.tables import TableStore
 
@@ -64,3 +66,12 @@ def forecast_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-section report with evidence for every department now at HIGH."""
     return anomalies.incident_reports(anomalies.scan(_feed(spark, data_dir)))
+
+
+def store_deviation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause, its evidence and a report for each store department that is HIGH on its last forecast day."""
+    read = ParquetFolder(spark, data_dir).read
+    products = read("store_products")
+    lines = demand.recorded_lines(read("store_order_items"), read("store_orders"), products)
+    evaluation = demand.against_forecasts(lines, read("store_forecasts")).withColumn("model", F.lit("reported"))
+    return root_cause.investigate(materialize(anomalies.latest_status(evaluation).where(is_high())), lines, products)

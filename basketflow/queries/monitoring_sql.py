@@ -45,3 +45,16 @@ SELECT department, alert.ds, alert.deviation_pct, if(alert.actual > alert.foreca
        avg(scan.deviation_pct) AS mean_deviation_pct
 FROM ({ALERT_FIGURES}) alert JOIN ({ANOMALY_SCAN}) scan USING (department)
 GROUP BY ALL"""
+
+STORE_DEVIATION_FIGURES = f"""
+WITH sold AS (
+    SELECT department, order_date AS day, count(*)::DOUBLE AS lines
+    FROM store_order_items JOIN store_orders USING (order_id) JOIN store_products USING (product_id) GROUP BY ALL
+),
+latest AS (SELECT DISTINCT ON (department) * FROM store_forecasts WHERE forecast IS NOT NULL ORDER BY ds DESC),
+compared AS (
+    SELECT department, ds, coalesce(sum(lines) FILTER (day = ds), 0) AS actual, forecast,
+           coalesce(sum(lines) FILTER (ds - day IN (7, 14, 21, 28)), 0) / 4 AS usual_items
+    FROM latest LEFT JOIN sold USING (department) GROUP BY department, ds, forecast
+)
+SELECT * EXCLUDE (severity) FROM (SELECT *, {GRADE} FROM compared) WHERE severity = 'HIGH'"""

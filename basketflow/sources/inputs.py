@@ -32,6 +32,10 @@ SCHEMAS = {
     "dim_departments": "department_id bigint, department_name string",
     DEMAND_HISTORY: "ds date, department string, items bigint",
     FORECAST_FEED: "department string, ds date, actual double, forecast double, model string",
+    "store_order_items": "order_id bigint, product_id bigint, add_to_cart_order int, is_reordered int",
+    "store_orders": "order_id bigint, order_date date, order_hour int",
+    "store_products": "product_id bigint, product_name string, department string",
+    "store_forecasts": "department string, ds date, forecast double",
 }
 
 

@@ -70,7 +70,8 @@ class ManagedStore(Store):
         for name, rows in counts.items():
             details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.schema.qualified(name)}").collect()
             facts = {fact: value for fact, value, _ in details}
-            entries.append((name, facts.get("Type"), facts.get("Provider", "").lower(), bool(facts.get("Comment")), rows))
+            kind, provider, comment = (facts.get(fact, "") for fact in ("Type", "Provider", "Comment"))
+            entries.append((name, kind, provider.lower(), bool(comment), rows))
         return small_frame(self.spark, entries, _INVENTORY_COLUMNS)
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:

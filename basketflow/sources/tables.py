@@ -132,7 +132,8 @@ class TableStore(Store):
         columns = StructType.fromJson(facts["columns"])
         rows = self._load(name, folders, columns, facts["format"])
         if part := facts.get(_STREAMED):
-            streamed = self._load(name, [_STREAMED], StructType(columns.fields[:]).add(_PART, "string"), facts["format"])
+            with_part = StructType(list(columns)).add(_PART, "string")
+            streamed = self._load(name, [_STREAMED], with_part, facts["format"])
             return rows.union(streamed.where(F.col(_PART) == part).drop(_PART))
         return rows
 

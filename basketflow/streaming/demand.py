@@ -28,7 +28,8 @@ def track_daily_demand(
     The orders are dated once, when the job starts, and stored by id, so a batch reads only those near its own. The
     joins run inside the batch, where Spark can adapt them to the sizes and the skew that it finds.
     """
-    days = materialize(demand.order_days(warehouse.orders, demand.ALIGNED_DATE).select("order_id", "ds").sort("order_id"))
+    dated = demand.order_days(warehouse.orders, demand.ALIGNED_DATE)
+    days = materialize(dated.select("order_id", "ds").sort("order_id"))
 
     def add(lines: DataFrame, batch: str) -> None:
         sold = warehouse.with_department(days.where(near_ids_of(lines)).join(lines, "order_id")).select(

@@ -40,7 +40,7 @@ def read_feed(
 
 
 def run(writer: DataStreamWriter, store: TableStore, name: str, interval: str | None = None) -> StreamingQuery:
-    """Start a job from its checkpoint. Without an ``interval`` such as "1 minute", it takes what has arrived and ends."""
+    """Start a job from its checkpoint. Without an ``interval`` such as "1 minute", it ends once it has caught up."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", (store.location / "_checkpoints" / name).path).start()
 

@@ -81,7 +81,8 @@ def merge_orders_batch(
         latest_first = [F.desc("ingested_at"), F.desc("source_file"), F.desc("raw"), "origin"]
         winners = keep_first(_from(_LIVE, rivals).unionByName(_from(_ARRIVED, valid)), ORDERS.keys, latest_first)
         with staged(winners.where(F.col("origin") == _ARRIVED).drop("origin")) as joining:
-            _apply(store, LIVE_ORDERS, joining, rivals.select("order_id").join(joining, "order_id", "left_semi"), ranges)
+            superseded = rivals.select("order_id").join(joining, "order_id", "left_semi")
+            _apply(store, LIVE_ORDERS, joining, superseded, ranges)
 
     # Unless the rows are staged, Spark parses each value again for every rule in the filters below.
     with staged(ORDERS.typed(raw_rows)) as typed:

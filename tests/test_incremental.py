@@ -52,7 +52,8 @@ def test_a_delivery_restates_past_days_exactly_once(spark):
 
 
 def test_a_stopped_merge_is_repeated_without_dating_untouched_customers(spark, monkeypatch):
-    store, raw = TableStore.scratch(spark), shop.raw_tables(spark, FIRST_WEEK, {ORDERS.table: SECOND_WEEK[ORDERS.table]})
+    one_late_order = {ORDERS.table: SECOND_WEEK[ORDERS.table]}
+    store, raw = TableStore.scratch(spark), shop.raw_tables(spark, FIRST_WEEK, one_late_order)
     incremental.refresh_daily_demand(store, raw, shop.FIRST_LOAD)
     dated_customers = []
 

@@ -82,7 +82,14 @@ def ask(spark, tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query", ["saved_model_scoring", "recursive_demand_forecast", "saved_champion_scoring", "warehouse_run_all"]
+    "query",
+    [
+        "saved_model_scoring",
+        "recursive_demand_forecast",
+        "stored_champion_new_days",
+        "saved_champion_scoring",
+        "warehouse_run_all",
+    ],
 )
 def test_forecasts_are_finite_and_never_negative(ask, query):
     values = ask(f"FROM {query}")["forecast"].to_numpy()
@@ -113,7 +120,7 @@ def test_the_stored_champion_grades_exactly_the_new_days(ask, tables):
 
     assert_same_rows(inputs, duckdb_answer(tables, new_days))
     assert_same_rows(ask("SELECT deviation_pct, severity FROM stored_champion_new_days"), ask(regraded))
-    assert not ask("FROM stored_champion_new_days WHERE forecast < 0 OR model = 'seasonal_naive' AND forecast <> baseline")
+    assert not ask("FROM stored_champion_new_days WHERE model = 'seasonal_naive' AND forecast <> baseline")
 
 
 def test_the_first_day_ahead_is_the_ordinary_forecast(ask):

@@ -97,6 +97,14 @@ def test_incident_reports_hold_the_figures_in_four_sections(spark, small_data):
         assert f"{row['high_days']} of {row['days_scanned']}" in sections["DATA EVIDENCE"]
 
 
+def test_every_store_department_at_high_gets_a_cause(spark, medium_data):
+    causes = monitoring.store_deviation_causes(spark, medium_data).toArrow()
+
+    expected = duckdb_answer(medium_data, monitoring_sql.STORE_DEVIATION_FIGURES)
+    assert_same_rows(causes.select(expected.column_names), expected)
+    assert len(causes) > 0 and causes["cause"].null_count == causes["report"].null_count == 0
+
+
 def test_saved_query_runner_counts_every_analysis_in_full(spark, small_data):
     summaries = warehouse.saved_query_runner(spark, small_data).collect()
 
