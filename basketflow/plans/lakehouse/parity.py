@@ -63,7 +63,7 @@ def _gold_answers(lakehouse: Lakehouse) -> dict[str, DataFrame]:
 def _with_keys(rows: DataFrame) -> DataFrame:
     named = rows.withColumnsRenamed({"department": "department_name", "order_hour": "slot", "order_dow": "slot"})
     absent = {key: F.lit(None).cast(kind) for key, kind in _KEY_TYPES.items() if key not in named.columns}
-    return named.withColumns(absent).drop("department_id", "rank")
+    return named.withColumns(absent).drop("department_id", "rank", "day_name")
 
 
 def _both_sides(analysis: str, by_sql: DataFrame, by_gold: DataFrame) -> DataFrame:
