@@ -160,7 +160,7 @@ def _weights(counts: DataFrame, settings: ModelSettings) -> DataFrame:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A model of each of ``languages``. ``seen`` in ``weights`` is how often a key occurred; null for empty contexts."""
+    """A model of each of ``languages``. ``seen`` in ``weights`` is how often a key occurred; null if empty."""
 
     settings: ModelSettings
     languages: list[str]

@@ -45,7 +45,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
-    return sum(len(compressor.compress(data[start : start + _PART_BYTES])) for start in range(0, len(data), _PART_BYTES))
+    parts = (data[start : start + _PART_BYTES] for start in range(0, len(data), _PART_BYTES))
+    return sum(len(compressor.compress(part)) for part in parts)
 
 
 @dataclass(frozen=True)

@@ -76,12 +76,12 @@ def _passages(docs: DataFrame, telltales: Collection[str], known: Collection[str
     stretches = let(hits, lambda bound: _stretches(F.col("terms"), bound))
     pieces = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _PASSAGE_BREAKS), stretches)
     passages = suspects.select("doc_id", F.posexplode(F.array_distinct(pieces)).alias("passage", "text"))
-    sets = _with_a_telltale(passages, telltales).select("doc_id", "passage", _bigram_set(F.col("terms")).alias("bigrams"))
-    return sets.withColumn("size", F.size("bigrams"))
+    sets = _with_a_telltale(passages, telltales).withColumn("bigrams", _bigram_set(F.col("terms")))
+    return sets.select("doc_id", "passage", "bigrams", F.size("bigrams").alias("size"))
 
 
 def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """``doc_id, license, dice, shared`` (bigrams) for the closest template of each passage that reaches ``min_dice``."""
+    """``doc_id, license, dice, shared`` (bigrams) for each passage's closest template, if it reaches ``min_dice``."""
     spark, threshold = docs.sparkSession, Fraction(str(min_dice))
     given = small_frame(spark, templates, "license string, text string")
     prepared = [tuple(row) for row in given.select("license", _bigram_set(_terms(whole_text()))).collect() if row[1]]
@@ -104,8 +104,8 @@ def license_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """``doc_id, license, dice, licenses`` for every document.
 
-    ``licenses`` lists all that were found. ``license`` is the one with the most matching text, then the higher ``dice``,
-    then the name that sorts last; both are null if there is none.
+    ``licenses`` lists all that were found. ``license`` is the one with the most matching text, then the higher
+    ``dice``, then the name that sorts last; both are null if there is none.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     found = license_matches(docs, templates, min_dice).groupBy("doc_id").agg(

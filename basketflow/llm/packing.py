@@ -128,7 +128,7 @@ class Pattern(NamedTuple):
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[Pattern]:
-    """Place the lengths from the longest down, each in the emptiest sequences, and open new ones only if none has room."""
+    """Place the lengths, longest first, in the emptiest sequences. New ones are opened only if none has room."""
     patterns: list[Pattern] = []
     for length, waiting in sorted(histogram.items(), reverse=True):
         if not 0 < length <= max_length:

@@ -58,12 +58,12 @@ def classify(
     entropy = F.round(F.ln("perplexity"), 3)
     lowest = F.percentile(entropy, 1 - calibration.quantile) * (1 - calibration.tolerance)
     highest = F.percentile(F.when(F.col("held_out"), entropy), calibration.quantile) * (1 + calibration.tolerance)
-    limits = (
-        scored.where("trusted AND n_tokens > 0")
-        .groupBy("lang")
-        .agg(F.exp(lowest).alias("min_perplexity"), F.exp(highest).alias("max_perplexity"), F.count_if("held_out").alias("n"))
-        .where(F.col("n") >= calibration.min_held_out)
-    )
+    languages = scored.where("trusted AND n_tokens > 0").groupBy("lang")
+    limits = languages.agg(
+        F.exp(lowest).alias("min_perplexity"),
+        F.exp(highest).alias("max_perplexity"),
+        F.count_if("held_out").alias("held_out_texts"),
+    ).where(F.col("held_out_texts") >= calibration.min_held_out)
     usual = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
     judged = scored.join(F.broadcast(limits), "lang", "left").withColumn("kept", F.col("has_words") & usual)
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", "kept")

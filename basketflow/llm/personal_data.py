@@ -109,7 +109,8 @@ class SpanClassifier:
         by_kind = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
 
         def scored(candidate: Column) -> Column:
-            terms = F.zip_with(by_kind[candidate["kind"]], F.concat(F.lit([1]), candidate["features"]), lambda w, x: w * x)
+            inputs = F.concat(F.lit([1]), candidate["features"])
+            terms = F.zip_with(by_kind[candidate["kind"]], inputs, lambda weight, value: weight * value)
             log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
             return candidate.withField("probability", 1 / (1 + F.exp(-log_odds))).dropFields("features")
 
@@ -118,7 +119,7 @@ class SpanClassifier:
 
 
 def find_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns to ``keep`` and the ``spans`` of each ``text``, by a classifier that is trained on these documents."""
+    """The columns to ``keep`` and the ``spans`` of each ``text``, by a classifier trained on these documents."""
     proposals = materialize(candidate_spans(docs, keep))
     return SpanClassifier.fit(proposals).spans(proposals)
 

@@ -27,6 +27,7 @@ Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+"
 _TITLES = r"Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra|Dear|Contact"
 _STREETS = r"Street|Road|Avenue|Lane|Drive|Boulevard"
+_AT = r"(?: ?[\[(]at[\])] ?| at |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -36,6 +37,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 
+def _finds(pattern: str, text: str) -> int:
+    return 1 if re.search(pattern, text) else 0
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -78,8 +83,8 @@ class Kind:
     """What the labelers know about one kind of personal data.
 
     Only texts that match ``trigger`` are searched. The valid matches of ``base`` are always reported; its other matches
-    and those of ``loose`` are put to the vote. ``format``, ``known`` and ``impersonal`` are looked for in a span, and the
-    cue words in the text just before it.
+    and those of ``loose`` are put to the vote. ``format``, ``known`` and ``impersonal`` are looked for in a span,
+    and the cue words in the text just before it.
     """
 
     name: str
@@ -95,9 +100,8 @@ class Kind:
 
     def votes(self, span: str, before: str) -> list[int]:
         validity = {True: 1, None: 0, False: -1}[self.is_valid(span)]
-        in_span = (int(bool(re.search(pattern, span))) for pattern in (self.format, self.known, self.impersonal))
-        well_formed, known, impersonal = in_span
-        cue, counter_cue = (int(bool(re.search(rf"(?i)\b(?:{words})", before))) for words in (self.cue, self.counter_cue))
+        well_formed, known, impersonal = (_finds(wanted, span) for wanted in (self.format, self.known, self.impersonal))
+        cue, counter_cue = (_finds(rf"(?i)\b(?:{words})", before) for words in (self.cue, self.counter_cue))
         return [well_formed, validity, known, -impersonal, cue, -counter_cue]
 
 
@@ -107,7 +111,7 @@ KINDS = (
     Kind(
         "email",
         trigger=r"@|\[at\]|\(at\)| dot ",
-        loose=rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?: ?[\[(]at[\])] ?| at |@)[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}",
+        loose=rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}",
         format=r"@|[\[(]at[\])]",
         known=rf"{_DOT}(?:com|org|net|edu|gov|info|io|uk|de|fr|es)$",
         impersonal=r"^(?:no-?reply|git|root|user|look|available|found|online|here|us)\b",

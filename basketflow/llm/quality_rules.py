@@ -130,8 +130,8 @@ def _references(profiles: DataFrame, limits: Limits) -> DataFrame:
         medians = ", ".join(f"percentile({share.format(number)}, 0.5, n_words)" for number in range(bins))
         return F.expr(f"array_compact(array({medians}))")
 
-    usable = profiles.where(F.isnotnull("lang") & ~F.col("base_failed")).withColumn("chars", _total(F.col("char_counts")))
-    references = usable.groupBy("lang").agg(
+    usable = profiles.where(F.isnotnull("lang") & ~F.col("base_failed"))
+    references = usable.withColumn("chars", _total(F.col("char_counts"))).groupBy("lang").agg(
         F.count("*").alias("documents"),
         median_shares("char_counts", _CHARACTER_CLASSES, "chars").alias("char_reference"),
         median_shares("word_counts", limits.common_words + 1, "n_words").alias("word_reference"),
@@ -159,7 +159,7 @@ def _too_far(distance: str, counts: str, limit: float) -> Column:
 
 
 def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The base signals, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance`` of ``doc_id, text, lang`` rows.
+    """The base signals and ``base_failed, kept, char_distance, word_distance`` of ``doc_id, text, lang`` rows.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in five-word windows that occur more than once.

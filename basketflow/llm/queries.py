@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, over a folder of ``documents``, ``labels`` and ``pages`` tables."""
+"""Each corpus operator with its production settings, over a folder of ``documents``, ``labels`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that are labelled as good and not as toxic."""
-    return ParquetFolder(spark, sf_dir).read("labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    labels = ParquetFolder(spark, sf_dir).read("labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

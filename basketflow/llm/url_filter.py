@@ -103,8 +103,8 @@ def _with_rules(hosts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     parents = hosts.withColumn("domain", F.explode(let(F.split("host", r"\."), domains)))
     name = F.concat("domain", "prefix")
-    rule = F.when(F.isnotnull("prefix"), F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "prefix"))
-    longest_first = F.sort_array(F.collect_list(rule), asc=False)
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "prefix")
+    longest_first = F.sort_array(F.collect_list(F.when(F.isnotnull("prefix"), rule)), asc=False)
     return parents.join(table, "domain", "left").groupBy(*hosts.columns).agg(longest_first.alias("rules"))
 
 
@@ -126,7 +126,7 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for ``page_id, url, html`` rows.
 
-    The longest rule that fits gives the verdict. Without one, a seed host gets its own and any other that of its scores.
+    The longest rule that fits gives the verdict. Without one, a seed keeps its own and other hosts go by their scores.
     """
     located = pages.select("page_id", *host_and_path(whole_text("url")))
     ruled = _with_rules(located.groupBy("host").agg(F.count("*").alias("group_size")), rules)

@@ -63,7 +63,7 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def expanded(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace distinct word ``i`` by ``values[offsets[i]:offsets[i + 1]]``: the texts' values, and their offsets."""
+        """Replace distinct word ``i`` by ``values[offsets[i]:offsets[i + 1]]``: the texts' values and offsets."""
         replaced = as_lists(values, offsets).take(self.index)
         return replaced.flatten().to_numpy(), replaced.offsets.to_numpy()[self.offsets].astype(np.int64)
 

@@ -48,7 +48,8 @@ def test_the_frequency_floor_admits_no_more_than_the_limit(spark, limit, floor):
 
 
 def test_the_greatest_row_stands_for_a_repeated_id(spark):
-    docs = corpus.documents(spark, [(1, "a", "aa", "x"), (1, "b", None, "x"), (1, None, "aa", "x"), (None, "c", "aa", "x")])
+    rows = [(1, "a", "aa", "x"), (1, "b", None, "x"), (1, None, "aa", "x"), (None, "c", "aa", "x")]
+    docs = corpus.documents(spark, rows)
 
     assert [row[:3] for row in joins.one_row_per_id(docs).collect()] == [(1, "b", None)]
 

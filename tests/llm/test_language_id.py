@@ -12,7 +12,7 @@ def predictions(spark, model, rows):
 
 
 def test_held_out_texts_are_recognised_and_odd_rows_have_their_results(spark):
-    labelled = [row for lang in ("aa", "bb") for row in corpus.rows((corpus.prose(80, n, lang) for n in range(40)), 0, lang)]
+    labelled = [(n, corpus.prose(80, n, lang), lang, "web") for lang in ("aa", "bb") for n in range(40)]
     model = language_id.fit(corpus.documents(spark, labelled + corpus.ODD_ROWS))
     mostly_other = f"{corpus.prose(100, 1)} {corpus.prose(3000, 1, 'bb')}"
     unseen = corpus.rows([*(corpus.prose(12, seed, "bb") for seed in range(100, 120)), mostly_other, "12 + 3 = 15 😀"])

@@ -52,7 +52,8 @@ def test_licences_are_found_wherever_they_stand(spark):
 
     result = {doc_id: (row.license, row.licenses) for doc_id, row in corpus.by_id(scan).items()}
     without = {row[0]: (None, []) for row in corpus.NAMED_ODD_ROWS}
-    assert result == without | {doc_id: (next(iter(names), None), names) for doc_id, names in enumerate(expected.values())}
+    planted = {doc_id: (next(iter(names), None), names) for doc_id, names in enumerate(expected.values())}
+    assert result == planted | without
 
 
 @pytest.mark.parametrize(("texts", "expected"), [([], []), (["a b c d e"], [(0, "second", 0.8, ["second"])])])

@@ -33,7 +33,8 @@ class Level:
 class TextbookModel:
     def __init__(self, texts, settings):
         self.settings, counts = settings, Counter(token for text in texts for token in tokens(text))
-        self.common = {token for token, n in counts.items() if n >= max(MIN_COMMON_COUNT, settings.common_share * counts.total())}
+        floor = max(MIN_COMMON_COUNT, settings.common_share * counts.total())
+        self.common = {token for token, count in counts.items() if count >= floor}
         grams = Counter(gram for text in texts for gram in self.events(text)[0])
         self.spellings = Level(Counter(spelling for text in texts for spelling in self.events(text)[1]))
         self.levels = []
@@ -68,8 +69,9 @@ def test_perplexities_follow_the_textbook_recursion(spark, settings):
     others = ["", "12 AB a1 ?! ta ta ta", corpus.prose(80, 99), corpus.prose(80, 99, "bb"), trained["aa"][0]]
     scored = corpus.rows(others) + corpus.rows(others, 10, "bb")
     training = corpus.documents(spark, corpus.rows(trained["aa"]) + corpus.rows(trained["bb"], 50, "bb"))
+    with_unknown_language = corpus.documents(spark, scored + corpus.rows(["x"], 20, "cc"))
 
-    result = KneserNey.fit(training, settings).perplexities(corpus.documents(spark, scored + corpus.rows(["x"], 20, "cc")))
+    result = KneserNey.fit(training, settings).perplexities(with_unknown_language)
 
     models = {lang: TextbookModel(texts, settings) for lang, texts in trained.items()}
     expected = {doc_id: models[lang].perplexity(text) for doc_id, text, lang, _ in scored}
@@ -84,8 +86,9 @@ def test_junk_is_rejected_and_odd_rows_have_their_results(spark):
     clean = corpus.rows(corpus.prose(120, seed) for seed in range(120))
     words = corpus.prose(100, 500).split()
     junk = corpus.rows(["!! ".join(words).upper(), " | ".join(words), "ta " * 100, " ".join(words)[::-1]], 200)
+    docs = corpus.documents(spark, clean + junk + corpus.ODD_ROWS)
 
-    result = corpus.by_id(classify(corpus.documents(spark, clean + junk + corpus.ODD_ROWS), corpus.documents(spark, clean[:80])))
+    result = corpus.by_id(classify(docs, corpus.documents(spark, clean[:80])))
 
     assert {doc_id for doc_id, row in result.items() if not row.kept} == {200, 201, 202, 203, 900, 901, 902}
     assert len(result) == 130 and result[905].perplexity is None

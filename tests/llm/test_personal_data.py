@@ -50,7 +50,8 @@ def test_a_long_run_takes_no_quadratic_time(unit):
 def test_labelers_accuracies_are_recovered_without_labels():
     chance, accuracies = np.random.default_rng(1), np.array([0.95, 0.8, 0.6, 0.9])
     truth = np.where(chance.random(50_000) < personal_data.PRIOR_SHARE, 1, -1)[:, None]
-    votes = truth * np.where(chance.random((len(truth), 4)) < accuracies, 1, -1) * (chance.random((len(truth), 4)) < 0.7)
+    is_right, is_cast = (chance.random((len(truth), 4)) < share for share in (accuracies, 0.7))
+    votes = np.where(is_right, truth, -truth) * is_cast
 
     estimate = personal_data.labeler_accuracies(*np.unique(votes, axis=0, return_counts=True))
 
@@ -69,7 +70,7 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes_alone(spark):
         "IBAN DE89 3704 0044 0532 0130 00, SSN 078-05-1120": "IBAN <iban>, SSN <ssn>",
         "from host 2001:db8:0:0:0:0:2:1 again": "from host <ip> again",
     }
-    harmless = ["order 4111111111111112", "version 1.2.3.456", "the General Public License", "on 2024-05-06 at 10:30:15"]
+    harmless = ["order 4111111111111112", "version 1.2.3.456", "the General Public License", "2024-05-06 at 10:30:15"]
     docs = corpus.documents(spark, corpus.rows([*masked, *harmless]) + corpus.ODD_ROWS)
 
     found = personal_data.find_personal_data(docs, keep=["doc_id", "text"])

@@ -30,7 +30,7 @@ def test_base_signals_of_random_and_odd_rows(spark):
 
     assert Counter(row[:7] for row in result) == Counter(base_signals(row[0], row[1] or "") for row in rows)
     assert not any(row.kept and row.base_failed for row in result)
-    assert [(row.kept, row.char_distance, row.word_distance) for row in result if row.doc_id == 905] == [(True, None, None)]
+    assert [row[-3:] for row in result if row.doc_id == 905] == [(True, None, None)]
 
 
 def test_texts_unlike_their_language_are_rejected_unless_too_short_to_tell(spark):

@@ -48,11 +48,13 @@ def test_links_to_spam_block_a_host_unless_more_trust_reaches_it(spark):
         "victim.org": [],
         "adulthood.org": [],
     }
-    rows = [(0, f"http://{host}/", "".join(f"<a id=x href='https://{to}/a'>" for to in outgoing[host])) for host in outgoing]
+    link = "<a id=x href='https://{}/a'>".format
+    rows = [(0, f"http://{host}/", "".join(map(link, targets))) for host, targets in outgoing.items()]
 
     result = judge_urls(pages(spark, rows), URL_RULES)
 
-    assert {row.host for row in result.collect() if row.verdict == BLOCK} == {"farm.org", "feeder.org", "cheap-pills.org"}
+    blocked = {row.host for row in result.collect() if row.verdict == BLOCK}
+    assert blocked == {"farm.org", "feeder.org", "cheap-pills.org"}
 
 
 def test_the_longest_rule_wins_and_odd_rows_have_their_results(spark):
