@@ -9,6 +9,8 @@ those that share one. Each stage's docstring tells what becomes of empty texts a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from basketflow.llm import exact_dedup, mixing, packing, perplexity_filter, quer
 from basketflow.llm.jaccard_join import JaccardJoin
 from basketflow.llm.joins import one_row_per_id, with_ids
 from basketflow.runtime import materialize, scratch_folder
+from basketflow.session import open_session
 
 
 def _keeping(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(open_session("corpus pipeline"), args.tables).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
