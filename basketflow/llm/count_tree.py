@@ -7,12 +7,14 @@ their coordinate-wise minima, and the upper corner of a box bounds that sum for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 GROUPS = 256
 FANOUT = 8
+_TOKENS_PER_GROUP = 4
 
 
 def is_similar(overlap, size, other_size, percent: int):
@@ -20,8 +22,21 @@ def is_similar(overlap, size, other_size, percent: int):
     return (100 + percent) * overlap >= percent * (size + other_size)
 
 
-def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
-    return np.array([np.bincount(tokens % GROUPS, minlength=GROUPS) for tokens in sets], np.int32)
+def count_vector(tokens: np.ndarray) -> np.ndarray:
+    """A set's tokens per group, in the narrowest type. A large set gets more groups, which keeps its bound tight."""
+    groups = max(GROUPS, 1 << (len(tokens) // _TOKENS_PER_GROUP).bit_length())
+    counts = np.bincount(tokens & groups - 1, minlength=groups)
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _folded(vector: np.ndarray, groups: int) -> np.ndarray:
+    return vector.reshape(-1, groups).sum(axis=0, dtype=np.int32)
+
+
+def overlap_bound(vector: np.ndarray, other: np.ndarray) -> int:
+    """The most that two sets can share, by the finest grouping that both their vectors have."""
+    groups = min(len(vector), len(other))
+    return int(np.minimum(_folded(vector, groups), _folded(other, groups)).sum())
 
 
 def _packing_order(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -36,10 +51,11 @@ def _packing_order(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
 class CountTree:
     """A bulk-loaded R-tree. Of each box it keeps what the bound needs: the upper corner and the least set size."""
 
-    def __init__(self, vectors: np.ndarray):
-        sizes = vectors.sum(axis=1)
-        self.order = _packing_order(np.column_stack([vectors, sizes]), np.arange(len(vectors)))
-        self.levels = [(vectors[self.order], sizes[self.order])]
+    def __init__(self, vectors: Sequence[np.ndarray]):
+        points = np.array([_folded(vector, GROUPS) for vector in vectors])
+        sizes = points.sum(axis=1)
+        self.order = _packing_order(np.column_stack([points, sizes]), np.arange(len(points)))
+        self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][1]) > FANOUT:
             corners, least = self.levels[-1]
             firsts = np.arange(0, len(least), FANOUT)
@@ -47,10 +63,58 @@ class CountTree:
 
     def search(self, vector: np.ndarray, percent: int) -> np.ndarray:
         """The rows whose bound allows ``percent``. No set that is that similar is missing from them."""
-        nodes, size = np.zeros(1, np.intp), vector.sum()
+        nodes, point = np.zeros(1, np.intp), _folded(vector, GROUPS)
         for corners, least in reversed(self.levels):
             nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
             nodes = nodes[nodes < len(least)]
-            bound = np.minimum(corners[nodes], vector).sum(axis=1)
-            nodes = nodes[is_similar(bound, size, np.maximum(least[nodes], bound), percent)]
+            bound = np.minimum(corners[nodes], point).sum(axis=1)
+            nodes = nodes[is_similar(bound, point.sum(), np.maximum(least[nodes], bound), percent)]
         return self.order[nodes]
+
+
+class Entry(NamedTuple):
+    """A set that is ``indexed`` in a tree, that is a ``probe`` of it, or both. ``tokens`` may not be at hand."""
+
+    label: int
+    vector: np.ndarray
+    tokens: np.ndarray | None = None
+    indexed: bool = True
+    probe: bool = True
+
+
+def _similarity(one: Entry, other: Entry, percent: int) -> float | None:
+    """The Jaccard similarity if it reaches ``percent``: exact where the tokens are at hand, otherwise its bound."""
+    sizes, overlap = (int(one.vector.sum()), int(other.vector.sum())), overlap_bound(one.vector, other.vector)
+    if one.tokens is not None and is_similar(overlap, *sizes, percent):
+        overlap = len(np.intersect1d(one.tokens, other.tokens, assume_unique=True))
+    return overlap / (sum(sizes) - overlap) if is_similar(overlap, *sizes, percent) else None
+
+
+def _survivors(
+    entries: Sequence[Entry], percent: int, wanted: Callable[[int], np.ndarray]
+) -> Iterator[tuple[int, int]]:
+    """The rows of each probe and of those indexed entries that it still ``wanted`` and that the tree lets through."""
+    indexed = np.flatnonzero([entry.indexed for entry in entries])
+    tree = CountTree([entries[row].vector for row in indexed]) if len(indexed) else None
+    for row, entry in enumerate(entries):
+        if entry.probe and (is_wanted := wanted(row))[indexed].any():
+            found = indexed[tree.search(entry.vector, percent)]
+            yield from ((row, other) for other in found[is_wanted[found]].tolist())
+
+
+def similar_pairs(entries: Sequence[Entry], percent: int) -> Iterator[tuple[int, int, float]]:
+    """The labels and the similarity of each probe and each similar indexed entry with a greater label."""
+    labels = np.array([entry.label for entry in entries])
+    for row, other in _survivors(entries, percent, lambda row: labels > labels[row]):
+        if similarity := _similarity(entries[row], entries[other], percent):
+            yield entries[row].label, entries[other].label, similarity
+
+
+def connected_labels(entries: Sequence[Entry], percent: int) -> list[int]:
+    """The least label that each entry reaches by similarity. Entries that are already connected are not compared."""
+    labels = np.array([entry.label for entry in entries])
+    for row, other in _survivors(entries, percent, lambda row: labels != labels[row]):
+        low, high = sorted((labels[row], labels[other]))
+        if low < high and _similarity(entries[row], entries[other], percent):
+            labels[labels == high] = low
+    return labels.tolist()

@@ -6,8 +6,9 @@ first deals the documents into cells of bounded size, in a way that loses no lin
 1. Documents with equal sets are reduced to one representative.
 2. Those that share a prefix shingle (see ``signatures``) are neighbours. A neighbourhood is named after one of them,
    its pivot, and neighbourhoods with the same pivot are merged.
-3. A neighbourhood is cut into slices, and a cell holds one slice or a pair of them. Its tree bounds the overlaps, and
-   the pairs that survive are verified on their whole sets.
+3. Most neighbours share just a line or a phrase. Trees over their count vectors alone part them before any text moves.
+4. What is left is cut into slices, and a cell holds the texts of one slice or of a pair of them. Its tree bounds the
+   overlaps, and the pairs that survive are verified on their whole sets.
 
 A text that is null or has no words links with nothing, and a long one is compared in full. A similarity exactly at the
 threshold links. Rows without ``doc_id`` are left out and rows that share one count once (see ``one_row_per_id``).
@@ -16,81 +17,116 @@ Other columns are ignored; no documents give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketflow.functions.windows import rows_so_far
 from basketflow.llm.components import connected_components
-from basketflow.llm.count_tree import GROUPS, CountTree, count_vectors, is_similar
+from basketflow.llm.count_tree import GROUPS, Entry, connected_labels, count_vector, is_similar, similar_pairs
 from basketflow.llm.joins import broadcast_if_small, join_groups, one_row_per_id, with_ids
 from basketflow.llm.shingles import shingle_sets, signatures
 from basketflow.llm.text import whole_text
+from basketflow.llm.word_batches import bounded_slices
 from basketflow.runtime import materialize, staged
 
-# About so many members of a neighbourhood join its pivot in every slice, to tie the slices together.
-_HUBS = 4
-_LINK = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
+# A neighbourhood is first connected in slices of about so many documents. Its pivot and a few other hubs are in all.
+_FIRST_SLICE_DOCS, _HUBS = 64, 4
+_RESULTS_PER_BATCH = 10_000
+_CELL = ["pivot", "slice", "probe_slice"]
+_MEMBER = ["pivot", "doc_id", "size"]
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Sets of ``width``-word shingles link from ``percent`` up. A slice holds about ``slice_shingles`` of them."""
+    """Sets of ``width``-word shingles link from ``percent`` up. The limits on a cell's content change no result."""
 
     width: int = 5
     percent: int = 80
-    slice_shingles: int = 250_000
+    cell_shingles: int = 250_000
+    cell_points: int = 20_000
+
+
+def _per_cell(
+    rows: DataFrame,
+    keys: Sequence[str],
+    entries_of: Callable[[pa.RecordBatch], Iterable[Entry]],
+    results_of: Callable[[list[Entry]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``results_of`` to the entries with equal ``keys``. Most cells are tiny, so many share an Arrow batch."""
+    names = StructType.fromDDL(schema).names
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keyed = (
+            pair
+            for batch in batches
+            for pair in zip(batch.select(keys).to_pylist(), entries_of(batch), strict=True)
+        )
+        cells = ([entry for _, entry in cell] for _, cell in groupby(keyed, key=lambda pair: pair[0]))
+        for results in batched((result for cell in cells for result in results_of(cell)), _RESULTS_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*results, strict=True))), names)
 
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "doc_id").mapInArrow(stream, schema)
 
-def _cell_links(cell: pa.Table, similarity: Similarity, every_pair: bool) -> Iterator[tuple[int, int, float]]:
-    """Search the tree of a cell's ``indexed`` rows for each ``probe`` row, and name the links by their ends' ``label``.
 
-    A label is a document's own id, or that of its component so far. Unless ``every_pair`` is wanted, documents that
-    are already connected are not compared.
-    """
-    cell = cell.sort_by("doc_id")
-    ids = cell["label"].to_numpy()
-    label = ids.copy()
-    sets = shingle_sets(cell["text"].combine_chunks(), similarity.width)
-    vectors, indexed = count_vectors(sets), np.flatnonzero(cell["indexed"].to_numpy())
-    tree = CountTree(vectors[indexed])
-    for probe in np.flatnonzero(cell["probe"].to_numpy()):
-        wanted = ids > ids[probe] if every_pair else label != label[probe]
-        if not wanted[indexed].any():
-            continue
-        survivors = indexed[tree.search(vectors[probe], similarity.percent)]
-        for other in survivors[wanted[survivors]]:
-            if label[other] == label[probe]:
-                continue
-            size, other_size = len(sets[probe]), len(sets[other])
-            overlap = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-            if is_similar(overlap, size, other_size, similarity.percent):
-                yield ids[probe], ids[other], overlap / (size + other_size - overlap)
-                if not every_pair:
-                    label[label == label[other]] = label[probe]
-
-
-def _neighbours(signed: DataFrame, percent: int) -> DataFrame:
-    """``pivot, doc_id, size, reach``, where ``reach`` is the most that the document can share with a neighbour."""
+def _points(batch: pa.RecordBatch) -> Iterator[Entry]:
+    return (Entry(row["doc_id"], np.frombuffer(row["counts"], row["count_type"])) for row in batch.to_pylist())
+
+
+def _prefix_entries(signed: DataFrame) -> DataFrame:
+    """One row per prefix shingle. ``reach`` is the most that a set shares with one whose first common shingle it is."""
     entries = signed.select("doc_id", "size", "rare", F.posexplode("prefix").alias("position", "shingle"))
-    entries = entries.withColumn("reach", F.col("size") - F.col("position"))
-    size, columns = F.col("size"), ["pivot", "doc_id", "size", "reach"]
+    return entries.withColumn("reach", F.col("size") - F.col("position"))
+
 
-    # Frequent shingles are bounded in number but not in documents: they are aggregated and broadcast.
+def _neighbours_by_frequent_shingles(entries: DataFrame, percent: int) -> DataFrame:
+    """Those shingles are bounded in number but not in documents, so they are aggregated and broadcast."""
     frequent = entries.where("position >= rare")
-    most_typical = frequent.groupBy("shingle").agg(F.min(F.struct("rare", "doc_id"))["doc_id"].alias("pivot"))
-    crowds = frequent.join(F.broadcast(most_typical), "shingle").select(columns)
+    most_typical = F.min(F.struct("rare", "doc_id"))["doc_id"].alias("pivot")
+    shingles = frequent.groupBy("shingle").agg(most_typical, F.min("size").alias("least"))
+    can_link = is_similar(F.col("reach"), F.col("size"), F.col("least"), percent)
+    return frequent.join(F.broadcast(shingles), "shingle").where(can_link).select(_MEMBER)
+
 
-    by_size = Window.partitionBy("shingle").orderBy("size", "doc_id")
+def _neighbours_by_rare_shingles(entries: DataFrame, percent: int) -> DataFrame:
+    """In the order of size, a set can link within its shingle's group only if it could with the next on either side."""
+    by_size, size = Window.partitionBy("shingle").orderBy("size", "doc_id"), F.col("size")
     smaller, larger = F.lag(size).over(by_size), F.lead(size).over(by_size)
-    has_match = is_similar(smaller, size, smaller, percent) | is_similar(F.col("reach"), size, larger, percent)
-    matched = entries.where("position < rare").withColumn("has_match", has_match).where("has_match")
-    few = matched.withColumn("pivot", F.first("doc_id").over(rows_so_far(by_size))).select(columns)
-    return crowds.union(few).groupBy("pivot", "doc_id", "size").agg(F.max("reach").alias("reach"))
+    can_link = is_similar(smaller, size, smaller, percent) | is_similar(F.col("reach"), size, larger, percent)
+    matched = entries.where("position < rare").withColumn("can_link", can_link).where("can_link")
+    return matched.withColumn("pivot", F.first("doc_id").over(rows_so_far(by_size))).select(_MEMBER)
+
+
+def _with_neighbourhood(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """The distinct members that have a neighbour, with their ``group_size`` and the ``aggregates`` over them."""
+    distinct = materialize(members.distinct())
+    groups = distinct.groupBy("pivot").agg(F.count("*").alias("group_size"), *aggregates)
+    return join_groups(distinct, materialize(groups.where("group_size > 1")), "pivot")
+
+
+def _parted_by_bound(members: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split each neighbourhood into the parts that the bound connects. One that exceeds a cell stays as it is."""
+
+    def parts(entries: list[Entry]) -> Iterator[tuple[int, int, int]]:
+        pivots = connected_labels(entries, similarity.percent)
+        sizes = Counter(pivots)
+        for pivot, entry in zip(pivots, entries, strict=True):
+            if sizes[pivot] > 1:
+                yield pivot, entry.label, int(entry.vector.sum())
+
+    members, fits = materialize(_with_neighbourhood(members)), F.col("group_size") <= similarity.cell_points
+    wanted = broadcast_if_small(members.where(fits).select("pivot", "doc_id"))
+    points = signed.select("doc_id", "counts", "count_type").join(wanted, "doc_id")
+    parted = _per_cell(points, ["pivot"], _points, parts, "pivot long, doc_id long, size long")
+    return parted.union(members.where(~fits).select(_MEMBER))
 
 
 def _load() -> Column:
@@ -106,6 +142,15 @@ def _all_slices(slices: str) -> Column:
     return F.sequence(F.lit(0), F.col(slices) - 1)
 
 
+def _slice_pairs(indexed: DataFrame, probes: DataFrame) -> DataFrame:
+    """Cells in which each of the ``probe_slices`` of ``probes`` meets each of the ``slices`` of ``indexed``."""
+    trees = indexed.withColumns({"slice": _own_slice("slices"), "indexed": F.lit(True)})
+    searches = probes.withColumns({"probe_slice": _own_slice("probe_slices"), "indexed": F.lit(False)})
+    trees = trees.withColumn("probe_slice", F.explode(_all_slices("probe_slices")))
+    searches = searches.withColumn("slice", F.explode(_all_slices("slices")))
+    return trees.unionByName(searches).withColumn("probe", ~F.col("indexed"))
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     merged = components.toDF("label", "merged")
     return rows.join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")).drop("merged")
@@ -124,24 +169,22 @@ class JaccardJoin:
         with staged(signatures(self._texts, similarity.width, similarity.percent)) as signed:
             first = F.min("doc_id").alias("first_id")
             classes = materialize(signed.groupBy("digest").agg(first, F.count("*").alias("group_size")))
-            representatives = with_ids(signed, classes.select(F.col("first_id").alias("doc_id")))
-            neighbours = materialize(_neighbours(representatives, similarity.percent))
-            self.membership = materialize(
-                join_groups(signed, classes, "digest").selectExpr(
-                    "doc_id", "size AS n_shingles", "if(size = 0, doc_id, first_id) AS representative"
-                )
-            )
-        sizes = neighbours.groupBy("pivot").agg(
-            F.count("*").alias("group_size"), F.min("size").alias("least"), self._slices_needed(_load()).alias("slices")
-        )
-        members = join_groups(neighbours, materialize(sizes.where("group_size > 1")), "pivot")
-        can_link = is_similar(F.col("reach"), F.col("size"), F.col("least"), similarity.percent)
-        self._members = materialize(members.where(can_link).withColumn("label", F.col("doc_id")))
+            representative = "if(size = 0, doc_id, first_id) AS representative"
+            copies = join_groups(signed, classes, "digest")
+            self.membership = materialize(copies.selectExpr("doc_id", "size AS n_shingles", representative))
+
+            entries = _prefix_entries(with_ids(signed, classes.select(F.col("first_id").alias("doc_id"))))
+            few = _parted_by_bound(_neighbours_by_rare_shingles(entries, similarity.percent), signed, similarity)
+            crowds = _neighbours_by_frequent_shingles(entries, similarity.percent)
+            members = _with_neighbourhood(few.union(crowds), self._slices_for(_load()).alias("slices"))
+            first_slices = F.greatest("slices", F.ceil(F.col("group_size") / _FIRST_SLICE_DOCS))
+            self._members = materialize(members.withColumns({"label": F.col("doc_id"), "first_slices": first_slices}))
 
     def pairs(self) -> DataFrame:
         """``doc_id, other_id, jaccard`` for every link between two representatives, the smaller id first."""
-        probes = self._members.withColumn("probe_slices", F.col("slices"))
-        return self._search(self._slice_pairs(probes, probes), every_pair=True).distinct()
+        percent, members = self.similarity.percent, self._members.withColumn("probe_slices", F.col("slices"))
+        cells, schema = _slice_pairs(members, members), "doc_id long, other_id long, jaccard double"
+        return self._search(cells, lambda cell: similar_pairs(cell, percent), schema).distinct()
 
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id`` for every document: the smallest id that it reaches by links.
@@ -150,21 +193,19 @@ class JaccardJoin:
         itself. Only the members that this leaves outside their neighbourhood's main component meet the other slices.
         """
         is_hub = (F.col("doc_id") == F.col("pivot")) | (F.pmod(F.hash("doc_id"), "group_size") < _HUBS)
-        homes = F.when(is_hub, _all_slices("slices")).otherwise(F.array(_own_slice("slices")))
-        cells = self._members.withColumn("slice", F.explode(homes)).selectExpr(
-            "pivot", "slice", "slice AS probe_slice", "doc_id", "label", "true AS indexed", "true AS probe"
-        )
-        found = self._connect(materialize(cells))
+        homes = F.when(is_hub, _all_slices("first_slices")).otherwise(F.array(_own_slice("first_slices")))
+        both_roles = {"probe_slice": F.col("slice"), "indexed": F.lit(True), "probe": F.lit(True)}
+        found = self._connect(self._members.withColumn("slice", F.explode(homes)).withColumns(both_roles))
         labelled = _relabelled(self.membership.withColumnRenamed("representative", "label"), found)
         if (remaining := self._cells_of_strays(found)) is not None:
             labelled = _relabelled(labelled, self._connect(remaining))
         return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
-    def _slices_needed(self, load: Column) -> Column:
-        return F.ceil(load / self.similarity.slice_shingles)
+    def _slices_for(self, load: Column) -> Column:
+        return F.ceil(load / self.similarity.cell_shingles)
 
     def _cells_of_strays(self, found: DataFrame) -> DataFrame | None:
-        sliced = self._members.where("slices > 1").drop("group_size")
+        sliced = self._members.where("first_slices > 1").drop("group_size")
         if sliced.isEmpty():
             return None
         sliced = materialize(_relabelled(sliced, found))
@@ -172,36 +213,30 @@ class JaccardJoin:
         split = parts.groupBy("pivot").agg(
             F.sum("members").alias("group_size"),
             F.max(F.struct("load", "label"))["label"].alias("main"),
-            self._slices_needed(F.sum("load") - F.max("load")).alias("probe_slices"),
+            self._slices_for(F.sum("load") - F.max("load")).alias("probe_slices"),
         )
         split = materialize(split.where("probe_slices > 0"))
         if split.isEmpty():
             return None
         members = join_groups(sliced, split, "pivot")
-        return self._slice_pairs(members, members.where("label != main"))
-
-    @staticmethod
-    def _slice_pairs(indexed: DataFrame, probes: DataFrame) -> DataFrame:
-        """Stored cells in which every slice of ``probes`` meets every slice of ``indexed``."""
-        trees = indexed.withColumns({"slice": _own_slice("slices"), "indexed": F.lit(True)})
-        searches = probes.withColumns({"probe_slice": _own_slice("probe_slices"), "indexed": F.lit(False)})
-        cells = trees.withColumn("probe_slice", F.explode(_all_slices("probe_slices"))).unionByName(
-            searches.withColumn("slice", F.explode(_all_slices("slices")))
-        )
-        return materialize(
-            cells.selectExpr("pivot", "slice", "probe_slice", "doc_id", "label", "indexed", "NOT indexed AS probe")
-        )
+        return _slice_pairs(members, members.where("label != main"))
 
     def _connect(self, cells: DataFrame) -> DataFrame:
-        """The components of the labels in ``cells``."""
-        return connected_components(self._search(cells, every_pair=False).drop("jaccard"))
+        """The components of the labels in ``cells``. A label is a document's id, or that of its component so far."""
+        percent = self.similarity.percent
+
+        def links(cell: list[Entry]) -> set[tuple[int, int]]:
+            return set(zip((entry.label for entry in cell), connected_labels(cell, percent), strict=True))
+
+        return connected_components(self._search(cells, links, "label long, other long"))
 
-    def _search(self, cells: DataFrame, every_pair: bool) -> DataFrame:
-        similarity = self.similarity
+    def _search(self, cells: DataFrame, results_of: Callable[[list[Entry]], Iterable[tuple]], schema: str) -> DataFrame:
+        width, roles = self.similarity.width, ["label", "indexed", "probe"]
 
-        def search(cell: pa.Table) -> pa.Table:
-            links = _cell_links(cell, similarity, every_pair)
-            return pa.Table.from_pylist([dict(zip(_LINK.names, link, strict=True)) for link in links], _LINK)
+        def entries(batch: pa.RecordBatch) -> Iterator[Entry]:
+            sets = (tokens for part in bounded_slices([batch]) for tokens in shingle_sets(part["text"], width))
+            for row, tokens in zip(batch.select(roles).to_pylist(), sets, strict=True):
+                yield Entry(vector=count_vector(tokens), tokens=tokens, **row)
 
-        filled = self._texts.join(broadcast_if_small(cells), "doc_id").groupBy("pivot", "slice", "probe_slice")
-        return filled.applyInArrow(search, "doc_id long, other_id long, jaccard double")
+        wanted = broadcast_if_small(materialize(cells.select(*_CELL, "doc_id", *roles)))
+        return _per_cell(self._texts.join(wanted, "doc_id"), _CELL, entries, results_of, schema)

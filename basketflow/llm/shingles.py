@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.count_tree import count_vector
 from basketflow.llm.joins import MAX_BROADCAST_ROWS, frequency_floor
 from basketflow.llm.word_batches import Words, as_lists, bounded_slices, offsets_of, spaced_out
 from basketflow.runtime import staged
@@ -18,7 +19,6 @@ from basketflow.runtime import staged
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 57
 _LONGEST = 63
-_MIN_LOCAL_COUNT = 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -59,9 +59,8 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             found = np.sort(np.concatenate(shingle_sets(batch["text"].unique(), width)))
-            later = found[_MIN_LOCAL_COUNT - 1 :]
-            shingle, surplus = np.unique(later[later == found[: len(later)]], return_counts=True)
-            yield pa.record_batch({"shingle": shingle, "count": surplus + _MIN_LOCAL_COUNT - 1})
+            shingle, repeats = np.unique_counts(found[1:][found[1:] == found[:-1]])
+            yield pa.record_batch({"shingle": shingle, "count": repeats + 1})
 
     reported = texts.select("text").mapInArrow(recurring, "shingle long, count long")
     with staged(reported.groupBy("shingle").agg(F.sum("count").alias("count"))) as counted:
@@ -71,7 +70,8 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
 
 
 def signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, size, digest`` of each text's set, its ``prefix``, and how many ``rare`` shingles open that prefix.
+    """``doc_id, size, digest`` of each text's set, its ``prefix``, how many ``rare`` shingles open that prefix, and its
+    count vector as the bytes ``counts`` of the numpy type ``count_type``.
 
     All sets are put in one order, with the frequent shingles last. A prefix is one shingle longer than what a set can
     lack of a similar one, so two similar sets have their first common shingle in both prefixes.
@@ -95,6 +95,7 @@ def signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in bounded_slices(batches):
             sets = shingle_sets(batch["text"], width)
             prefixes, rare = zip(*map(prefix_of, sets), strict=True)
+            vectors = list(map(count_vector, sets))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -102,7 +103,10 @@ def signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "prefix": as_lists(np.concatenate(prefixes), offsets_of([len(prefix) for prefix in prefixes])),
                     "rare": pa.array(rare, pa.int64()),
+                    "counts": [vector.tobytes() for vector in vectors],
+                    "count_type": [vector.dtype.str for vector in vectors],
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, size long, digest binary, prefix array<long>, rare long")
+    columns = "doc_id long, size long, digest binary, prefix array<long>, rare long, counts binary, count_type string"
+    return texts.mapInArrow(sign, columns)

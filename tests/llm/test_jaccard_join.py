@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from basketflow.llm.count_tree import CountTree, count_vectors, is_similar
+from basketflow.llm.count_tree import CountTree, count_vector, is_similar
 from basketflow.llm.jaccard_join import JaccardJoin, Similarity
 from tests.llm import corpus
 
@@ -46,7 +46,8 @@ def by_brute_force(rows, similarity):
         sets[doc_id] = {tuple(words[start : start + similarity.width]) for start in starts}
     overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
     unions = {(a, b): len(sets[a]) + len(sets[b]) - overlap for (a, b), overlap in overlaps.items()}
-    links = {pair: n / unions[pair] for pair, n in overlaps.items() if n and 100 * n >= similarity.percent * unions[pair]}
+    linked = (pair for pair, union in unions.items() if 100 * overlaps[pair] >= similarity.percent * union > 0)
+    links = {pair: overlaps[pair] / unions[pair] for pair in linked}
     component = {doc_id: doc_id for doc_id in sets}
     for pair in links:
         low, high = sorted(component[doc_id] for doc_id in pair)
@@ -54,7 +55,7 @@ def by_brute_force(rows, similarity):
     return {doc_id: (doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets}, links
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(width=4, percent=85, slice_shingles=4000)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(4, 85, cell_shingles=4000, cell_points=3)])
 def test_components_and_pairs_equal_those_of_all_pairs(spark, similarity):
     expected, links = by_brute_force(families() + corpus.NAMED_ODD_ROWS, similarity)
 
@@ -73,7 +74,7 @@ def test_no_documents_give_no_rows(spark):
 @pytest.mark.parametrize("count", [1, 8, 9, 300])
 def test_the_tree_returns_exactly_the_points_within_the_bound(count):
     chance = np.random.default_rng(count)
-    vectors = count_vectors([chance.choice(40 * (1 + n % 5), 35 * (1 + n % 5), replace=False) for n in range(count)])
+    vectors = np.array([count_vector(chance.choice(40 * n, 35 * n, replace=False)) for n in 1 + np.arange(count) % 5])
     tree = CountTree(vectors)
 
     for vector in vectors:
