@@ -27,8 +27,8 @@ class ModelRegistry:
         folder = versions.next_folder(self.location)
         model.trees.save((folder / _TREES_FOLDER).path)
         model.codes.write.parquet((folder / _CODES_FOLDER).path)
-        facts = {"run_id": run_id, "champion": champion, "features": model.features, "params": asdict(model.params)}
-        return versions.publish(folder, **facts).number
+        facts = {"features": model.features, "params": asdict(model.params), "base": model.base}
+        return versions.publish(folder, run_id=run_id, champion=champion, **facts).number
 
     def latest_version(self) -> int | None:
         return next((version.number for version in versions.history(self.location)), None)
@@ -49,4 +49,5 @@ class ModelRegistry:
             Boosting(**version.facts["params"]),
             version.facts["features"],
             self.location.spark.read.parquet((version.folder / _CODES_FOLDER).path),
+            version.facts["base"],
         )

@@ -1,7 +1,7 @@
 """One boosted-tree demand model for all departments, judged on the last days against the weekly baseline.
 
-MLlib fits it, one tree after another on all training rows. By its conventions the first tree fits the demand itself
-at full weight, each later tree fits twice the residual at the learning rate, and features are sampled per node.
+MLlib fits it, one tree after another on all training rows. By its conventions the first tree counts at full
+weight, each later tree fits twice the residual at the learning rate, and features are sampled per node.
 """
 
 from __future__ import annotations
@@ -58,12 +58,16 @@ def fit_trees(rows: DataFrame, features: list[str], params: Boosting) -> GBTRegr
 
 @dataclass(frozen=True)
 class SharedModel:
-    """Fitted trees with all that it takes to use them again, such as the departments' ``codes`` in training."""
+    """Fitted trees with all that it takes to use them again, such as the departments' ``codes`` in training.
+
+    The trees forecast the distance from ``base``, the mean demand, so a tree with an empty sample does no harm.
+    """
 
     trees: GBTRegressionModel
     params: Boosting
     features: list[str]
     codes: DataFrame
+    base: float = 0.0
 
     def nodes(self) -> DataFrame:
         """Every node of every tree, read from the model's saved form."""
@@ -88,7 +92,7 @@ class SharedModel:
     def with_forecast(self, rows: DataFrame) -> DataFrame:
         """Add the ``forecast`` to rows that have all features. Demand is never negative, so neither is it."""
         predicted = self.trees.transform(rows.withColumn("features", _feature_vector(self.features)))
-        return predicted.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
+        return predicted.select(*rows.columns, F.greatest(self.base + F.col("prediction"), F.lit(0.0)).alias("forecast"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``department, ds, actual, baseline, forecast`` for feature rows; the baseline is the demand a week ago."""
@@ -123,10 +127,11 @@ def train(history: DataFrame, holdout_days: int = series.HOLDOUT_DAYS, params: B
     if not 0 < holdout_days < len(calendar.days):
         raise ShortHistoryError(len(calendar.days), holdout_days)
     features, holdout = materialize(rows), calendar.days.last(holdout_days)
-    names = list(series.SHARED_FEATURES)
-    trees = fit_trees(features.where(~holdout.includes()), names, params)
+    names, earlier = list(series.SHARED_FEATURES), features.where(~holdout.includes())
+    base = earlier.agg(F.avg("y")).first()[0]
+    trees = fit_trees(earlier.withColumn("y", F.col("y") - base), names, params)
     codes = features.select("department", "dept_code").distinct()
-    return Training(SharedModel(trees, params, names, codes), features, calendar.window, holdout)
+    return Training(SharedModel(trees, params, names, codes, base), features, calendar.window, holdout)
 
 
 def graded_forecasts(model: SharedModel, champion: str, rows: DataFrame) -> DataFrame:

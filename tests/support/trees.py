@@ -6,7 +6,7 @@ import numpy as np
 def replay(model, x, y):
     """The forecasts for ``x``, shaped ``(features, rows)``, and the squared error that each feature's splits remove."""
     nodes = {(node.tree, node.id): node for node in model.nodes().collect()}
-    residual, removed = y.astype(float), np.zeros(len(x))
+    residual, removed = y - model.base, np.zeros(len(x))
     for tree, weight in enumerate(model.trees.treeWeights):
         residual -= weight * nodes[tree, 0].prediction
         waiting = [(nodes[tree, 0], np.arange(len(y)))]
