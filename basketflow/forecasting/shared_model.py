@@ -92,7 +92,8 @@ class SharedModel:
     def with_forecast(self, rows: DataFrame) -> DataFrame:
         """Add the ``forecast`` to rows that have all features. Demand is never negative, so neither is it."""
         predicted = self.trees.transform(rows.withColumn("features", _feature_vector(self.features)))
-        return predicted.select(*rows.columns, F.greatest(self.base + F.col("prediction"), F.lit(0.0)).alias("forecast"))
+        forecast = F.greatest(self.base + F.col("prediction"), F.lit(0.0))
+        return predicted.select(*rows.columns, forecast.alias("forecast"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``department, ds, actual, baseline, forecast`` for feature rows; the baseline is the demand a week ago."""
