@@ -1,8 +1,8 @@
 """A quality classifier: keep the documents whose perplexity is usual for trusted text of their language.
 
-A document whose language is null, or has too few trusted documents to set limits, is not judged: it is kept, and its
+A document whose language is null, or has too few trusted documents to set a limit, is not judged: it is kept, and its
 perplexity is null if there is no model at all. A null or empty text is always rejected, and a long one is scored in
-full. A perplexity at a limit is kept. Rows without ``doc_id`` are left out and rows that share one count once (see
+full. A perplexity at the limit is kept. Rows without ``doc_id`` are left out and rows that share one count once (see
 ``one_row_per_id``). Other columns are ignored; no documents give no rows.
 """
 
@@ -23,8 +23,7 @@ from basketflow.runtime import materialize
 class Calibration:
     """One in ``held_out_of`` trusted texts is not trained on, since a model flatters the texts that it has seen.
 
-    The upper limit is the ``quantile`` of those texts' log-perplexities. The lower one, against text that is too
-    predictable, is the opposite quantile of all trusted texts. Both are widened by the share ``tolerance``.
+    A language's limit is the ``quantile`` of those texts' log-perplexities, raised by the share ``tolerance``.
     """
 
     held_out_of: int = 5
@@ -39,7 +38,7 @@ def classify(
     settings: ModelSettings = ModelSettings(),
     calibration: Calibration = Calibration(),
 ) -> DataFrame:
-    """``doc_id, lang, n_tokens, perplexity, min_perplexity, max_perplexity, kept`` for ``doc_id, text, lang`` rows.
+    """``doc_id, lang, n_tokens, perplexity, max_perplexity, kept`` for ``doc_id, text, lang`` rows.
 
     The models are trained on the documents whose ``doc_id`` is in ``trusted``.
     """
@@ -55,15 +54,10 @@ def classify(
     scored = materialize(facts.join(model.perplexities(texts), "doc_id", "left"))
 
     # Rounding bounds the state of the exact quantiles.
-    entropy = F.round(F.ln("perplexity"), 3)
-    lowest = F.percentile(entropy, 1 - calibration.quantile) * (1 - calibration.tolerance)
-    highest = F.percentile(F.when(F.col("held_out"), entropy), calibration.quantile) * (1 + calibration.tolerance)
-    languages = scored.where("trusted AND n_tokens > 0").groupBy("lang")
-    limits = languages.agg(
-        F.exp(lowest).alias("min_perplexity"),
-        F.exp(highest).alias("max_perplexity"),
-        F.count_if("held_out").alias("held_out_texts"),
-    ).where(F.col("held_out_texts") >= calibration.min_held_out)
-    usual = F.coalesce(F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")), F.lit(True))
-    judged = scored.join(F.broadcast(limits), "lang", "left").withColumn("kept", F.col("has_words") & usual)
-    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", "kept")
+    entropy = F.percentile(F.round(F.ln("perplexity"), 3), calibration.quantile) * (1 + calibration.tolerance)
+    limit = F.when(F.count("*") >= calibration.min_held_out, F.exp(entropy)).alias("max_perplexity")
+    # One row for each language of the model, and those are bounded.
+    limits = F.broadcast(scored.where("trusted AND held_out AND n_tokens > 0").groupBy("lang").agg(limit))
+    kept = F.expr("has_words AND (perplexity <= max_perplexity) IS NOT FALSE").alias("kept")
+    judged = scored.join(limits, "lang", "left")
+    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", kept)
