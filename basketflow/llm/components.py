@@ -11,8 +11,8 @@ from basketflow.runtime import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id, component_id`` for each id in two-column ``links`` that can reach a smaller one: the smallest of them.
 
-    In each round a node points at its least neighbour, hands its other smaller neighbours over to that one, and jumps
-    to that one's own choice. That repeats until only stars are left. Every round is stored. The hub of a large star
+    In each step a node points at its least neighbour, hands its other smaller neighbours over to that one, and jumps
+    to that one's own choice. That repeats until only stars are left. Every step is stored. The hub of a large star
     is only ever a key of a join between two stored tables, which adaptive execution splits.
     """
     ends = links.columns

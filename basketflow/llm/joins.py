@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basketflow.functions.sql import identifier
 from basketflow.functions.windows import rows_so_far
 
 # Rows of a few numbers each: some tens of megabytes at most.
@@ -34,7 +35,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    comparable = F.struct(*(identifier(name) for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"))
+    return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), comparable).alias("row")).select("row.*")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:

@@ -31,7 +31,7 @@ from basketflow.runtime import materialize
 # it takes to outweigh that.
 PRIOR_SHARE, PRIOR_ACCURACY, PRIOR_STRENGTH = 0.3, 0.85, 20
 ACCURACY_RANGE = (0.5, 0.995)
-_EM_ROUNDS, _TRAINING_STEPS = 100, 200
+_EM_STEPS, _TRAINING_STEPS = 100, 200
 _CANDIDATES = pa.list_(
     pa.struct({"kind": "string", "start": "int64", "end": "int64", "base": "bool", "features": pa.list_(pa.int8())})
 )
@@ -48,7 +48,7 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 def labeler_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, from ``counts`` of rows of ``votes`` whose truth is unknown."""
     accuracy = np.full(votes.shape[1], PRIOR_ACCURACY)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_STEPS):
         real = _probability(_log_odds(PRIOR_SHARE) + votes @ _log_odds(accuracy))
         right = (counts * real) @ (votes > 0) + (counts * (1 - real)) @ (votes < 0)
         cast = counts @ (votes != 0)

@@ -49,7 +49,7 @@ def test_the_frequency_floor_admits_no_more_than_the_limit(spark, limit, floor):
 
 def test_the_greatest_row_stands_for_a_repeated_id(spark):
     rows = [(1, "a", "aa", "x"), (1, "b", None, "x"), (1, None, "aa", "x"), (None, "c", "aa", "x")]
-    docs = corpus.documents(spark, rows)
+    docs = corpus.documents(spark, rows).withColumn("headers", F.create_map("source", "lang"))
 
     assert [row[:3] for row in joins.one_row_per_id(docs).collect()] == [(1, "b", None)]
 
