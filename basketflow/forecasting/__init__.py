@@ -6,6 +6,5 @@ from pyspark import cloudpickle
 
 BOOSTED_TREES, SEASONAL_NAIVE, TREND_WEEKLY = "boosted_trees", "seasonal_naive", "trend_weekly"
 
-# This package holds the only Python that runs inside tasks. Sending its code along with them means that executors
-# need numpy and pyarrow, but no installed copy of the library.
+# Tasks carry this package's code with them, so executors need numpy and pyarrow, but no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
