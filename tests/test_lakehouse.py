@@ -173,6 +173,20 @@ def test_gold_that_lost_a_department_is_recorded_and_then_refused(spark, lakehou
     assert set(failure.value.failed) == set(not_passed(elsewhere.gold.read(gate.CHECK_HISTORY.name))) == failed
 
 
+def test_a_rerun_on_managed_tables_adds_only_its_checks(spark, tmp_path, lakehouse):
+    managed = replace(shop.lakehouse(spark, tmp_path), managed=True)
+    for table in (silver.ORDERS, silver.ORDER_LINES):
+        managed.silver.replace(table, lakehouse.silver.read(table.name))
+
+    def rows_after_a_run():
+        assert shop.run_command(managed, "lakehouse", "--stage", "gold", "--managed") == 0
+        return dict(managed.gold.inventory().select("table_name", "row_count").collect())
+
+    first, second = rows_after_a_run(), rows_after_a_run()
+
+    assert len(first) == 9 and second == first | {gate.CHECK_HISTORY.name: 10}
+
+
 def test_a_stage_without_its_input_fails_in_one_line(spark, capsys):
     assert shop.run_command(Lakehouse.scratch(spark), "lakehouse", "--stage", "gold") == 1
 

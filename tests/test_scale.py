@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketflow import runtime
 from basketflow.errors import BasketflowError
 from basketflow.operators import cleaning
+from basketflow.operators.id_spans import near_ids_of
 from basketflow.operators.order_dates import with_estimated_dates
 from basketflow.operators.skew import has_hot_key, have_hot_keys
 from basketflow.queries import forecasts, lakehouse, monitoring, warehouse
@@ -85,6 +86,16 @@ def test_only_a_large_non_null_key_is_hot(spark):
     assert not has_hot_key(rows.limit(0), "id")
 
 
+@pytest.mark.parametrize("step", [1, 30_011, 2**50 + 7])
+def test_a_few_spans_cover_all_ids_of_a_batch(spark, step):
+    batch = spark.range(-50, 50).select(F.nullifzero(F.col("id") * step).alias("order_id"))
+
+    nearby = near_ids_of(batch)
+
+    assert batch.where(nearby).count() == 99 and str(nearby).count("BETWEEN") <= 32
+    assert batch.where(near_ids_of(batch.limit(0))).isEmpty()
+
+
 def test_copies_of_one_order_are_spread_over_tasks_and_all_kept(spark):
     template = shop.table(spark, "orders_raw", shop.delivered([(0, 1, "prior", 1, 0, 9, 7)])).first().asDict()
     columns = {name: F.lit(value) for name, value in template.items()}
