@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.sql import literal
 from basketflow.llm.joins import join_groups, one_row_per_id
 from basketflow.llm.text import ascii_lower, whole_text
-from basketflow.runtime import materialize
+from basketflow.runtime import materialize, staged
 from basketflow.sources.files import Location
 
 _LAYOUT_FILE = "layout.json"
@@ -63,14 +63,14 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self.spark.table(self.table).hint("merge")
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The entries that ``doc_id, digest`` rows would add: each new digest with its largest ``doc_id``."""
-        distinct = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return distinct.join(self.entries(), "digest", "left_anti")
+    def unseen(self, entries: DataFrame) -> DataFrame:
+        return entries.join(self.entries(), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
-        """Append the unseen digests, as at most one file per bucket."""
-        self.unseen(digests).repartition(self.buckets, "digest").write.insertInto(self.table)
+        """Append each new digest of ``doc_id, digest`` rows with its largest id, as at most one file per bucket."""
+        # Staged, or Spark would move the join below the aggregate, where all copies of a text meet in one task.
+        with staged(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))) as distinct:
+            self.unseen(distinct).repartition(self.buckets, "digest").write.insertInto(self.table)
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
