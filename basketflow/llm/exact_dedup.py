@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.sql import literal
 from basketflow.llm.joins import join_groups, one_row_per_id
 from basketflow.llm.text import ascii_lower, whole_text
-from basketflow.runtime import materialize, staged
+from basketflow.runtime import materialize, scratch_folder, staged
 from basketflow.sources.files import Location
 
 _LAYOUT_FILE = "layout.json"
@@ -60,6 +61,10 @@ class DigestIndex:
         )
         return cls(spark, table, buckets)
 
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         return self.spark.table(self.table).hint("merge")
 
@@ -107,3 +112,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 2) -> DataFr
         (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def deduplicate_once(docs: DataFrame) -> DataFrame:
+    """:func:`deduplicate` for a corpus that stands alone, with an index in scratch space."""
+    with closing(DigestIndex.open(docs.sparkSession, scratch_folder(docs.sparkSession, "digests"))) as index:
+        return deduplicate(docs, index)

@@ -21,7 +21,6 @@ from basketflow.llm import (
 )
 from basketflow.llm.jaccard_join import JaccardJoin, Similarity
 from basketflow.llm.url_filter import ALLOW, BLOCK, Rule
-from basketflow.runtime import scratch_folder
 from basketflow.sources.inputs import ParquetFolder
 
 URL_RULES = (
@@ -97,8 +96,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all documents into a new digest index, and tell for each which of its copies stays."""
-    index = exact_dedup.DigestIndex.open(spark, scratch_folder(spark, "digests"))
-    return exact_dedup.deduplicate(documents(spark, sf_dir), index)
+    return exact_dedup.deduplicate_once(documents(spark, sf_dir))
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
