@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketflow.llm import exact_dedup, mixing, packing, perplexity_filter, queries
 from basketflow.llm.jaccard_join import JaccardJoin
 from basketflow.llm.joins import one_row_per_id, with_ids
-from basketflow.runtime import materialize, scratch_folder
+from basketflow.runtime import materialize
 from basketflow.session import open_session
 
 
@@ -32,8 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the largest ``doc_id`` stays. Null and empty texts are equal."""
-    index = exact_dedup.DigestIndex.open(spark, scratch_folder(spark, "digests"))
-    return _keeping(docs, exact_dedup.deduplicate(docs, index).where("kept"))
+    return _keeping(docs, exact_dedup.deduplicate_once(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
