@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.sql import identifier
 from basketflow.functions.windows import rows_so_far
 
-# Rows of a few numbers each: some tens of megabytes at most.
+# Rows of a few numbers each: about a hundred megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_GROUPS = 10_000
 SLICES_PER_GROUP = 512
