@@ -12,16 +12,18 @@ documents give no rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from basketflow.llm.text import WORD, let, whole_text, word_ngrams, words_of
+from basketflow.llm.text import WORD, let, whole_text, words_of
 from basketflow.runtime import materialize
 
 REPEAT_WINDOW = 5
+_POSITION_BITS = 31
 SYMBOL = r"[#*$%&|<>]"
 # The character classes beside small letters, white space and all the rest: capitals, digits and prose punctuation.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，]""")
@@ -49,26 +51,35 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice.
+def _with_a_twin(entries: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The entries whose value another one has too. They must sort by that value."""
 
-    Distinct hashes prove most texts free of repeats. In the others, sorting brings the equal windows together.
-    """
+    def twins(ranked: Column) -> Column:
+        return F.filter(ranked, lambda own, i: value_of(own).isin(*(value_of(F.get(ranked, i + k)) for k in (-1, 1))))
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (F.get(ranked, i - 1)["text"] == entry["text"]) | (F.get(ranked, i + 1)["text"] == entry["text"])
+    return let(F.sort_array(entries), twins)
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Only windows with equal hashes are compared word by word."""
+
+    def window(start: Column) -> Column:
+        return F.slice(words, start + 1, REPEAT_WINDOW)
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    windows = word_ngrams(words, REPEAT_WINDOW)
-    ranked = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("text"), i.alias("start"))))
-    hashes = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, REPEAT_WINDOW)))
-    repeats = F.size(F.array_distinct(hashes)) < F.size(words)
-    return F.when(repeats, let(let(ranked, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda code, start: F.shiftleft(code, _POSITION_BITS) + start)
+        suspects = F.transform(_with_a_twin(keys, lambda key: F.shiftright(key, _POSITION_BITS)), spelled_out)
+        starts = F.sort_array(_with_a_twin(suspects, lambda suspect: suspect["text"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
+
+    return let(F.transform(words, lambda _, start: F.xxhash64(window(start))), count)
 
 
 def _character_counts(text: Column, word_chars: Column) -> Column:
