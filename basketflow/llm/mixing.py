@@ -135,7 +135,9 @@ def _slots(spark: SparkSession, supplies: Sequence[_Supply], settings: MixSettin
             slots = pa.concat_batches(drawn).add_column(0, "position", pa.array(position))
             yield slots.add_column(0, "shard", pa.array(np.full_like(position, shard)))
 
-    return spark.range(math.ceil(quotas.sum() / settings.blocks_per_shard)).mapInArrow(fill, _SLOT_COLUMNS)
+    shards = spark.range(math.ceil(quotas.sum() / settings.blocks_per_shard))
+    # Spark takes the slots to be as few as the shards, so it must not be left to broadcast them.
+    return shards.mapInArrow(fill, _SLOT_COLUMNS).hint("merge")
 
 
 def _block_pieces(sized: DataFrame, settings: MixSettings) -> DataFrame:
