@@ -175,7 +175,9 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
         "first_sequence + (rank - first_rank) DIV pieces AS sequence_id",
         "first_offset + (rank - first_rank) % pieces * length AS offset",
     )
-    return stored.join(broadcast_if_small(materialize(layout)), "number").select("piece.*", "sequence_id", "offset")
+    if "ids" in pieces.columns:
+        layout = broadcast_if_small(materialize(layout))
+    return stored.join(layout, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, pad_id: int, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
