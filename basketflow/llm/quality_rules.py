@@ -95,7 +95,9 @@ def _character_counts(text: Column, word_chars: Column) -> Column:
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and before them the number of all other words."""
-    each = F.transform(common, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
+    each = let(short, lambda few: F.transform(common, lambda word: F.size(few) - F.size(F.array_remove(few, word))))
     return let(each, lambda counts: F.array_prepend(counts, (F.size(words) - _total(counts)).cast("int")))
 
 
@@ -110,13 +112,15 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 def _profiles(texts: DataFrame, limits: Limits) -> DataFrame:
     """The base signals and both histograms of ``doc_id, lang, text, common`` rows."""
     text, words = F.col("text"), F.col("words")
+    # A column's array is decoded anew at each access, but a lambda's result is not.
+    decoded = F.transform(words, lambda word: word)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     signals = {
         "n_words": F.size(words),
         "word_chars": F.col("letters"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": let(decoded, _repeated_words),
     }
     split = texts.withColumn("words", words_of(text)).withColumn("letters", F.length(F.concat_ws("", words)))
     profiles = split.select(
