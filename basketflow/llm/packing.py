@@ -12,8 +12,11 @@ are ignored, and no documents give no sequences.
 from __future__ import annotations
 
 import heapq
+import re
+import string
+import struct
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,6 +36,8 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
 _WORDS_PER_CALL = 256
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-z]++)([{_MARKS}]*+)")
 
 
 class Tokenization(NamedTuple):
@@ -55,6 +60,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._has_shortcut = by_word and self._splits_plainly()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
@@ -66,19 +72,37 @@ class _Encoder:
             ids, offsets = _joined([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings])
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def _splits_plainly(self) -> bool:
+        """Whether the tokenizer does no more to a plain word than lower-case it and split off its closing marks."""
+        tokenizer, probe = self._tokenizer, string.ascii_letters + _MARKS
+        added = tokenizer.get_added_tokens_decoder().values()
+        if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(set(t.content) <= set(probe) for t in added):
+            return False
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(probe))
+        return [part for part, _ in parts] == [string.ascii_letters.lower(), _MARKS]
+
+    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Plain words go straight to the model, which takes a fraction of the time."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if plain := self._has_shortcut and _PLAIN_WORD.fullmatch(word):
+                tokens = tokenize(plain[1].lower()) + tokenize(plain[2])
+                yield word, struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+            else:
+                others.append(word)
+        for some in batched(others, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE).tobytes()
+            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from zip(some, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True)
+
     def _word_ids(self, words: np.ndarray) -> list[bytes]:
         found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            positions = missing[first : first + _WORDS_PER_CALL]
-            new = words[positions].tolist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            for position, word, (start, end) in zip(positions, new, pairwise(bounds.tolist()), strict=True):
-                found[position] = ids[start:end]
-                if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                    self._known[word] = found[position]
+        missing = {words[position]: position for position, ids in enumerate(found) if ids is None}
+        for word, ids in self._encoded(list(missing)):
+            found[missing[word]] = ids
+            if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                self._known[word] = ids
         return found
 
 
