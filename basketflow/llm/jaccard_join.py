@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from basketflow.functions.windows import rows_so_far
 from basketflow.llm.components import connected_components
 from basketflow.llm.count_tree import GROUPS, Entry, connected_labels, count_vector, is_similar, similar_pairs
-from basketflow.llm.joins import broadcast_if_small, join_groups, one_row_per_id, with_ids
+from basketflow.llm.joins import join_by_id, join_groups, one_row_per_id, with_ids
 from basketflow.llm.shingles import shingle_sets, signatures
 from basketflow.llm.text import whole_text
 from basketflow.llm.word_batches import bounded_slices
@@ -123,8 +123,7 @@ def _parted_by_bound(members: DataFrame, signed: DataFrame, similarity: Similari
                 yield pivot, entry.label, int(entry.vector.sum())
 
     members, fits = materialize(_with_neighbourhood(members)), F.col("group_size") <= similarity.cell_points
-    wanted = broadcast_if_small(members.where(fits).select("pivot", "doc_id"))
-    points = signed.select("doc_id", "counts", "count_type").join(wanted, "doc_id")
+    points = join_by_id(signed.select("doc_id", "counts", "count_type"), members.where(fits).select("pivot", "doc_id"))
     parted = _per_cell(points, ["pivot"], _points, parts, "pivot long, doc_id long, size long")
     return parted.union(members.where(~fits).select(_MEMBER))
 
@@ -238,5 +237,5 @@ class JaccardJoin:
             for row, tokens in zip(batch.select(roles).to_pylist(), sets, strict=True):
                 yield Entry(vector=count_vector(tokens), tokens=tokens, **row)
 
-        wanted = broadcast_if_small(materialize(cells.select(*_CELL, "doc_id", *roles)))
-        return _per_cell(self._texts.join(wanted, "doc_id"), _CELL, entries, results_of, schema)
+        wanted = materialize(cells.select(*_CELL, "doc_id", *roles))
+        return _per_cell(join_by_id(self._texts, wanted), _CELL, entries, results_of, schema)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.sql import identifier
 from basketflow.functions.windows import rows_so_far
+from basketflow.runtime import materialize
 
 # Rows of a few numbers each: about a hundred megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_GROUPS = 10_000
 SLICES_PER_GROUP = 512
+# So many of an id's lowest bits name its place in a 64-bit mask.
+_PLACE_BITS = 6
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -21,10 +24,30 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def _block_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    number = doc_id.cast("long")
+    place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+    return F.shiftright(number, _PLACE_BITS), F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among the stored ``ids``, with their columns as they were."""
-    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
-    return docs.join(broadcast_if_small(wanted), docs["doc_id"] == wanted["wanted_id"], "left_semi")
+    """The rows of ``docs`` whose integer ``doc_id`` is among ``ids``, with their columns as they were.
+
+    The ids are stored as one bit mask per block of 64. Where they lie close together, 64 times as many therefore fit a
+    broadcast, which leaves the texts where they are. A null id matches nothing.
+    """
+    block, bit = _block_and_bit(F.col("doc_id"))
+    masks = materialize(ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("mask")))
+    block, bit = _block_and_bit(docs["doc_id"])
+    is_wanted = (block == masks["block"]) & (bit.bitwiseAND(masks["mask"]) != 0)
+    return docs.join(broadcast_if_small(masks, MAX_BROADCAST_ROWS), is_wanted, "left_semi")
+
+
+def join_by_id(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join wide ``docs`` with narrow, stored ``facts``. If those are many, only documents with a fact are shuffled."""
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(facts), "doc_id")
+    return with_ids(docs, facts).join(facts, "doc_id")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

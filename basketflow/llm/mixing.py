@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.errors import BasketflowError
-from basketflow.llm.joins import broadcast_if_small, one_row_per_id, with_total_before
+from basketflow.llm.joins import join_by_id, one_row_per_id, with_total_before
 from basketflow.llm.text import SPACE, WORD, whole_text
 from basketflow.runtime import materialize, small_frame
 
@@ -184,7 +184,7 @@ class Mix:
         runs = runs.agg(F.min("start").alias("start"), F.sum("length").alias("length"))
         runs = runs.join(self.documents, "doc_id").selectExpr("doc_id", "start", "length", "length = size AS whole")
         rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-        taken = rows.join(broadcast_if_small(materialize(runs)), "doc_id")
+        taken = join_by_id(rows, materialize(runs))
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(_run_of_words(whole_text("row.text")))
         return taken.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 

@@ -17,7 +17,9 @@ _VOCABULARY = {
     for lang, syllables in _SYLLABLES.items()
 }
 # Names that the operators use for columns of their own.
-CLASHING = "count size start length offset kept digest words label host rule spans candidates row weight key".split()
+CLASHING = """
+block candidates count digest host kept key label length mask offset row rule size spans start weight words
+""".split()
 
 
 def prose(words: int, seed: int, lang: str = "aa") -> str:

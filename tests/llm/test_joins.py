@@ -25,6 +25,33 @@ def test_only_a_counted_small_table_is_broadcast(spark, skewed):
         assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_exactly_the_wanted_ids_are_selected_with_or_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    wanted, others = [-(2**63), -65, -1, 0, 31, 63, 64, 2**40, 2**63 - 1], [-64, -2, 1, 32, 127, 2**40 + 32, None]
+    docs = corpus.documents(spark, [(doc_id, "text", "aa", "web") for doc_id in [*wanted, *others, 0]])
+    ids = small_frame(spark, [(doc_id,) for doc_id in [*wanted, 63, 5, None]], "doc_id long")
+
+    with configured(spark, NO_BROADCAST):
+        selected, joined = joins.with_ids(docs, ids), joins.join_by_id(docs, ids)
+
+        assert selected.columns == docs.columns
+        assert sorted(row.doc_id for row in selected.collect()) == sorted([*wanted, 0])
+        assert sorted(row.doc_id for row in joined.collect()) == sorted([*wanted, 0, 63])
+        assert ("Broadcast" in plan_of(selected)) == (limit > 0)
+
+
+def test_close_ids_are_broadcast_far_beyond_the_row_limit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    docs = spark.range(1000).select(F.col("id").cast("int").alias("doc_id"))
+
+    with configured(spark, NO_BROADCAST):
+        fitting, too_many = (joins.with_ids(docs, docs.where(F.col("doc_id") < end)) for end in (640, 641))
+
+        assert "Broadcast" in plan_of(fitting) and "Broadcast" not in plan_of(too_many)
+        assert (fitting.count(), too_many.count()) == (640, 641)
+
+
 def test_hot_and_other_groups_reach_each_of_their_rows_once(skewed):
     groups = skewed.groupBy("key").agg(F.count("*").alias("group_size"))
 

@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from basketflow.llm import joins
 from basketflow.runtime import materialize, small_frame
 from tests.llm import corpus
+from tests.support.session import NO_BROADCAST, configured
 
 CLEAN = [(n, corpus.prose(150, n), "aa", f"source{n % 3}") for n in range(90)]
 JUNK, COPY, NEAR_COPY = corpus.rows([CLEAN[0][1].replace(" ", "### "), CLEAN[1][1], CLEAN[2][1] + " Ta ne ri."], 100)
@@ -48,6 +50,17 @@ def test_the_mix_repeats_documents_and_all_of_it_is_packed(outputs):
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources])
+def test_a_stage_keeps_the_same_rows_when_its_ids_are_too_many_to_broadcast(spark, monkeypatch, outputs, stage):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    position = [function for _, function in corpus_pipeline.STAGES].index(stage)
+
+    with configured(spark, NO_BROADCAST):
+        shuffled = stage(spark, outputs[position], "unused").collect()
+
+    assert Counter(shuffled) == Counter(outputs[position + 1].collect())
+
+
 @pytest.mark.parametrize(
     ("stage", "ids"),
     [
