@@ -22,7 +22,7 @@ from basketflow.session import open_session
 
 
 def _keeping(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return with_ids(one_row_per_id(docs), materialize(kept.select("doc_id")))
+    return with_ids(one_row_per_id(docs), kept)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
