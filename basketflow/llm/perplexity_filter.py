@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketflow.llm.joins import one_row_per_id, with_ids
 from basketflow.llm.kneser_ney import KneserNey, ModelSettings
 from basketflow.llm.text import WORD, whole_text
-from basketflow.runtime import materialize
+from basketflow.runtime import materialize, staged
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,9 @@ def classify(
     # Held out by text, so that all copies of a text fall on the same side.
     held_out = F.pmod(F.xxhash64("text"), calibration.held_out_of) == 0
     trusted_ids = materialize(trusted.select("doc_id").distinct())
-    model = KneserNey.fit(with_ids(texts, trusted_ids).where(~held_out), settings)
+    # The fit reads its texts three times, so they are picked out of the corpus only once.
+    with staged(with_ids(texts, trusted_ids).where(~held_out).drop("doc_id")) as training:
+        model = KneserNey.fit(training, settings)
 
     facts = texts.select("doc_id", "lang", held_out.alias("held_out"), F.col("text").rlike(WORD).alias("has_words"))
     facts = facts.join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
