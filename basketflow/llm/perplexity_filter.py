@@ -1,35 +1,60 @@
 """A quality classifier: keep the documents whose perplexity is usual for trusted text of their language.
 
-A document whose language is null, or has too few trusted documents to set a limit, is not judged: it is kept, and its
-perplexity is null if there is no model at all. A null or empty text is always rejected, and a long one is scored in
-full. A perplexity at the limit is kept. Rows without ``doc_id`` are left out and rows that share one count once (see
-``one_row_per_id``). Other columns are ignored; no documents give no rows.
+Every language with a model has a limit. A document whose language is null, or whose language's trusted text is one word
+at most, has no model: it is kept, and its perplexity is null. A null or empty text is always rejected, and a long one
+is scored in full. A perplexity at the limit is kept. Rows without ``doc_id`` are left out and rows that share one count
+once (see ``one_row_per_id``). Other columns are ignored; no documents give no rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.joins import one_row_per_id, with_ids
 from basketflow.llm.kneser_ney import KneserNey, ModelSettings
-from basketflow.llm.text import WORD, whole_text
-from basketflow.runtime import materialize, staged
+from basketflow.llm.ngrams import MAX_LANGUAGES
+from basketflow.llm.text import SPACE, WORD, whole_text, words_of
+from basketflow.runtime import materialize, staged, union_all
+
+_TWO_WORDS = f"^{SPACE}*{WORD}{SPACE}+{WORD}"
 
 
 @dataclass(frozen=True)
 class Calibration:
     """One in ``held_out_of`` trusted texts is not trained on, since a model flatters the texts that it has seen.
 
-    A language's limit is the ``quantile`` of those texts' log-perplexities, raised by the share ``tolerance``.
+    A language's limit is the ``quantile`` of those texts' log-perplexities, raised by the share ``tolerance``. Where
+    they are too few for one to lie beyond that quantile, all trusted texts of the language train its model, and all of
+    them set its limit by cross-validation.
     """
 
     held_out_of: int = 5
     quantile: float = 0.99
     tolerance: float = 0.15
-    min_held_out: int = 5
+
+
+def _cross_validated(texts: DataFrame, folds: int, settings: ModelSettings) -> DataFrame:
+    """``lang, perplexity`` of each distinct text with words, under a model of the other folds of its language.
+
+    The texts are dealt to the folds in turn, so they never all share one. A language's only text is cut up for that.
+    """
+    language = Window.partitionBy("lang")
+    distinct = texts.where(F.col("text").rlike(WORD)).select("lang", words_of(F.col("text")).alias("words")).distinct()
+    parts = F.when(F.count("*").over(language) == 1, folds).otherwise(1)
+    sized = distinct.withColumn("length", F.ceil(F.size("words") / parts).cast("int"))
+    starts = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"), "length")))
+    pieces = starts.select("lang", F.array_join(F.slice("words", "start", "length"), " ").alias("text"))
+    fold = F.row_number().over(language.orderBy(F.xxhash64("text"), "text")) % folds
+    with staged(pieces.withColumns({"fold": fold, "doc_id": F.monotonically_increasing_id()})) as dealt:
+        model_name = F.concat_ws("/", "fold", "lang")
+        other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+        model = KneserNey.fit(dealt.withColumn("fold", other_folds).withColumn("lang", model_name), settings)
+        scores = model.perplexities(dealt.withColumn("lang", model_name))
+        return materialize(dealt.join(scores, "doc_id").select("lang", "perplexity"))
 
 
 def classify(
@@ -44,22 +69,35 @@ def classify(
     """
     named = one_row_per_id(docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")))
     texts = named.withColumn("text", whole_text())
+    has_words, digest = F.col("text").rlike(WORD), F.xxhash64("text")
     # Held out by text, so that all copies of a text fall on the same side.
-    held_out = F.pmod(F.xxhash64("text"), calibration.held_out_of) == 0
+    held_out = F.pmod(digest, calibration.held_out_of) == 0
     trusted_ids = materialize(trusted.select("doc_id").distinct())
-    # The fit reads its texts three times, so they are picked out of the corpus only once.
-    with staged(with_ids(texts, trusted_ids).where(~held_out).drop("doc_id")) as training:
-        model = KneserNey.fit(training, settings)
+    # The trusted texts are read several times, so they are picked out of the corpus only once.
+    with staged(with_ids(texts, trusted_ids).drop("doc_id").dropna(subset="lang")) as known:
+        n_held_out = F.count_distinct(F.when(held_out, digest)).alias("n_held_out")
+        first_word = F.regexp_extract("text", WORD, 0)
+        divisible = F.bool_or(F.col("text").rlike(_TWO_WORDS)) | (F.min(first_word) != F.max(first_word))
+        sizes = known.where(has_words).groupBy("lang").agg(n_held_out, divisible.alias("divisible"))
+        # One language too many is enough for the fit to refuse them all.
+        languages = dict(sizes.where("divisible").drop("divisible").take(MAX_LANGUAGES + 1))
+        scarce = sorted(lang for lang, count in languages.items() if count * (1 - calibration.quantile) < 1)
+        held_out = held_out & ~F.col("lang").isin(scarce)
+        model = KneserNey.fit(known.where(F.col("lang").isin(*languages) & ~held_out), settings)
+        unseen = [
+            _cross_validated(known.where(F.col("lang").isin(*some)), calibration.held_out_of, settings)
+            for some in batched(scarce, MAX_LANGUAGES // calibration.held_out_of)
+        ]
 
-    facts = texts.select("doc_id", "lang", held_out.alias("held_out"), F.col("text").rlike(WORD).alias("has_words"))
+    facts = texts.select("doc_id", "lang", held_out.alias("held_out"), has_words.alias("has_words"))
     facts = facts.join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     scored = materialize(facts.join(model.perplexities(texts), "doc_id", "left"))
+    unseen.append(scored.where("trusted AND held_out AND n_tokens > 0").select("lang", "perplexity"))
 
     # Rounding bounds the state of the exact quantiles.
     entropy = F.percentile(F.round(F.ln("perplexity"), 3), calibration.quantile) * (1 + calibration.tolerance)
-    limit = F.when(F.count("*") >= calibration.min_held_out, F.exp(entropy)).alias("max_perplexity")
     # One row for each language of the model, and those are bounded.
-    limits = F.broadcast(scored.where("trusted AND held_out AND n_tokens > 0").groupBy("lang").agg(limit))
+    limits = F.broadcast(union_all(unseen).groupBy("lang").agg(F.exp(entropy).alias("max_perplexity")))
     kept = F.expr("has_words AND (perplexity <= max_perplexity) IS NOT FALSE").alias("kept")
     judged = scored.join(limits, "lang", "left")
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", kept)

@@ -95,6 +95,23 @@ def test_junk_is_rejected_and_odd_rows_have_their_results(spark):
     assert result[903].n_tokens == len(tokens(corpus.LONG_TEXT))
 
 
+def test_every_language_with_a_model_has_a_limit_however_few_texts_are_trusted(spark):
+    words = corpus.prose(100, 500).split()
+    trusted, clean, junk = corpus.rows(["ta", "ta "], 0, "one word"), [], []
+    for count in (1, 2, 10, 20, 30):
+        lang, first = f"{count} texts", 1000 * count
+        trusted += corpus.rows((corpus.prose(400, seed) for seed in range(count)), first, lang)
+        clean += corpus.rows((corpus.prose(120, seed) for seed in range(100, 110)), first + 100, lang)
+        # Corrupted text, made up for the test.
+        junk += corpus.rows(["!! ".join(words).upper(), " | ".join(words)], first + 200, lang)
+
+    result = corpus.by_id(classify(corpus.documents(spark, trusted + clean + junk), corpus.documents(spark, trusted)))
+
+    assert {doc_id for doc_id, row in result.items() if not row.kept} == {row[0] for row in junk}
+    for column in ("perplexity", "max_perplexity"):
+        assert {row.lang for row in result.values() if row[column] is None} == {"one word"}
+
+
 def test_without_trusted_documents_nothing_with_words_is_rejected(spark):
     result = corpus.by_id(classify(corpus.documents(spark, corpus.ODD_ROWS), corpus.documents(spark, [])))
 
