@@ -5,13 +5,15 @@ backing off, plus its log back-off weight as a context. A text's log-probability
 plus the weights of all its keys, so one equi-join scores every order at once, and an unseen key simply adds nothing.
 
 The table is sharded by key and never collected. Only its most frequent keys, bounded in number, are broadcast: they
-are the hot keys of the join, and looking them up where the text is read spares the shuffle most of its rows.
+are the hot keys of the join, and looking them up where the text is read spares the shuffle their rows. The
+vocabulary is broadcast too, at eight bytes a token.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import chain
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from basketflow.errors import BasketflowError
 from basketflow.llm import ngrams
 from basketflow.llm.joins import MAX_BROADCAST_ROWS, frequency_floor
-from basketflow.llm.ngrams import FIRST_COMMON, LANGUAGE_SHIFT, SHAPE_SHIFT, SPELLING, SYMBOL_BITS
+from basketflow.llm.ngrams import FIRST_COMMON, LANGUAGE_SHIFT, SHAPE_SHIFT
 from basketflow.llm.word_batches import as_lists, joined_lists
 from basketflow.runtime import materialize, small_frame, staged, union_all
 
@@ -37,19 +39,20 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Tokens with ``common_share`` of their language are common. ``broadcast_keys`` changes no score."""
+    """Tokens seen ``min_count`` times in their language are common. ``broadcast_keys`` changes no score."""
 
     order: int = 3
-    common_share: float = 0.0005
+    min_count: int = MIN_COMMON_COUNT
     broadcast_keys: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if self.order < 2 or self.symbols >= 1 << SYMBOL_BITS // self.order:
-            raise ValueError(f"N-grams of order {self.order} cannot hold {self.symbols} symbols.")
+        if self.order < 2:
+            raise ValueError(f"N-grams of order {self.order} have no context.")
 
     @property
-    def symbols(self) -> int:
-        return FIRST_COMMON + int(1 / self.common_share)
+    def places(self) -> list[str]:
+        """The columns of an n-gram's symbols, from last to first."""
+        return [f"back_{back}" for back in range(self.order)]
 
 
 def discounts(with_count: Sequence[int]) -> tuple[float, ...]:
@@ -65,11 +68,6 @@ def _language() -> Column:
     return F.shiftright("key", LANGUAGE_SHIFT)
 
 
-def _part_of_key(bits: int, skipped: int = 0) -> Column:
-    """The key of the same language that holds ``bits`` of this one, above its ``skipped`` lowest."""
-    return F.shiftleft(_language(), LANGUAGE_SHIFT) + F.shiftright("key", skipped).bitwiseAND((1 << bits) - 1)
-
-
 def _numbered(texts: DataFrame, languages: Sequence[str]) -> DataFrame:
     language = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     return texts.withColumn("language", language).where("language >= 0").drop("lang")
@@ -85,77 +83,96 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[pa.Array, int], np.ndarray]
     return counted.groupBy("key").agg(F.sum("seen").alias("seen"))
 
 
-def _common_tokens(texts: DataFrame, share: float) -> np.ndarray:
+def _count_grams(texts: DataFrame, common: Broadcast, settings: ModelSettings) -> DataFrame:
+    columns = ["language", *settings.places]
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, batch in ngrams.language_slices(batches):
+            _, *places = ngrams.text_symbols(batch["text"], language, common.value, settings.order)
+            symbols = [place.values for place in places]
+            yield pa.record_batch([np.full_like(symbols[0], language), *symbols], columns)
+
+    found = texts.select("language", "text").mapInArrow(grams, ", ".join(f"{name} long" for name in columns))
+    return found.groupBy(*columns).agg(F.count("*").alias("seen"))
+
+
+def _common_tokens(texts: DataFrame, min_count: int) -> np.ndarray:
     def spellings(batch: pa.Array, language: int) -> np.ndarray:
         distinct, tokens = ngrams.tokens(batch, language)
         return distinct[tokens.values]
 
-    with staged(_count_keys(texts, spellings).withColumn("language", _language())) as counts:
-        totals = F.broadcast(counts.groupBy("language").agg(F.sum("seen").alias("total")))
-        floor = F.greatest(F.col("total") * share, F.lit(MIN_COMMON_COUNT))
-        common = counts.join(totals, "language").where(F.col("seen") >= floor).select("key")
-        return np.sort(common.toArrow()["key"].to_numpy())
+    common = _count_keys(texts, spellings).where(F.col("seen") >= min_count).select("key")
+    return np.sort(common.toArrow()["key"].to_numpy())
+
+
+def _symbol_count(common: np.ndarray, language: int) -> int:
+    return FIRST_COMMON + len(ngrams.vocabulary(common, language))
 
 
-def _discounted(levels: Sequence[DataFrame]) -> list[DataFrame]:
-    """Add each ``count``'s ``discount``, which is estimated per level and language."""
-    tagged = union_all(rows.select(F.lit(n).alias("level"), "key", "count") for n, rows in enumerate(levels))
-    rare = tagged.groupBy("level", _language()).agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)))
-    found = [(level, language, discounts(with_count)) for level, language, *with_count in rare.collect()]
-    table = small_frame(tagged.sparkSession, found, "level int, language long, discounts array<double>")
+def _discounted(levels: Sequence[DataFrame], common: np.ndarray) -> list[DataFrame]:
+    """Add each ``count``'s ``discount``, which is estimated per level and language, and the language's ``symbols``."""
+    tagged = union_all(rows.select(F.lit(n).alias("level"), "language", "count") for n, rows in enumerate(levels))
+    rare = tagged.groupBy("level", "language").agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)))
+    found = [(n, language, discounts(few), _symbol_count(common, language)) for n, language, *few in rare.collect()]
+    table = small_frame(tagged.sparkSession, found, "level int, language long, discounts array<double>, symbols long")
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int")).alias("discount")
     return [
-        rows.join(F.broadcast(table.where(F.col("level") == level)), _language() == F.col("language")).select(
-            "key", "seen", "count", discount
-        )
-        for level, rows in enumerate(levels)
+        rows.join(F.broadcast(table.where(F.col("level") == n)), "language").select(*rows.columns, discount, "symbols")
+        for n, rows in enumerate(levels)
     ]
 
 
 def _interpolated(rows: DataFrame) -> DataFrame:
     """From a key's count, its context's ``total`` and ``freed`` discounts, and the probability one level ``lower``."""
     return rows.selectExpr(
-        "key",
-        "seen",
-        "context",
+        "*",
         "(count - discount + freed * lower) / total AS probability",
         "log1p((count - discount) / (freed * lower)) AS weight",
         "ln(freed / total) AS back_off",
     )
 
 
-def _weights(counts: DataFrame, settings: ModelSettings) -> DataFrame:
-    """``key, seen, weight`` from the stored counts of spellings and longest n-grams."""
-    bits = SYMBOL_BITS // settings.order
-    counts, is_spelling = counts.withColumn("count", F.col("seen")), F.col("key").bitwiseAND(SPELLING) != 0
-    grams = [counts.where(~is_spelling)]
-    for length in range(settings.order - 1, 0, -1):
-        # A shorter n-gram counts once for each symbol that it continues.
-        shorter = grams[0].groupBy(_part_of_key(bits * length).alias("key"))
-        grams.insert(0, materialize(shorter.agg(F.sum("seen").alias("seen"), F.count("*").alias("count"))))
-    spellings, *grams = _discounted([counts.where(is_spelling), *grams])
-
-    sums = {"total": F.sum("count"), "freed": F.sum("discount")}
-    # A shape has any number of spellings, but there are few shapes. An n-gram's context is the other way round.
-    spellings = spellings.withColumn("context", _part_of_key(SYMBOL_BITS - SHAPE_SHIFT, SHAPE_SHIFT))
-    shapes = spellings.groupBy("context").agg(*(total.alias(name) for name, total in sums.items()))
-    spellings = spellings.join(F.broadcast(shapes), "context").withColumn("lower", F.lit(1 / SPELLINGS_PER_SHAPE))
-    levels = [_interpolated(spellings)]
-    for before, rows in enumerate(grams):
-        rows = rows.withColumns({"context": _part_of_key(bits * before, bits), "suffix": _part_of_key(bits * before)})
-        rows = rows.withColumns({name: total.over(Window.partitionBy("context")) for name, total in sums.items()})
-        if before:
-            rows = rows.join(levels[-1].selectExpr("key AS suffix", "probability AS lower"), "suffix")
-        else:
-            rows = rows.withColumn("lower", F.lit(1 / settings.symbols))
-        levels.append(materialize(_interpolated(rows)))
-
-    # The empty context comes before every symbol. Its key is the bare number of the language.
-    back_offs = [rows.groupBy(F.col("context").alias("key")).agg(F.min("back_off").alias("weight")) for rows in levels]
-    spellings, *shorter, longest = (rows.select("key", "seen", "weight") for rows in levels)
-    contexts = union_all([*shorter, *back_offs]).groupBy("key")
-    contexts = contexts.agg(F.sum("seen").alias("seen"), F.sum("weight").alias("weight"))
-    return materialize(spellings.union(contexts)).union(longest)
+def _weights(spellings: DataFrame, longest: DataFrame, common: np.ndarray, settings: ModelSettings) -> DataFrame:
+    """``key, seen, weight`` from the counts of spellings and longest n-grams."""
+    places, sums = settings.places, {"total": F.sum("count"), "freed": F.sum("discount")}
+
+    def with_few_contexts(rows: DataFrame, context: str) -> DataFrame:
+        totals = rows.groupBy(context).agg(*(total.alias(name) for name, total in sums.items()))
+        return rows.join(F.broadcast(totals), context)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return stack.enter_context(staged(rows))
+
+    with ExitStack() as stack:
+        spellings, *grams = (stored(rows).withColumn("count", F.col("seen")) for rows in (spellings, longest))
+        for length in range(settings.order - 1, 0, -1):
+            # A shorter n-gram counts once for each symbol that it continues.
+            shorter = grams[0].groupBy("language", *places[:length])
+            grams.insert(0, stored(shorter.agg(F.sum("seen").alias("seen"), F.count("*").alias("count"))))
+        spellings, *grams = _discounted([spellings.withColumn("language", _language()), *grams], common)
+
+        # Shapes and languages are few, with any number of keys each. A longer n-gram's contexts are many.
+        spellings = with_few_contexts(spellings.withColumn("shape", F.shiftright("key", SHAPE_SHIFT)), "shape")
+        spellings = _interpolated(spellings.withColumn("lower", F.lit(1 / SPELLINGS_PER_SHAPE)))
+        levels = [spellings.withColumn("context", F.xxhash64("language", F.col("shape").bitwiseAND(FIRST_COMMON - 1)))]
+        for length, rows in enumerate(grams, start=1):
+            gram, context = ["language", *places[:length]], ["language", *places[1:length]]
+            if length > 1:
+                rows = rows.withColumns({name: total.over(Window.partitionBy(context)) for name, total in sums.items()})
+                rows = rows.join(levels[-1].selectExpr(*gram[:-1], "probability AS lower"), gram[:-1])
+            else:
+                rows = with_few_contexts(rows, "language").withColumn("lower", 1 / F.col("symbols"))
+            needed_above = ["probability"] if length < settings.order else []
+            rows = stored(_interpolated(rows).select(*gram, "seen", "weight", "back_off", *needed_above))
+            levels.append(rows.withColumns({"key": F.xxhash64(*gram), "context": F.xxhash64(*context)}))
+
+        # The empty context comes before every symbol. Its key is the hash of the language alone.
+        by_context = (rows.groupBy(F.col("context").alias("key")) for rows in levels)
+        back_offs = [rows.agg(F.min("back_off").alias("weight")) for rows in by_context]
+        spellings, *shorter, longest = (rows.select("key", "seen", "weight") for rows in levels)
+        contexts = union_all([*shorter, *back_offs]).groupBy("key")
+        contexts = contexts.agg(F.sum("seen").alias("seen"), F.sum("weight").alias("weight"))
+        return materialize(union_all([spellings, contexts, longest]))
 
 
 @dataclass(frozen=True)
@@ -174,14 +191,13 @@ class KneserNey:
         if len(languages) > ngrams.MAX_LANGUAGES:
             raise BasketflowError(f"The trusted documents name more than {ngrams.MAX_LANGUAGES} languages.")
         numbered = _numbered(texts, languages)
-        common = texts.sparkSession.sparkContext.broadcast(_common_tokens(numbered, settings.common_share))
+        common = texts.sparkSession.sparkContext.broadcast(_common_tokens(numbered, settings.min_count))
 
-        def observed(batch: pa.Array, language: int) -> np.ndarray:
-            spellings, *_, longest = ngrams.text_keys(batch, language, common.value, settings.order)
-            return np.concatenate([spellings.values, longest.values])
+        def spelled(batch: pa.Array, language: int) -> np.ndarray:
+            return ngrams.text_symbols(batch, language, common.value, settings.order)[0].values
 
-        with staged(_count_keys(numbered, observed)) as counts:
-            return cls(settings, languages, common, _weights(counts, settings))
+        spellings, longest = _count_keys(numbered, spelled), _count_grams(numbered, common, settings)
+        return cls(settings, languages, common, _weights(spellings, longest, common.value, settings))
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, perplexity`` for the ``doc_id, text, lang`` rows in a known language.
@@ -206,9 +222,11 @@ class KneserNey:
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, weights = pd.Index(shared.value[0]), np.append(shared.value[1], 0.0)
             for language, batch in ngrams.language_slices(batches):
-                levels = ngrams.text_keys(batch["text"], language, common.value, settings.order)
+                spellings, *places = ngrams.text_symbols(batch["text"], language, common.value, settings.order)
+                (empty,), *grams = ngrams.gram_keys(language, (place.values for place in places))
+                levels = [spellings, *(ngrams.Keys(values, places[0].offsets) for values in grams)]
                 spelled, symbols = (np.diff(level.offsets) for level in levels[:2])
-                per_symbol = weights[keys.get_loc(language << LANGUAGE_SHIFT)] - math.log(settings.symbols)
+                per_symbol = weights[keys.get_loc(empty)] - math.log(_symbol_count(common.value, language))
                 weight = symbols * per_symbol - spelled * math.log(SPELLINGS_PER_SHAPE)
                 other_keys = []
                 for values, offsets in levels:

@@ -1,11 +1,12 @@
-"""Turning texts into the integer keys that a class-based n-gram model counts and looks up.
+"""Turning texts into the integer keys that a word n-gram model counts and looks up.
 
-A token is a run of letters and digits or a run of other marks. A language's common tokens stand for themselves in
-n-grams. Any other is replaced by its shape, and its spelling is predicted separately from that shape (Brown et al.,
-1992), so the vocabulary is open. A token that repeats the one before it has a shape of its own and is spelled as the
-length of the run so far, which lets a short context see that a long run is unusual.
+A token is a run of letters and digits or a run of other marks. A language's common tokens, however many, stand for
+themselves in n-grams. Any other is replaced by its shape, and its spelling is predicted separately from that shape
+(Brown et al., 1992), so the vocabulary is open. A token that repeats the one before it has a shape of its own and is
+spelled as the length of the run so far, which lets a short context see that a long run is unusual.
 
-A key holds the language's number, and below it either the symbols of an n-gram or a flag, a shape and a spelling hash.
+A spelling's key holds the language's number, a flag, a shape and a hash of the spelling. An n-gram's key is Spark's
+``xxhash64`` of the language's number and of its symbols from last to first, all as longs.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from basketflow.llm.word_batches import Words, bounded_slices, offsets_of, space
 LANGUAGE_SHIFT, SYMBOL_BITS, SHAPE_SHIFT = 52, 51, 45
 MAX_LANGUAGES = 1 << 63 - LANGUAGE_SHIFT
 SPELLING = 1 << SYMBOL_BITS
-# Symbol 0 marks the unused positions of a shorter n-gram.
 BOUNDARY, REPEAT, FIRST_SHAPE, FIRST_COMMON = 1, 2, 3, 1 << SYMBOL_BITS - SHAPE_SHIFT
 # Scripts that are written without spaces are read character by character.
 _SPLIT_OFF = r"[^\pL\pN\pM]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _SHAPE_TESTS = ("utf8_is_digit", "utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_alnum")
+_XXH_SEED = 42
+_XXH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 class Keys(NamedTuple):
@@ -65,27 +67,51 @@ def _repeats(index: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return positions, positions - first_of_run + 1
 
 
-def text_keys(texts: pa.Array, language: int, common: np.ndarray, order: int) -> list[Keys]:
-    """The texts' spelled-out tokens, and then their n-grams of each length up to ``order``.
+def _hashed(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of each long under its seed. Spark hashes several columns by seeding each with the hash so far."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return bits << by | bits >> 64 - by
+
+    first, second, third, fourth, fifth = _XXH_PRIMES
+    state = seeds.view(np.uint64) + (fifth + 8) ^ rotated(values.astype(np.uint64) * second, 31) * first
+    state = rotated(state, 27) * first + fourth
+    state = (state ^ state >> 33) * second
+    state = (state ^ state >> 29) * third
+    return (state ^ state >> 32).view(np.int64)
+
+
+def gram_keys(language: int, places: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The key of the empty n-gram, and then the keys of the n-grams that take in one more of ``places`` each."""
+    keys = [_hashed(np.array([language]), np.array([_XXH_SEED], np.int64))]
+    for symbols in places:
+        keys.append(_hashed(symbols, keys[-1]))
+    return keys
+
+
+def vocabulary(common: np.ndarray, language: int) -> np.ndarray:
+    """One language's part of the sorted spelling keys."""
+    first = language << LANGUAGE_SHIFT
+    return common[common.searchsorted(first) : common.searchsorted(first + (1 << LANGUAGE_SHIFT) - 1, "right")]
+
+
+def text_symbols(texts: pa.Array, language: int, common: np.ndarray, order: int) -> list[Keys]:
+    """The texts' spelled-out tokens, and then the symbols at each place of their longest n-grams, from last to first.
 
     ``common`` holds the sorted spelling keys of all languages' common tokens. A text both starts and ends with a full
     context of boundaries, so every context is also a shorter n-gram of the same text.
     """
     spellings, (index, offsets) = tokens(texts, language)
-    own = common[common >> LANGUAGE_SHIFT == language]
+    own = vocabulary(common, language)
     rank = own.searchsorted(spellings)
-    is_common = np.append(own, 0)[rank] == spellings
+    is_common = own.searchsorted(spellings, "right") > rank
     symbols = np.where(is_common, FIRST_COMMON + rank, spellings >> SHAPE_SHIFT & FIRST_COMMON - 1)[index]
     spelled, spelling = ~is_common[index], spellings[index]
     repeats, run_lengths = _repeats(index, offsets)
     symbols[repeats], spelled[repeats] = REPEAT, True
     spelling[repeats] = _spelling_keys(language, REPEAT, run_lengths)
-    levels = [Keys(spelling[spelled], offsets_of(spelled)[offsets])]
+    spelled_out = Keys(spelling[spelled], offsets_of(spelled)[offsets])
 
     stream, offsets = spaced_out(symbols, offsets, order - 1, BOUNDARY)
     padded = np.concatenate([np.full(order - 1, BOUNDARY), stream])
-    grams = np.full(len(stream), language << LANGUAGE_SHIFT)
-    for back in range(order):
-        grams = grams | padded[order - 1 - back : len(padded) - back] << back * (SYMBOL_BITS // order)
-        levels.append(Keys(grams, offsets))
-    return levels
+    return [spelled_out, *(Keys(padded[order - 1 - back : len(padded) - back], offsets) for back in range(order))]

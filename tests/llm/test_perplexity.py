@@ -7,7 +7,8 @@ from itertools import groupby
 
 import pytest
 
-from basketflow.llm.kneser_ney import MIN_COMMON_COUNT, SPELLINGS_PER_SHAPE, KneserNey, ModelSettings, discounts
+from basketflow.llm.kneser_ney import SPELLINGS_PER_SHAPE, KneserNey, ModelSettings, discounts
+from basketflow.llm.ngrams import FIRST_COMMON
 from basketflow.llm.perplexity_filter import classify
 from tests.llm import corpus
 
@@ -33,8 +34,7 @@ class Level:
 class TextbookModel:
     def __init__(self, texts, settings):
         self.settings, counts = settings, Counter(token for text in texts for token in tokens(text))
-        floor = max(MIN_COMMON_COUNT, settings.common_share * counts.total())
-        self.common = {token for token, count in counts.items() if count >= floor}
+        self.common = {token for token, count in counts.items() if count >= settings.min_count}
         grams = Counter(gram for text in texts for gram in self.events(text)[0])
         self.spellings = Level(Counter(spelling for text in texts for spelling in self.events(text)[1]))
         self.levels = []
@@ -56,14 +56,14 @@ class TextbookModel:
         grams, spellings = self.events(text)
         total = sum(math.log(self.spellings.probability(spelling, 1 / SPELLINGS_PER_SHAPE)) for spelling in spellings)
         for gram in grams:
-            probability = 1 / self.settings.symbols
+            probability = 1 / (FIRST_COMMON + len(self.common))
             for length, level in enumerate(self.levels, start=1):
                 probability = level.probability(gram[-length:], probability)
             total += math.log(probability)
         return math.exp(-total / (len(tokens(text)) + 1))
 
 
-@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(order=4, common_share=0.01, broadcast_keys=0)])
+@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(order=4, min_count=34, broadcast_keys=0)])
 def test_perplexities_follow_the_textbook_recursion(spark, settings):
     trained = {lang: [corpus.prose(150, seed, lang) for seed in range(20)] for lang in ("aa", "bb")}
     others = ["", "12 AB a1 ?! ta ta ta", corpus.prose(80, 99), corpus.prose(80, 99, "bb"), trained["aa"][0]]
@@ -78,6 +78,15 @@ def test_perplexities_follow_the_textbook_recursion(spark, settings):
     assert dict(result.select("doc_id", "perplexity").collect()) == pytest.approx(expected)
 
 
+def test_word_order_counts_among_thousands_of_equally_rare_words(spark):
+    words = [f"w{number}" for number in range(3000)]
+    model = KneserNey.fit(corpus.documents(spark, corpus.rows([" ".join(words)] * 5)))
+
+    result = corpus.by_id(model.perplexities(corpus.documents(spark, corpus.rows(map(" ".join, [words, words[::-1]])))))
+
+    assert result[1].perplexity > 100 * result[0].perplexity
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
 
