@@ -184,14 +184,25 @@ class TableStore(Store):
         return writer.option("path", (self.location / table.name / _STREAMED).path)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partition: Column, partitions: Collection[int], batch: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partition: Column,
+        partitions: Collection[int],
+        batch: str | None = None,
+        staying: DataFrame | None = None,
     ) -> None:
-        """Empty the given partitions, and add ``rows`` to whichever they belong to. All other files stay in use."""
+        """Empty the given partitions, and add ``rows`` to whichever they belong to. All other files stay in use.
+
+        ``staying`` are rows read from those partitions. They lie together already, and go back without a shuffle.
+        """
         if self._has_batch(table, batch):
             return
         stored = self._folders_to_keep(table)
         kept = sorted(set(stored) - set(_in_partitions(stored, partitions)))
         numbered = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        if staying is not None:
+            numbered = numbered.unionByName(staying.withColumn(_PART, partition))
         folder = self._save(table, numbered.sortWithinPartitions(_PART, *table.sorted_by), _PART)
         written = [f"{folder.name}/{child}" for child in folder.children()]
         self._audit_and_publish(table, folder, rows.schema, written, kept, batch)

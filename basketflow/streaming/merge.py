@@ -7,6 +7,8 @@ ranges of order ids. Its winners are added in new files, and a partition is rewr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from basketflow.operators.entities import ORDER_LINES, ORDERS, Entity
 from basketflow.operators.id_spans import near_ids_of
 from basketflow.plans.lakehouse import silver
 from basketflow.plans.lakehouse.layout import MANUAL_RUN
-from basketflow.runtime import concurrently, staged, union_all
+from basketflow.runtime import concurrently, materialize, staged, union_all
 from basketflow.sources.tables import Table, TableStore
 from basketflow.streaming import feeds
 
@@ -34,6 +36,7 @@ ORPHAN_QUARANTINE = Table("live_order_lines_orphans", "Lines that wait for their
 # Where a competing row comes from. Of equal rows the lowest wins, so that a copy never displaces a stored row.
 _LIVE, _WAITING, _ARRIVED = range(3)
 _LINEAGE = ("source_file", "ingested_at", "raw")
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,13 @@ def _from(origin: int, rows: DataFrame) -> DataFrame:
 def _apply(store: TableStore, table: Table, joining: DataFrame, leaving: DataFrame, ranges: OrderRanges) -> None:
     """Add the rows ``joining``, and take out the stored rows whose key is in ``leaving``."""
     rewritten = ranges.touched_by(leaving)
-    staying = feeds.stored_rows(store, table, joining, rewritten).join(leaving, leaving.columns, "left_anti")
-    store.replace_partitions(table, joining.unionByName(staying), ranges.partition, rewritten)
+    stored = feeds.stored_rows(store, table, joining, rewritten)
+    if rewritten and leaving.count() <= _MAX_BROADCAST_KEYS:
+        staying = stored.join(F.broadcast(leaving), leaving.columns, "left_anti")
+        store.replace_partitions(table, joining, ranges.partition, rewritten, None, staying)
+    else:
+        staying = stored.join(leaving, leaving.columns, "left_anti")
+        store.replace_partitions(table, joining.unionByName(staying), ranges.partition, rewritten)
 
 
 def merge_orders_batch(
@@ -108,8 +116,17 @@ def merge_orders(
     return feeds.start(raw_orders, store, LIVE_ORDERS.name, merge, interval)
 
 
-def judge_line_batch(store: TableStore, raw_rows: DataFrame, ranges: OrderRanges = OrderRanges()) -> DataFrame:
-    """Judge new lines, the orphans of their partitions and the stored lines with the same keys, by the batch rules."""
+def judge_line_batch(
+    store: TableStore,
+    raw_rows: DataFrame,
+    ranges: OrderRanges = OrderRanges(),
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Judge new lines, the orphans of their partitions and the stored lines with the same keys, by the batch rules.
+
+    The contested keys are found from the key columns alone and stored by ``keep``. As a rule they are few, and then
+    no stored line is shuffled whole only to learn that it has no rival.
+    """
     keys, lineage = list(ORDER_LINES.keys), [column for column in ORDER_LINES.precedence if column != "raw"]
     open_keys = raw_rows.select(*(ORDER_LINES.parsed(key).alias(key) for key in keys))
     touched = ranges.touched_by(open_keys)
@@ -120,7 +137,9 @@ def judge_line_batch(store: TableStore, raw_rows: DataFrame, ranges: OrderRanges
         contenders.append(_from(_WAITING, waiting.select("raw.*", *lineage, F.col("reason").alias("waited_for"))))
     nearby = near_ids_of(open_keys)
     if store.exists(LIVE_LINES.name):
-        rivals = store.read(LIVE_LINES.name, touched).where(nearby).join(open_keys.dropna(), keys, "left_semi")
+        stored = store.read(LIVE_LINES.name, touched).where(nearby)
+        contested = keep(stored.select(keys).join(open_keys.dropna(), keys, "left_semi"))
+        rivals = stored.join(contested, keys, "left_semi")
         contenders.append(_from(_LIVE, rivals.select("raw.*", *lineage)))
     orders, products = store.read(silver.ORDERS.name).where(nearby), store.read(silver.PRODUCTS.name)
     return cleaning.with_parents(cleaning.judge_lines_alone(union_all(contenders), "origin"), orders, products)
@@ -136,7 +155,12 @@ def merge_lines_batch(
     """
     keys, origin = list(ORDER_LINES.keys), F.col("origin")
     is_orphan = F.coalesce(F.col("reason").isin(*cleaning.ORPHAN_RULES), F.lit(False))
-    with staged(judge_line_batch(store, raw_rows, ranges)) as judged:
+    with ExitStack() as stack:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(staged(rows))
+
+        judged = keep(judge_line_batch(store, raw_rows, ranges, keep))
         settled = judged.where(~is_orphan)
         lines = cleaning.accepted(judged.where(origin != _LIVE), [*cleaning.LINE_COLUMNS, *_LINEAGE])
         changed = judged.where((origin != _LIVE) & F.expr("waited_for IS NULL OR waited_for IS DISTINCT FROM reason"))

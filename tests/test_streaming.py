@@ -20,7 +20,7 @@ from basketflow.streaming.feeds import read_feed
 from basketflow.streaming.jobs import await_all
 from tests.support import shop
 from tests.support.answers import assert_same_rows, rows_of
-from tests.support.session import configured, plan_of
+from tests.support.session import NO_BROADCAST, configured, plan_of
 from tests.support.shop import day
 
 
@@ -175,6 +175,29 @@ def test_new_keys_and_copies_rewrite_no_stored_file(spark):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_id,5000000\), LessThanOrEqual", plan)
 
 
+def test_the_lines_that_stay_in_a_rewritten_partition_are_not_shuffled(spark, monkeypatch):
+    store, plans = TableStore.scratch(spark), {}
+    known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(1, 9)]}))
+    store.replace(silver.PRODUCTS, known.products)
+    store.replace(silver.ORDERS, known.orders)
+    weeks = {PRIOR_LINES.table: [(1, 1, 7, 0)]}, {PRIOR_LINES.table: [(1, 1, 1, 0), (1, 2, 2, 0)]}
+    lines, save = shop.raw_tables(spark, *weeks).order_lines, store._save
+
+    def save_with_plan(table, rows, *options):
+        plans[table.name] = plan_of(rows)
+        return save(table, rows, *options)
+
+    monkeypatch.setattr(store, "_save", save_with_plan)
+    with configured(spark, NO_BROADCAST):
+        for file in ("week-1.csv", "week-0.csv"):
+            merge.merge_lines_batch(store, lines.where(lines.source_file == file), file)
+
+    stored = store.read(merge.LIVE_LINES.name).select("product_id", "add_to_cart_order")
+    assert rows_of(stored) == Counter([(1, 7), (2, 2)])
+    # The one shuffle lies below the union, on the side of the new lines.
+    assert re.findall(r"\bUnion|\bExchange", plans[merge.LIVE_LINES.name]) == ["Union", "Exchange"]
+
+
 def test_no_orphan_is_lost_if_its_order_arrives_between_a_stop_and_the_replay(spark, monkeypatch):
     store = TableStore.scratch(spark)
     known = SilverView(shop.raw_tables(spark, shop.catalogue() | {ORDERS.table: [order(n, 9) for n in (1, 2, 3)]}))
