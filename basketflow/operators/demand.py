@@ -44,7 +44,8 @@ def department_lines(warehouse: Warehouse) -> DataFrame:
 def recorded_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Like :func:`department_lines`, for a shop whose orders have an ``order_date`` and products a ``department``."""
     days = orders.select("order_id", "order_hour", F.col("order_date").alias("ds")).where("ds IS NOT NULL")
-    return items.join(products.select("product_id", "department").dropna(), "product_id").join(days, "order_id")
+    # The products come last, so that no shuffle carries a department's name on every line.
+    return items.join(days, "order_id").join(products.select("product_id", "department").dropna(), "product_id")
 
 
 def against_forecasts(lines: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ ACTIONS = {
 }
 
 _DAY = ["department", "ds"]
+LINE_COLUMNS = [*_DAY, "order_id", "order_hour", "product_id", "is_reordered"]
 
 
 def day_profiles(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.grading import is_high
 from basketflow.operators import anomalies, demand, root_cause
 from basketflow.plans import monitor
-from basketflow.runtime import materialize
+from basketflow.runtime import materialize, staged
 from basketflow.sources.inputs import FORECAST_FEED, ParquetFolder
 from basketflow.sources.tables import TableStore
 
@@ -72,6 +72,9 @@ def store_deviation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause, its evidence and a report for each store department that is HIGH on its last forecast day."""
     read = ParquetFolder(spark, data_dir).read
     products = read("store_products")
-    lines = demand.recorded_lines(read("store_order_items"), read("store_orders"), products)
-    evaluation = demand.against_forecasts(lines, read("store_forecasts")).withColumn("model", F.lit("reported"))
-    return root_cause.investigate(materialize(anomalies.latest_status(evaluation).where(is_high())), lines, products)
+    recorded = demand.recorded_lines(read("store_order_items"), read("store_orders"), products)
+    # Both the comparison and the investigation read the lines, and storing them costs less than joining them again.
+    with staged(recorded.select(root_cause.LINE_COLUMNS)) as lines:
+        evaluation = demand.against_forecasts(lines, read("store_forecasts")).withColumn("model", F.lit("reported"))
+        flagged = materialize(anomalies.latest_status(evaluation).where(is_high()))
+        return materialize(root_cause.investigate(flagged, lines, products))

@@ -3,7 +3,8 @@
 from collections import Counter
 from itertools import count
 
-from basketflow.operators import anomalies, root_cause
+from basketflow.operators import anomalies, demand, root_cause
+from basketflow.queries import monitoring
 from basketflow.runtime import small_frame
 from tests.support import shop
 from tests.support.answers import rows_of
@@ -68,3 +69,31 @@ def test_evidence_breaks_ties_low_and_passes_over_nulls(spark):
     assert rows_of(evidence) == Counter(
         [("tea", day(0), 1, 0, 100, 1, 0, None, 5), ("tea", day(7), 4, 1, 300, 3, 75, 11, 4)]
     )
+
+
+def counted(rows, counter):
+    """The same rows, which add to ``counter`` whenever they are computed."""
+
+    def count_rows(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count_rows, rows.schema)
+
+
+def test_the_stores_lines_are_joined_once(spark, tmp_path, monkeypatch):
+    tables = {
+        "store_order_items": [(1, 5, 1, 0), (2, 5, 1, 1), (2, 6, 2, 0)],
+        "store_orders": [(1, day(0), 9), (2, day(7), 9)],
+        "store_products": [(5, "Mint", "tea"), (6, "Sage", "tea")],
+        "store_forecasts": [("tea", day(7), 1.0)],
+    }
+    for name, rows in tables.items():
+        shop.table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    joined, join = spark.sparkContext.accumulator(0), demand.recorded_lines
+    monkeypatch.setattr(demand, "recorded_lines", lambda *given: counted(join(*given), joined))
+
+    (finding,) = monitoring.store_deviation_causes(spark, str(tmp_path)).collect()
+
+    assert (finding.actual, finding.mover_name, joined.value) == (2, "Sage", 3)
