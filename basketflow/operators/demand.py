@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.measures import percent, rounded, total
 from basketflow.operators.order_dates import with_estimated_dates
+from basketflow.operators.skew import join_lookup, profile_keys
 from basketflow.operators.summaries import ROLLED_UP, aggregate_with_median, aligned, rollup_distinct_ids, side_by_side
 from basketflow.runtime import materialize
 from basketflow.sources.inputs import Warehouse
@@ -93,7 +94,9 @@ def department_aisle_breakdown(warehouse: Warehouse) -> DataFrame:
         F.count("*").alias("products_sold"),
         rounded(percent(F.sum("reorders"), F.sum("items"))).alias("reorder_rate_pct"),
     )
-    reach = rollup_distinct_ids(warehouse.with_department(warehouse.items), keys, "order_id", "orders")
+    (product_ids,) = profile_keys(warehouse.items, "product_id")
+    placed = join_lookup(warehouse.items, warehouse.products, "product_id", product_ids, "order_id")
+    reach = rollup_distinct_ids(placed.join(warehouse.departments, "department_id"), keys, "order_id", "orders")
     level = F.when(F.col(ROLLED_UP) == 0, "aisle").when(F.col(ROLLED_UP) == 1, "department").otherwise("all")
     return aligned([ROLLED_UP, *keys], volume, reach).select(
         level.alias("level"), *keys, "item_volume", "orders", "products_sold", "reorder_rate_pct"

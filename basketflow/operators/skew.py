@@ -2,10 +2,19 @@
 
 Spark pre-aggregates groups and splits skewed joins by itself, but a window always brings a whole key to one task.
 The operators that need windows over large tables therefore measure their key first and split it if it is hot.
+
+Spark also sizes a shuffle's partitions by their compressed bytes, which for order lines are a small fraction of what
+a task holds to sort or group them. The same measurement therefore sets the number of tasks from the number of rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,21 +23,83 @@ from basketflow.runtime import materialize
 
 SLICE = "_slice"
 MIN_HOT_KEY_ROWS = 10_000
+ROWS_PER_TASK = 500_000
+# At some 100 bytes a row in memory, about the most that Spark means to broadcast by default.
+SMALL_LOOKUP_ROWS = 100_000
+_PIECES_PER_TASK = 4
+_PIECE = "_piece"
 _PROBE_FRACTION = 0.01
 _PROBE_SEED = 7
 
 
-def have_hot_keys(rows: DataFrame, *keys: Column | str) -> list[bool]:
-    """For each of some ``keys`` of one type: does a non-null value of it outweigh an average shuffle partition?
+@dataclass(frozen=True)
+class KeyProfile:
+    """Estimates about one key of a table. They only choose between plans that give the same rows.
 
-    It takes one pass over ``rows``. The answers are estimates, which only choose between plans that give the same rows.
+    The key ``is_hot`` if a non-null value outweighs an average shuffle partition. ``frequent`` has the rows of each
+    value that would fill a good part of a task, so it holds a few entries per task at most.
     """
+
+    rows: int = 0
+    is_hot: bool = False
+    frequent: Mapping[Any, int] = field(default_factory=dict)
+
+    @property
+    def is_large(self) -> bool:
+        return self.rows > ROWS_PER_TASK
+
+    def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle ``rows`` by ``keys``, into as many partitions as the profiled table calls for."""
+        if not self.is_large:
+            return rows.repartition(*keys)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, math.ceil(self.rows / ROWS_PER_TASK)), *keys)
+
+    def deal_unless_hot(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """:meth:`deal` ahead of a join or an aggregate. A hot key is left to Spark, which splits or combines it."""
+        return self.deal(rows, *keys) if self.is_large and not self.is_hot else rows
+
+    def pieces(self, key: str) -> Column:
+        """Into how many pieces to cut the rows of each value. Powers of two keep the expression short."""
+        values = defaultdict(list)
+        for value, rows in self.frequent.items():
+            values[2 ** math.ceil(math.log2(rows * _PIECES_PER_TASK / ROWS_PER_TASK))].append(value)
+        return F.coalesce(*(F.when(F.col(key).isin(values[count]), count) for count in sorted(values)), F.lit(1))
+
+
+def profile_keys(rows: DataFrame, *keys: Column | str) -> list[KeyProfile]:
+    """The profile of each of some ``keys`` of one type, from one pass over ``rows``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe = rows.sample(_PROBE_FRACTION, _PROBE_SEED).select(F.posexplode(F.array(*keys)).alias("key", "value"))
-    largest = F.max("count")
-    is_hot = (largest >= MIN_HOT_KEY_ROWS * _PROBE_FRACTION) & (largest > F.sum("count") / partitions)
-    found = dict(probe.dropna().groupBy("key", "value").count().groupBy("key").agg(is_hot).collect())
-    return [found.get(number, False) for number in range(len(keys))]
+    sizes = probe.groupBy("key", "value").agg((F.count("*") * round(1 / _PROBE_FRACTION)).alias("rows"))
+    non_null = F.when(F.isnotnull("value"), F.col("rows")).otherwise(0)
+    is_hot = (F.max(non_null) >= MIN_HOT_KEY_ROWS) & (F.max(non_null) > F.sum(non_null) / partitions)
+    frequent = F.collect_list(F.when(non_null * _PIECES_PER_TASK > ROWS_PER_TASK, F.struct("value", "rows")))
+    summary = sizes.groupBy("key").agg(F.sum("rows"), is_hot, frequent).collect()
+    found = {key: KeyProfile(total, hot, dict(values)) for key, total, hot, values in summary}
+    return [found.get(number, KeyProfile()) for number in range(len(keys))]
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, profile: KeyProfile, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of the profiled ``rows`` with a ``lookup`` table that has few rows per ``key``.
+
+    If both are large, the rows of a frequent key are cut into pieces by ``spread_by``, and each piece meets its own
+    copy of the lookup row, so that no task grows with a best-seller.
+    """
+    if not profile.is_large or (lookup_rows := lookup.count()) <= SMALL_LOOKUP_ROWS:
+        return rows.join(lookup, key, how)
+    profile = replace(profile, rows=max(profile.rows, lookup_rows))
+    pieces = profile.pieces(key)
+    cut = rows.withColumn(_PIECE, F.pmod(F.hash(spread_by), pieces))
+    copies = lookup.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return profile.deal(cut, key, _PIECE).join(copies.hint("merge"), [key, _PIECE], how).drop(_PIECE)
+
+
+def have_hot_keys(rows: DataFrame, *keys: Column | str) -> list[bool]:
+    """For each of some ``keys`` of one type: does a non-null value of it outweigh an average shuffle partition?"""
+    return [profile.is_hot for profile in profile_keys(rows, *keys)]
 
 
 def has_hot_key(rows: DataFrame, key: Column | str) -> bool:
