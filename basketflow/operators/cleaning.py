@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from basketflow.operators.duplicates import reject_duplicates, reject_hot_duplicates
 from basketflow.operators.entities import AISLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, Entity, first_broken
 from basketflow.operators.order_dates import with_estimated_dates
-from basketflow.operators.skew import has_hot_key, have_hot_keys
+from basketflow.operators.skew import KeyProfile, join_lookup, profile_keys
 from basketflow.runtime import concurrently, union_all
 from basketflow.sources.inputs import RawTables
 
@@ -42,18 +43,18 @@ def _one_per_key(entity: Entity, typed_rows: DataFrame) -> DataFrame:
     return reject_hot_duplicates(typed_rows, entity.keys, entity.precedence, entity.duplicate_reason)
 
 
-def _judge_by_order(entity: Entity, raw_rows: DataFrame, hot_order: bool | None = None) -> DataFrame:
+def _judge_by_order(entity: Entity, raw_rows: DataFrame, order_ids: KeyProfile) -> DataFrame:
     """Type and de-duplicate one of the two large entities.
 
     Unless one order is hot, this takes a single shuffle, which carries only the raw text and also serves a later
     join on ``_ORDER_KEY``. Rows without a readable id stay spread as they came.
     """
-    order_id = entity.parsed("order_id")
-    if has_hot_key(raw_rows, order_id) if hot_order is None else hot_order:
+    if order_ids.is_hot:
         # Each rejected row gets a key of its own. The rows are fully sorted here, so a retry numbers them alike.
         key = F.when(F.isnull("reason"), F.col("order_id")).otherwise(F.monotonically_increasing_id())
         return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, key)
-    by_order = raw_rows.withColumn(_ORDER_KEY, F.coalesce(order_id, F.spark_partition_id())).repartition(_ORDER_KEY)
+    key = F.coalesce(entity.parsed("order_id"), F.spark_partition_id())
+    by_order = raw_rows.withColumn(_ORDER_KEY, key).repartition(_ORDER_KEY)
     keys = [_ORDER_KEY, *entity.keys]
     return reject_duplicates(entity.typed(by_order), keys, entity.precedence, entity.duplicate_reason)
 
@@ -69,26 +70,34 @@ def judge_products(raw_rows: DataFrame, departments: DataFrame, aisles: DataFram
     return _one_per_key(PRODUCTS, _also_reject(named, LOOKUP_RULES))
 
 
-def judge_orders(raw_rows: DataFrame, hot_order: bool | None = None) -> DataFrame:
+def judge_orders(raw_rows: DataFrame, order_ids: KeyProfile | None = None) -> DataFrame:
     """Orders need readable values within their ranges before they may compete for their id."""
-    return _judge_by_order(ORDERS, raw_rows, hot_order)
+    return _judge_by_order(ORDERS, raw_rows, order_ids or profile_keys(raw_rows, ORDERS.parsed("order_id"))[0])
 
 
-def judge_lines_alone(raw_rows: DataFrame, *tie_breakers: str) -> DataFrame:
+class LinesAlone(NamedTuple):
+    """Lines that have yet to meet their parents, and how they are spread over the products."""
+
+    rows: DataFrame
+    product_ids: KeyProfile
+
+
+def judge_lines_alone(raw_rows: DataFrame, *tie_breakers: str) -> LinesAlone:
     """Order lines by the rules that need no other table. The copy of an orphan is therefore a duplicate.
 
     ``tie_breakers`` are columns that decide between rows that are equal in everything else.
     """
-    return _judge_by_order(replace(ORDER_LINES, precedence=(*ORDER_LINES.precedence, *tie_breakers)), raw_rows)
+    entity = replace(ORDER_LINES, precedence=(*ORDER_LINES.precedence, *tie_breakers))
+    order_ids, product_ids = profile_keys(raw_rows, entity.parsed("order_id"), entity.parsed("product_id"))
+    return LinesAlone(_judge_by_order(entity, raw_rows, order_ids), product_ids)
 
 
-def with_parents(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_parents(lines: LinesAlone, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Finish :func:`judge_lines_alone`: one join per parent both finds the orphans and adds the parent's columns."""
-    joined = (
-        lines.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
-        .withColumn(_PRODUCT_KEY, F.when(F.isnull("reason"), F.col("product_id")).otherwise(F.col(_ORDER_KEY)))
-        .join(products.withColumnRenamed("product_id", _PRODUCT_KEY), _PRODUCT_KEY, "left")
-    )
+    ordered = lines.rows.join(orders.withColumnRenamed("order_id", _ORDER_KEY), _ORDER_KEY, "left")
+    key = F.when(F.isnull("reason"), F.col("product_id")).otherwise(F.col(_ORDER_KEY))
+    keyed, catalogue = ordered.withColumn(_PRODUCT_KEY, key), products.withColumnRenamed("product_id", _PRODUCT_KEY)
+    joined = join_lookup(keyed, catalogue, _PRODUCT_KEY, lines.product_ids, _ORDER_KEY, "left")
     return _also_reject(joined, ORPHAN_RULES)
 
 
@@ -152,12 +161,12 @@ class SilverView:
         return judge_products(self.raw.products, self.departments, self.aisles)
 
     @cached_property
-    def _hot_order_and_customer(self) -> list[bool]:
-        return have_hot_keys(self.raw.orders, ORDERS.parsed("order_id"), ORDERS.parsed("user_id"))
+    def _order_and_customer_ids(self) -> list[KeyProfile]:
+        return profile_keys(self.raw.orders, ORDERS.parsed("order_id"), ORDERS.parsed("user_id"))
 
     @cached_property
     def judged_orders(self) -> DataFrame:
-        return judge_orders(self.raw.orders, hot_order=self._hot_order_and_customer[0])
+        return judge_orders(self.raw.orders, self._order_and_customer_ids[0])
 
     @cached_property
     def judged_order_lines(self) -> DataFrame:
@@ -180,7 +189,7 @@ class SilverView:
 
     @cached_property
     def orders(self) -> DataFrame:
-        _, hot_customer = self._hot_order_and_customer
+        hot_customer = self._order_and_customer_ids[1].is_hot
         return with_estimated_dates(accepted(self.judged_orders, ORDERS.columns), hot_customer).drop("approx_date")
 
     @cached_property

@@ -72,3 +72,22 @@ def test_the_aisle_breakdown_takes_more_tasks_for_more_lines(warehouse, shrink_t
 
     assert tasks_by("product_id", breakdown) > 0.8 * LINES / TASK_ROWS
     assert_same_rows(breakdown, expected)
+
+
+def as_raw_lines(items):
+    text = items.select(*(F.col(name).cast("string") for name in items.columns))
+    lineage = {"source_file": F.lit("week-0.csv"), "ingested_at": F.lit(0), "source_split": F.lit("prior")}
+    return materialize(text.withColumnRenamed("is_reordered", "reordered").withColumns(lineage))
+
+
+def test_a_best_sellers_lines_meet_their_parents_in_several_tasks(spark, warehouse, shrink_tasks):
+    tables = as_raw_lines(warehouse.items), warehouse.orders, warehouse.products
+    expected = cleaning.judge_order_lines(*tables)
+    shrink_tasks()
+
+    with configured(spark, NO_BROADCAST):
+        judged = cleaning.judge_order_lines(*tables)
+        assert largest_task(judged) < LINES / 6
+
+    columns = ["order_id", "product_id", "reordered", "user_id", "department_id", "reason"]
+    assert_same_rows(judged.select(columns), expected.select(columns))
