@@ -54,7 +54,7 @@ def _judge_by_order(entity: Entity, raw_rows: DataFrame, order_ids: KeyProfile)
         key = F.when(F.isnull("reason"), F.col("order_id")).otherwise(F.monotonically_increasing_id())
         return _one_per_key(entity, entity.typed(raw_rows)).withColumn(_ORDER_KEY, key)
     key = F.coalesce(entity.parsed("order_id"), F.spark_partition_id())
-    by_order = raw_rows.withColumn(_ORDER_KEY, key).repartition(_ORDER_KEY)
+    by_order = order_ids.deal(raw_rows.withColumn(_ORDER_KEY, key), _ORDER_KEY)
     keys = [_ORDER_KEY, *entity.keys]
     return reject_duplicates(entity.typed(by_order), keys, entity.precedence, entity.duplicate_reason)
 

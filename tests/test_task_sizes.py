@@ -91,3 +91,9 @@ def test_a_best_sellers_lines_meet_their_parents_in_several_tasks(spark, warehou
 
     columns = ["order_id", "product_id", "reordered", "user_id", "department_id", "reason"]
     assert_same_rows(judged.select(columns), expected.select(columns))
+
+
+def test_duplicates_are_found_in_tasks_of_bounded_size(warehouse, shrink_tasks):
+    shrink_tasks()
+
+    assert largest_task(cleaning.judge_lines_alone(as_raw_lines(warehouse.items)).rows) < 1.5 * TASK_ROWS
