@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions import parsing
 from basketflow.operators.entities import ORDER_LINES, Entity, Field
+from basketflow.operators.skew import profile_keys
 from basketflow.sources.inputs import Warehouse
 
 
@@ -38,7 +39,10 @@ def line_differences(warehouse_items: DataFrame, silver_lines: DataFrame) -> Dat
     loaded = warehouse_items.withColumnRenamed("is_reordered", "reordered").select(*values)
     cleaned = silver_lines.select(*values)
     both = loaded.withColumn("in_silver", F.lit(False)).unionByName(cleaned.withColumn("in_silver", F.lit(True)))
-    counts = both.groupBy(*values).agg(
+    # Nearly every line is a group of its own, so combining them before the shuffle would only fill memory.
+    (lines,) = profile_keys(loaded, F.xxhash64(*values))
+    groups = lines.deal_unless_hot(both, *values).groupBy(*values)
+    counts = groups.agg(
         F.count_if(~F.col("in_silver")).alias("warehouse_rows"), F.count_if("in_silver").alias("silver_rows")
     )
     return counts.where("warehouse_rows <> silver_rows")

@@ -97,3 +97,14 @@ def test_duplicates_are_found_in_tasks_of_bounded_size(warehouse, shrink_tasks):
     shrink_tasks()
 
     assert largest_task(cleaning.judge_lines_alone(as_raw_lines(warehouse.items)).rows) < 1.5 * TASK_ROWS
+
+
+def test_comparing_lines_takes_more_tasks_for_more_lines(warehouse, shrink_tasks):
+    cleaned = warehouse.items.withColumnRenamed("is_reordered", "reordered").dropna()
+    expected = star_schema.line_differences(warehouse.items, cleaned)
+    shrink_tasks()
+
+    differences = star_schema.line_differences(warehouse.items, cleaned)
+
+    assert tasks_by("order_id", differences) > 0.8 * LINES / TASK_ROWS
+    assert_same_rows(differences, expected)
