@@ -13,7 +13,7 @@ from basketflow.functions.measures import percent, total
 from basketflow.functions.text import business_report, fill, look_up
 from basketflow.operators.anomalies import graded
 from basketflow.operators.duplicates import keep_first
-from basketflow.runtime import materialize
+from basketflow.runtime import materialize, staged
 
 # A usual day is the mean of the same weekday over this many earlier weeks.
 COMPARISON_WEEKS = 4
@@ -69,11 +69,12 @@ def _high_against_week_before(lines: DataFrame) -> DataFrame:
 def high_deviation_evidence(lines: DataFrame) -> DataFrame:
     """Profile and top product of every department-day that is HIGH against its ``baseline``, the day a week before.
 
-    The days are found by a plain count, and only their lines are stored and shuffled by order and by product.
+    The joins behind ``lines`` run once. The days are found by a plain count, and only their lines are kept and
+    shuffled by order and by product.
     """
-    flagged = materialize(_high_against_week_before(lines))
-    needed = lines.select(*_DAY, "order_id", "order_hour", "product_id", "is_reordered")
-    relevant = materialize(needed.join(flagged, _DAY, "left_semi"))
+    with staged(lines.select(LINE_COLUMNS)) as joined:
+        flagged = materialize(_high_against_week_before(joined))
+        relevant = materialize(joined.join(flagged, _DAY, "left_semi"))
     profiles, sales = day_profiles(relevant).drop("items"), relevant.groupBy(*_DAY, "product_id").count()
     top_products = keep_first(sales, _DAY, [F.desc("count"), "product_id"]).drop("count")
     return flagged.join(profiles, _DAY).join(top_products.withColumnRenamed("product_id", "top_product_id"), _DAY)

@@ -97,3 +97,12 @@ def test_the_stores_lines_are_joined_once(spark, tmp_path, monkeypatch):
     (finding,) = monitoring.store_deviation_causes(spark, str(tmp_path)).collect()
 
     assert (finding.actual, finding.mover_name, joined.value) == (2, "Sage", 3)
+
+
+def test_the_lines_behind_the_evidence_are_computed_once(spark):
+    lines = small_frame(spark, [("tea", day(0), 1, 9, 5, 0), ("tea", day(1), 2, 9, 5, 1)], LINE_COLUMNS)
+    computed = spark.sparkContext.accumulator(0)
+
+    evidence = root_cause.high_deviation_evidence(counted(lines, computed)).collect()
+
+    assert (len(evidence), computed.value) == (2, 2)
