@@ -14,16 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.forecasting.matrices import as_day_rows, as_matrices, read_matrices
-from basketflow.forecasting.trees import (
-    Boosting,
-    Forest,
-    best_splits,
-    cut_points,
-    descend,
-    histograms,
-    level_nodes,
-    to_bins,
-)
+from basketflow.forecasting.trees import Boosting, Forest, best_splits, cut_points, histograms, level_nodes, to_bins
 from basketflow.operators.series import FEATURES
 from basketflow.runtime import spread_out
 
@@ -31,7 +22,7 @@ DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
 )
 DEPARTMENTS_PER_TASK = 480
-_DEPARTMENTS_IN_STEP = 48
+_DEPARTMENTS_IN_STEP = 96
 
 Days = Mapping[str, np.ndarray]
 
@@ -40,37 +31,37 @@ def _features_of(days: Days) -> np.ndarray:
     return np.array([days[name] for name in FEATURES])
 
 
-def _padded(arrays: Sequence[np.ndarray]) -> np.ndarray:
-    """Stack arrays whose last axis differs in length, filling up with zeros."""
-    stack = np.zeros((len(arrays), *max(array.shape for array in arrays)), arrays[0].dtype)
-    for target, array in zip(stack, arrays, strict=True):
-        target[..., : array.shape[-1]] = array
-    return stack
-
-
 def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     matrices = [_features_of(days) for days in departments]
     cuts = np.array([[cut_points(*np.unique_counts(column), params.bins) for column in x] for x in matrices])
-    x = _padded([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)])
-    real_row = _padded([np.ones(len(days["y"]), bool) for days in departments])
-    row_hashes = _padded([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])
-    residual = _padded([days["y"] - days["y"].mean() for days in departments])
+    # The departments' rows lie one after another, each marked with its owner.
+    x = np.hstack([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)])
+    row_hashes = np.concatenate([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])
+    residual = np.concatenate([days["y"] - days["y"].mean() for days in departments])
+    count, row = len(departments), np.arange(len(residual))
+    owner = np.repeat(np.arange(count), [len(days["y"]) for days in departments])
+    usable_features, multipliers = params.draw(len(FEATURES))
+    slots = usable_features.shape[1]
+    first_slot_cells = x.astype(np.intp) * (slots * count) + owner
+    # The large arrays are made once, and reused by every tree and level.
+    cells = np.empty((slots, len(row)), np.intp)
+    totals = np.empty((params.leaves // 2, params.bins, slots, count), complex)
 
-    count = len(departments)
     feature = np.zeros((count, params.trees, params.leaves - 1), np.uint8)
     cut = np.zeros_like(feature)
     value = np.zeros((count, params.trees, params.leaves))
-    for tree, (usable, multiplier) in enumerate(zip(*params.draw(len(FEATURES)), strict=True)):
-        sampled = real_row & params.sampled(row_hashes, multiplier)
-        usable_in_each = np.tile(usable, (count, 1))
-        position = np.zeros(sampled.shape, np.uint8)
+    for tree, (usable, multiplier) in enumerate(zip(usable_features, multipliers, strict=True)):
+        weights = np.where(params.sampled(row_hashes, multiplier), residual + 1j, 0)
+        for slot, number in enumerate(usable):
+            np.add(first_slot_cells[number], slot * count, out=cells[slot])
+        position = np.zeros_like(owner)
         for level in range(params.max_depth):
-            totals = histograms(x, usable_in_each, position, sampled, residual, level, params.bins)
-            splits = best_splits(totals, usable_in_each)
+            splits = best_splits(histograms(cells, position, weights, totals[: 2**level]), usable)
             feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits.feature, splits.cut
-            position = descend(x, position, splits.feature, splits.cut)
+            node = (owner << level) + position
+            position = 2 * position + (x.take((splits.feature * len(row)).take(node) + row) > splits.cut.take(node))
         value[:, tree] = params.learning_rate * splits.child_values
-        residual -= np.take_along_axis(value[:, tree], position, axis=1)
+        residual -= value[:, tree].take(owner * params.leaves + position)
     return [
         Forest(days["y"].mean(), feature[index], cuts[index][feature[index], cut[index]], value[index])
         for index, days in enumerate(departments)

@@ -1,14 +1,15 @@
 """The array steps of histogram gradient boosting under squared error (Friedman, 2001 and 2002), as tasks run them.
 
 A tree is complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a row goes
-right if its feature exceeds the node's threshold. Each step handles a stack of trees at once. Row data is shaped
-``(sets, features, rows)``, with either one set of rows for all trees of the stack or one set for each.
+right if its feature exceeds the node's threshold. Each step handles a stack of trees at once. Rows that are routed are
+shaped ``(sets, features, rows)``, with either one set for all trees of the stack or one set for each.
 """
 
 from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -104,32 +105,35 @@ def summed_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, val
     return total
 
 
-def histograms(
-    x: np.ndarray,
-    usable: np.ndarray,
-    position: np.ndarray,
-    sampled: np.ndarray,
-    residual: np.ndarray,
-    level: int,
-    bins: int,
-) -> np.ndarray:
-    """Residual sums and counts of the sampled rows, shaped ``(2, bins, usable features, trees, nodes)``."""
-    trees, nodes = len(usable), 2**level
-    tree = np.arange(trees)
-    # Rows outside the sample are counted in one spare node per tree.
-    first_cell = (tree[:, None] * (nodes + 1) + np.where(sampled, position, nodes)) * bins
-    residual = np.broadcast_to(residual, position.shape).ravel()
-    totals = np.empty((2, bins, usable.shape[1], trees, nodes))
-    for slot, feature in enumerate(usable.T):
-        cell = (first_cell + x[tree % len(x), feature]).ravel()
-        for total, weights in zip(totals, (residual, None), strict=True):
-            counted = np.bincount(cell, weights, trees * (nodes + 1) * bins).reshape(trees, nodes + 1, bins)
-            total[:, slot] = counted[:, :nodes].transpose(2, 0, 1)
+def histograms(cells: np.ndarray, position: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Overwrite ``totals``, shaped ``(nodes, bins, usable features, trees)``, with the sums of the rows' ``weights``.
+
+    Per usable feature, ``cells`` has each row's flat index within its node. A weight is complex, with the row's
+    residual as the real part and its count as the imaginary part, so that a single pass adds up both.
+    """
+    flat, node_start = totals.reshape(-1), position * totals[0].size
+    flat.view(np.uint8).fill(0)
+    for cell in cells:
+        np.add.at(flat, cell + node_start, weights)
     return totals
 
 
 def _explained(residual_sum: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return residual_sum * residual_sum / (rows + LEAF_PENALTY)
+    """The error that a leaf with these rows removes. Both arguments are overwritten."""
+    residual_sum *= residual_sum
+    rows += LEAF_PENALTY
+    residual_sum /= rows
+    return residual_sum
+
+
+def _best_candidates(left: np.ndarray) -> np.ndarray:
+    """Per tree, the first best of one node's pairs of bin and feature, or the last pair if none gains anything."""
+    sums, rows = left.real.copy(), left.imag.copy()
+    score = _explained(sums[-1] - sums, rows[-1] - rows)
+    score += _explained(sums, rows)
+    score = score.reshape(-1, left.shape[-1])
+    best = score.max(axis=0)
+    return np.where(best > score[-1], (score == best).argmax(axis=0), len(score) - 1)
 
 
 class Splits(NamedTuple):
@@ -145,16 +149,14 @@ def best_splits(totals: np.ndarray, usable: np.ndarray) -> Splits:
 
     ``totals`` come from :func:`histograms`, and are turned into running sums in place.
     """
-    _, bins, slots, trees, nodes = totals.shape
-    for cut in range(1, bins):
-        totals[:, cut] += totals[:, cut - 1]
-    left, right = totals, totals[:, -1:] - totals
-    score = (_explained(*left) + _explained(*right)).reshape(-1, trees, nodes)
-    gain = score.max(axis=0) - score[-1]
-    cut, slot = np.divmod(np.where(gain > 0, score.argmax(axis=0), len(score) - 1), slots)
-    tree, node = np.ogrid[:trees, :nodes]
-    sums, rows = np.stack([side[:, cut, slot, tree, node] for side in (left, right)], axis=-1).reshape(2, trees, -1)
-    return Splits(usable[tree, slot], cut.astype(np.uint8), sums / (rows + LEAF_PENALTY))
+    nodes, bins, slots, trees = totals.shape
+    for below, layer in pairwise(totals.view(float).swapaxes(0, 1)):
+        layer += below
+    cut, slot = np.divmod(np.stack([_best_candidates(left) for left in totals], axis=1), slots)
+    tree, node = np.arange(trees)[:, None], np.arange(nodes)
+    left = totals[node, cut, slot, tree]
+    children = np.stack([left, totals[node, bins - 1, slot, tree] - left], axis=-1).reshape(trees, -1)
+    return Splits(usable[slot], cut.astype(np.uint8), children.real / (children.imag + LEAF_PENALTY))
 
 
 @dataclass(frozen=True, eq=False)

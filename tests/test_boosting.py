@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketflow.forecasting.department_trees import fit_forests, forest_forecasts
 from basketflow.forecasting.shared_model import SharedModel, fit_trees
-from basketflow.forecasting.trees import LEAF_PENALTY, Boosting
+from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, histograms
 from basketflow.operators import series
 from basketflow.runtime import small_frame
 from tests.support import shop
@@ -111,3 +111,15 @@ def test_tasks_grow_with_the_departments_and_change_no_forecast(spark):
 
     assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (cores, 2 * cores)
     assert_same_rows(forest_forecasts(features, few), forest_forecasts(features, many))
+
+
+def test_one_pass_adds_up_residuals_and_counts_in_reused_memory():
+    chance, (nodes, bins) = np.random.default_rng(4), (2, 5)
+    cell, position, residual = chance.integers(0, bins, 90), chance.integers(0, nodes, 90), chance.normal(size=90)
+    used_before = np.full((nodes, bins, 1, 1), 7 + 7j)
+
+    totals = histograms(cell[None], position, residual + 1j, used_before)
+
+    assert totals is used_before
+    assert list(totals.real.ravel()) == list(np.bincount(position * bins + cell, residual))
+    assert list(totals.imag.ravel()) == list(np.bincount(position * bins + cell))
