@@ -70,9 +70,11 @@ def aisle_series(warehouse: Warehouse) -> DataFrame:
 def product_weekly_trend(warehouse: Warehouse) -> DataFrame:
     """Each product's lines per week, from Monday, against the calendar week just before."""
     weeks = order_days(warehouse.orders, ALIGNED_DATE).select("order_id", F.trunc("ds", "week").alias("week_start"))
+    items = warehouse.items.where("product_id IS NOT NULL")
+    (order_ids,) = profile_keys(items, "order_id")
     # Stored, so that Spark compares the true sizes of both sides and never takes the lines for the smaller one.
-    lines = warehouse.items.where("product_id IS NOT NULL").join(materialize(weeks), "order_id")
-    weekly = lines.groupBy("product_id", "week_start").agg(F.count("*").alias("items"))
+    lines = order_ids.deal_unless_hot(items, "order_id").join(materialize(weeks), "order_id")
+    weekly = order_ids.deal(lines.groupBy("product_id", "week_start").agg(F.count("*").alias("items")), "product_id")
     by_week = Window.partitionBy("product_id").orderBy("week_start")
     sold_week_before = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     previous = F.when(sold_week_before, F.lag("items").over(by_week)).otherwise(0)

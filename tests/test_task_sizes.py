@@ -108,3 +108,13 @@ def test_comparing_lines_takes_more_tasks_for_more_lines(warehouse, shrink_tasks
 
     assert tasks_by("order_id", differences) > 0.8 * LINES / TASK_ROWS
     assert_same_rows(differences, expected)
+
+
+def test_the_weekly_trend_takes_more_tasks_for_more_lines(warehouse, shrink_tasks):
+    expected = demand.product_weekly_trend(warehouse)
+    shrink_tasks()
+
+    trend = demand.product_weekly_trend(warehouse)
+
+    assert min(tasks_by("order_id", trend), tasks_by("product_id", trend)) > 0.8 * LINES / TASK_ROWS
+    assert_same_rows(trend, expected)
