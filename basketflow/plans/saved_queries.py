@@ -88,10 +88,12 @@ def run_ad_hoc_query(source: TableSource, text: str) -> str:
 def summarize_saved_queries(source: TableSource, folder: str | None = None) -> list[QuerySummary]:
     """Run every saved query once and in full, and give its row count and a preview of its first rows."""
 
-    def summarize(name: str, text: str) -> QuerySummary:
-        with cached(read_only_query(source, text)) as result:
+    def summarize(name: str, result: DataFrame) -> QuerySummary:
+        with cached(result):
             row_count, first_rows = result.count(), result.take(SAVED_PREVIEW_ROWS)
         return QuerySummary(name, row_count, len(first_rows), _as_text(first_rows, result.columns))
 
-    queries = saved_queries(source.spark, folder)
-    return concurrently(source.spark, (partial(summarize, name, text) for name, text in queries.items()))
+    # Binding a query drops temporary views, on which Spark discards every unfinished cache over the same tables.
+    # All are therefore bound before the first one runs, or some would run a second time for their preview.
+    results = {name: read_only_query(source, text) for name, text in saved_queries(source.spark, folder).items()}
+    return concurrently(source.spark, (partial(summarize, name, result) for name, result in results.items()))
