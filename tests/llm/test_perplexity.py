@@ -1,9 +1,11 @@
 """The language model against the textbook recursion, and the filter on junk that is made up for the test."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -78,6 +80,34 @@ def test_perplexities_follow_the_textbook_recursion(spark, settings):
     assert dict(result.select("doc_id", "perplexity").collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("order", "broadcast_keys"), [(2, 0), (3, 0), (4, 0), (3, 10_000)])
+def test_shards_with_split_symbols_and_copies_change_no_score(spark, order, broadcast_keys):
+    settings = ModelSettings(order=order, broadcast_keys=broadcast_keys, grams_per_shard=150, passes=2)
+    trained = [corpus.prose(300, 1), " of ".join(corpus.prose(200, 2).split())]
+    texts = ["", "12 AB ?! ta ta ta", *trained, *(" of ".join(corpus.prose(20, seed).split()) for seed in range(15))]
+    scored = [*corpus.rows(texts), (None, *corpus.rows(["of ta of"])[0][1:])]
+    model = KneserNey.fit(corpus.documents(spark, corpus.rows(trained)), settings)
+
+    result = model.perplexities(corpus.documents(spark, scored)).collect()
+
+    assert max(model.layout.value.shardings[0].pieces.values()) > 1
+    textbook = TextbookModel(trained, settings)
+    expected = {doc_id: textbook.perplexity(text) for doc_id, text, *_ in scored}
+    assert {row.doc_id: row.perplexity for row in result} == pytest.approx(expected)
+    assert {row.doc_id: row.n_tokens for row in result} == {doc_id: len(tokens(text)) for doc_id, text, *_ in scored}
+
+
+def test_a_stored_model_takes_less_room_than_its_text(spark):
+    draw, words = random.Random(1), [f"w{number}" for number in range(3000)]
+    texts = [" ".join(draw.choices(words, k=1000)) for _ in range(100)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(folder.rglob("*.parquet"))
+
+    KneserNey.fit(corpus.documents(spark, corpus.rows(texts)))
+
+    assert 0 < sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - earlier) < sum(map(len, texts))
+
+
 def test_word_order_counts_among_thousands_of_equally_rare_words(spark):
     words = [f"w{number}" for number in range(3000)]
     model = KneserNey.fit(corpus.documents(spark, corpus.rows([" ".join(words)] * 5)))
