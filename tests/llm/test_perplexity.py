@@ -97,6 +97,37 @@ def test_shards_with_split_symbols_and_copies_change_no_score(spark, order, broa
     assert {row.doc_id: row.n_tokens for row in result} == {doc_id: len(tokens(text)) for doc_id, text, *_ in scored}
 
 
+def test_a_text_is_one_row_however_many_shards_score_it(spark, monkeypatch):
+    trained, texts = [corpus.prose(3000, 1)], [corpus.prose(60, seed) for seed in range(400)]
+    settings = ModelSettings(broadcast_keys=0, grams_per_shard=400, passes=1)
+    model = KneserNey.fit(corpus.documents(spark, corpus.rows(trained + [""] * 99)), settings)
+    scored, steps = corpus.documents(spark, corpus.rows(texts)).coalesce(2), []
+    map_in_arrow = type(scored).mapInArrow
+
+    def recorded(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(scored), "mapInArrow", recorded)
+    result = model.perplexities(scored)
+
+    assert model.layout.value.shardings[0].shards > 5
+    assert max(step.count() for step in steps) == result.count() == len(texts)
+
+
+def test_scores_from_shards_find_their_texts_whatever_the_ids(spark):
+    trained, settings = [corpus.prose(600, 1)], ModelSettings(broadcast_keys=0, grams_per_shard=150, passes=1)
+    ids = [None, 0, -1, 2**32, 2**63 - 1, -(2**63)]
+    scored = [(doc_id, *corpus.rows([corpus.prose(30, seed)])[0][1:]) for seed, doc_id in enumerate(ids)]
+    model = KneserNey.fit(corpus.documents(spark, corpus.rows(trained)), settings)
+
+    result = model.perplexities(corpus.documents(spark, scored))
+
+    textbook = TextbookModel(trained, settings)
+    expected = {doc_id: textbook.perplexity(text) for doc_id, text, *_ in scored}
+    assert dict(result.select("doc_id", "perplexity").collect()) == pytest.approx(expected)
+
+
 def test_a_stored_model_takes_less_room_than_its_text(spark):
     draw, words = random.Random(1), [f"w{number}" for number in range(3000)]
     texts = [" ".join(draw.choices(words, k=1000)) for _ in range(100)]
