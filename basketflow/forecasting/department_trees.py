@@ -22,7 +22,7 @@ DEPARTMENT_BOOSTING = Boosting(
     trees=200, max_depth=4, learning_rate=0.05, row_sampling=0.9, feature_sampling=0.9, seed=42
 )
 DEPARTMENTS_PER_TASK = 480
-_DEPARTMENTS_IN_STEP = 96
+_DEPARTMENTS_IN_STEP = 240
 
 Days = Mapping[str, np.ndarray]
 
@@ -34,34 +34,39 @@ def _features_of(days: Days) -> np.ndarray:
 def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     matrices = [_features_of(days) for days in departments]
     cuts = np.array([[cut_points(*np.unique_counts(column), params.bins) for column in x] for x in matrices])
-    # The departments' rows lie one after another, each marked with its owner.
-    x = np.hstack([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)])
-    row_hashes = np.concatenate([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])
-    residual = np.concatenate([days["y"] - days["y"].mean() for days in departments])
+    # The departments take turns row by row, so that successive rows add to neighbouring cells, not to the same one.
+    sizes = [len(days["y"]) for days in departments]
+    turns = np.argsort(np.concatenate([np.arange(size) for size in sizes]), kind="stable")
+    x = np.hstack([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)]).take(turns, axis=1)
+    row_hashes = np.concatenate([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])[turns]
+    residual = np.concatenate([days["y"] - days["y"].mean() for days in departments])[turns]
     count, row = len(departments), np.arange(len(residual))
-    owner = np.repeat(np.arange(count), [len(days["y"]) for days in departments])
+    owner = np.repeat(np.arange(count), sizes)[turns]
     usable_features, multipliers = params.draw(len(FEATURES))
-    slots = usable_features.shape[1]
-    first_slot_cells = x.astype(np.intp) * (slots * count) + owner
-    # The large arrays are made once, and reused by every tree and level.
-    cells = np.empty((slots, len(row)), np.intp)
-    totals = np.empty((params.leaves // 2, params.bins, slots, count), complex)
+    # All histograms share one piece of memory, and a feature with few values has only as many bins.
+    memory = np.empty(params.bins * count * params.leaves // 2, complex)
+    layers = x.astype(np.min_scalar_type(len(memory)))
+    totals = [
+        [memory[: (last + 1) * count << level].reshape(last + 1, -1) for last in x.max(axis=1).tolist()]
+        for level in range(params.max_depth)
+    ]
 
     feature = np.zeros((count, params.trees, params.leaves - 1), np.uint8)
     cut = np.zeros_like(feature)
     value = np.zeros((count, params.trees, params.leaves))
     for tree, (usable, multiplier) in enumerate(zip(usable_features, multipliers, strict=True)):
         weights = np.where(params.sampled(row_hashes, multiplier), residual + 1j, 0)
-        for slot, number in enumerate(usable):
-            np.add(first_slot_cells[number], slot * count, out=cells[slot])
-        position = np.zeros_like(owner)
+        node = owner
         for level in range(params.max_depth):
-            splits = best_splits(histograms(cells, position, weights, totals[: 2**level]), usable)
-            feature[:, tree, level_nodes(level)], cut[:, tree, level_nodes(level)] = splits.feature, splits.cut
-            node = (owner << level) + position
-            position = 2 * position + (x.take((splits.feature * len(row)).take(node) + row) > splits.cut.take(node))
-        value[:, tree] = params.learning_rate * splits.child_values
-        residual -= value[:, tree].take(owner * params.leaves + position)
+            cells = node.astype(layers.dtype)[None]
+            sums = (histograms(cells, layers[number], weights, totals[level][number]) for number in usable)
+            splits = best_splits(sums, usable, params.bins)
+            feature[:, tree, level_nodes(level)] = splits.feature.reshape(count, -1)
+            cut[:, tree, level_nodes(level)] = splits.cut.reshape(count, -1)
+            node = (node << 1) + (x.take((splits.feature * len(row)).take(node) + row) > splits.cut.take(node))
+        leaf_values = params.learning_rate * splits.child_values
+        value[:, tree] = leaf_values.reshape(count, -1)
+        residual -= leaf_values.take(node)
     return [
         Forest(days["y"].mean(), feature[index], cuts[index][feature[index], cut[index]], value[index])
         for index, days in enumerate(departments)

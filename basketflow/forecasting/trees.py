@@ -8,6 +8,7 @@ shaped ``(sets, features, rows)``, with either one set for all trees of the stac
 from __future__ import annotations
 
 import io
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -105,58 +106,63 @@ def summed_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, val
     return total
 
 
-def histograms(cells: np.ndarray, position: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Overwrite ``totals``, shaped ``(nodes, bins, usable features, trees)``, with the sums of the rows' ``weights``.
+def histograms(cells: np.ndarray, layer: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Overwrite ``totals`` with the sums of the rows' ``weights``.
 
-    Per usable feature, ``cells`` has each row's flat index within its node. A weight is complex, with the row's
-    residual as the real part and its count as the imaginary part, so that a single pass adds up both.
+    A row counts in its ``layer`` along the first axis, at the flat index that each line of ``cells`` gives it. A weight
+    is complex, with the row's residual as the real part and its count as the imaginary part, so one pass adds up both.
     """
-    flat, node_start = totals.reshape(-1), position * totals[0].size
+    flat, layer_start = totals.reshape(-1), layer * totals[0].size
     flat.view(np.uint8).fill(0)
     for cell in cells:
-        np.add.at(flat, cell + node_start, weights)
+        np.add.at(flat, (cell + layer_start).astype(np.intp), weights)
     return totals
 
 
-def _explained(residual_sum: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The error that a leaf with these rows removes. Both arguments are overwritten."""
-    residual_sum *= residual_sum
-    rows += LEAF_PENALTY
-    residual_sum /= rows
-    return residual_sum
+def _explained(leaves: np.ndarray) -> np.ndarray:
+    """The error that leaves remove, from their sums of weights with ``LEAF_PENALTY`` in the count."""
+    removed = np.square(leaves.real)
+    removed /= leaves.imag
+    return removed
 
 
-def _best_candidates(left: np.ndarray) -> np.ndarray:
-    """Per tree, the first best of one node's pairs of bin and feature, or the last pair if none gains anything."""
-    sums, rows = left.real.copy(), left.imag.copy()
-    score = _explained(sums[-1] - sums, rows[-1] - rows)
-    score += _explained(sums, rows)
-    score = score.reshape(-1, left.shape[-1])
+def _right_of(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return ((whole + LEAF_PENALTY * 1j).view(float) - left.view(float)).view(complex)
+
+
+def _best_cuts(left: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per node, for one feature: the best score, the first cut that has it, the sum left of that, and the whole sum."""
+    left[0].imag += LEAF_PENALTY
+    for below, layer in pairwise(left.view(float)):
+        layer += below
+    score = _explained(_right_of(left, left[-1]))
+    score += _explained(left)
     best = score.max(axis=0)
-    return np.where(best > score[-1], (score == best).argmax(axis=0), len(score) - 1)
+    cut = (score == best).argmax(axis=0)
+    return best, cut, left[cut, np.arange(len(cut))], left[-1].copy()
 
 
 class Splits(NamedTuple):
-    """Per tree and node of one level: where it splits, and its two children's values."""
+    """Per node of one level, tree after tree: where it splits, and its two children's values."""
 
     feature: np.ndarray
     cut: np.ndarray
     child_values: np.ndarray
 
 
-def best_splits(totals: np.ndarray, usable: np.ndarray) -> Splits:
-    """The splits that reduce the error most. Without a gain, all rows of a node go left.
+def best_splits(totals: Iterable[np.ndarray], usable: np.ndarray, bins: int) -> Splits:
+    """The splits that reduce the error most, ties by bin and then feature. Without a gain, all rows of a node go left.
 
-    ``totals`` come from :func:`histograms`, and are turned into running sums in place.
+    ``totals`` yields the :func:`histograms` of each usable feature, shaped ``(its own bins, nodes)``. Each is turned
+    into running sums in place and scored before the next is asked for, while it is still in the processor's cache.
     """
-    nodes, bins, slots, trees = totals.shape
-    for below, layer in pairwise(totals.view(float).swapaxes(0, 1)):
-        layer += below
-    cut, slot = np.divmod(np.stack([_best_candidates(left) for left in totals], axis=1), slots)
-    tree, node = np.arange(trees)[:, None], np.arange(nodes)
-    left = totals[node, cut, slot, tree]
-    children = np.stack([left, totals[node, bins - 1, slot, tree] - left], axis=-1).reshape(trees, -1)
-    return Splits(usable[slot], cut.astype(np.uint8), children.real / (children.imag + LEAF_PENALTY))
+    score, cut, left, whole = map(np.array, zip(*map(_best_cuts, totals), strict=True))
+    best, node = score.max(axis=0), np.arange(score.shape[1])
+    gains = best > _explained(whole[-1])
+    slot = np.where(gains, np.where(score == best, cut, bins).argmin(axis=0), -1)
+    cut, left = np.where(gains, cut[slot, node], bins - 1), np.where(gains, left[slot, node], whole[-1])
+    children = np.stack([left, _right_of(left, whole[slot, node])], axis=-1).reshape(-1)
+    return Splits(usable[slot], cut.astype(np.uint8), children.real / children.imag)
 
 
 @dataclass(frozen=True, eq=False)

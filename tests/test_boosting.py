@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.forecasting import department_trees
 from basketflow.forecasting.department_trees import fit_forests, forest_forecasts
 from basketflow.forecasting.shared_model import SharedModel, fit_trees
 from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, histograms
@@ -123,3 +124,19 @@ def test_one_pass_adds_up_residuals_and_counts_in_reused_memory():
     assert totals is used_before
     assert list(totals.real.ravel()) == list(np.bincount(position * bins + cell, residual))
     assert list(totals.imag.ravel()) == list(np.bincount(position * bins + cell))
+
+
+def test_a_feature_with_few_values_is_searched_in_as_few_bins(monkeypatch):
+    chance, values, cells = np.random.default_rng(5), [30, 30, 30, 30, 30, 30, 7, 2, 1, 12], []
+    x, y = np.array([chance.permutation(300) % count for count in values], float), chance.normal(200, 20, 300)
+    days = {**dict(zip(series.FEATURES, x, strict=True)), "y": y, "row_hash": np.arange(300)}
+
+    def measured(*arguments):
+        cells.append(arguments[-1].size)
+        return histograms(*arguments)
+
+    monkeypatch.setattr(department_trees, "histograms", measured)
+    (forest,) = department_trees._fit_in_step([days], UNSAMPLED)
+
+    assert list(forest.predict(x)) == pytest.approx(list(boosted_by_hand(x, y, UNSAMPLED)))
+    assert sum(cells) == UNSAMPLED.trees * (UNSAMPLED.leaves - 1) * sum(values)
