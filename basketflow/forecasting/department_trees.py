@@ -13,8 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.forecasting.matrices import as_day_rows, as_matrices, read_matrices
-from basketflow.forecasting.trees import Boosting, Forest, best_splits, cut_points, histograms, level_nodes, to_bins
+from basketflow.forecasting.matrices import as_day_rows, as_matrices, read_departments, read_matrices
+from basketflow.forecasting.trees import (
+    Boosting,
+    Forest,
+    best_splits,
+    child_counts,
+    cut_points,
+    histograms,
+    level_nodes,
+    pick,
+    running_counts,
+    to_bins,
+)
 from basketflow.operators.series import FEATURES
 from basketflow.runtime import spread_out
 
@@ -23,6 +34,7 @@ DEPARTMENT_BOOSTING = Boosting(
 )
 DEPARTMENTS_PER_TASK = 480
 _DEPARTMENTS_IN_STEP = 240
+_DEPARTMENTS_IN_TURN = 8
 
 Days = Mapping[str, np.ndarray]
 
@@ -34,39 +46,49 @@ def _features_of(days: Days) -> np.ndarray:
 def _fit_in_step(departments: Sequence[Days], params: Boosting) -> list[Forest]:
     matrices = [_features_of(days) for days in departments]
     cuts = np.array([[cut_points(*np.unique_counts(column), params.bins) for column in x] for x in matrices])
-    # The departments take turns row by row, so that successive rows add to neighbouring cells, not to the same one.
-    sizes = [len(days["y"]) for days in departments]
-    turns = np.argsort(np.concatenate([np.arange(size) for size in sizes]), kind="stable")
+    # A few departments take turns row by row, so that successive rows add to nearby cells, but not to the same one.
+    count, sizes = len(departments), [len(days["y"]) for days in departments]
+    owner = np.repeat(np.arange(count), sizes)
+    turns = np.lexsort([np.concatenate([np.arange(size) for size in sizes]), owner // _DEPARTMENTS_IN_TURN])
     x = np.hstack([to_bins(*pair) for pair in zip(matrices, cuts, strict=True)]).take(turns, axis=1)
     row_hashes = np.concatenate([days["row_hash"].astype(np.int32).view(np.uint32) for days in departments])[turns]
     residual = np.concatenate([days["y"] - days["y"].mean() for days in departments])[turns]
-    count, row = len(departments), np.arange(len(residual))
-    owner = np.repeat(np.arange(count), sizes)[turns]
+    owner, row = owner[turns], np.arange(len(residual))
     usable_features, multipliers = params.draw(len(FEATURES))
-    # All histograms share one piece of memory, and a feature with few values has only as many bins.
-    memory = np.empty(params.bins * count * params.leaves // 2, complex)
-    layers = x.astype(np.min_scalar_type(len(memory)))
-    totals = [
-        [memory[: (last + 1) * count << level].reshape(last + 1, -1) for last in x.max(axis=1).tolist()]
-        for level in range(params.max_depth)
-    ]
-
-    feature = np.zeros((count, params.trees, params.leaves - 1), np.uint8)
+    # All levels share one piece of memory, and a feature with few values uses only as many bins of it.
+    slots, own_bins = usable_features.shape[1], x.max(axis=1).astype(int) + 1
+    memory = np.zeros(slots * params.bins * count * params.leaves // 2)
+    layers = x.astype(np.min_scalar_type(len(memory) // slots))
+    no_rows = np.zeros((params.bins, len(x), count), np.min_scalar_type(max(sizes)))
+    roots = running_counts(x, owner, np.ones(len(row), bool), no_rows)
+
+    feature = np.zeros((params.trees, params.leaves - 1, count), np.uint8)
     cut = np.zeros_like(feature)
-    value = np.zeros((count, params.trees, params.leaves))
+    value = np.zeros((params.trees, params.leaves, count))
     for tree, (usable, multiplier) in enumerate(zip(usable_features, multipliers, strict=True)):
-        weights = np.where(params.sampled(row_hashes, multiplier), residual + 1j, 0)
-        node = owner
+        sampled, usable_x, counts = params.sampled(row_hashes, multiplier), x[usable], roots.take(usable, axis=1)
+        counts -= running_counts(usable_x, owner, ~sampled, np.zeros(counts.shape, counts.dtype))
+        # A level's nodes are numbered department by department for each of ``positions``, its places in the tree.
+        weights, node, positions = residual * sampled, owner.copy(), np.zeros(1, int)
         for level in range(params.max_depth):
             cells = node.astype(layers.dtype)[None]
-            sums = (histograms(cells, layers[number], weights, totals[level][number]) for number in usable)
-            splits = best_splits(sums, usable, params.bins)
-            feature[:, tree, level_nodes(level)] = splits.feature.reshape(count, -1)
-            cut[:, tree, level_nodes(level)] = splits.cut.reshape(count, -1)
-            node = (node << 1) + (x.take((splits.feature * len(row)).take(node) + row) > splits.cut.take(node))
+            sums = memory[: slots * params.bins * count << level].reshape(slots, params.bins, -1)
+            totals = (
+                histograms(cells, layers[number], weights, sums[slot, : own_bins[number]])
+                for slot, number in enumerate(usable)
+            )
+            splits = best_splits(totals, sums, counts, usable)
+            feature[tree, level_nodes(level)][positions] = splits.feature.reshape(-1, count)
+            cut[tree, level_nodes(level)][positions] = splits.cut.reshape(-1, count)
+            goes_right = pick(x, pick(splits.feature * len(row), node) + row) > pick(splits.cut, node)
+            node += goes_right * layers.dtype.type(count << level)
+            positions = np.concatenate([2 * positions, 2 * positions + 1])
+            if level + 1 < params.max_depth:
+                counts = child_counts(usable_x, node, sampled, counts, splits.rows_left)
         leaf_values = params.learning_rate * splits.child_values
-        value[:, tree] = leaf_values.reshape(count, -1)
-        residual -= leaf_values.take(node)
+        value[tree, positions] = leaf_values.reshape(-1, count)
+        residual -= pick(leaf_values, node)
+    feature, cut, value = (np.moveaxis(nodes, -1, 0).copy() for nodes in (feature, cut, value))
     return [
         Forest(days["y"].mean(), feature[index], cuts[index][feature[index], cut[index]], value[index])
         for index, days in enumerate(departments)
@@ -77,17 +99,18 @@ def fit_forests(
     train: DataFrame, params: Boosting = DEPARTMENT_BOOSTING, departments_per_task: int = DEPARTMENTS_PER_TASK
 ) -> DataFrame:
     """One row per department of the feature rows ``train``, with its fitted ``forest`` as bytes."""
-    columns = ("y", "row_hash", *FEATURES)
+    columns = ("day", "y", "row_hash", *FEATURES)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _DEPARTMENTS_IN_STEP):
-                group = batch.slice(first, _DEPARTMENTS_IN_STEP)
-                forests = [forest.to_bytes() for forest in _fit_in_step(read_matrices(group, columns), params)]
-                yield pa.record_batch({"department": group["department"], "forest": forests})
-
-    matrices = as_matrices(train.withColumn("row_hash", F.hash("ds")), columns)
-    return spread_out(matrices, departments_per_task).mapInArrow(fit, "department string, forest binary")
+        names, departments = read_departments(batches)
+        steps = max(round(len(names) / _DEPARTMENTS_IN_STEP), min(len(names), 1))
+        for step in range(steps):
+            forests = [forest.to_bytes() for forest in _fit_in_step(departments[step::steps], params)]
+            yield pa.record_batch({"department": names[step::steps], "forest": forests})
+
+    numbered = train.withColumns({"day": F.unix_date("ds"), "row_hash": F.hash("ds")})
+    days = numbered.select("department", *(F.col(name).cast("double") for name in columns))
+    return spread_out(days, "department", departments_per_task).mapInArrow(fit, "department string, forest binary")
 
 
 def forest_forecasts(rows: DataFrame, forests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A department has one row per day here, so its matrix is bounded by the calendar
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,20 @@ def read_matrices(batch: pa.RecordBatch, columns: Sequence[str]) -> list[dict[st
     return [dict(zip(names, matrix, strict=True)) for matrix in matrices]
 
 
+def read_departments(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Array, list[dict[str, np.ndarray]]]:
+    """The names of the departments among a task's day rows, and each one's other columns, sorted by them in turn."""
+    if not (batches := list(batches)):
+        return pa.array([], pa.string()), []
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    names = rows["department"].combine_chunks().dictionary_encode(null_encoding="encode")
+    columns = [name for name in rows.column_names if name != "department"]
+    numbered = rows.select(columns).add_column(0, "department", names.indices)
+    ordered = numbered.sort_by([(name, "ascending") for name in numbered.column_names])
+    ends = np.cumsum(np.bincount(names.indices))
+    matrices = np.hsplit(np.array([ordered[name].to_numpy() for name in columns]), ends[:-1])
+    return names.dictionary, [dict(zip(columns, matrix, strict=True)) for matrix in matrices]
+
+
 def as_day_rows(batch: pa.RecordBatch, results: Sequence[Mapping[str, np.ndarray]]) -> pa.RecordBatch:
     """The way back: one row per department and ``day`` of its result, with ``ds`` and the other arrays."""
     owner = np.repeat(np.arange(len(results)), [len(result["day"]) for result in results])

@@ -100,7 +100,8 @@ class Tournament:
 def score_with_champions(features: DataFrame, models: DataFrame) -> DataFrame:
     """Forecast feature rows with the stored champion of their department, without fitting again."""
     by_trend = trend_forecasts(features, models.where("trend IS NOT NULL"))
-    by_forest = forest_forecasts(features, models.where("forest IS NOT NULL"))
+    forests = models.where("forest IS NOT NULL")
+    by_forest = forest_forecasts(features.join(forests.select("department"), "department", "semi"), forests)
     return by_trend.withColumn("model", F.lit(TREND_WEEKLY)).unionByName(
         by_forest.withColumn("model", F.lit(BOOSTED_TREES))
     )

@@ -8,6 +8,7 @@ shaped ``(sets, features, rows)``, with either one set for all trees of the stac
 from __future__ import annotations
 
 import io
+import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,6 +22,10 @@ LEAF_PENALTY = 1.0
 MAX_DEPTH, MAX_BINS = 7, 256
 # Trees times rows that are routed at once; more would no longer fit the processor's cache.
 _STACK_CELLS = 100_000
+# The share and the amount by which a cut's single-precision score may trail the best and still be the exact best.
+_ROUNDING_SHARE, _UNDERFLOW = 2e-3, 1e-30
+# A stored forest starts with this mark, its base, and the numbers of its trees and of their leaves.
+_MARK, _HEADER = b"forest/1", "<8sdII"
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,8 @@ def cut_points(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray
     last_in_bin = np.arange(len(values) - 1)
     if len(values) > bins:
         reached = np.cumsum(weights)
-        last_in_bin = np.intersect1d(last_in_bin, np.searchsorted(reached, reached[-1] * np.arange(1, bins) / bins))
+        bin_ends = np.searchsorted(reached, reached[-1] * np.arange(1, bins) / bins)
+        last_in_bin = np.flatnonzero(np.bincount(bin_ends)[: len(values) - 1])
     cuts = np.full(bins, np.inf)
     cuts[: len(last_in_bin)] = (values[last_in_bin] + values[last_in_bin + 1]) / 2
     return cuts
@@ -73,6 +79,11 @@ def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(edges, column) for edges, column in zip(cuts, x, strict=True)], np.uint8)
 
 
+def pick(values: np.ndarray, index: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``take`` for indices that are known to be in range, where checking them would take most of the time."""
+    return values.take(index, axis, mode="wrap")
+
+
 def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
@@ -94,75 +105,137 @@ def route(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int
     return position
 
 
+def _as_ranks(x: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Small whole numbers of which a row's exceeds a threshold's exactly if its value exceeds that threshold."""
+    distinct, rank = np.unique_inverse(threshold)
+    small = np.min_scalar_type(len(distinct))
+    return np.searchsorted(distinct, np.fmax(x, -np.inf)).astype(small), rank.astype(small)
+
+
 def summed_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     """What the given trees add up to for one set of rows."""
-    total = np.zeros(x.shape[-1])
+    x, threshold = _as_ranks(x, threshold)
+    total, first_leaf = np.zeros(x.shape[-1]), np.arange(len(value))[:, None] * value.shape[1]
     stack_size = 1 + _STACK_CELLS // (1 + len(total))
     for first in range(0, len(value), stack_size):
         stack = slice(first, first + stack_size)
         leaves = route(x, feature[stack], threshold[stack], feature.shape[1].bit_length())
-        for leaf_values, leaf in zip(value[stack], leaves, strict=True):
-            total += leaf_values.take(leaf)
+        reached = pick(value, first_leaf[stack] + leaves)
+        reached[0] += total
+        total = reached.sum(axis=0)
     return total
 
 
 def histograms(cells: np.ndarray, layer: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Overwrite ``totals`` with the sums of the rows' ``weights``.
+    """Overwrite ``totals`` with the sums of the rows' real or complex ``weights``, added in the order of the rows.
 
-    A row counts in its ``layer`` along the first axis, at the flat index that each line of ``cells`` gives it. A weight
-    is complex, with the row's residual as the real part and its count as the imaginary part, so one pass adds up both.
+    A row counts in its ``layer`` along the first axis, at the flat index that ``cells`` gives it.
     """
-    flat, layer_start = totals.reshape(-1), layer * totals[0].size
-    flat.view(np.uint8).fill(0)
-    for cell in cells:
-        np.add.at(flat, (cell + layer_start).astype(np.intp), weights)
+    flat, index = totals.reshape(-1), (cells + layer * totals[0].size).reshape(-1)
+    flat.real = np.bincount(index, weights.real, len(flat))
+    if np.iscomplexobj(totals):
+        flat.imag = np.bincount(index, weights.imag, len(flat))
     return totals
 
 
-def _explained(leaves: np.ndarray) -> np.ndarray:
-    """The error that leaves remove, from their sums of weights with ``LEAF_PENALTY`` in the count."""
-    removed = np.square(leaves.real)
-    removed /= leaves.imag
-    return removed
+def _accumulated(totals: np.ndarray) -> np.ndarray:
+    """Running sums over the first axis, in place. Adding whole layers is several times faster than ``cumsum``."""
+    for below, layer in pairwise(totals):
+        layer += below
+    return totals
+
 
+def running_counts(x: np.ndarray, node: np.ndarray, chosen: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """Fill ``zeros``, shaped ``(bins, features, nodes)``, with how many ``chosen`` rows lie in each bin or below it."""
+    rows, small = np.flatnonzero(chosen), np.min_scalar_type(zeros.size)
+    cells = np.multiply(pick(x, rows, axis=1), zeros[0].size, dtype=small)
+    cells += pick(node, rows).astype(small)
+    cells += np.arange(0, zeros[0].size, zeros.shape[2], dtype=small)[:, None]
+    np.add.at(zeros.reshape(-1), cells.reshape(-1), zeros.dtype.type(1))
+    return _accumulated(zeros)
 
-def _right_of(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return ((whole + LEAF_PENALTY * 1j).view(float) - left.view(float)).view(complex)
 
+def child_counts(
+    x: np.ndarray, child: np.ndarray, sampled: np.ndarray, counts: np.ndarray, rows_left: np.ndarray
+) -> np.ndarray:
+    """The :func:`running_counts` of all left and then all right children, from the ``counts`` of their parents.
 
-def _best_cuts(left: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per node, for one feature: the best score, the first cut that has it, the sum left of that, and the whole sum."""
-    left[0].imag += LEAF_PENALTY
-    for below, layer in pairwise(left.view(float)):
-        layer += below
-    score = _explained(_right_of(left, left[-1]))
-    score += _explained(left)
-    best = score.max(axis=0)
-    cut = (score == best).argmax(axis=0)
-    return best, cut, left[cut, np.arange(len(cut))], left[-1].copy()
+    Only the smaller of two children is counted. The other has what remains.
+    """
+    bins, features, parents = counts.shape
+    right_is_smaller = rows_left > counts[-1, 0] - rows_left
+    counted = pick(np.concatenate([~right_is_smaller, right_is_smaller]), child) & sampled
+    children = running_counts(x, child, counted, np.zeros((bins, features, 2 * parents), counts.dtype))
+    left, right = children[..., :parents], children[..., parents:]
+    left += (counts - right) * right_is_smaller.astype(counts.dtype)
+    np.subtract(counts, left, out=right)
+    return children
+
+
+def _scores(left: np.ndarray, whole: np.ndarray, rows_left: np.ndarray, rows: np.ndarray, kind: type) -> np.ndarray:
+    """The error that the two leaves of each cut remove, computed in floats of the given ``kind``."""
+    score, size = left.astype(kind), rows_left.astype(kind)
+    right = whole.astype(kind) - score
+    size += LEAF_PENALTY
+    score *= score
+    score /= size
+    right *= right
+    right /= np.subtract(rows.astype(kind) + 2 * LEAF_PENALTY, size, out=size)
+    score += right
+    return score
+
+
+def _promising_cuts(totals: Iterable[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat ``(feature, bin, node)`` indices of all cuts that can be a node's best, and each feature's whole sums.
+
+    Single precision is several times faster, and enough to rule out the others. A cut after an empty bin only
+    repeats the one before it.
+    """
+    scores, wholes = [], []
+    for slot, left in enumerate(map(_accumulated, totals)):
+        scores.append(_scores(left, left[-1], counts[: len(left), slot], counts[-1, 0], np.float32))
+        wholes.append(left[-1])
+    best = np.max([score.max(axis=0) for score in scores], axis=0)
+    # After an overflow this is NaN, which rules nothing out.
+    too_low = best - best * _ROUNDING_SHARE - _UNDERFLOW
+    ruled_out = np.ones(counts.swapaxes(0, 1).shape, bool)
+    for slot, score in enumerate(scores):
+        np.less(score, too_low, out=ruled_out[slot, : len(score)])
+    ruled_out[:, 1:] |= (counts[1:] == counts[:-1]).swapaxes(0, 1)
+    return np.flatnonzero(~ruled_out), np.array(wholes)
 
 
 class Splits(NamedTuple):
-    """Per node of one level, tree after tree: where it splits, and its two children's values."""
+    """Per node of one level: where it splits, how many rows go left, and the children's values, all left ones first."""
 
     feature: np.ndarray
     cut: np.ndarray
+    rows_left: np.ndarray
     child_values: np.ndarray
 
 
-def best_splits(totals: Iterable[np.ndarray], usable: np.ndarray, bins: int) -> Splits:
+def best_splits(totals: Iterable[np.ndarray], sums: np.ndarray, counts: np.ndarray, usable: np.ndarray) -> Splits:
     """The splits that reduce the error most, ties by bin and then feature. Without a gain, all rows of a node go left.
 
-    ``totals`` yields the :func:`histograms` of each usable feature, shaped ``(its own bins, nodes)``. Each is turned
-    into running sums in place and scored before the next is asked for, while it is still in the processor's cache.
+    ``totals`` yields the residuals' :func:`histograms` for each usable feature: its own bins of ``sums``, which is
+    shaped ``(features, bins, nodes)``. Each is turned into running sums in place and scored before the next is asked
+    for, while it is still in the processor's cache. ``counts`` are the :func:`running_counts` of the same features.
     """
-    score, cut, left, whole = map(np.array, zip(*map(_best_cuts, totals), strict=True))
-    best, node = score.max(axis=0), np.arange(score.shape[1])
-    gains = best > _explained(whole[-1])
-    slot = np.where(gains, np.where(score == best, cut, bins).argmin(axis=0), -1)
-    cut, left = np.where(gains, cut[slot, node], bins - 1), np.where(gains, left[slot, node], whole[-1])
-    children = np.stack([left, _right_of(left, whole[slot, node])], axis=-1).reshape(-1)
-    return Splits(usable[slot], cut.astype(np.uint8), children.real / children.imag)
+    (slots, bins, nodes), rows = sums.shape, counts[-1, 0]
+    with np.errstate(over="ignore", invalid="ignore"):
+        promising, whole = _promising_cuts(totals, counts)
+    slot, cut, node = np.unravel_index(promising, sums.shape)
+    score = _scores(pick(sums, promising), whole[slot, node], counts[cut, slot, node], rows[node], np.float64)
+    best, first = np.zeros(nodes), np.full(nodes, bins * slots - 1)
+    np.maximum.at(best, node, score)
+    gains = best > np.square(whole[-1]) / (rows + LEAF_PENALTY)
+    winners = np.flatnonzero((score == best[node]) & gains[node])
+    np.minimum.at(first, node[winners], (cut * slots + slot)[winners])
+    (cut, slot), node = np.divmod(first, slots), np.arange(nodes)
+    left = np.where(gains, sums[slot, cut, node], whole[-1])
+    rows_left = counts[cut, slot, node]
+    values = left / (rows_left + LEAF_PENALTY), (whole[slot, node] - left) / (rows - rows_left + LEAF_PENALTY)
+    return Splits(usable[slot], cut.astype(np.uint8), rows_left, np.concatenate(values))
 
 
 @dataclass(frozen=True, eq=False)
@@ -180,11 +253,18 @@ class Forest:
         return np.maximum(self.base + summed_leaves(rows, self.feature, self.threshold, self.value), 0)
 
     def to_bytes(self) -> bytes:
-        buffer = io.BytesIO()
-        np.savez(buffer, **vars(self))
-        return buffer.getvalue()
+        arrays = self.value.astype("<f8"), self.threshold.astype("<f8"), self.feature.astype(np.uint8)
+        header = struct.pack(_HEADER, _MARK, self.base, *self.value.shape)
+        return b"".join([header, *(array.tobytes() for array in arrays)])
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Forest:
-        with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
-            return cls(float(arrays["base"]), arrays["feature"], arrays["threshold"], arrays["value"])
+        """Read :meth:`to_bytes`, or the slower numpy archive in which earlier versions stored a forest."""
+        if not content.startswith(_MARK):
+            with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
+                return cls(float(arrays["base"]), arrays["feature"], arrays["threshold"], arrays["value"])
+        _, base, trees, leaves = struct.unpack_from(_HEADER, content)
+        nodes = trees, leaves - 1
+        layout = [("value", "<f8", (trees, leaves)), ("threshold", "<f8", nodes), ("feature", np.uint8, nodes)]
+        (arrays,) = np.frombuffer(content, layout, offset=struct.calcsize(_HEADER))
+        return cls(base, arrays["feature"], arrays["threshold"], arrays["value"])

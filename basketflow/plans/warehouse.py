@@ -93,12 +93,14 @@ def hold_tournament(
     features: DataFrame,
     departments: DataFrame | None = None,
     params: Boosting = DEPARTMENT_BOOSTING,
+    is_split: bool = False,
 ) -> DataFrame:
     """Let both models compete, publish the champions' forecasts and parameters, and return the leaderboard.
 
-    ``departments`` adds those without any feature row to the list of skipped ones.
+    ``departments`` adds those without any feature row to the list of skipped ones. With ``is_split``, ``features``
+    are the stored result of :func:`splits.split_each_department`, and are not shuffled and stored once more.
     """
-    split = materialize(splits.split_each_department(features))
+    split = features if is_split else materialize(splits.split_each_department(features))
     tournament = Tournament.play(split, params)
 
     def publish_leaderboard() -> DataFrame:

@@ -122,7 +122,7 @@ def stored_champion_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's test days, forecast by boosted trees fitted to that department alone."""
-    split = _department_split(spark, data_dir)
+    split = materialize(_department_split(spark, data_dir))
     forests = department_trees.fit_forests(tournament.training_rows(split))
     return department_trees.forest_forecasts(tournament.held_out_rows(split), forests)
 
@@ -148,6 +148,6 @@ def champion_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_champion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row of each scored department, forecast by the champion that the tournament stored for it."""
-    store, features = TableStore.scratch(spark), materialize(series_features_unfilled(spark, data_dir))
-    warehouse.hold_tournament(store, features)
+    store, features = TableStore.scratch(spark), materialize(_department_split(spark, data_dir))
+    warehouse.hold_tournament(store, features, is_split=True)
     return tournament.score_with_champions(features, store.read(warehouse.CHAMPION_MODELS.name))

@@ -1,19 +1,21 @@
 """Boosted trees, against exhaustive search and plain sequential boosting."""
 
+import io
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.forecasting import department_trees
+from basketflow.forecasting import department_trees, trees
 from basketflow.forecasting.department_trees import fit_forests, forest_forecasts
 from basketflow.forecasting.shared_model import SharedModel, fit_trees
-from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, histograms
+from basketflow.forecasting.trees import LEAF_PENALTY, Boosting, Forest, histograms, running_counts
 from basketflow.operators import series
-from basketflow.runtime import small_frame
+from basketflow.runtime import materialize, small_frame
 from tests.support import shop
 from tests.support.answers import as_pandas, assert_same_rows
+from tests.support.session import plan_of
 from tests.support.trees import replay
 
 FEATURES = ["a", "b", "noise", "constant"]
@@ -140,3 +142,74 @@ def test_a_feature_with_few_values_is_searched_in_as_few_bins(monkeypatch):
 
     assert list(forest.predict(x)) == pytest.approx(list(boosted_by_hand(x, y, UNSAMPLED)))
     assert sum(cells) == UNSAMPLED.trees * (UNSAMPLED.leaves - 1) * sum(values)
+
+
+def one_department(seed):
+    chance = np.random.default_rng(seed)
+    x, y = chance.integers(0, 20, (len(series.FEATURES), 300)).astype(float), chance.normal(200, 20, 300)
+    return x, {**dict(zip(series.FEATURES, x, strict=True)), "y": y, "row_hash": np.arange(300)}
+
+
+def test_only_the_smaller_child_is_counted(monkeypatch):
+    chance, counted = np.random.default_rng(6), []
+    x, parent, sampled = chance.integers(0, 5, (3, 200), np.uint8), np.arange(200) % 2, chance.random(200) < 0.9
+    child = parent + 2 * (chance.random(200) < np.where(parent == 0, 0.1, 0.8))
+    sizes = np.bincount(child[sampled])
+
+    def measured(x, node, chosen, zeros):
+        counted.append(chosen.sum())
+        return running_counts(x, node, chosen, zeros)
+
+    def by_hand(node):
+        inside = [sampled & (node == number) for number in np.unique(node)]
+        return [[[np.sum(column[rows] <= cut) for rows in inside] for column in x] for cut in range(5)]
+
+    monkeypatch.setattr(trees, "running_counts", measured)
+    counts = trees.child_counts(x, child, sampled, np.array(by_hand(parent), np.uint8), sizes[:2])
+
+    assert counts.tolist() == by_hand(child)
+    assert counted == [sizes[1] + sizes[2]]
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1e-21, 1, 1e25])
+def test_cuts_that_single_precision_cannot_tell_apart_are_ranked_exactly(scale):
+    left = np.random.default_rng(7).uniform(1, 1 + 1e-7, (3, 50))
+    sums, counts = scale * np.stack([left, -left], axis=1), np.ones((2, 3, 50), np.uint8).cumsum(axis=0)
+
+    splits = trees.best_splits(iter(sums), sums, counts, np.arange(3))
+
+    assert list(splits.feature) == list(left.argmax(axis=0)) and set(splits.cut) == {0}
+
+
+def test_few_cuts_are_scored_in_double_precision(monkeypatch):
+    (x, days), scored, scores = one_department(seed=8), {np.float32: 0, np.float64: 0}, trees._scores
+
+    def measured(left, *arguments):
+        scored[arguments[-1]] += left.size
+        return scores(left, *arguments)
+
+    monkeypatch.setattr(trees, "_scores", measured)
+    (forest,) = department_trees._fit_in_step([days], UNSAMPLED)
+
+    assert list(forest.predict(x)) == pytest.approx(list(boosted_by_hand(x, days["y"], UNSAMPLED)))
+    assert 0 < scored[np.float64] < scored[np.float32] / 20
+
+
+def test_a_forest_is_stored_without_an_archive_and_earlier_archives_still_load():
+    (x, days), archive = one_department(seed=9), io.BytesIO()
+    (forest,) = department_trees._fit_in_step([days], UNSAMPLED)
+    np.savez(archive, **vars(forest))
+
+    for content in (forest.to_bytes(), archive.getvalue()):
+        assert list(Forest.from_bytes(content).predict(x)) == list(forest.predict(x))
+    assert len(forest.to_bytes()) < len(archive.getvalue())
+
+
+def test_training_rows_reach_their_task_in_one_shuffle(spark):
+    history = shop.history(spark, {"a": shop.weekly_demand(30, 50, 1)})
+    features = materialize(series.with_features(series.daily_series(history)))
+
+    forests = fit_forests(features, UNSAMPLED)
+
+    assert plan_of(forests).count("Exchange") == 1 and set(forests.inputFiles()) == set(features.inputFiles())
+    assert (forests.count(), fit_forests(features.where("y < 0"), UNSAMPLED).count()) == (1, 0)

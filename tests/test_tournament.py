@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from basketflow.forecasting import tournament, trend
 from basketflow.forecasting.department_trees import DEPARTMENT_BOOSTING
 from basketflow.operators import series, splits
+from basketflow.plans import warehouse
 from basketflow.queries import forecasts, forecasts_sql
 from basketflow.runtime import materialize
+from basketflow.sources.tables import TableStore
 from tests.support import shop
 from tests.support.answers import as_pandas, assert_same_rows, duckdb_answer
 
@@ -93,6 +95,14 @@ def test_stored_champions_repeat_their_forecasts(played, split):
     assert_same_rows(scored, played.champion_evaluation())
 
 
+def test_a_stored_split_is_not_split_again(spark, played, split, monkeypatch):
+    monkeypatch.delattr(splits, "split_each_department")
+
+    leaderboard = warehouse.hold_tournament(TableStore.scratch(spark), split, is_split=True)
+
+    assert_same_rows(leaderboard, played.leaderboard())
+
+
 def test_model_names_are_safe_and_a_broken_model_spares_the_others(spark):
     names = ["a/b", "A b", "茶", "broken"]
     features = series.reported_day_features(shop.history(spark, dict.fromkeys(names, range(100, 150))))
